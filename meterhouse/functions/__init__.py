@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions, so they run inside the JVM."""
+"""Column expressions. All are built from Spark's own functions, so they run inside the JVM.
+
+Building a column takes a dozen calls from Python to the JVM per operator. Columns are immutable, so those
+that every load needs are built once, here and in ``operators``, with ``functools.cache``.
+"""

@@ -1,5 +1,7 @@
 """The trip key, and the months by which trips are filed."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,16 +24,19 @@ def delimited_key(*parts: str) -> Column:
     return F.concat_ws(KEY_SEPARATOR, *[F.coalesce(part, F.lit("")) for part in parts])
 
 
+@cache
 def trip_key() -> Column:
     """The identity of a staged row. It is raw text, so ``2.5`` and ``2.50`` make two trips."""
     return delimited_key(*KEY_FIELDS)
 
 
+@cache
 def pickup_month() -> Column:
     """A fact's month as yyyyMM, cut from its pickup minute id whether or not that is a real minute."""
     return F.expr("pickup_datetime_id div 1000000")
 
 
+@cache
 def key_month() -> Column:
     """The yyyyMM that a trip key starts with, or 0 if it starts with no month.
 

@@ -14,7 +14,9 @@ def safe_int(text: Column) -> Column:
 
 def safe_truncated_int(text: Column) -> Column:
     """Any number cut toward zero, for counts and codes that exporters print as ``1.0``."""
-    return text.try_cast(DecimalType(38, 28)).try_cast("int")
+    # The cast to double alone would also take Java literals such as ``1f``.
+    is_number = safe_decimal(text, precision=18).isNotNull()
+    return F.when(is_number, text.try_cast("double").try_cast("int"))
 
 
 def safe_decimal(text: Column, precision: int = 10) -> Column:

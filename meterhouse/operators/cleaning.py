@@ -1,5 +1,7 @@
 """From staged text to typed, keyed and valid trips."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ REJECT_REASONS = ("bad_time", "bad_distance", "bad_total", "bad_order", "wrong_y
 _PRINTED_AS_FLOAT = ("passenger_count", "ratecodeid")
 
 
+@cache
 def typed(field: str) -> Column:
     """The typed value of one stage field; null if its text is blank, unreadable or too large."""
     text, (_, kind) = F.col(field), TRIP_FIELDS[field]
@@ -25,6 +28,7 @@ def typed(field: str) -> Column:
     return safe_decimal(text, kind.precision)
 
 
+@cache
 def reject_reason(year: int) -> Column:
     """The first rule that a staged row breaks, or null if it is a valid trip of ``year``.
 

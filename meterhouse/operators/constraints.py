@@ -1,8 +1,9 @@
 """The constraints that Parquet cannot enforce, each as a query for the rows that break it."""
 
 from collections.abc import Collection, Mapping
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.errors import ConstraintError
@@ -35,18 +36,7 @@ def check_not_null(rows: DataFrame, required: Collection[str]) -> DataFrame:
 
 def check_foreign_keys(facts: DataFrame, star: Star) -> DataFrame:
     """One row per fact and foreign key that points to no dimension row; null points nowhere and passes."""
-    dangling = [
-        F.when(
-            F.col(role.column).isNotNull() & ~role.found,
-            F.struct(F.lit(role.column).alias("column_name"), F.col(role.column).alias("missing_id")),
-        )
-        for role in ALL_ROLES
-    ]
-    return (
-        star.probe(facts, *ALL_ROLES)
-        .select("trip_id", F.inline(F.array(*dangling)))
-        .where(F.col("column_name").isNotNull())
-    )
+    return star.probe(facts, *ALL_ROLES).select("trip_id", _dangling_ids()).where("column_name IS NOT NULL")
 
 
 def check_domain(rows: DataFrame, column: str, allowed: Collection[str]) -> DataFrame:
@@ -70,27 +60,29 @@ def check_widths(rows: DataFrame, limits: Mapping[str, int]) -> DataFrame:
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:
     """The null and repeated values of a primary or unique key, as ``rule`` and ``value``."""
-    return (
-        rows.groupBy(key)
-        .count()
-        .where(F.col(key).isNull() | (F.col("count") > 1))
-        .select(F.lit(f"null or repeated {key}").alias("rule"), F.col(key).cast("string").alias("value"))
-    )
+    faulty = rows.groupBy(key).count().where(f"{key} IS NULL OR count > 1")
+    return faulty.selectExpr(f"'null or repeated {key}' AS rule", f"string({key}) AS value")
 
 
-def fact_violations(facts: DataFrame, star: Star) -> DataFrame:
-    """Everything that speaks against storing these facts, as ``rule`` and ``value``."""
-    violations = check_foreign_keys(facts, star).select(
-        F.concat(F.lit("unknown "), "column_name").alias("rule"), F.col("missing_id").cast("string").alias("value")
-    )
-    for key in FACT_KEYS:
-        violations = violations.union(key_violations(facts, key))
-    return violations
+def reference_violations(facts: DataFrame, star: Star) -> DataFrame:
+    """The ids in the facts that their dimensions lack, as ``rule`` and ``value``."""
+    return check_foreign_keys(facts, star).selectExpr("'unknown ' || column_name AS rule", "string(missing_id) AS value")
 
 
 def require_none(violations: DataFrame, subject: str) -> None:
-    """Raise if there are violations, naming each broken rule with a count and an example."""
-    broken = violations.groupBy("rule").agg(F.count("*"), F.min("value")).collect()
-    if broken:
-        findings = [f"{rule} ({count} times, such as {example})" for rule, count, example in sorted(broken)]
-        raise ConstraintError(f"{subject}: {'; '.join(findings)}")
+    """Raise if there are violations, with their number and an example."""
+    count, example = violations.selectExpr("count(*)", "min(struct(rule, value))").first()
+    if count:
+        raise ConstraintError(f"{subject} break their constraints {count} times; {example.rule}: {example.value}")
+
+
+@cache
+def _dangling_ids() -> Column:
+    findings = [
+        F.when(
+            F.col(role.column).isNotNull() & ~role.found,
+            F.struct(F.lit(role.column).alias("column_name"), F.col(role.column).alias("missing_id")),
+        )
+        for role in ALL_ROLES
+    ]
+    return F.inline(F.array(*findings))

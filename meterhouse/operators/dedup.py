@@ -1,6 +1,7 @@
 """One row per trip key, chosen the same way on every run."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,12 +30,11 @@ def dedup_trips(clean: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     codes are known plays no part. As an aggregate, this reduces the endless copies of a stuck meter to one
     row per task before the shuffle.
     """
-    order = [part for name in FREE_COLUMNS for part in (F.isnull(name).alias(f"no_{name}"), name)]
     return (
         with_key_hash(clean)
         .groupBy(*HASHED_KEY, *within)
-        .agg(F.min(F.struct(*order, *KEYED_COLUMNS)).alias("survivor"), F.count("*").alias("copies"))
-        .select(*within, *[f"survivor.{name}" for name, _ in TRIP_FIELDS.values()], *HASHED_KEY, "copies")
+        .agg(_survivor(), F.count("*").alias("copies"))
+        .selectExpr(*within, *[f"survivor.{name}" for name, _ in TRIP_FIELDS.values()], *HASHED_KEY, "copies")
     )
 
 
@@ -45,3 +45,9 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     """
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") == 1).drop("place")
+
+
+@cache
+def _survivor() -> Column:
+    nulls_last = [part for name in FREE_COLUMNS for part in (F.isnull(name).alias(f"no_{name}"), name)]
+    return F.min(F.struct(*nulls_last, *KEYED_COLUMNS)).alias("survivor")

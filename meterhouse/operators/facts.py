@@ -1,6 +1,7 @@
 """From clean trips to rows of the fact table."""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,14 +20,7 @@ VALUE_COLUMNS = [name for name in FACTS.columns if name not in ("trip_id", "trip
 
 def project_facts(survivors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Shape deduplicated trips as facts without ids. Minute ids are computed, which saves two joins."""
-    values = [f"CAST({name} AS {FACTS.columns[name].simpleString()}) AS {name}" for name in VALUE_COLUMNS]
-    return survivors.withColumns(
-        {
-            "pickup_datetime_id": minute_key(F.col("pickup_datetime")),
-            "dropoff_datetime_id": minute_key(F.col("dropoff_datetime")),
-            "payment_type_id": F.col("payment_type"),
-        }
-    ).selectExpr(*keep, *HASHED_KEY, *values)
+    return survivors.select(*keep, *HASHED_KEY, *_fact_values())
 
 
 def candidate_facts(clean: DataFrame, star: Star) -> DataFrame:
@@ -126,3 +120,13 @@ def key_repairs(facts: DataFrame) -> DataFrame:
             "pickup_month",
         )
     )
+
+
+@cache
+def _fact_values() -> list[Column]:
+    derived = {
+        "pickup_datetime_id": minute_key(F.col("pickup_datetime")),
+        "dropoff_datetime_id": minute_key(F.col("dropoff_datetime")),
+        "payment_type_id": F.col("payment_type"),
+    }
+    return [derived.get(name, F.col(name)).cast(FACTS.columns[name]).alias(name) for name in VALUE_COLUMNS]

@@ -1,6 +1,6 @@
-"""Join strategy. Every broadcast in the library passes the size check in this module."""
+"""Join strategy. Every broadcast in the library is checked against the one limit in this module."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.session import materialize
@@ -9,15 +9,28 @@ BROADCAST_LIMIT_SETTING = "spark.meterhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """How many bytes, as stored in files, may be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether all the files that the rows are selected from fit within the broadcast limit together.
+
+    Whole files count, because Spark's estimates for filters and single columns can be far too low.
+    """
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(inputs.apply(position).stats().sizeInBytes()) for position in range(inputs.size()))
+    return size <= broadcast_limit(rows.sparkSession)
+
+
 def broadcast_if_small(side: DataFrame) -> DataFrame:
-    """Mark a table read from files for broadcast if its files are within the limit.
+    """Mark rows selected from a stored table for broadcast if that table is small.
 
     A larger side, or one of unknown size, is left to a shuffle join, whose hot keys adaptive execution
     splits over several tasks.
     """
-    limit = int(side.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    size = int(side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(side) if size <= limit else side
+    return F.broadcast(side) if is_small(side) else side
 
 
 def measured_side(side: DataFrame) -> DataFrame:

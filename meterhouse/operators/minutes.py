@@ -1,6 +1,8 @@
 """Rows for the minute dimension, which holds the minutes that trips refer to rather than a full calendar."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import calendar_attributes, epoch_minute, from_epoch_minute, minute_from_key
@@ -9,9 +11,7 @@ from meterhouse.operators.joins import broadcast_if_small
 
 def observed_minutes(clean: DataFrame) -> DataFrame:
     """Each distinct pickup or dropoff minute of the trips, with its calendar attributes."""
-    both_ends = F.array(epoch_minute(F.col("pickup_datetime")), epoch_minute(F.col("dropoff_datetime")))
-    minutes = clean.select(F.explode(both_ends).alias("minute")).distinct()
-    return minutes.select(*calendar_attributes(from_epoch_minute(F.col("minute"))))
+    return clean.select(_minute_of_each_end()).distinct().select(*_calendar_of_minute())
 
 
 def new_minutes(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -32,3 +32,14 @@ def missing_minutes(facts: DataFrame, stored: DataFrame) -> DataFrame:
         .where(F.col("minute").isNotNull())
         .select(*calendar_attributes(F.col("minute")), "reference_count")
     )
+
+
+@cache
+def _minute_of_each_end() -> Column:
+    ends = [epoch_minute(F.col(name)) for name in ("pickup_datetime", "dropoff_datetime")]
+    return F.explode(F.array(*ends)).alias("minute")
+
+
+@cache
+def _calendar_of_minute() -> list[Column]:
+    return calendar_attributes(from_epoch_minute(F.col("minute")))

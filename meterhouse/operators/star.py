@@ -130,7 +130,7 @@ class Star:
         """All facts, prepared so that :attr:`Role.found` tells for each role whether the id is known."""
         for role in roles:
             side = self._side(role).withColumnRenamed(role.column, f"found_{role.column}")
-            facts = facts.join(side, F.col(role.column) == F.col(f"found_{role.column}"), "left")
+            facts = facts.join(side, F.expr(f"{role.column} = found_{role.column}"), "left")
         return facts
 
     def _side(self, role: Role, *labels: str) -> DataFrame:

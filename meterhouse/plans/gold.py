@@ -1,19 +1,24 @@
 """Growing the star schema: first the minutes of a batch, then its facts."""
 
 from dataclasses import asdict, dataclass
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import key_month
-from meterhouse.operators.constraints import fact_violations, require_none
+from meterhouse.operators.constraints import key_violations, reference_violations, require_none
 from meterhouse.operators.facts import assign_trip_ids, new_trips
+from meterhouse.operators.joins import broadcast_limit, is_small
 from meterhouse.operators.minutes import new_minutes, observed_minutes
 from meterhouse.operators.star import Star
 from meterhouse.schemas import FACTS, MINUTES
-from meterhouse.sources.table import Draft, StoredTable
+from meterhouse.session import side_by_side
+from meterhouse.sources.table import StoredTable
 from meterhouse.sources.warehouse import Warehouse
 
+_BYTES_PER_BROADCAST_HASH = 16
+
 
 @dataclass(frozen=True)
 class FactTotals:
@@ -21,6 +26,15 @@ class FactTotals:
     last_trip_id: int
 
 
+@dataclass(frozen=True)
+class Additions:
+    """What one batch added to the star schema. ``facts`` are the new facts as read back."""
+
+    facts: DataFrame
+    facts_added: int
+    minutes_added: int
+
+
 def fact_totals(warehouse: Warehouse) -> FactTotals:
     """The fact table's size and highest id. Each append notes them, so loads rarely scan the table for them."""
     table = warehouse.table(FACTS)
@@ -34,33 +48,60 @@ def distinct_months(rows: DataFrame, month: Column) -> list[int | None]:
 
 
 def rows_with_keys_like(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """The stored rows that could share a trip key with the batch. Files of other key months are not opened."""
-    if not table.was_written:
+    """Narrow a table to rows that could share a trip key with a batch, so that a load does not shuffle history.
+
+    Key months that the batch lacks are not opened. Most others it touches with only a few late trips: there
+    the hashes of its keys are broadcast, as many as the limit allows, and sift the stored rows in the scan.
+    """
+    if is_small(table.read()):
         return table.read()
-    return table.read(F.col("key_month").isin(distinct_months(batch, key_month())))
+    sizes = sorted(batch.groupBy(key_month()).count().collect(), key=lambda row: row["count"])
+    room = broadcast_limit(batch.sparkSession) // _BYTES_PER_BROADCAST_HASH
+    fitting = sum(keys <= room for keys in accumulate(row["count"] for row in sizes))
+    months = [month for month, _ in sizes]
+    sifted, whole = months[:fitting], months[fitting:]
+
+    hashes = F.broadcast(batch.where(key_month().isin(sifted)).select(F.xxhash64("trip_key").alias("wanted")))
+    matches = table.read(F.col("key_month").isin(sifted)).join(hashes, F.expr("xxhash64(trip_key) = wanted"), "semi")
+    return table.read(F.col("key_month").isin(whole)).union(matches)
 
 
 def append_minutes(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Add the pickup and dropoff minutes that the dimension lacks, and return them."""
     table = warehouse.table(MINUTES)
-    return table.append(new_minutes(observed_minutes(clean), table.read()))
+    return table.append(table.draft(new_minutes(observed_minutes(clean), table.read()), order=[MINUTES.key]))
+
 
+def require_valid_facts(warehouse: Warehouse, facts: DataFrame) -> None:
+    """Raise if facts that are about to be published break a key or a foreign key."""
+    side_by_side(
+        warehouse.spark,
+        lambda: require_none(reference_violations(facts, Star(warehouse)), "the new facts"),
+        lambda: require_none(key_violations(facts, "trip_key"), "the new facts"),
+        lambda: require_none(key_violations(facts, "trip_id"), "the new facts"),
+    )
 
-def draft_facts(warehouse: Warehouse, facts: DataFrame, after_id: int) -> Draft:
-    """Give facts new ids and write them aside. Raises if they break a key or a foreign key."""
-    draft = warehouse.table(FACTS).draft(assign_trip_ids(facts, after_id))
-    require_none(fact_violations(draft.rows, Star(warehouse)), "new facts")
-    return draft
 
+def extend_star(warehouse: Warehouse, clean: DataFrame, candidates: DataFrame) -> Additions:
+    """Add a clean batch's new minutes, and then those of its candidate facts whose key is not stored yet.
 
-def append_facts(warehouse: Warehouse, clean: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Store those candidate facts of a clean batch whose key is new, and return them with their ids."""
+    The facts are drafted while the minutes are written, but checked and published only afterwards. A crash
+    leaves at worst some unused minutes, and offering the batch again completes it.
+    """
     table, before = warehouse.table(FACTS), fact_totals(warehouse)
-    unseen = new_trips(candidates, rows_with_keys_like(table, clean))
-    draft = draft_facts(warehouse, unseen, before.last_trip_id)
-    added = _totals_of(draft.rows)
+
+    def draft_unseen_facts():
+        unseen = new_trips(candidates, rows_with_keys_like(table, clean))
+        return table.draft(assign_trip_ids(unseen, before.last_trip_id))
+
+    minutes_added, draft = side_by_side(
+        warehouse.spark, lambda: append_minutes(warehouse, clean).count(), draft_unseen_facts
+    )
+    added, _ = side_by_side(
+        warehouse.spark, lambda: _totals_of(draft.rows), lambda: require_valid_facts(warehouse, draft.rows)
+    )
     after = FactTotals(before.rows + added.rows, max(before.last_trip_id, added.last_trip_id))
-    return table.append(draft, notes=asdict(after))
+    return Additions(table.append(draft, notes=asdict(after)), added.rows, minutes_added)
 
 
 def _totals_of(facts: DataFrame) -> FactTotals:

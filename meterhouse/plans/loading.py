@@ -1,8 +1,12 @@
-"""Loading trips: from CSV files through stage and silver into the star schema."""
+"""Loading trips: from CSV files through stage and silver into the star schema.
+
+A load has two halves. Preparing a batch parses and cleans it into drafts and changes no table, so later
+files can be prepared while an earlier one is still being published. Publishing happens strictly in order.
+"""
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -13,39 +17,50 @@ from meterhouse.operators.facts import candidate_facts
 from meterhouse.operators.load_log import load_history
 from meterhouse.operators.star import Star
 from meterhouse.plans.audit import begin_load, complete_load, fail_load
-from meterhouse.plans.gold import append_facts, append_minutes, fact_totals
+from meterhouse.plans.gold import Additions, extend_star, fact_totals
 from meterhouse.plans.setup import load_zones, require_lookups
 from meterhouse.plans.summary import refresh_summary
 from meterhouse.schemas import FAILED, LOAD_LOG, SILVER, STAGE, SUCCESS
+from meterhouse.session import in_background
 from meterhouse.sources.csv_files import MAX_MALFORMED_LINES
+from meterhouse.sources.table import Draft
 from meterhouse.sources.trip_files import count_malformed_lines, read_sound_lines, read_trips_csv, trip_file_name
 from meterhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-ChooseFacts = Callable[[DataFrame, Star], DataFrame]
+BATCHES_PREPARED_AT_ONCE = 2
+
+
+@dataclass(frozen=True)
+class Batch:
+    """A prepared batch: its drafts, and the facts it would add to an empty warehouse."""
+
+    silver: Draft
+    candidates: DataFrame
+    stage: Draft | None = None
 
 
 @dataclass(frozen=True)
-class Additions:
-    """The rows that one batch added, as read back."""
+class Delivery:
+    """Something to load as one audited attempt: its labels in the log, and how to prepare it."""
 
-    minutes: DataFrame
-    facts: DataFrame
+    year: int
+    month: int | None
+    file_name: str
+    prepare: Callable[[], Batch]
 
 
 @dataclass(frozen=True)
 class LoadResult:
-    """How an audited load ended: with its ``added`` rows, or with an ``error``."""
+    """How an audited load ended."""
 
     load_id: int
-    added: Additions | None = None
+    status: str
+    facts_added: int = 0
+    minutes_added: int = 0
     error: str | None = None
 
-    @property
-    def status(self) -> str:
-        return SUCCESS if self.added else FAILED
-
 
 def stage_files(warehouse: Warehouse, files: Mapping[str, str], max_errors: int = MAX_MALFORMED_LINES) -> DataFrame:
     """Replace the stage table with trip files, given as name and path, leaving out those that are refused."""
@@ -60,40 +75,64 @@ def stage_files(warehouse: Warehouse, files: Mapping[str, str], max_errors: int
 
 
 def write_silver(warehouse: Warehouse, staged: DataFrame, year: int) -> DataFrame:
-    """Replace the silver table with the valid trips of a batch, so that later steps need not parse text."""
+    """Replace the silver table with the valid staged trips, so that later steps need not parse text."""
     return warehouse.table(SILVER).replace(clean_trips(staged, year))
 
 
-def load_batch(warehouse: Warehouse, staged: DataFrame, year: int, choose: ChooseFacts = candidate_facts) -> Additions:
-    """Clean staged rows and add their new minutes, then their new facts.
-
-    In this order a crash leaves at worst some unused minutes, and offering the batch again completes it.
-    """
+def prepare_rows(
+    warehouse: Warehouse, staged: DataFrame, year: int, choose: Callable[[DataFrame, Star], DataFrame] = candidate_facts
+) -> Batch:
+    """Prepare staged rows. ``choose`` picks the facts among the clean ones."""
     require_lookups(warehouse)
-    clean = write_silver(warehouse, staged, year)
-    minutes = append_minutes(warehouse, clean)
-    return Additions(minutes, append_facts(warehouse, clean, choose(clean, Star(warehouse))))
-
-
-def load_audited(
-    warehouse: Warehouse,
-    year: int,
-    month: int | None,
-    file_name: str,
-    read_batch: Callable[[], DataFrame],
-    choose: ChooseFacts = candidate_facts,
-) -> LoadResult:
-    """Load the staged rows that ``read_batch`` gives as one logged attempt. A failure is reported, not raised."""
-    attempt = begin_load(warehouse, year, month, file_name)
+    silver = warehouse.table(SILVER).draft(clean_trips(staged, year))
+    return Batch(silver, choose(silver.rows, Star(warehouse)))
+
+
+def prepare_file(warehouse: Warehouse, path: str, name: str, year: int) -> Batch:
+    """Prepare a trip file. Raises if it is absent or has too many malformed lines."""
+    stage = warehouse.table(STAGE).draft(read_trips_csv(warehouse.spark, path, name))
+    return replace(prepare_rows(warehouse, stage.rows, year), stage=stage)
+
+
+def publish_batch(warehouse: Warehouse, batch: Batch) -> Additions:
+    """Replace stage and silver with a batch, then add its new minutes and facts to the star schema."""
+    if batch.stage:
+        warehouse.table(STAGE).replace(batch.stage)
+    return extend_star(warehouse, warehouse.table(SILVER).replace(batch.silver), batch.candidates)
+
+
+def load_batch(warehouse: Warehouse, staged: DataFrame, year: int) -> Additions:
+    """Load staged rows as one batch, without an audit trail."""
+    return publish_batch(warehouse, prepare_rows(warehouse, staged, year))
+
+
+def load_audited(warehouse: Warehouse, delivery: Delivery) -> LoadResult:
+    """Load a delivery as one logged attempt. A failure is logged and reported, not raised."""
+    attempt = begin_load(warehouse, delivery.year, delivery.month, delivery.file_name)
     try:
-        added = load_batch(warehouse, read_batch(), year, choose)
+        added = publish_batch(warehouse, delivery.prepare())
     except Exception as error:
         message = f"{type(error).__name__}: {error}"
-        logger.warning("load %d of %s failed: %s", attempt.load_id, file_name, message)
+        logger.warning("load %d of %s failed: %s", attempt.load_id, delivery.file_name, message)
         fail_load(warehouse, attempt, message)
-        return LoadResult(attempt.load_id, error=message)
+        return LoadResult(attempt.load_id, FAILED, error=message)
     complete_load(warehouse, attempt, fact_totals(warehouse).rows)
-    return LoadResult(attempt.load_id, added)
+    return LoadResult(attempt.load_id, SUCCESS, added.facts_added, added.minutes_added)
+
+
+def load_in_order(warehouse: Warehouse, deliveries: Sequence[Delivery], carry_on: bool = True) -> list[LoadResult]:
+    """Load deliveries one after another, so the earliest wins a shared trip, while preparing the next ones.
+
+    Without ``carry_on``, the first failure ends the run.
+    """
+    results = []
+    preparations = [delivery.prepare for delivery in deliveries]
+    with in_background(warehouse.spark, preparations, BATCHES_PREPARED_AT_ONCE) as batches:
+        for delivery, batch in zip(deliveries, batches):
+            results.append(load_audited(warehouse, replace(delivery, prepare=batch.result)))
+            if results[-1].error and not carry_on:
+                break
+    return results
 
 
 def load_month(warehouse: Warehouse, year: int, month: int, file_path: str, file_name: str) -> LoadResult:
@@ -101,13 +140,14 @@ def load_month(warehouse: Warehouse, year: int, month: int, file_path: str, file
 
     The month only labels the attempt: a late trip from any month of ``year`` is loaded too.
     """
-    return load_audited(warehouse, year, month, file_name, partial(_stage_file, warehouse, file_path, file_name))
+    return load_audited(warehouse, _file_delivery(warehouse, year, month, file_path, file_name))
 
 
 def load_year(warehouse: Warehouse, folder: str, year: int, months: Iterable[int] = range(1, 13)) -> list[LoadResult]:
-    """Load a folder's monthly files in order, so the earliest wins a shared trip. A failed month stops nothing."""
+    """Load a folder's monthly files in order, each as an audited attempt. A failed month stops nothing."""
     names = {month: trip_file_name(year, month) for month in months}
-    return [load_month(warehouse, year, month, f"{folder}/{name}", name) for month, name in names.items()]
+    deliveries = [_file_delivery(warehouse, year, month, f"{folder}/{name}", name) for month, name in names.items()]
+    return load_in_order(warehouse, deliveries)
 
 
 def load_files(warehouse: Warehouse, trip_files: Mapping[str, str], zone_file: str, year: int) -> DataFrame:
@@ -122,18 +162,13 @@ def load_files(warehouse: Warehouse, trip_files: Mapping[str, str], zone_file: s
 
 def report_loads(warehouse: Warehouse, results: Sequence[LoadResult]) -> DataFrame:
     """The audit log's current rows for some attempts, with the ``facts_added`` and ``minutes_added`` by each."""
-    events = warehouse.read(LOAD_LOG).where(F.col("load_id").isin([result.load_id for result in results]))
-    report = load_history(events)
-    for table in ("facts", "minutes"):
-        added = [
-            getattr(result.added, table).select(F.lit(result.load_id).cast("bigint").alias("load_id"))
-            for result in results
-            if result.added
-        ]
-        counts = reduce(DataFrame.union, added, events.select("load_id").limit(0)).groupBy("load_id").count()
-        report = report.join(counts.withColumnRenamed("count", f"{table}_added"), "load_id", "left")
-    return report.fillna(0, ["facts_added", "minutes_added"])
-
-
-def _stage_file(warehouse: Warehouse, path: str, name: str) -> DataFrame:
-    return warehouse.table(STAGE).replace(read_trips_csv(warehouse.spark, path, name))
+    ids = [result.load_id for result in results]
+    report = load_history(warehouse.read(LOAD_LOG).where(F.col("load_id").isin(ids)))
+    for name in ("facts_added", "minutes_added"):
+        by_attempt = F.map_from_arrays(F.lit(ids), F.lit([getattr(result, name) for result in results]))
+        report = report.withColumn(name, by_attempt.cast("map<bigint, bigint>")[F.col("load_id")])
+    return report
+
+
+def _file_delivery(warehouse: Warehouse, year: int, month: int, path: str, name: str) -> Delivery:
+    return Delivery(year, month, name, partial(prepare_file, warehouse, path, name, year))

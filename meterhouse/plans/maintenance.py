@@ -9,8 +9,9 @@ from meterhouse.errors import ConstraintError
 from meterhouse.functions.keys import pickup_month
 from meterhouse.functions.measures import total
 from meterhouse.operators.cleaning import typed
-from meterhouse.operators.constraints import fact_violations, key_violations, require_none
+from meterhouse.operators.constraints import key_violations, require_none
 from meterhouse.operators.facts import (
+    assign_trip_ids,
     candidate_facts,
     candidate_facts_by_file,
     fact_changes,
@@ -20,7 +21,7 @@ from meterhouse.operators.facts import (
 from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.minutes import missing_minutes
 from meterhouse.operators.star import Star
-from meterhouse.plans.gold import append_minutes, distinct_months, draft_facts, fact_totals, rows_with_keys_like
+from meterhouse.plans.gold import append_minutes, distinct_months, fact_totals, require_valid_facts, rows_with_keys_like
 from meterhouse.plans.loading import load_batch, write_silver
 from meterhouse.plans.setup import require_lookups
 from meterhouse.schemas import FACTS, MINUTES, ZONES
@@ -41,12 +42,11 @@ def apply_corrections(warehouse: Warehouse, staged: DataFrame, year: int) -> Dat
     table = warehouse.table(FACTS)
     clean = write_silver(warehouse, staged, year)
     append_minutes(warehouse, clean)
-    star = Star(warehouse)
 
-    latest = candidate_facts_by_file(clean, star, latest_wins=True)
+    latest = candidate_facts_by_file(clean, Star(warehouse), latest_wins=True)
     trip_id = F.coalesce("stored_trip_id", fresh_trip_id(fact_totals(warehouse).last_trip_id))
     changes = materialize(fact_changes(latest, rows_with_keys_like(table, clean)).withColumn("trip_id", trip_id))
-    require_none(fact_violations(changes, star), "corrected facts")
+    require_valid_facts(warehouse, changes)
 
     updates = changes.where(F.col("stored_trip_id").isNotNull())
     months = distinct_months(updates, F.col("stored_month"))
@@ -68,7 +68,7 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
         .withColumn("trip_key", F.coalesce("repaired_key", "trip_key"))
     )
     afterwards = table.read(~in_months(months)).unionByName(draft.rows)
-    require_none(key_violations(afterwards, "trip_key"), "repaired facts")
+    require_none(key_violations(afterwards, "trip_key"), "the repaired facts")
     table.replace_months(months, draft)
     return repairs.drop("pickup_month")
 
@@ -83,7 +83,9 @@ def restate_months(warehouse: Warehouse, staged: DataFrame, year: int) -> DataFr
     before = table.read()
     clean = write_silver(warehouse, staged, year)
     append_minutes(warehouse, clean)
-    draft = draft_facts(warehouse, candidate_facts(clean, Star(warehouse)), fact_totals(warehouse).last_trip_id)
+    rebuilt = candidate_facts(clean, Star(warehouse))
+    draft = table.draft(assign_trip_ids(rebuilt, fact_totals(warehouse).last_trip_id))
+    require_valid_facts(warehouse, draft.rows)
     months = distinct_months(draft.rows, pickup_month())
     table.replace_months(months, draft)
 
@@ -140,7 +142,7 @@ def recover_zone_trips(warehouse: Warehouse, edition: DataFrame, staged: DataFra
     added = edition.join(stored, ZONES.key, "left_anti").select(ZONES.key).collect()
     new_ids = sorted({*zones.notes.get("awaiting_trips", ()), *(zone_id for (zone_id,) in added)})
     merged = stored.join(edition, ZONES.key, "left_anti").unionByName(edition)
-    require_none(key_violations(merged, ZONES.key), "merged zones")
+    require_none(key_violations(merged, ZONES.key), "the merged zones")
     zones.replace(merged, notes={"awaiting_trips": new_ids})
 
     # Both zones are part of the trip key, so leaving out the other rows first changes no survivor.

@@ -22,7 +22,7 @@ def set_up(warehouse: Warehouse, payment_types: DataFrame, rate_codes: DataFrame
 
 def replace_dimension(warehouse: Warehouse, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """Replace a dimension, unless the new rows have a null or repeated id."""
-    require_none(key_violations(rows, spec.key), spec.name)
+    require_none(key_violations(rows, spec.key), f"the rows for {spec.name}")
     return warehouse.table(spec).replace(rows)
 
 

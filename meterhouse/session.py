@@ -1,14 +1,21 @@
-"""The Spark session, and the shared folder in which jobs keep intermediate results."""
+"""The Spark session, the shared folder for intermediate results, and running actions side by side."""
 
 import tempfile
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import TypeVar
 from uuid import uuid4
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.errors import WarehouseError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+T = TypeVar("T")
+
 
 def build_session(app_name: str = "meterhouse") -> SparkSession:
     """A session for the command line. Master, memory and partition counts are left to ``spark-submit``."""
@@ -45,3 +52,22 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession, "rows")
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def in_background(spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int) -> Iterator[list[Future[T]]]:
+    """Start independent Spark actions in order, some at once, so that they fill the cores others leave idle.
+
+    Leaving the block cancels the steps that have not started and waits for those that have.
+    """
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        yield [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
+    """Run independent Spark actions all at once, and return their results in order."""
+    with in_background(spark, steps, len(steps)) as running:
+        return [step.result() for step in running]

@@ -9,7 +9,7 @@ Nothing is ever deleted. A table has one writer at a time.
 import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import lru_cache, reduce
 from itertools import groupby
 from uuid import uuid4
 
@@ -22,7 +22,8 @@ from meterhouse.sources.filesystem import FileSystem
 
 Months = Collection[int | None]
 
-_WRITE_PREFIX = "write="
+# Write folders are named like partitions, so that Spark reads many of them in one scan.
+_WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -73,6 +74,8 @@ class StoredTable:
         self._spark = spark
         self._files = files
         self._listings = f"{folder}/_listings"
+        # Written folders never change, so Spark need not list their files again for every read.
+        self._scan = lru_cache(maxsize=8)(self._scan_folders)
 
     @property
     def notes(self) -> dict:
@@ -116,7 +119,7 @@ class StoredTable:
 
     def draft(self, rows: DataFrame, order: Sequence[str] = ()) -> Draft:
         """Write rows without publishing them, so that they can be checked first. ``order`` sorts each file."""
-        folder = f"{_WRITE_PREFIX}w{uuid4().hex}"
+        folder = f"{_WRITE}=w{uuid4().hex}"
         casts = [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.spec.schema]
         filed = self._with_partitions(rows.selectExpr(*casts))
         if order:
@@ -160,7 +163,7 @@ class StoredTable:
     def unused_folders(self) -> list[str]:
         """Replaced rows and abandoned drafts, for a retention job to remove while no load is running."""
         parts = [part for part in self._listing().parts if not part.borrowed]
-        written = {name for name in self._files.names(self.folder) if name.startswith(_WRITE_PREFIX)}
+        written = {name for name in self._files.names(self.folder) if name.startswith(f"{_WRITE}=")}
         names = sorted(written - {part.folder for part in parts})
         for part in parts:
             labels = [_NULL_PARTITION if month is None else month for month in part.replaced_months]
@@ -179,19 +182,19 @@ class StoredTable:
             return self._spark.range(0).selectExpr(*nulls).limit(0)
         scans = []
         for (borrowed, replaced), alike in groupby(parts, lambda part: (part.borrowed, part.replaced_months)):
-            scan = self._scan([part.folder for part in alike], borrowed)
+            scan = self._scan(tuple(part.folder for part in alike), borrowed)
             scans.append(scan.where(~in_months(replaced)) if replaced else scan)
         rows = reduce(DataFrame.unionByName, scans)
         return (rows if partitions is None else rows.where(partitions)).drop(*self.spec.partitions)
 
-    def _scan(self, folders: list[str], borrowed: bool) -> DataFrame:
+    def _scan_folders(self, folders: tuple[str, ...], borrowed: bool) -> DataFrame:
         schema = self.spec.schema
         if borrowed:
             return self._with_partitions(self._spark.read.schema(schema).parquet(*folders))
         for name in self.spec.partitions:
             schema.add(name, BIGINT)
         reader = self._spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*[f"{self.folder}/{name}" for name in folders]).selectExpr(*schema.names)
+        return reader.parquet(*[f"{self.folder}/{name}" for name in folders]).drop(_WRITE)
 
     def _listing(self) -> _Listing:
         name = self._files.last_name(self._listings)

@@ -12,11 +12,12 @@ from meterhouse.sources.table import StoredTable
 
 
 class Warehouse:
-    """A handle on the tables under ``root``. It holds no state, so a new handle sees what is stored."""
+    """A handle on the tables under ``root``. All state is stored there, so any handle sees the same rows."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self._files = FileSystem(spark, root)
+        self._tables: dict[TableSpec, StoredTable] = {}
         self.root = self._files.absolute(root)
 
     @classmethod
@@ -32,7 +33,9 @@ class Warehouse:
         return warehouse
 
     def table(self, spec: TableSpec) -> StoredTable:
-        return StoredTable(self.spark, self._files, f"{self.root}/{spec.layer}/{spec.name}", spec)
+        if spec not in self._tables:
+            self._tables[spec] = StoredTable(self.spark, self._files, f"{self.root}/{spec.layer}/{spec.name}", spec)
+        return self._tables[spec]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's current rows; a table that was never written is empty, with its declared types."""

@@ -1,11 +1,13 @@
 """Loading the star schema, and keeping the summary current, as staged trip files arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.errors import WarehouseError
 from meterhouse.operators.facts import candidate_facts_by_file
-from meterhouse.plans.loading import load_audited
+from meterhouse.plans.loading import Delivery, load_audited, prepare_rows
 from meterhouse.plans.summary import update_summary
 from meterhouse.schemas import STAGE
 from meterhouse.sources.warehouse import Warehouse
@@ -22,7 +24,8 @@ def start_fact_load(
     """
 
     def apply_batch(staged: DataFrame, batch_id: int) -> None:
-        result = load_audited(warehouse, year, None, f"stream batch {batch_id}", lambda: staged, candidate_facts_by_file)
+        prepare = partial(prepare_rows, warehouse, staged, year, choose=candidate_facts_by_file)
+        result = load_audited(warehouse, Delivery(year, None, f"stream batch {batch_id}", prepare))
         if result.error:
             # Stopping keeps the batch out of the checkpoint, so the next start tries it again.
             raise WarehouseError(f"batch {batch_id} failed: {result.error}")
