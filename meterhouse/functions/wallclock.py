@@ -4,7 +4,7 @@
 in a daylight-saving gap, so none of them is used here.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,6 +20,11 @@ def wallclock_literal(moment: datetime | None) -> Column:
     return F.lit(moment and moment.isoformat()).cast("timestamp_ntz")
 
 
+def date_literal(day: date) -> Column:
+    """A calendar day that does not pass through any time zone."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole wall-clock seconds from ``start`` to ``end``, cut toward zero."""
     return (end - start).cast("bigint")

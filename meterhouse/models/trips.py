@@ -1,4 +1,4 @@
-"""Predicting a trip's fare, duration and tip with linear models, which need few passes over the facts.
+"""Predicting a trip's fare, duration and tip with linear models.
 
 Fare and duration are modelled on a log scale. That keeps predictions positive, makes rush hours and rate
 codes act as factors, and blunts the pull of inflated fares and forgotten meters.
@@ -15,6 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.wallclock import date_literal
 from meterhouse.operators.star import (
     CARD_PAYMENT,
     DROPOFF_MINUTE,
@@ -27,11 +28,14 @@ from meterhouse.operators.star import (
     plausible_distance,
     plausible_duration,
 )
-from meterhouse.session import materialize
+from meterhouse.session import checkpoint
 
 # Each coefficient is drawn toward 0 as strongly as this many trips would, so rare categories cannot run wild.
 PRIOR_TRIPS = 0.5
 
+# Trips whose numbers, all on a log scale, lie within one step of this size are pooled for fitting.
+NUMBER_GRAIN = 0.25
+
 # Vendor and rate codes are small numbers. Others count as unknown, which bounds the number of features.
 MAX_CODE = 99
 
@@ -129,18 +133,18 @@ def _fit_and_score(
     Each value of the ``own_slopes`` category gets its own coefficients for the numbers. A null or unseen
     category is a value like any other. With nothing to learn from, the margin is 0.
     """
-    examples = materialize(
-        trips.select(
-            "trip_id",
-            (F.col("cal_date") < F.lit(cutoff.isoformat()).cast("date")).alias("is_earlier"),
-            actual.alias("actual"),
-            label.alias("label"),
-            *[F.concat_ws("", F.lit("="), value.cast("string")).alias(name) for name, value in categories.items()],
-            *[value.alias(name) for name, value in numbers.items()],
-        )
+    examples = trips.select(
+        "trip_id",
+        (F.col("cal_date") < date_literal(cutoff)).alias("is_earlier"),
+        actual.alias("actual"),
+        label.alias("label"),
+        *[F.concat_ws("=", F.lit(name), value.cast("string")).alias(name) for name, value in categories.items()],
+        *[value.alias(name) for name, value in numbers.items()],
     )
-    earlier, later = examples.where("is_earlier"), examples.where("NOT is_earlier")
-    size = earlier.count()
+    is_classifier = isinstance(model, LogisticRegression)
+    later = examples.where("NOT is_earlier")
+    cells = checkpoint(_training_cells(examples.where("is_earlier"), list(categories), list(numbers), is_classifier))
+    size = cells.agg(F.sum("weight")).first()[0]
     if not size:
         return later.withColumn("margin", F.lit(0.0))
 
@@ -156,8 +160,19 @@ def _fit_and_score(
         features.append("slopes")
     stages += [
         VectorAssembler(inputCols=features, outputCol="features"),
-        model.setRegParam(PRIOR_TRIPS / size).setStandardization(False),
+        model.setWeightCol("weight").setRegParam(PRIOR_TRIPS / size).setStandardization(False),
     ]
-    scored = Pipeline(stages=stages).fit(earlier).transform(later)
-    is_classifier = isinstance(model, LogisticRegression)
+    scored = Pipeline(stages=stages).fit(cells).transform(later)
     return scored.withColumn("margin", vector_to_array("rawPrediction")[1] if is_classifier else F.col("prediction"))
+
+
+def _training_cells(examples: DataFrame, categories: list[str], numbers: list[str], by_label: bool) -> DataFrame:
+    """Pool all trips that agree in their categories and nearly in their numbers into one weighted example.
+
+    The facts are then read once, and the cost of fitting no longer grows with them.
+    """
+    steps = [F.floor(F.col(name) / NUMBER_GRAIN) for name in numbers]
+    outcome = [F.col("label").alias("outcome")] if by_label else []
+    means = [F.avg(name).alias(name) for name in (*numbers, "label")]
+    cells = examples.groupBy(*categories, *steps, *outcome).agg(*means, F.count("*").alias("weight"))
+    return cells.select(*categories, *numbers, "label", "weight")

@@ -4,10 +4,11 @@ from datetime import date, timedelta
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import row_sum
+from meterhouse.functions.wallclock import date_literal
 from meterhouse.operators.star import PICKUP_MINUTE, PICKUP_ZONE, Star
 from meterhouse.reports.demand import daily_pickups
 from meterhouse.session import checkpoint
@@ -64,10 +65,10 @@ def demand_forecast(star: Star, cutoff: date, days: int) -> DataFrame:
     weekday pattern and by the city's recent trend. Both corrections fade where few trips support them.
     """
     daily = daily_pickups(star.trips(PICKUP_MINUTE, PICKUP_ZONE))
-    history = daily.where(F.col("cal_date") < _day(cutoff)).withColumn("weekday", F.dayofweek("cal_date"))
+    history = daily.where(F.col("cal_date") < date_literal(cutoff)).withColumn("weekday", F.dayofweek("cal_date"))
     city = checkpoint(_city_by_day(history, cutoff))
 
-    recency = F.pow(F.lit(0.5), F.date_diff(_day(cutoff), "cal_date") / TREND_HALF_LIFE_DAYS)
+    recency = F.pow(F.lit(0.5), F.date_diff(date_literal(cutoff), "cal_date") / TREND_HALF_LIFE_DAYS)
     recent, usual = F.sum(recency * F.col("trips")), F.sum(recency * F.col("usual_trips"))
     trend = city.agg((recent + TREND_PRIOR_TRIPS) / (usual + TREND_PRIOR_TRIPS)).scalar()
     weekdays = city.groupBy("weekday").agg(F.sum("trips").alias("city_trips"), F.avg("trips").alias("city_mean"))
@@ -79,7 +80,7 @@ def demand_forecast(star: Star, cutoff: date, days: int) -> DataFrame:
     zone_share = F.col("zone_trips") / city.agg(F.sum("trips")).scalar()
     pattern = (F.col("observed") + WEEKDAY_PRIOR_TRIPS) / (zone_share * F.col("city_trips") + WEEKDAY_PRIOR_TRIPS)
     return (
-        zones.withColumn("cal_date", F.explode(F.array(*[_day(cutoff + timedelta(n)) for n in range(days)])))
+        zones.withColumn("cal_date", F.explode(F.array(*[date_literal(cutoff + timedelta(n)) for n in range(days)])))
         .withColumn("weekday", F.dayofweek("cal_date"))
         .join(weekdays, "weekday", "left")
         .join(zone_weekdays, ["location_id", "weekday"], "left")
@@ -94,16 +95,12 @@ def demand_forecast(star: Star, cutoff: date, days: int) -> DataFrame:
     )
 
 
-def _day(day: date) -> Column:
-    return F.lit(day.isoformat()).cast("date")
-
-
 def _city_by_day(history: DataFrame, cutoff: date) -> DataFrame:
     """All zones' trips on every day of the history, days without any included, and the mean of that weekday."""
     calendar = (
-        history.agg(F.date_diff(_day(cutoff), F.min("cal_date")).alias("span"))
+        history.agg(F.date_diff(date_literal(cutoff), F.min("cal_date")).alias("span"))
         .select(F.explode(F.sequence(F.lit(1), "span")).alias("age"))
-        .select(F.date_sub(_day(cutoff), "age").alias("cal_date"), F.lit(0).alias("trips"))
+        .select(F.date_sub(date_literal(cutoff), "age").alias("cal_date"), F.lit(0).alias("trips"))
     )
     return (
         calendar.unionByName(history.select("cal_date", "trips"))

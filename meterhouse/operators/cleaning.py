@@ -47,9 +47,12 @@ def reject_reason(year: int) -> Column:
 
 
 def type_trips(stage: DataFrame) -> DataFrame:
-    """Every staged row with its 20 fields typed and its trip key. Other columns are passed on."""
+    """Every staged row with its fields typed and its trip key. Other columns are passed on.
+
+    The fields of the trip key are needed; any of the others may be left out.
+    """
     passed_on = [name for name in stage.columns if name not in TRIP_FIELDS]
-    fields = [typed(field).alias(name) for field, (name, _) in TRIP_FIELDS.items()]
+    fields = [typed(field).alias(name) for field, (name, _) in TRIP_FIELDS.items() if field in stage.columns]
     return stage.select(*passed_on, *fields, trip_key().alias("trip_key"))
 
 

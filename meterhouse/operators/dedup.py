@@ -28,13 +28,14 @@ def dedup_trips(clean: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
     The survivor is the row that sorts first on its columns, in table order, with nulls last; whether its
     codes are known plays no part. As an aggregate, this reduces the endless copies of a stuck meter to one
-    row per task before the shuffle.
+    row per task before the shuffle. Free columns may be left out from the end; the rest then come out the same.
     """
+    names = tuple(name for name, _ in TRIP_FIELDS.values() if name in clean.columns)
     return (
         with_key_hash(clean)
         .groupBy(*HASHED_KEY, *within)
-        .agg(_survivor(), F.count("*").alias("copies"))
-        .selectExpr(*within, *[f"survivor.{name}" for name, _ in TRIP_FIELDS.values()], *HASHED_KEY, "copies")
+        .agg(_survivor(names), F.count("*").alias("copies"))
+        .selectExpr(*within, *[f"survivor.{name}" for name in names], *HASHED_KEY, "copies")
     )
 
 
@@ -48,6 +49,6 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 @cache
-def _survivor() -> Column:
-    nulls_last = [part for name in FREE_COLUMNS for part in (F.isnull(name).alias(f"no_{name}"), name)]
-    return F.min(F.struct(*nulls_last, *KEYED_COLUMNS)).alias("survivor")
+def _survivor(names: tuple[str, ...]) -> Column:
+    nulls_last = [part for name in names if name in FREE_COLUMNS for part in (F.isnull(name), name)]
+    return F.min(F.struct(*nulls_last, *[name for name in names if name in KEYED_COLUMNS])).alias("survivor")

@@ -74,18 +74,11 @@ def differs_from_stored(columns: Sequence[str]) -> Column:
 
 
 def fact_changes(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates that an upsert would insert or update, with the id and month of the fact they replace."""
-    is_new = F.col("stored").isNull()
+    """The candidates that an upsert would insert or update, with the ``stored_trip_id`` that they replace."""
     return (
         candidates.join(stored_versions(stored), HASHED_KEY, "left")
-        .where(is_new | differs_from_stored(VALUE_COLUMNS))
-        .select(
-            F.when(is_new, "inserted").otherwise("updated").alias("merge_action"),
-            F.col("stored.trip_id").alias("stored_trip_id"),
-            F.col("stored.pickup_month").alias("stored_month"),
-            "trip_key",
-            *VALUE_COLUMNS,
-        )
+        .where(F.col("stored").isNull() | differs_from_stored(VALUE_COLUMNS))
+        .select(F.col("stored.trip_id").alias("stored_trip_id"), "trip_key", *VALUE_COLUMNS)
     )
 
 

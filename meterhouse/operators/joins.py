@@ -14,14 +14,13 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all the files that the rows are selected from fit within the broadcast limit together.
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of all the files that the rows are selected from.
 
     Whole files count, because Spark's estimates for filters and single columns can be far too low.
     """
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(inputs.apply(position).stats().sizeInBytes()) for position in range(inputs.size()))
-    return size <= broadcast_limit(rows.sparkSession)
+    return sum(int(inputs.apply(position).stats().sizeInBytes()) for position in range(inputs.size()))
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -30,7 +29,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     A larger side, or one of unknown size, is left to a shuffle join, whose hot keys adaptive execution
     splits over several tasks.
     """
-    return F.broadcast(side) if is_small(side) else side
+    return F.broadcast(side) if stored_bytes(side) <= broadcast_limit(side.sparkSession) else side
 
 
 def measured_side(side: DataFrame) -> DataFrame:

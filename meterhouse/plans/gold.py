@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meterhouse.functions.keys import key_month
 from meterhouse.operators.constraints import key_violations, reference_violations, require_none
 from meterhouse.operators.facts import assign_trip_ids, new_trips
-from meterhouse.operators.joins import broadcast_limit, is_small
+from meterhouse.operators.joins import broadcast_limit, stored_bytes
 from meterhouse.operators.minutes import new_minutes, observed_minutes
 from meterhouse.operators.star import Star
 from meterhouse.schemas import FACTS, MINUTES
@@ -19,6 +19,9 @@ from meterhouse.sources.warehouse import Warehouse
 
 _BYTES_PER_BROADCAST_HASH = 16
 
+# Broadcasting more than this share of a table's size costs more than shuffling its keys.
+_WORTHWHILE_SIFT_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class FactTotals:
@@ -53,10 +56,11 @@ def rows_with_keys_like(table: StoredTable, batch: DataFrame) -> DataFrame:
     Key months that the batch lacks are not opened. Most others it touches with only a few late trips: there
     the hashes of its keys are broadcast, as many as the limit allows, and sift the stored rows in the scan.
     """
-    if is_small(table.read()):
+    stored, limit = stored_bytes(table.read()), broadcast_limit(batch.sparkSession)
+    if stored <= limit:
         return table.read()
     sizes = sorted(batch.groupBy(key_month()).count().collect(), key=lambda row: row["count"])
-    room = broadcast_limit(batch.sparkSession) // _BYTES_PER_BROADCAST_HASH
+    room = min(limit, stored * _WORTHWHILE_SIFT_SHARE) / _BYTES_PER_BROADCAST_HASH
     fitting = sum(keys <= room for keys in accumulate(row["count"] for row in sizes))
     months = [month for month, _ in sizes]
     sifted, whole = months[:fitting], months[fitting:]

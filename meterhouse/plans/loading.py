@@ -6,7 +6,7 @@ files can be prepared while an earlier one is still being published. Publishing
 
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -20,7 +20,7 @@ from meterhouse.plans.audit import begin_load, complete_load, fail_load
 from meterhouse.plans.gold import Additions, extend_star, fact_totals
 from meterhouse.plans.setup import load_zones, require_lookups
 from meterhouse.plans.summary import refresh_summary
-from meterhouse.schemas import FAILED, LOAD_LOG, SILVER, STAGE, SUCCESS
+from meterhouse.schemas import FAILED, LOAD_LOG, SILVER, STAGE, SUCCESS, TableSpec
 from meterhouse.session import in_background
 from meterhouse.sources.csv_files import MAX_MALFORMED_LINES
 from meterhouse.sources.table import Draft
@@ -34,11 +34,11 @@ BATCHES_PREPARED_AT_ONCE = 2
 
 @dataclass(frozen=True)
 class Batch:
-    """A prepared batch: its drafts, and the facts it would add to an empty warehouse."""
+    """A prepared batch: its clean trips, the facts they yield, and drafts that are to replace whole tables."""
 
-    silver: Draft
+    clean: DataFrame
     candidates: DataFrame
-    stage: Draft | None = None
+    drafts: Mapping[TableSpec, Draft] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -75,35 +75,33 @@ def stage_files(warehouse: Warehouse, files: Mapping[str, str], max_errors: int
 
 
 def write_silver(warehouse: Warehouse, staged: DataFrame, year: int) -> DataFrame:
-    """Replace the silver table with the valid staged trips, so that later steps need not parse text."""
+    """Replace the silver table with the valid staged trips of ``year``, and return it as read back."""
     return warehouse.table(SILVER).replace(clean_trips(staged, year))
 
 
-def prepare_rows(
-    warehouse: Warehouse, staged: DataFrame, year: int, choose: Callable[[DataFrame, Star], DataFrame] = candidate_facts
-) -> Batch:
-    """Prepare staged rows. ``choose`` picks the facts among the clean ones."""
+def prepare_clean(warehouse: Warehouse, clean: DataFrame) -> Batch:
+    """Prepare clean trips as one batch, in which copies from all its files compete."""
     require_lookups(warehouse)
-    silver = warehouse.table(SILVER).draft(clean_trips(staged, year))
-    return Batch(silver, choose(silver.rows, Star(warehouse)))
+    return Batch(clean, candidate_facts(clean, Star(warehouse)))
 
 
 def prepare_file(warehouse: Warehouse, path: str, name: str, year: int) -> Batch:
-    """Prepare a trip file. Raises if it is absent or has too many malformed lines."""
+    """Prepare a trip file, with drafts of stage and silver. Raises if it is absent or too damaged."""
     stage = warehouse.table(STAGE).draft(read_trips_csv(warehouse.spark, path, name))
-    return replace(prepare_rows(warehouse, stage.rows, year), stage=stage)
+    silver = warehouse.table(SILVER).draft(clean_trips(stage.rows, year))
+    return replace(prepare_clean(warehouse, silver.rows), drafts={STAGE: stage, SILVER: silver})
 
 
 def publish_batch(warehouse: Warehouse, batch: Batch) -> Additions:
-    """Replace stage and silver with a batch, then add its new minutes and facts to the star schema."""
-    if batch.stage:
-        warehouse.table(STAGE).replace(batch.stage)
-    return extend_star(warehouse, warehouse.table(SILVER).replace(batch.silver), batch.candidates)
+    """Publish a batch's drafts, then add its new minutes and facts to the star schema."""
+    for spec, draft in batch.drafts.items():
+        warehouse.table(spec).replace(draft)
+    return extend_star(warehouse, batch.clean, batch.candidates)
 
 
-def load_batch(warehouse: Warehouse, staged: DataFrame, year: int) -> Additions:
-    """Load staged rows as one batch, without an audit trail."""
-    return publish_batch(warehouse, prepare_rows(warehouse, staged, year))
+def load_clean(warehouse: Warehouse, clean: DataFrame) -> Additions:
+    """Add clean trips to the star schema as one batch, without an audit trail."""
+    return publish_batch(warehouse, prepare_clean(warehouse, clean))
 
 
 def load_audited(warehouse: Warehouse, delivery: Delivery) -> LoadResult:
@@ -156,7 +154,8 @@ def load_files(warehouse: Warehouse, trip_files: Mapping[str, str], zone_file: s
     A refused trip file is skipped. A refused zone file raises before any table is changed.
     """
     load_zones(warehouse, zone_file)
-    load_batch(warehouse, stage_files(warehouse, trip_files), year)
+    staged = stage_files(warehouse, trip_files)
+    load_clean(warehouse, write_silver(warehouse, staged, year))
     return refresh_summary(warehouse)
 
 

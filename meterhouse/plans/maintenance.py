@@ -1,16 +1,17 @@
 """Jobs that correct stored facts. They rewrite only the pickup months they touch, and publish in one step."""
 
+from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.errors import ConstraintError
 from meterhouse.functions.keys import pickup_month
 from meterhouse.functions.measures import total
-from meterhouse.operators.cleaning import typed
 from meterhouse.operators.constraints import key_violations, require_none
 from meterhouse.operators.facts import (
+    VALUE_COLUMNS,
     assign_trip_ids,
     candidate_facts,
     candidate_facts_by_file,
@@ -18,41 +19,47 @@ from meterhouse.operators.facts import (
     fresh_trip_id,
     key_repairs,
 )
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import broadcast_if_small, measured_side
 from meterhouse.operators.minutes import missing_minutes
 from meterhouse.operators.star import Star
 from meterhouse.plans.gold import append_minutes, distinct_months, fact_totals, require_valid_facts, rows_with_keys_like
-from meterhouse.plans.loading import load_batch, write_silver
+from meterhouse.plans.loading import load_clean
 from meterhouse.plans.setup import require_lookups
 from meterhouse.schemas import FACTS, MINUTES, ZONES
 from meterhouse.session import checkpoint, materialize
 from meterhouse.sources.table import in_months
 from meterhouse.sources.warehouse import Warehouse
 
-# At some 60 bytes a fact, this makes files of about 240 MB.
+# At some 50 bytes a fact, this makes files of about 200 MB.
 FACTS_PER_FILE = 4_000_000
 
 
-def apply_corrections(warehouse: Warehouse, staged: DataFrame, year: int) -> DataFrame:
+def apply_corrections(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Upsert redelivered trips, the last file's version winning, and return those that changed the table.
 
     An updated fact keeps its id. Nothing is deleted.
     """
     require_lookups(warehouse)
-    table = warehouse.table(FACTS)
-    clean = write_silver(warehouse, staged, year)
+    table, last_id = warehouse.table(FACTS), fact_totals(warehouse).last_trip_id
     append_minutes(warehouse, clean)
 
+    stored = rows_with_keys_like(table, clean)
     latest = candidate_facts_by_file(clean, Star(warehouse), latest_wins=True)
-    trip_id = F.coalesce("stored_trip_id", fresh_trip_id(fact_totals(warehouse).last_trip_id))
-    changes = materialize(fact_changes(latest, rows_with_keys_like(table, clean)).withColumn("trip_id", trip_id))
-    require_valid_facts(warehouse, changes)
-
-    updates = changes.where(F.col("stored_trip_id").isNotNull())
-    months = distinct_months(updates, F.col("stored_month"))
-    unchanged = table.read(in_months(months)).join(broadcast_if_small(updates.select("trip_id")), "trip_id", "left_anti")
-    table.replace_months(months, unchanged.unionByName(changes.select(*FACTS.columns)))
-    return changes.drop("trip_id", "stored_month")
+    trip_id = F.coalesce("stored_trip_id", fresh_trip_id(last_id))
+    changes = table.draft(fact_changes(latest, stored).withColumn("trip_id", trip_id))
+    require_valid_facts(warehouse, changes.rows)
+
+    was_stored = F.col("trip_id") <= last_id
+    updated = measured_side(changes.rows.where(was_stored).select("trip_id"))
+    months = distinct_months(stored.join(updated, "trip_id", "left_semi"), pickup_month())
+    unchanged = table.read(in_months(months)).join(updated, "trip_id", "left_anti")
+    table.replace_months(months, unchanged, changes)
+    return changes.rows.select(
+        F.when(was_stored, "updated").otherwise("inserted").alias("merge_action"),
+        F.when(was_stored, F.col("trip_id")).alias("stored_trip_id"),
+        "trip_key",
+        *VALUE_COLUMNS,
+    )
 
 
 def repair_keys(warehouse: Warehouse) -> DataFrame:
@@ -73,7 +80,7 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
     return repairs.drop("pickup_month")
 
 
-def restate_months(warehouse: Warehouse, staged: DataFrame, year: int) -> DataFrame:
+def restate_months(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Replace each pickup month for which a reissued delivery yields a fact; report all months before and after.
 
     A stored fact belongs to the month of its pickup minute id, so one with a wrong id is not replaced.
@@ -81,7 +88,6 @@ def restate_months(warehouse: Warehouse, staged: DataFrame, year: int) -> DataFr
     require_lookups(warehouse)
     table = warehouse.table(FACTS)
     before = table.read()
-    clean = write_silver(warehouse, staged, year)
     append_minutes(warehouse, clean)
     rebuilt = candidate_facts(clean, Star(warehouse))
     draft = table.draft(assign_trip_ids(rebuilt, fact_totals(warehouse).last_trip_id))
@@ -107,14 +113,14 @@ def restate_months(warehouse: Warehouse, staged: DataFrame, year: int) -> DataFr
 def compact_facts(warehouse: Warehouse, facts_per_file: int = FACTS_PER_FILE) -> DataFrame:
     """Rewrite the facts into even files in pickup order, and return each month's control totals.
 
-    Cutting by range gives a busy month many files instead of one huge one. The old files stay in use
-    unless the new ones match them in every total, among them a checksum of all values.
+    A busy month gets many files, each written by a task of its own. The old files stay in use unless the
+    new ones match them in every total, among them a checksum of all values.
     """
     table = warehouse.table(FACTS)
     facts = table.read()
     expected = checkpoint(_control_totals(facts).drop("file_count"))
-    files = ceil((expected.agg(F.sum("trips")).first()[0] or 1) / facts_per_file)
-    draft = table.draft(facts.repartitionByRange(files, "pickup_datetime_id", "trip_id"), order=["pickup_datetime_id"])
+    sizes = dict(expected.select("pickup_month", "trips").collect())
+    draft = table.draft(_one_task_per_file(facts, sizes, facts_per_file), order=["pickup_datetime_id"])
     found = checkpoint(_control_totals(draft.rows))
     one_sided = found.drop("file_count").union(expected).groupBy(*expected.columns).count().where("count = 1")
     if not one_sided.isEmpty():
@@ -131,7 +137,7 @@ def backfill_minutes(warehouse: Warehouse) -> DataFrame:
     return missing
 
 
-def recover_zone_trips(warehouse: Warehouse, edition: DataFrame, staged: DataFrame, year: int) -> DataFrame:
+def recover_zone_trips(warehouse: Warehouse, edition: DataFrame, clean: DataFrame) -> DataFrame:
     """Upsert a new edition of the zones, then add and return the trips that only its new zones make loadable.
 
     The edition's labels win, and stored zones that it lacks stay. The new ids are noted with the dimension
@@ -146,12 +152,24 @@ def recover_zone_trips(warehouse: Warehouse, edition: DataFrame, staged: DataFra
     zones.replace(merged, notes={"awaiting_trips": new_ids})
 
     # Both zones are part of the trip key, so leaving out the other rows first changes no survivor.
-    left_out = staged.where(typed("pulocationid").isin(new_ids) | typed("dolocationid").isin(new_ids))
-    recovered = load_batch(warehouse, left_out, year).facts
+    left_out = clean.where(F.col("pickup_location_id").isin(new_ids) | F.col("dropoff_location_id").isin(new_ids))
+    recovered = load_clean(warehouse, materialize(left_out)).facts
     zones.clear_notes()
     return recovered
 
 
+def _one_task_per_file(facts: DataFrame, month_sizes: dict[int | None, int], facts_per_file: int) -> DataFrame:
+    files = [ceil(size / facts_per_file) for size in month_sizes.values()]
+    first_files = [0, *accumulate(files)][:-1]
+    labels = F.lit([str(month) for month in month_sizes])
+    label = F.coalesce(pickup_month().cast("string"), F.lit(str(None)))
+
+    def of_month(numbers: list[int]) -> Column:
+        return F.map_from_arrays(labels, F.lit(numbers)).cast("map<string, int>")[label]
+
+    return facts.repartitionById(sum(files) or 1, of_month(first_files) + F.pmod(F.hash("trip_id"), of_month(files)))
+
+
 def _control_totals(facts: DataFrame) -> DataFrame:
     per_file = (
         facts.withColumn("file", F.input_file_name())

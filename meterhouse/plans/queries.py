@@ -83,8 +83,8 @@ def extend_datetime_dimension(spark: SparkSession, folder: str, year: int = DEFA
 
 def extend_fact_table(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Load all staged rows as one batch, and return the facts that were appended."""
-    warehouse, staged = _star_and_stage(spark, folder)
-    return loading.load_batch(warehouse, staged, year).facts
+    warehouse, clean = _star_and_clean_trips(spark, folder, year)
+    return loading.load_clean(warehouse, clean).facts
 
 
 def refresh_trip_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,7 +115,7 @@ def load_month_audited(spark: SparkSession, folder: str, year: int = DEFAULT_YEA
     warehouse = Warehouse.copy_of(snapshot, [*STAR_TABLES, LOAD_LOG])
     name = trip_file_name(year, month)
     lines = snapshot.read(TRIP_FILE_LINES).where(F.col("source_file") == name)
-    path = land_file(lines, scratch_folder(spark, "delivery"), name)
+    path = land_file(lines, f"{scratch_folder(spark, 'delivery')}/{name}")
     first = loading.load_month(warehouse, year, month, path, name)
     replay = loading.load_month(warehouse, year, month, path, name)
     return loading.report_loads(warehouse, [first, replay])
@@ -158,16 +158,16 @@ def close_abandoned_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_summary_increment(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Load the staged rows, then merge only their new facts into the summary instead of rebuilding it."""
-    warehouse, staged = _star_and_stage(spark, folder)
+    warehouse, clean = _star_and_clean_trips(spark, folder, year)
     summary.refresh_summary(warehouse)
-    loading.load_batch(warehouse, staged, year)
+    loading.load_clean(warehouse, clean)
     return summary.update_summary(warehouse)
 
 
 def apply_trip_corrections(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Upsert the staged trips so that the latest file's version replaces the stored one."""
-    warehouse, staged = _star_and_stage(spark, folder)
-    return maintenance.apply_corrections(warehouse, staged, year)
+    warehouse, clean = _star_and_clean_trips(spark, folder, year)
+    return maintenance.apply_corrections(warehouse, clean)
 
 
 def repair_trip_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,8 +177,8 @@ def repair_trip_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 def restate_fact_months(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Replace whole pickup months of the facts from the staged rows, and compare each month before and after."""
-    warehouse, staged = _star_and_stage(spark, folder)
-    return maintenance.restate_months(warehouse, staged, year)
+    warehouse, clean = _star_and_clean_trips(spark, folder, year)
+    return maintenance.restate_months(warehouse, clean)
 
 
 def compact_facts_by_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,8 +193,8 @@ def backfill_missing_minutes(spark: SparkSession, folder: str) -> DataFrame:
 
 def recover_unknown_zone_trips(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Upsert the delivered zone edition and load the staged trips that lacked only one of its new zones."""
-    warehouse, staged = _star_and_stage(spark, folder)
-    return maintenance.recover_zone_trips(warehouse, load_zone_file(spark, folder), staged, year)
+    warehouse, clean = _star_and_clean_trips(spark, folder, year)
+    return maintenance.recover_zone_trips(warehouse, load_zone_file(spark, folder), clean)
 
 
 def _new_warehouse(snapshot: Snapshot) -> Warehouse:
@@ -203,10 +203,10 @@ def _new_warehouse(snapshot: Snapshot) -> Warehouse:
     return warehouse
 
 
-def _star_and_stage(spark: SparkSession, folder: str) -> tuple[Warehouse, DataFrame]:
+def _star_and_clean_trips(spark: SparkSession, folder: str, year: int) -> tuple[Warehouse, DataFrame]:
     snapshot = Snapshot(spark, folder)
-    return Warehouse.copy_of(snapshot, STAR_TABLES), snapshot.read(STAGE)
+    return Warehouse.copy_of(snapshot, STAR_TABLES), cleaning.clean_trips(snapshot.read(STAGE), year)
 
 
 def _land_zone_file(snapshot: Snapshot) -> str:
-    return land_file(snapshot.read(ZONE_FILE_LINES), scratch_folder(snapshot.spark, "delivery"), "zones.csv")
+    return land_file(snapshot.read(ZONE_FILE_LINES), f"{scratch_folder(snapshot.spark, 'delivery')}/zones.csv")

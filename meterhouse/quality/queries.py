@@ -83,7 +83,7 @@ def unknown_code_report(spark: SparkSession, folder: str, year: int = DEFAULT_YE
 
 def duplicate_key_conflicts(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Find the trips delivered in disagreeing versions, where deduplication discards information."""
-    return repeats.key_conflicts(clean_trips(open_tables(spark, folder).read(STAGE), year))
+    return repeats.key_conflicts(open_tables(spark, folder).read(STAGE), year)
 
 
 def respelled_duplicate_trips(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:

@@ -9,7 +9,7 @@ from meterhouse.operators.cleaning import REJECT_REASONS, reject_reason, rejecte
 from meterhouse.operators.dedup import HASHED_KEY, dedup_trips, with_key_hash
 from meterhouse.operators.joins import measured_side
 from meterhouse.operators.star import CODE_ROLES, DROPOFF_ZONE, PAYMENT, PICKUP_ZONE, RATE, Star
-from meterhouse.schemas import STAGE, TEXT, TRIP_FIELDS, TableSpec
+from meterhouse.schemas import CHARGES, STAGE, TEXT, TRIP_FIELDS, TableSpec
 from meterhouse.sources.csv_files import MAX_MALFORMED_LINES
 from meterhouse.sources.trip_files import LINE_FAULTS, line_fault
 from meterhouse.sources.warehouse import Warehouse
@@ -55,7 +55,7 @@ def load_funnel(staged: DataFrame, star: Star, year: int) -> DataFrame:
     # With their key blanked, a file's rejected rows collapse to one row per reason before the shuffle.
     rows = type_trips(staged.withColumn("reject_reason", reject_reason(year)))
     rows = rows.withColumn("trip_key", F.when(reason.isNull(), F.col("trip_key")))
-    survivors = dedup_trips(rows, within=["source_file", "reject_reason"])
+    survivors = dedup_trips(rows.drop(*CHARGES), within=["source_file", "reject_reason"])
     stored = with_key_hash(star.facts).groupBy(*HASHED_KEY).agg(F.lit(True).alias("is_stored"))
 
     tests = (~(PICKUP_ZONE.found & DROPOFF_ZONE.found), ~PAYMENT.found, ~RATE.found, F.col("is_stored"), F.lit(True))
@@ -111,7 +111,7 @@ def field_parse_profile(staged: DataFrame) -> DataFrame:
 
 def unknown_codes(clean: DataFrame, star: Star) -> DataFrame:
     """Per zone or code that is null or not in its dimension: the trips it keeps out, and their revenue."""
-    survivors = dedup_trips(clean).withColumn(PAYMENT.column, F.col("payment_type"))
+    survivors = dedup_trips(clean.drop(*CHARGES)).withColumn(PAYMENT.column, F.col("payment_type"))
     checks = [
         {
             "column_name": F.lit("payment_type" if role is PAYMENT else role.column),

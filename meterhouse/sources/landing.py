@@ -1,8 +1,12 @@
-"""Turn a delivery that was captured line by line back into CSV files."""
+"""Turn a delivery that was captured line by line back into CSV files.
+
+A file becomes a folder of parts that each start with the file's header, the line with the lowest id. That
+is how Spark itself writes CSV, and it lets many tasks share the writing of one huge file.
+"""
 
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.operators.joins import measured_side
@@ -10,50 +14,52 @@ from meterhouse.sources.filesystem import FileSystem
 
 LINES_PER_PART = 1_000_000
 
-_FILE_PREFIX = "source_file="
+
+def land_file(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> str:
+    """Write one file's ``line_id`` and ``line_text`` rows to a new path, and return it. No lines, no file."""
+    layout = lines.agg(*_layout(lines_per_part)).first()
+    if layout.parts:
+        _write_parts(lines.withColumns({name: F.lit(value) for name, value in layout.asDict().items()}), path)
+    return path
 
 
 def land_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> dict[str, str]:
-    """Write ``source_file``, ``line_id`` and ``line_text`` rows into a new folder; return each file's path.
+    """Write the lines of every ``source_file`` into a new folder, in one job; return each file's path."""
+    layouts = lines.groupBy(F.col("source_file").alias("file")).agg(*_layout(lines_per_part))
+    _write_parts(lines.join(measured_side(layouts), F.col("source_file") == F.col("file")), folder, "file")
 
-    A file becomes a folder of parts that each start with the file's header, the line with the lowest id.
-    That is how Spark itself writes CSV, and it lets many tasks share the writing of one huge file.
-    """
-    files = lines.groupBy("source_file").agg(
-        F.min("line_id").alias("header_id"), F.ceil(F.count("*") / lines_per_part).alias("parts")
-    )
+    files = FileSystem(lines.sparkSession, folder)
+    paths = {}
+    for entry in files.names(folder):
+        if entry.startswith("file="):
+            name = entry.removeprefix("file=")
+            files.move(f"{folder}/{entry}", f"{folder}/{name}")
+            paths[unquote(name)] = f"{folder}/{name}"
+    return paths
+
+
+def _layout(lines_per_part: int) -> list[Column]:
+    return [F.min("line_id").alias("header_id"), F.ceil(F.count("*") / lines_per_part).alias("parts")]
+
+
+def _write_parts(lines: DataFrame, path: str, *folders: str) -> None:
+    """None of the ``folders`` may be a constant column: Spark would then drop the sort that puts headers first."""
     is_header = F.col("line_id") == F.col("header_id")
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     own_part = F.array(F.pmod(F.xxhash64("line_id"), "parts"))
     # CSV readers pass over a blank header and would take the first trip for it.
     blank_header = is_header & F.col("line_text").rlike(r"^[\x00-\x20]*\z")
     (
-        lines.join(measured_side(files), "source_file")
-        .select(
-            "source_file",
+        lines.select(
+            *folders,
             F.explode(F.when(is_header, every_part).otherwise(own_part)).alias("part"),
             "line_id",
             F.when(blank_header, "header").otherwise(F.col("line_text")).alias("value"),
         )
-        .repartition("source_file", "part")
-        .sortWithinPartitions("source_file", "part", "line_id")
+        .repartition(*folders, "part")
+        .sortWithinPartitions(*folders, "part", "line_id")
         .drop("line_id")
-        .write.partitionBy("source_file", "part")
+        .write.partitionBy(*folders, "part")
         .option("maxRecordsPerFile", 0)
-        .text(folder)
+        .text(path)
     )
-
-    file_system = FileSystem(lines.sparkSession, folder)
-    paths = {}
-    for entry in file_system.names(folder):
-        if entry.startswith(_FILE_PREFIX):
-            name = entry.removeprefix(_FILE_PREFIX)
-            file_system.move(f"{folder}/{entry}", f"{folder}/{name}")
-            paths[unquote(name)] = f"{folder}/{name}"
-    return paths
-
-
-def land_file(lines: DataFrame, folder: str, name: str) -> str:
-    """Write the ``line_id`` and ``line_text`` rows of a single file into a new folder; return its path."""
-    land_files(lines.withColumn("source_file", F.lit(name)), folder)
-    return f"{folder}/{name}"

@@ -146,15 +146,14 @@ class StoredTable:
             return self.replace(draft, notes)
         return self.replace(self.read().join(draft.rows, key, "left_anti").unionByName(draft.rows), notes)
 
-    def replace_months(self, months: Months, rows: DataFrame | Draft, notes: dict | None = None) -> DataFrame:
+    def replace_months(self, months: Months, *rows: DataFrame | Draft, notes: dict | None = None) -> None:
         """Take out the given pickup months and add the rows, in one step. No other month is rewritten."""
-        draft, listing = self._drafted(rows), self._listing()
+        added, listing = [_Part(self._drafted(some).folder) for some in rows], self._listing()
         kept = [
             replace(part, replaced_months=sorted({*part.replaced_months, *months}, key=str))
             for part in listing.parts
         ]
-        self._publish(listing, [*kept, _Part(draft.folder)], notes)
-        return draft.rows
+        self._publish(listing, [*kept, *added], notes, appending=not months)
 
     def clear_notes(self) -> None:
         listing = self._listing()

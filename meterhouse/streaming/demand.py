@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.functions.keys import key_month, trip_key
+from meterhouse.functions.keys import KEY_FIELDS, key_month, trip_key
 from meterhouse.functions.measures import TOTAL, total
 from meterhouse.functions.wallclock import floor_hour, month_key
 from meterhouse.operators.cleaning import clean_trips
@@ -72,7 +72,7 @@ def _add_to_hours(table: StoredTable, pickups: DataFrame, notes: dict) -> None:
         .agg(F.sum("trips").alias("trips"), total("revenue").alias("revenue"))
         .withColumn("window_end", F.expr("window_start + INTERVAL 1 HOUR"))
     )
-    table.replace_months(months, hours, notes)
+    table.replace_months(months, hours, notes=notes)
 
 
 def _add_to_spells(table: StoredTable, pickups: DataFrame, notes: dict) -> None:
@@ -107,4 +107,6 @@ def _start_on_new_pickups(
             add(figures, unseen.rows, batch_note(batch_id))
         seen.append(unseen, batch_note(batch_id))
 
-    return start_stream(warehouse, spec.name, read_arrivals(warehouse.spark, inbox, STAGE), apply_batch, every)
+    # Columns must be chosen on the stream: Spark does not prune them from within a batch.
+    arrivals = read_arrivals(warehouse.spark, inbox, STAGE).select(*KEY_FIELDS)
+    return start_stream(warehouse, spec.name, arrivals, apply_batch, every)

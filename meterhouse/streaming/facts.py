@@ -7,7 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.errors import WarehouseError
 from meterhouse.operators.facts import candidate_facts_by_file
-from meterhouse.plans.loading import Delivery, load_audited, prepare_rows
+from meterhouse.operators.star import Star
+from meterhouse.plans.loading import Batch, Delivery, load_audited, write_silver
+from meterhouse.plans.setup import require_lookups
 from meterhouse.plans.summary import update_summary
 from meterhouse.schemas import STAGE
 from meterhouse.sources.warehouse import Warehouse
@@ -23,9 +25,13 @@ def start_fact_load(
     stored and adds nothing. Within a batch the first file to bring a trip wins, as it would across batches.
     """
 
+    def prepare(staged: DataFrame) -> Batch:
+        require_lookups(warehouse)
+        clean = write_silver(warehouse, staged, year)
+        return Batch(clean, candidate_facts_by_file(clean, Star(warehouse)))
+
     def apply_batch(staged: DataFrame, batch_id: int) -> None:
-        prepare = partial(prepare_rows, warehouse, staged, year, choose=candidate_facts_by_file)
-        result = load_audited(warehouse, Delivery(year, None, f"stream batch {batch_id}", prepare))
+        result = load_audited(warehouse, Delivery(year, None, f"stream batch {batch_id}", partial(prepare, staged)))
         if result.error:
             # Stopping keeps the batch out of the checkpoint, so the next start tries it again.
             raise WarehouseError(f"batch {batch_id} failed: {result.error}")
