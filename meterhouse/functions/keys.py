@@ -1,10 +1,13 @@
 """The trip key, and the months by which trips are filed."""
 
+import re
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from meterhouse.functions.parsing import without_suffix
+
 KEY_SEPARATOR = "|"
 
 # The raw fields that identify a trip, in the order in which they appear in its key.
@@ -30,6 +33,20 @@ def trip_key() -> Column:
     return delimited_key(*KEY_FIELDS)
 
 
+def key_parts() -> Column:
+    """A stored trip key cut at its separators, less a surplus one at its end; null if it has too few parts."""
+    parts = F.split(without_suffix(F.col("trip_key"), KEY_SEPARATOR), re.escape(KEY_SEPARATOR))
+    return F.when(F.size(parts) >= len(KEY_FIELDS), parts)
+
+
+def field_of_key(parts: Column, field: str) -> Column:
+    """One raw field among :func:`key_parts`. Only the vendor of a clean trip can itself hold a separator."""
+    position, vendor = KEY_FIELDS.index(field), KEY_FIELDS.index("vendorid")
+    if position == vendor:
+        return F.array_join(F.slice(parts, vendor + 1, F.array_size(parts) - len(KEY_FIELDS) + 1), KEY_SEPARATOR)
+    return F.element_at(parts, position + 1 if position < vendor else position - len(KEY_FIELDS))
+
+
 @cache
 def pickup_month() -> Column:
     """A fact's month as yyyyMM, cut from its pickup minute id whether or not that is a real minute."""

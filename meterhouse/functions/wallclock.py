@@ -59,10 +59,9 @@ def minute_key(moment: Column) -> Column:
 
 def minute_from_key(key: Column) -> Column:
     """The minute that a twelve-digit key names, or null if the calendar has no such minute."""
-    digits = F.when(key.between(10**11, 10**12 - 1), key.cast("string"))
-    spans = ((1, 4), (5, 2), (7, 2), (9, 2), (11, 2))
-    fields = [F.substring(digits, start, width).cast("int") for start, width in spans]
-    return F.try_make_timestamp_ntz(*fields, F.lit(0))
+    year = F.floor(key / 10**8).try_cast("int")
+    rest = [(F.floor(key / 10**digits) % 100).cast("int") for digits in (6, 4, 2, 0)]
+    return F.when(year.between(1000, 9999), F.try_make_timestamp_ntz(year, *rest, F.lit(0)))
 
 
 def calendar_attributes(minute: Column) -> list[Column]:

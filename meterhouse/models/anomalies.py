@@ -26,6 +26,8 @@ REVIEW_SCORE = 6.0
 # Signals are counted in steps of this size, so that a peer group's distribution is a short histogram.
 _GRAIN = 0.02
 
+_TOP_BAND_MILES = 15
+
 # The middle 80 percent of a normal distribution span this many standard deviations.
 _DEVIATIONS_IN_MIDDLE = 2.563
 
@@ -72,36 +74,44 @@ def score_trips(star: Star) -> DataFrame:
     the duration and the fare for the distance, the tip for the fare, and the total against the charges.
     """
     signals = _signals()
+    # Trips without a distance are compared among themselves. Absurd distances share the top band with real
+    # ones, or they would be each other's normal.
+    miles = F.col("trip_distance")
+    band = F.when(miles > 0, F.floor(F.log1p(F.least(miles, F.lit(_TOP_BAND_MILES))) * 2))
     trips = (
         star.trips(optional=(PICKUP_MINUTE, DROPOFF_MINUTE, PICKUP_ZONE, DROPOFF_ZONE))
-        # Absurd distances share the outermost bands with real ones, or they would be each other's normal.
-        .withColumn("distance_band", F.floor(F.log1p(F.least(F.abs("trip_distance"), F.lit(15))) * 2))
+        .withColumn("distance_band", band)
         .withColumns({signal.name: signal.value for signal in signals})
     )
     norms = measured_side(_learn_norms(trips, signals))
-
-    deviations = {}
     for signal in signals:
-        found = [f"{signal.name}_norm_{level}" for level in range(len(signal.peers))]
-        for level, name in enumerate(found):
-            side = norms.toDF(f"{name}_group", name)
-            trips = trips.join(side, signal.peer_group(level) == F.col(f"{name}_group"), "left")
-        norm = F.coalesce(*found)
-        spread = F.greatest(norm["spread"], F.lit(signal.least_spread))
-        deviations[signal.name] = ((F.col(signal.name) - norm["median"]) / spread).alias(f"{signal.name}_deviation")
-
-    sizes = {name: F.coalesce(F.abs(f"{name}_deviation"), F.lit(0.0)) for name in deviations}
-    score = F.sqrt(row_sum(size**2 for size in sizes.values()))
-    largest = F.greatest(*[F.struct(size.alias("size"), F.lit(name).alias("name")) for name, size in sizes.items()])
-    return trips.select("trip_id", *deviations.values()).select(
-        "trip_id",
-        score.alias("suspicion_score"),
-        (score >= REVIEW_SCORE).alias("needs_review"),
-        F.when(score > 0, largest["name"]).alias("main_reason"),
-        *[f"{name}_deviation" for name in deviations],
+        trips = _with_deviation(trips, signal, norms)
+
+    deviations = [f"{signal.name}_deviation" for signal in signals]
+    sizes, score = F.col("sizes"), F.col("suspicion_score")
+    largest = F.element_at(F.lit([signal.name for signal in signals]), F.array_position(sizes, F.array_max(sizes)).cast("int"))
+    return (
+        trips.withColumn("sizes", F.transform(F.array(*deviations), lambda value: F.coalesce(F.abs(value), F.lit(0.0))))
+        .withColumn("suspicion_score", F.aggregate(sizes, F.lit(0.0), lambda so_far, size: F.hypot(so_far, size)))
+        .select(
+            "trip_id",
+            score,
+            (score >= REVIEW_SCORE).alias("needs_review"),
+            F.when(score > 0, largest).alias("main_reason"),
+            *deviations,
+        )
     )
 
 
+def _with_deviation(trips: DataFrame, signal: _Signal, norms: DataFrame) -> DataFrame:
+    found = [f"{signal.name}_norm_{level}" for level in range(len(signal.peers))]
+    for level, name in enumerate(found):
+        trips = trips.join(norms.toDF(f"{name}_group", name), signal.peer_group(level) == F.col(f"{name}_group"), "left")
+    norm = F.coalesce(*found)
+    spread = F.greatest(norm["spread"], F.lit(signal.least_spread))
+    return trips.withColumn(f"{signal.name}_deviation", (F.col(signal.name) - norm["median"]) / spread)
+
+
 def _learn_norms(trips: DataFrame, signals: Sequence[_Signal]) -> DataFrame:
     """The median and spread of every signal in every peer group that is large enough, from one pass."""
     observations = [

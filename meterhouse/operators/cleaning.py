@@ -15,10 +15,9 @@ REJECT_REASONS = ("bad_time", "bad_distance", "bad_total", "bad_order", "wrong_y
 _PRINTED_AS_FLOAT = ("passenger_count", "ratecodeid")
 
 
-@cache
-def typed(field: str) -> Column:
-    """The typed value of one stage field; null if its text is blank, unreadable or too large."""
-    text, (_, kind) = F.col(field), TRIP_FIELDS[field]
+def parse_field(field: str, text: Column) -> Column:
+    """Text typed as the given stage field; null if it is blank, unreadable or too large."""
+    _, kind = TRIP_FIELDS[field]
     if kind == TEXT:
         return text
     if kind == WALLCLOCK:
@@ -28,6 +27,12 @@ def typed(field: str) -> Column:
     return safe_decimal(text, kind.precision)
 
 
+@cache
+def typed(field: str) -> Column:
+    """The typed value of one field of a staged row."""
+    return parse_field(field, F.col(field))
+
+
 @cache
 def reject_reason(year: int) -> Column:
     """The first rule that a staged row breaks, or null if it is a valid trip of ``year``.

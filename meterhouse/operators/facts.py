@@ -6,16 +6,18 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.keys import KEY_SEPARATOR, pickup_month
+from meterhouse.functions.keys import KEY_FIELDS, KEY_SEPARATOR, field_of_key, key_parts, pickup_month
 from meterhouse.functions.parsing import without_suffix
-from meterhouse.functions.wallclock import minute_key
+from meterhouse.functions.wallclock import minute_from_key, minute_key
+from meterhouse.operators.cleaning import parse_field
 from meterhouse.operators.dedup import HASHED_KEY, dedup_trips, first_per_key, with_key_hash
 from meterhouse.operators.joins import measured_side
 from meterhouse.operators.star import CODE_ROLES, Star
-from meterhouse.schemas import FACTS
+from meterhouse.schemas import FACTS, TRIP_FIELDS
 
 # Everything a fact says about its trip, apart from its id and key.
 VALUE_COLUMNS = [name for name in FACTS.columns if name not in ("trip_id", "trip_key")]
+MINUTE_IDS = ("pickup_datetime_id", "dropoff_datetime_id")
 
 
 def project_facts(survivors: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -115,6 +117,32 @@ def key_repairs(facts: DataFrame) -> DataFrame:
     )
 
 
+def with_values_in_key(facts: DataFrame) -> DataFrame:
+    """Add ``in_key``: the seven fact columns that a trip key was made from, read back from the key itself."""
+    typed = {TRIP_FIELDS[field][0]: parse_field(field, field_of_key(F.col("in_key"), field)) for field in KEY_FIELDS}
+    as_in_fact = [
+        minute_key(F.col(f"in_key.{name}")).alias(f"{name}_id") if name.endswith("datetime") else f"in_key.{name}"
+        for name in typed
+    ]
+    return (
+        facts.withColumn("in_key", key_parts())
+        .withColumn("in_key", F.struct(*[value.alias(name) for name, value in typed.items()]))
+        .withColumn("in_key", F.struct(*as_in_fact))
+    )
+
+
+def minute_id_repairs(facts: DataFrame) -> DataFrame:
+    """The facts with a null or impossible minute id that their trip key can restore, with old and new ids."""
+    broken = {name: minute_from_key(F.col(name)).isNull() for name in MINUTE_IDS}
+    restored = [F.coalesce(F.when(broken[name], F.col(f"in_key.{name}")), name).alias(name) for name in MINUTE_IDS]
+    old_ids = [f"old_{name}" for name in MINUTE_IDS]
+    return (
+        with_values_in_key(facts.where(F.greatest(*broken.values())))
+        .select("trip_id", *[F.col(name).alias(old) for name, old in zip(MINUTE_IDS, old_ids)], *restored)
+        .where(~F.array(*old_ids).eqNullSafe(F.array(*MINUTE_IDS)))
+    )
+
+
 @cache
 def _fact_values() -> list[Column]:
     derived = {

@@ -12,6 +12,9 @@ from meterhouse.schemas import FAILED, LOAD_STATUSES, RUNNING, SUCCESS
 
 _TIE_BREAK = ("load_status", "load_year", "load_month", "rows_loaded", "source_file_name", "error_message")
 
+# What varies between messages with the same cause, and what stands in for it.
+_MESSAGE_MASKS = ((r'"[^"]*"?', "<text>"), (r"(?<!\S)\S+\.csv", "<file>"), (r"\d+", "<n>"))
+
 
 def has_status(*statuses: str) -> Column:
     """Whether an event has exactly one of the statuses; false, not null, if it has none at all."""
@@ -89,3 +92,27 @@ def rows_added_per_load(events: DataFrame) -> DataFrame:
         F.col("previous.load_id").alias("previous_load_id"),
         (F.col("rows_loaded") - size_before).alias("rows_added"),
     )
+
+
+def failure_causes(events: DataFrame) -> DataFrame:
+    """The failed attempts grouped by their message, less its quoted text, file names, numbers and repeated lines.
+
+    A failure is ``still_open`` if its month has not been loaded successfully since.
+    """
+    attempts = load_history(events).withColumn("month", F.struct("load_year", "load_month"))
+    recoveries = attempts.where(has_status(SUCCESS)).groupBy("month").agg(F.max("load_date").alias("last_success"))
+    cause = F.col("error_message")
+    for pattern, mask in _MESSAGE_MASKS:
+        cause = F.regexp_replace(cause, pattern, mask)
+    distinct_lines = F.array_distinct(F.regexp_extract_all(cause, F.lit(r"\S[^\r\n]*"), 0))
+    return (
+        attempts.where(has_status(FAILED))
+        .join(recoveries, "month", "left")
+        .groupBy(F.array_join(distinct_lines, " ").alias("cause"))
+        .agg(
+            F.count("*").alias("failures"),
+            (F.count("*") - F.count_if(F.col("last_success") > F.col("load_date"))).alias("still_open"),
+            F.min("load_date").alias("first_seen"),
+            F.max("load_date").alias("last_seen"),
+        )
+    )

@@ -77,12 +77,12 @@ def append_minutes(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
 
 
 def require_valid_facts(warehouse: Warehouse, facts: DataFrame) -> None:
-    """Raise if facts that are about to be published break a key or a foreign key."""
+    """Raise if the facts break a key or a foreign key."""
     side_by_side(
         warehouse.spark,
-        lambda: require_none(reference_violations(facts, Star(warehouse)), "the new facts"),
-        lambda: require_none(key_violations(facts, "trip_key"), "the new facts"),
-        lambda: require_none(key_violations(facts, "trip_id"), "the new facts"),
+        lambda: require_none(reference_violations(facts, Star(warehouse)), "the facts"),
+        lambda: require_none(key_violations(facts, "trip_key"), "the facts"),
+        lambda: require_none(key_violations(facts, "trip_id"), "the facts"),
     )
 
 

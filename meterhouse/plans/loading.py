@@ -143,8 +143,8 @@ def load_month(warehouse: Warehouse, year: int, month: int, file_path: str, file
 
 def load_year(warehouse: Warehouse, folder: str, year: int, months: Iterable[int] = range(1, 13)) -> list[LoadResult]:
     """Load a folder's monthly files in order, each as an audited attempt. A failed month stops nothing."""
-    names = {month: trip_file_name(year, month) for month in months}
-    deliveries = [_file_delivery(warehouse, year, month, f"{folder}/{name}", name) for month, name in names.items()]
+    names = [(month, trip_file_name(year, month)) for month in months]
+    deliveries = [_file_delivery(warehouse, year, month, f"{folder}/{name}", name) for month, name in names]
     return load_in_order(warehouse, deliveries)
 
 

@@ -11,6 +11,7 @@ from meterhouse.functions.keys import pickup_month
 from meterhouse.functions.measures import total
 from meterhouse.operators.constraints import key_violations, require_none
 from meterhouse.operators.facts import (
+    MINUTE_IDS,
     VALUE_COLUMNS,
     assign_trip_ids,
     candidate_facts,
@@ -18,6 +19,7 @@ from meterhouse.operators.facts import (
     fact_changes,
     fresh_trip_id,
     key_repairs,
+    minute_id_repairs,
 )
 from meterhouse.operators.joins import broadcast_if_small, measured_side
 from meterhouse.operators.minutes import missing_minutes
@@ -25,7 +27,7 @@ from meterhouse.operators.star import Star
 from meterhouse.plans.gold import append_minutes, distinct_months, fact_totals, require_valid_facts, rows_with_keys_like
 from meterhouse.plans.loading import load_clean
 from meterhouse.plans.setup import require_lookups
-from meterhouse.schemas import FACTS, MINUTES, ZONES
+from meterhouse.schemas import FACTS, LOAD_LOG, MINUTES, ZONES
 from meterhouse.session import checkpoint, materialize
 from meterhouse.sources.table import in_months
 from meterhouse.sources.warehouse import Warehouse
@@ -80,6 +82,21 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
     return repairs.drop("pickup_month")
 
 
+def repair_minute_ids(warehouse: Warehouse) -> DataFrame:
+    """Restore null and impossible minute ids from the times in the trip key; return the old and new ids.
+
+    The minutes are added to the dimension first, and the facts move to the pickup month they belong in.
+    """
+    table, minutes = warehouse.table(FACTS), warehouse.table(MINUTES)
+    repairs = materialize(minute_id_repairs(table.read()))
+    minutes.append(missing_minutes(repairs, minutes.read()))
+    months = distinct_months(repairs.selectExpr("old_pickup_datetime_id AS pickup_datetime_id"), pickup_month())
+    new_ids = broadcast_if_small(repairs.select("trip_id", F.struct(*MINUTE_IDS).alias("new")))
+    facts = table.read(in_months(months)).join(new_ids, "trip_id", "left")
+    table.replace_months(months, facts.withColumns({name: F.coalesce(f"new.{name}", name) for name in MINUTE_IDS}))
+    return repairs
+
+
 def restate_months(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Replace each pickup month for which a reissued delivery yields a fact; report all months before and after.
 
@@ -129,6 +146,13 @@ def compact_facts(warehouse: Warehouse, facts_per_file: int = FACTS_PER_FILE) ->
     return found.drop("checksum")
 
 
+def compact_minutes_and_log(warehouse: Warehouse) -> None:
+    """Gather the small files that every load appends to the minute dimension and the audit log."""
+    for spec in (MINUTES, LOAD_LOG):
+        table = warehouse.table(spec)
+        table.replace(table.draft(table.read().repartitionByRange(spec.key), order=[spec.key]), table.notes)
+
+
 def backfill_minutes(warehouse: Warehouse) -> DataFrame:
     """Add and return the minutes that stored facts refer to in vain. Refresh the summary to count those facts."""
     table = warehouse.table(MINUTES)

@@ -175,6 +175,11 @@ def repair_trip_keys(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.repair_keys(Warehouse.copy_of(Snapshot(spark, folder), [FACTS]))
 
 
+def repair_minute_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the facts whose minute ids are null or impossible the minutes that their trip keys name."""
+    return maintenance.repair_minute_ids(Warehouse.copy_of(Snapshot(spark, folder), [FACTS, MINUTES]))
+
+
 def restate_fact_months(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Replace whole pickup months of the facts from the staged rows, and compare each month before and after."""
     warehouse, clean = _star_and_clean_trips(spark, folder, year)

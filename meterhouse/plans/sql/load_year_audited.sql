@@ -1,10 +1,12 @@
 -- Without load_date and error_message, whose values are not fixed.
-WITH trip_stage AS ${stage_trip_files}, added AS (
+WITH months AS (
+    SELECT n, printf('yellow_tripdata_2025-%02d.csv', n) AS source_file FROM range(1, 12) t(n)
+), trip_stage AS (
+    SELECT * FROM ${stage_trip_files} SEMI JOIN months USING (source_file)
+), added AS (
     SELECT source_file, count(*) AS facts
     FROM (SELECT min(source_file) AS source_file FROM ${loadable_copies} WHERE place_in_file = 1 GROUP BY trip_key)
     GROUP BY source_file
-), months AS (
-    SELECT n, printf('yellow_tripdata_2025-%02d.csv', n) AS source_file FROM range(1, 12) t(n)
 )
 SELECT
     n AS load_id, 2025 AS load_year, n::INTEGER AS load_month, if(accepted, 'SUCCESS', 'FAILED') AS load_status,

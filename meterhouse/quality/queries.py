@@ -6,7 +6,7 @@ from meterhouse.operators import constraints, load_log
 from meterhouse.operators.cleaning import clean_trips, type_trips
 from meterhouse.operators.star import Star
 from meterhouse.plans.queries import load_zone_file
-from meterhouse.quality import integrity, reconcile, rejects, repeats
+from meterhouse.quality import drift, integrity, reconcile, rejects, repeats
 from meterhouse.schemas import DEFAULT_YEAR, FACTS, LOAD_LOG, STAGE, TRIP_FILE_LINES, ZONES
 from meterhouse.sources.snapshot import Snapshot
 from meterhouse.sources.warehouse import Warehouse, open_tables
@@ -38,6 +38,16 @@ def check_load_status(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.stray_statuses(open_tables(spark, folder).read(LOAD_LOG))
 
 
+def check_facts_against_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """List the stored values that differ from the ones their fact's trip key was made from."""
+    return reconcile.key_disagreements(open_tables(spark, folder).read(FACTS))
+
+
+def summary_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Show per month how many facts, and how much revenue, the summary leaves out, and for which unknown id."""
+    return reconcile.summary_coverage(Star(open_tables(spark, folder)))
+
+
 def load_history(spark: SparkSession, folder: str) -> DataFrame:
     """Show the audit log with one current row per load attempt."""
     return load_log.load_history(open_tables(spark, folder).read(LOAD_LOG))
@@ -53,6 +63,11 @@ def rows_added_per_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_log.rows_added_per_load(open_tables(spark, folder).read(LOAD_LOG))
 
 
+def load_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the failed loads by cause, and count those whose month has not been loaded since."""
+    return load_log.failure_causes(open_tables(spark, folder).read(LOAD_LOG))
+
+
 def trip_file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Count each delivered file's malformed lines by kind, and say which files a load would refuse."""
     return rejects.trip_file_report(Snapshot(spark, folder).read(TRIP_FILE_LINES))
@@ -101,6 +116,16 @@ def match_fare_reversals(spark: SparkSession, folder: str) -> DataFrame:
     return repeats.fare_reversals(type_trips(open_tables(spark, folder).read(STAGE)))
 
 
+def net_revenue_by_month(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Show each month's delivered revenue before and after the refunds that cleaning drops."""
+    return repeats.net_revenue(open_tables(spark, folder).read(STAGE), year)
+
+
+def feed_drift_by_file(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Measure how far each file's distances, amounts, codes and hours have shifted from the file before."""
+    return drift.file_drift(clean_trips(open_tables(spark, folder).read(STAGE), year))
+
+
 def reconcile_amount_components(spark: SparkSession, folder: str) -> DataFrame:
     """List the facts whose billed total differs from the sum of their charges."""
     return reconcile.unbalanced_bills(open_tables(spark, folder).read(FACTS))

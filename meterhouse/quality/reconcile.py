@@ -1,13 +1,14 @@
-"""Comparing stored facts with their own charges, with a new delivery and with a new edition of the zones."""
+"""Comparing stored facts with their own charges and keys, the summary, a delivery and a new list of zones."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import pickup_month
-from meterhouse.functions.measures import TOTAL, row_sum, total
+from meterhouse.functions.measures import TOTAL, row_sum, rows_of, share, total
 from meterhouse.operators.dedup import HASHED_KEY, dedup_trips
-from meterhouse.operators.facts import differs_from_stored, project_facts, stored_versions
-from meterhouse.operators.star import ROUTE
+from meterhouse.operators.facts import differs_from_stored, project_facts, stored_versions, with_values_in_key
+from meterhouse.operators.star import ROUTE, Star
+from meterhouse.operators.summary import SUMMARY_ROLES
 from meterhouse.schemas import CHARGES
 
 _COMPARED = ("passenger_count", "payment_type_id", "rate_code_id", "trip_distance", "total_amount", *CHARGES)
@@ -26,6 +27,31 @@ def unbalanced_bills(facts: DataFrame) -> DataFrame:
     ).where(F.col("difference") != 0)
 
 
+def key_disagreements(facts: DataFrame) -> DataFrame:
+    """One row per fact and column whose stored value is not the one that the fact's trip key was made from."""
+    decoded = with_values_in_key(facts)
+    comparisons = [
+        {
+            "column_name": F.lit(name),
+            "stored_value": F.col(name).cast("string"),
+            "key_value": F.col(f"in_key.{name}").cast("string"),
+        }
+        for name in decoded.schema["in_key"].dataType.names
+    ]
+    return decoded.select("trip_id", rows_of(*comparisons)).where("stored_value IS DISTINCT FROM key_value")
+
+
+def summary_coverage(star: Star) -> DataFrame:
+    """Per pickup month, the facts that the summary counts, and those it leaves out by their first unknown id."""
+    unknown = [F.when(~role.found, f"unknown {role.column}") for role in SUMMARY_ROLES]
+    return (
+        star.probe(star.facts, *SUMMARY_ROLES)
+        .groupBy(pickup_month().alias("pickup_month"), F.coalesce(*unknown, F.lit("counted")).alias("outcome"))
+        .agg(F.count("*").alias("trips"), total("total_amount").alias("revenue"))
+        .withColumn("trip_share", share("trips", "pickup_month"))
+    )
+
+
 def feed_against_facts(clean: DataFrame, facts: DataFrame) -> DataFrame:
     """Per pickup month: the trip keys only delivered, only stored, and on both sides changed or unchanged."""
     outcomes = {

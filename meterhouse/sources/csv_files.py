@@ -15,6 +15,9 @@ from meterhouse.sources.filesystem import FileSystem
 
 MAX_MALFORMED_LINES = 10
 
+# Spark fails the whole read, instead of dropping the line, when a line has more fields than this.
+_MAX_FIELDS = 1_000_000
+
 
 def require_file(spark: SparkSession, path: str) -> None:
     if not FileSystem(spark, path).exists(path):
@@ -51,6 +54,7 @@ def read_fields(spark: SparkSession, path: str, names: Sequence[str], quoted: bo
         lineSep="\n",
         quote=quote,
         escape='"',
+        maxColumns=_MAX_FIELDS,
         recursiveFileLookup=True,
     )
     last = without_suffix(F.col(names[-1]), "\r")

@@ -95,7 +95,9 @@ class StoredTable:
             raise WarehouseError(f"{self.folder} holds a table with other columns: {listing.schema}")
 
     def borrow(self, path: str) -> None:
-        """Make the table a copy of Parquet data elsewhere, which is read in place and never changed."""
+        """Start an unwritten table as a copy of Parquet data elsewhere, which is read in place and never changed."""
+        if self.was_written:
+            raise WarehouseError(f"{self.folder} already holds a table")
         absolute = FileSystem(self._spark, path).absolute(path)
         self._publish(self._listing(), [_Part(absolute, borrowed=True)])
 
