@@ -16,7 +16,7 @@ from meterhouse.plans import audit, gold, loading, maintenance, setup, summary
 from meterhouse.plans import queries as plan_queries
 from meterhouse.quality import queries as quality_queries
 from meterhouse.reports import queries as report_queries
-from meterhouse.schemas import FACTS, PAYMENT_TYPES, RATE_CODES, STAR_TABLES, WAREHOUSE_TABLES
+from meterhouse.schemas import FACTS, LOAD_LOG, MINUTES, PAYMENT_TYPES, RATE_CODES, STAR_TABLES, WAREHOUSE_TABLES
 from meterhouse.session import build_session
 from meterhouse.sources.snapshot import Snapshot
 from meterhouse.sources.trip_files import read_trips_csv
@@ -117,7 +117,8 @@ def _tidy(args: argparse.Namespace) -> None:
     """Close abandoned loads, compact small files, and print the folders that are no longer in use."""
     warehouse = _warehouse(args)
     audit.close_abandoned_loads(warehouse)
-    maintenance.compact_minutes_and_log(warehouse)
+    for spec in (MINUTES, LOAD_LOG):
+        maintenance.gather_small_files(warehouse.table(spec))
     if args.facts:
         maintenance.compact_facts(warehouse)
     for spec in WAREHOUSE_TABLES:

@@ -89,7 +89,8 @@ def score_trips(star: Star) -> DataFrame:
 
     deviations = [f"{signal.name}_deviation" for signal in signals]
     sizes, score = F.col("sizes"), F.col("suspicion_score")
-    largest = F.element_at(F.lit([signal.name for signal in signals]), F.array_position(sizes, F.array_max(sizes)).cast("int"))
+    names = F.lit([signal.name for signal in signals])
+    largest = F.element_at(names, F.array_position(sizes, F.array_max(sizes)).cast("int"))
     return (
         trips.withColumn("sizes", F.transform(F.array(*deviations), lambda value: F.coalesce(F.abs(value), F.lit(0.0))))
         .withColumn("suspicion_score", F.aggregate(sizes, F.lit(0.0), lambda so_far, size: F.hypot(so_far, size)))
@@ -106,7 +107,8 @@ def score_trips(star: Star) -> DataFrame:
 def _with_deviation(trips: DataFrame, signal: _Signal, norms: DataFrame) -> DataFrame:
     found = [f"{signal.name}_norm_{level}" for level in range(len(signal.peers))]
     for level, name in enumerate(found):
-        trips = trips.join(norms.toDF(f"{name}_group", name), signal.peer_group(level) == F.col(f"{name}_group"), "left")
+        side = norms.toDF(f"{name}_group", name)
+        trips = trips.join(side, signal.peer_group(level) == F.col(f"{name}_group"), "left")
     norm = F.coalesce(*found)
     spread = F.greatest(norm["spread"], F.lit(signal.least_spread))
     return trips.withColumn(f"{signal.name}_deviation", (F.col(signal.name) - norm["median"]) / spread)

@@ -60,9 +60,9 @@ def estimate_fares(star: Star, cutoff: date) -> DataFrame:
 
 def estimate_durations(star: Star, cutoff: date) -> DataFrame:
     """Predict the travel times from ``cutoff`` on, from distance, boroughs and pickup time."""
-    trips = star.trips(PICKUP_MINUTE, DROPOFF_MINUTE, optional=_ZONES).where(plausible_duration() & plausible_distance())
+    trips = star.trips(PICKUP_MINUTE, DROPOFF_MINUTE, optional=_ZONES)
     scored = _fit_and_score(
-        trips,
+        trips.where(plausible_duration() & plausible_distance()),
         cutoff,
         LinearRegression(solver="normal"),
         actual=duration_minutes(),

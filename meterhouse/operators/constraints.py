@@ -66,7 +66,8 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
 
 def reference_violations(facts: DataFrame, star: Star) -> DataFrame:
     """The ids in the facts that their dimensions lack, as ``rule`` and ``value``."""
-    return check_foreign_keys(facts, star).selectExpr("'unknown ' || column_name AS rule", "string(missing_id) AS value")
+    dangling = check_foreign_keys(facts, star)
+    return dangling.selectExpr("'unknown ' || column_name AS rule", "string(missing_id) AS value")
 
 
 def require_none(violations: DataFrame, subject: str) -> None:

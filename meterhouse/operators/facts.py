@@ -1,7 +1,8 @@
 """From clean trips to rows of the fact table."""
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from meterhouse.operators.dedup import HASHED_KEY, dedup_trips, first_per_key, w
 from meterhouse.operators.joins import measured_side
 from meterhouse.operators.star import CODE_ROLES, Star
 from meterhouse.schemas import FACTS, TRIP_FIELDS
+from meterhouse.session import materialize
 
 # Everything a fact says about its trip, apart from its id and key.
 VALUE_COLUMNS = [name for name in FACTS.columns if name not in ("trip_id", "trip_key")]
@@ -136,11 +138,11 @@ def minute_id_repairs(facts: DataFrame) -> DataFrame:
     broken = {name: minute_from_key(F.col(name)).isNull() for name in MINUTE_IDS}
     restored = [F.coalesce(F.when(broken[name], F.col(f"in_key.{name}")), name).alias(name) for name in MINUTE_IDS]
     old_ids = [f"old_{name}" for name in MINUTE_IDS]
-    return (
-        with_values_in_key(facts.where(F.greatest(*broken.values())))
-        .select("trip_id", *[F.col(name).alias(old) for name, old in zip(MINUTE_IDS, old_ids)], *restored)
-        .where(~F.array(*old_ids).eqNullSafe(F.array(*MINUTE_IDS)))
+    attempts = with_values_in_key(facts.where(reduce(or_, broken.values()))).select(
+        "trip_id", *[F.col(name).alias(old) for name, old in zip(MINUTE_IDS, old_ids)], *restored
     )
+    # Stored first, or Spark would push the last test down and parse the key anew for each of its terms.
+    return materialize(attempts).where(~F.array(*old_ids).eqNullSafe(F.array(*MINUTE_IDS)))
 
 
 @cache

@@ -96,7 +96,11 @@ def pointer_components(pointers: DataFrame) -> DataFrame:
         for _ in range(_DOUBLINGS_PER_CHECKPOINT):
             beyond = reach.selectExpr("node AS ahead", "ahead AS further", "lowest AS lowest_beyond")
             reach = reach.join(beyond, "ahead").selectExpr(
-                "node", "target", "further AS ahead", "least(lowest, lowest_beyond) AS lowest", "lowest_beyond AS component"
+                "node",
+                "target",
+                "further AS ahead",
+                "least(lowest, lowest_beyond) AS lowest",
+                "lowest_beyond AS component",
             )
         reach = checkpoint(reach)
         of_target = reach.selectExpr("node AS target", "component AS target_component")

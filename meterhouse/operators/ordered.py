@@ -36,10 +36,12 @@ def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     row = F.struct(*order, *[name for name in rows.columns if name not in order])
     # The range boundaries come from a sample, so both uses below must see one and the same cut.
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
+    # This window has no partition, but it sees just one row per range.
     handed_on = (
         ranged.groupBy("range")
         .agg(F.max(row).alias("last_row"))
         .select("range", F.lag("last_row").over(Window.orderBy("range")).alias("handed_on"))
     )
     within_range = F.lag(row).over(Window.partitionBy("range").orderBy(*order))
-    return ranged.join(handed_on, "range").select(*rows.columns, F.coalesce(within_range, "handed_on").alias("previous"))
+    previous = F.coalesce(within_range, "handed_on")
+    return ranged.join(handed_on, "range").select(*rows.columns, previous.alias("previous"))

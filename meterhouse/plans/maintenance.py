@@ -27,9 +27,9 @@ from meterhouse.operators.star import Star
 from meterhouse.plans.gold import append_minutes, distinct_months, fact_totals, require_valid_facts, rows_with_keys_like
 from meterhouse.plans.loading import load_clean
 from meterhouse.plans.setup import require_lookups
-from meterhouse.schemas import FACTS, LOAD_LOG, MINUTES, ZONES
+from meterhouse.schemas import FACTS, MINUTES, ZONES
 from meterhouse.session import checkpoint, materialize
-from meterhouse.sources.table import in_months
+from meterhouse.sources.table import StoredTable, in_months
 from meterhouse.sources.warehouse import Warehouse
 
 # At some 50 bytes a fact, this makes files of about 200 MB.
@@ -88,7 +88,7 @@ def repair_minute_ids(warehouse: Warehouse) -> DataFrame:
     The minutes are added to the dimension first, and the facts move to the pickup month they belong in.
     """
     table, minutes = warehouse.table(FACTS), warehouse.table(MINUTES)
-    repairs = materialize(minute_id_repairs(table.read()))
+    repairs = minute_id_repairs(table.read())
     minutes.append(missing_minutes(repairs, minutes.read()))
     months = distinct_months(repairs.selectExpr("old_pickup_datetime_id AS pickup_datetime_id"), pickup_month())
     new_ids = broadcast_if_small(repairs.select("trip_id", F.struct(*MINUTE_IDS).alias("new")))
@@ -146,11 +146,11 @@ def compact_facts(warehouse: Warehouse, facts_per_file: int = FACTS_PER_FILE) ->
     return found.drop("checksum")
 
 
-def compact_minutes_and_log(warehouse: Warehouse) -> None:
-    """Gather the small files that every load appends to the minute dimension and the audit log."""
-    for spec in (MINUTES, LOAD_LOG):
-        table = warehouse.table(spec)
-        table.replace(table.draft(table.read().repartitionByRange(spec.key), order=[spec.key]), table.notes)
+def gather_small_files(table: StoredTable) -> None:
+    """Rewrite a table to which every load or stream batch adds a little, such as the minutes or the audit log."""
+    partitions = {name: derive() for name, derive in table.spec.partitions.items()}
+    gathered = table.read().withColumns(partitions).hint("rebalance", *partitions)
+    table.replace(table.draft(gathered, order=[table.spec.key]), table.notes)
 
 
 def backfill_minutes(warehouse: Warehouse) -> DataFrame:

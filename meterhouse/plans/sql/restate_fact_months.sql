@@ -6,6 +6,7 @@ WITH stored AS (
     FROM ${batch_facts} GROUP BY ALL
 )
 SELECT
-    month AS pickup_month, r.n IS NOT NULL AS replaced, coalesce(s.n, 0) AS rows_before, coalesce(r.n, s.n) AS rows_after,
+    month AS pickup_month, r.n IS NOT NULL AS replaced,
+    coalesce(s.n, 0) AS rows_before, coalesce(r.n, s.n) AS rows_after,
     s.revenue::DECIMAL(20, 2) AS revenue_before, coalesce(r.revenue, s.revenue)::DECIMAL(20, 2) AS revenue_after
 FROM stored s FULL JOIN rebuilt r USING (month)

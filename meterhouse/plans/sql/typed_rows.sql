@@ -3,7 +3,8 @@ WITH shaped AS (
     SELECT
         s AS raw,
         regexp_extract(COLUMNS('^(vendorid|pulocationid|dolocationid|payment_type)$'), '^ *([+-]?\d+) *$', 1) AS '\1',
-        regexp_extract(COLUMNS('^(tpep_.*)$'), '^ *(\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?) *$', 1) AS '\1',
+        regexp_extract(
+            COLUMNS('^(tpep_.*)$'), '^ *(\d{4}-\d\d-\d\d[ T]([01]\d|2[0-3]):\d\d:\d\d(\.\d+)?) *$', 1) AS '\1',
         regexp_extract(
             COLUMNS('^(passenger_count|ratecodeid|trip_distance|extra|mta_tax|.*_amount|.*_surcharge|.*_fee)$'),
             '^ *([+-]?(\d+\.?\d*|\.\d+)) *$', 1) AS '\1'

@@ -1,6 +1,7 @@
 WITH bucketed AS (
     SELECT
-        source_file, vendor_id, passenger_count, payment_type, rate_code_id, hour(pickup_datetime)::INTEGER AS pickup_hour,
+        source_file, vendor_id, passenger_count, payment_type, rate_code_id,
+        hour(pickup_datetime)::INTEGER AS pickup_hour,
         (sign(trip_distance) * ceil(log2(floor(abs(trip_distance)) + 1)))::INTEGER AS trip_distance,
         (sign(fare_amount) * ceil(log2(floor(abs(fare_amount)) + 1)))::INTEGER AS fare_amount,
         (sign(tip_amount) * ceil(log2(floor(abs(tip_amount)) + 1)))::INTEGER AS tip_amount

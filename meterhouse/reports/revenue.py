@@ -77,7 +77,11 @@ def revenue_components(star: Star) -> DataFrame:
 
 def vendor_scorecard(star: Star) -> DataFrame:
     """Per month and meter vendor: market share, revenue, and records without distance, riders or fare."""
-    gaps = {"no_distance_trips": "trip_distance", "no_passenger_trips": "passenger_count", "no_fare_trips": "fare_amount"}
+    gaps = {
+        "no_distance_trips": "trip_distance",
+        "no_passenger_trips": "passenger_count",
+        "no_fare_trips": "fare_amount",
+    }
     return (
         star.trips(PICKUP_MINUTE)
         .groupBy("year", "month", "vendor_id")

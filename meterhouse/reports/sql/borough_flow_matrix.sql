@@ -4,4 +4,5 @@ SELECT
     coalesce(r.trips, 0) AS return_trips, f.trips - coalesce(r.trips, 0) AS net_trips
 FROM flows f
 LEFT JOIN flows r
-    ON r.pickup_borough IS NOT DISTINCT FROM f.dropoff_borough AND r.dropoff_borough IS NOT DISTINCT FROM f.pickup_borough
+    ON r.pickup_borough IS NOT DISTINCT FROM f.dropoff_borough
+    AND r.dropoff_borough IS NOT DISTINCT FROM f.pickup_borough

@@ -19,7 +19,13 @@ T = TypeVar("T")
 
 def build_session(app_name: str = "meterhouse") -> SparkSession:
     """A session for the command line. Master, memory and partition counts are left to ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.adaptive.enabled", "true")
+        .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
 
 
 def shared_folder(spark: SparkSession) -> str:

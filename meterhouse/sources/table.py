@@ -158,6 +158,7 @@ class StoredTable:
         self._publish(listing, [*kept, *added], notes, appending=not months)
 
     def clear_notes(self) -> None:
+        """Drop the notes and keep the rows."""
         listing = self._listing()
         self._publish(listing, list(listing.parts), appending=True)
 

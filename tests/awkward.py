@@ -34,7 +34,8 @@ _STARTS = [
     datetime(2025, 12, 31, 23, 0),
 ]
 _FILES = [trip_file_name(2025, 3), trip_file_name(2025, 5), "_late/100% of = [Ü]*.csv"]
-_JUNK = [None, "", " ", "n/a", "1f", "nan", "2|1", "+2", "02", " 1", "1.0", "1.9", "-0.004", "0.005", "99999999999", '"1"']
+_ODD_NUMBERS = ["+2", "02", " 1", "1.0", "1.9", "-0.004", "0.005", "99999999999"]
+_JUNK = [None, "", " ", "n/a", "1f", "nan", "2|1", *_ODD_NUMBERS, '"1"']
 _JUNK_TIMES = [None, "", "2025-03", "2025-02-30 10:15:00", "2025-01-01 24:00:00", "0000-00-00 00:00:00"]
 
 
@@ -135,7 +136,8 @@ def _events(random: Random) -> list[tuple]:
         moment = datetime(2025, 3, 10, 2, 30) - timedelta(seconds=random.choice([0, 1.5, 86400, 86400.5, 90000, 5e6]))
         message = random.choice([None, "", 'a.csv broke at 7\n  in "f1"\r\n  in "f2"', "b-2.csv broke at 12"])
         labels = (random.choice([2025, 2025, 2025, None]), month, status, random.choice([0, 5, 9, None]))
-        events += [(random.randrange(90), *labels, moment, random.choice(["a", "é", None]), message)] * random.randint(1, 2)
+        event = (random.randrange(90), *labels, moment, random.choice(["a", "é", None]), message)
+        events += [event] * random.randint(1, 2)
     return events
 
 

@@ -24,10 +24,16 @@ from meterhouse.schemas import (
 from meterhouse.sources.trip_files import trip_file_name
 
 HEADER = ",".join(TRIP_FIELDS)
-BASE_LINE = "1,2025-01-06 08:00:10,2025-01-06 08:15:50,1.0,2.50,1.0,N,1,2,1,10.00,0.50,0.50,2.00,0.00,1.00,17.25,2.50,0.00,0.75"
+BASE_LINE = (
+    "1,2025-01-06 08:00:10,2025-01-06 08:15:50,1.0,2.50,1.0,N,1,2,1,10.00,0.50,0.50,2.00,0.00,1.00,17.25,2.50,0.00,0.75"
+)
 
 LOOKUPS = {
-    ZONES: [(1, "North", "Mill Lane", "Central"), (2, "North", "Old Quay", "Central"), (3, "South", "Airfield", "Airport")],
+    ZONES: [
+        (1, "North", "Mill Lane", "Central"),
+        (2, "North", "Old Quay", "Central"),
+        (3, "South", "Airfield", "Airport"),
+    ],
     PAYMENT_TYPES: [(1, "Credit card"), (2, "Cash"), (3, "Voucher"), (4, "Other")],
     RATE_CODES: [(code, f"Rate {code}") for code in range(1, 7)],
 }

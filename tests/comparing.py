@@ -19,7 +19,7 @@ UNFIXED_COLUMNS = {
     "stream_fact_load": ["trip_id"],
 }
 
-_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def connect(folder: str) -> duckdb.DuckDBPyConnection:
@@ -34,8 +34,8 @@ def assert_matches_sql(name: str, result: DataFrame, folder: str) -> None:
     result = result.drop(*UNFIXED_COLUMNS.get(name, []))
     with connect(folder) as connection:
         expected = connection.sql(expected_sql(name))
-        types = [str(kind).lower() for kind in expected.types]
-        assert result.dtypes == [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in zip(expected.columns, types)]
+        types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert result.dtypes == list(zip(expected.columns, types))
         assert_same_rows(result.collect(), expected.fetchall())
 
 

@@ -20,7 +20,7 @@ MALFORMED = ["cut,short", "   ", BASE_LINE + ",", BASE_LINE + BASE_LINE, line(tr
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_text_is_staged_unchanged(spark, tmp_path, ending):
     row = trip(vendorid="#1", store_and_fwd_flag=' "Não\\', extra="😀" * 50, mta_tax="a\r\0b", cbd_congestion_fee=None)
-    path = write_lines(tmp_path / "trips.csv", ["﻿any header", "", line(row), line(row)], ending)
+    path = write_lines(tmp_path / "trips.csv", ["\ufeffany header", "", line(row), line(row)], ending)
     assert [found.asDict() for found in read_trips_csv(spark, path, row["source_file"]).collect()] == [row, row]
 
 

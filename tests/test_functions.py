@@ -75,7 +75,11 @@ def test_every_key_has_a_key_month(spark):
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
 def test_the_calendar_ignores_the_session_zone(spark, settings, zone):
     settings("spark.sql.session.timeZone", zone)
-    moments = [datetime(2025, 3, 9, 2, 30, 59, 999999), datetime(2025, 1, 4, 23, 59, 1), datetime(1969, 12, 31, 23, 59, 30)]
+    moments = [
+        datetime(2025, 3, 9, 2, 30, 59, 999999),
+        datetime(2025, 1, 4, 23, 59, 1),
+        datetime(1969, 12, 31, 23, 59, 30),
+    ]
     minute = wallclock.from_epoch_minute(wallclock.epoch_minute(F.col("moment")))
     rows = frame(spark, "moment timestamp_ntz", [(moment,) for moment in moments])
     found = rows.select(*wallclock.calendar_attributes(minute)).collect()

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from meterhouse.errors import ConstraintError
 from meterhouse.operators.cleaning import clean_trips
-from meterhouse.plans import gold, loading, maintenance, summary
+from meterhouse.plans import gold, maintenance, summary
 from meterhouse.quality.rejects import QUARANTINE, quarantine_rejects
 from meterhouse.schemas import FACTS, MINUTES, ZONES
 from tests.builders import column, fact, frame, staged, trip
@@ -95,7 +95,7 @@ def test_compacting_the_minutes_keeps_their_rows(warehouse, clean):
     gold.append_minutes(warehouse, clean(trip()))
     gold.append_minutes(warehouse, clean(trip(), trip(*IN_FEBRUARY)))
     before = warehouse.read(MINUTES).collect()
-    maintenance.compact_minutes_and_log(warehouse)
+    maintenance.gather_small_files(warehouse.table(MINUTES))
     assert len(before) == 4 and len(warehouse.read(MINUTES).inputFiles()) == 1
     assert_same_rows(warehouse.read(MINUTES).collect(), before)
 

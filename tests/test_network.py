@@ -62,7 +62,9 @@ def test_zone_flow_rank(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     with connect(folder) as tables:
         zones = [zone for (zone,) in tables.sql("SELECT location_id FROM dim_location").fetchall()]
-        trips = tables.sql(f"SELECT pickup_location_id, dropoff_location_id, 1 FROM fact_trip WHERE {KNOWN_ZONES}").fetchall()
+        trips = tables.sql(f"""
+            SELECT pickup_location_id, dropoff_location_id, 1 FROM fact_trip WHERE {KNOWN_ZONES}
+        """).fetchall()
     rows = queries.zone_flow_rank(spark, folder).collect()
     assert {row.location_id: row.score for row in rows} == pytest.approx(solved_ranks(zones, trips), rel=1e-4)
     for row in rows:

@@ -6,6 +6,7 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterhouse.plans.maintenance import gather_small_files
 from meterhouse.schemas import FACTS, LOAD_LOG, MINUTES, STAGE, SUMMARY
 from meterhouse.sources.table import StoredTable
 from meterhouse.streaming import demand, monitoring
@@ -48,7 +49,8 @@ def pickup_at(time: str, **changes) -> dict:
 
 @pytest.mark.parametrize("crash_point", [MINUTES.name, FACTS.name, SUMMARY.name])
 def test_facts_and_summary_take_each_trip_from_its_first_file(warehouse, inbox, deliver, crash_and_resume, crash_point):
-    deliver(trip(month=1, payment_type="9"), trip(month=2, tip_amount="5"), trip(month=3), pickup_at("02:30:00", month=3))
+    deliver(trip(month=1, payment_type="9"), trip(month=2, tip_amount="5"))
+    deliver(trip(month=3), pickup_at("02:30:00", month=3))
     crash_and_resume(lambda: start_fact_load(warehouse, inbox, 2025, keep_summary=True), crash_point)
     assert column(warehouse.read(FACTS), "tip_amount") == column(warehouse.read(SUMMARY), "total_tip") == [2, 5]
     assert warehouse.read(MINUTES).count() == 4
@@ -59,6 +61,7 @@ def test_facts_and_summary_take_each_trip_from_its_first_file(warehouse, inbox,
 def test_hourly_demand_counts_late_trips_once(warehouse, inbox, deliver, crash_and_resume, crash_point):
     deliver(pickup_at("02:00:00"), pickup_at("02:00:00"), trip())
     demand.start_hourly_demand(warehouse, inbox, 2025).awaitTermination()
+    gather_small_files(warehouse.table(demand.HOURLY_DEMAND))
     deliver(pickup_at("02:00:00", tip_amount="9"), pickup_at("02:59:59.9"), pickup_at("02:10:00", pulocationid="?"))
     crash_and_resume(lambda: demand.start_hourly_demand(warehouse, inbox, 2025), crash_point)
 
