@@ -1,6 +1,6 @@
-"""Sums, ratios and comparisons shared by the jobs. Money is summed as decimals, never as doubles."""
+"""Sums, ratios and reshaping shared by the jobs. Money is summed as decimals, never as doubles."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import add
 
@@ -8,6 +8,8 @@ from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from meterhouse.schemas import CHARGES, MONEY
+
 TOTAL = DecimalType(20, 2)
 
 
@@ -30,6 +32,11 @@ def row_sum(terms: Iterable[Column]) -> Column:
     return reduce(add, terms)
 
 
+def sum_of_charges() -> Column:
+    """What a fact's nine charges add up to, a null charge counting as 0."""
+    return row_sum(F.coalesce(charge, F.lit(0).cast(MONEY)) for charge in CHARGES)
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient; null if the denominator is 0."""
     return F.try_divide(_column(numerator).cast("double"), _column(denominator).cast("double"))
@@ -52,6 +59,11 @@ def in_previous_month(value: str, *series: str) -> Column:
     return F.when(adjacent, F.lag(value).over(by_month))
 
 
+def first_that_applies(tests: Mapping[str, Column], otherwise: str | None = None) -> Column:
+    """The name of the first test that is true for a row."""
+    return F.coalesce(*[F.when(test, name) for name, test in tests.items()], F.lit(otherwise))
+
+
 def rows_of(*records: dict[str, Column]) -> Column:
     """A generator that turns each input row into one row per record, all with the same field names."""
     structs = [F.struct(*[value.alias(name) for name, value in record.items()]) for record in records]

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.measures import row_sum, rows_of
+from meterhouse.functions.measures import row_sum, rows_of, sum_of_charges
 from meterhouse.operators.joins import measured_side
 from meterhouse.operators.ordered import exact_percentiles
 from meterhouse.operators.star import (
@@ -18,7 +18,6 @@ from meterhouse.operators.star import (
     Star,
     duration_minutes,
 )
-from meterhouse.schemas import CHARGES
 
 MIN_PEERS = 10
 REVIEW_SCORE = 6.0
@@ -50,7 +49,6 @@ class _Signal:
 def _signals() -> list[_Signal]:
     # asinh is a logarithm that also takes zero and negative values, which is what faulty meters report.
     fare, tip = F.col("fare_amount").cast("double"), F.col("tip_amount").cast("double")
-    charged = row_sum(F.coalesce(charge, F.lit(0)).cast("double") for charge in CHARGES)
     per_mile = F.log1p(F.abs("trip_distance"))
     return [
         _Signal("distance", F.asinh("trip_distance"), [ROUTE, ["pickup_borough", "dropoff_borough"], []], 0.15),
@@ -62,7 +60,7 @@ def _signals() -> list[_Signal]:
         ),
         _Signal("fare", F.asinh(fare) - per_mile, [["rate_code_id", "distance_band"], []], 0.1),
         _Signal("tip", tip / (F.abs(fare) + 1), [["payment_type_id"]], 0.1),
-        _Signal("bill", F.asinh("total_amount") - F.asinh(charged), [["vendor_id"]], 0.1),
+        _Signal("bill", F.asinh("total_amount") - F.asinh(sum_of_charges()), [["vendor_id"]], 0.1),
     ]
 
 
@@ -88,19 +86,17 @@ def score_trips(star: Star) -> DataFrame:
         trips = _with_deviation(trips, signal, norms)
 
     deviations = [f"{signal.name}_deviation" for signal in signals]
-    sizes, score = F.col("sizes"), F.col("suspicion_score")
-    names = F.lit([signal.name for signal in signals])
-    largest = F.element_at(names, F.array_position(sizes, F.array_max(sizes)).cast("int"))
-    return (
-        trips.withColumn("sizes", F.transform(F.array(*deviations), lambda value: F.coalesce(F.abs(value), F.lit(0.0))))
-        .withColumn("suspicion_score", F.aggregate(sizes, F.lit(0.0), lambda so_far, size: F.hypot(so_far, size)))
-        .select(
-            "trip_id",
-            score,
-            (score >= REVIEW_SCORE).alias("needs_review"),
-            F.when(score > 0, largest).alias("main_reason"),
-            *deviations,
-        )
+    sizes = [F.coalesce(F.abs(name), F.lit(0.0)) for name in deviations]
+    score, largest = F.col("suspicion_score"), F.col("largest")
+    reasons = [F.when(F.abs(name) == largest, signal.name) for signal, name in zip(signals, deviations)]
+    return trips.withColumns(
+        {"suspicion_score": F.sqrt(row_sum(size**2 for size in sizes)), "largest": F.greatest(*sizes)}
+    ).select(
+        "trip_id",
+        score,
+        (score >= REVIEW_SCORE).alias("needs_review"),
+        F.when(largest > 0, F.coalesce(*reasons)).alias("main_reason"),
+        *deviations,
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import trip_key
+from meterhouse.functions.measures import first_that_applies
 from meterhouse.functions.parsing import safe_decimal, safe_int, safe_timestamp, safe_truncated_int
 from meterhouse.schemas import INT, TEXT, TRIP_FIELDS, WALLCLOCK
 
@@ -41,14 +42,14 @@ def reject_reason(year: int) -> Column:
     unknown codes are no reason.
     """
     pickup, dropoff = typed("tpep_pickup_datetime"), typed("tpep_dropoff_datetime")
-    rules = (
-        pickup.isNotNull() & dropoff.isNotNull(),
-        typed("trip_distance") >= 0,
-        typed("total_amount") >= 0,
-        pickup < dropoff,
-        F.year(pickup) == year,
-    )
-    return F.coalesce(*[F.when(~rule.eqNullSafe(True), reason) for reason, rule in zip(REJECT_REASONS, rules)])
+    must_hold = {
+        "bad_time": pickup.isNotNull() & dropoff.isNotNull(),
+        "bad_distance": typed("trip_distance") >= 0,
+        "bad_total": typed("total_amount") >= 0,
+        "bad_order": pickup < dropoff,
+        "wrong_year": F.year(pickup) == year,
+    }
+    return first_that_applies({reason: ~must_hold[reason].eqNullSafe(True) for reason in REJECT_REASONS})
 
 
 def type_trips(stage: DataFrame) -> DataFrame:

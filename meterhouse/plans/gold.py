@@ -19,8 +19,9 @@ from meterhouse.sources.warehouse import Warehouse
 
 _BYTES_PER_BROADCAST_HASH = 16
 
-# Broadcasting more than this share of a table's size costs more than shuffling its keys.
-_WORTHWHILE_SIFT_SHARE = 0.01
+# Passes over a batch, and a broadcast, only beat shuffling a table's keys if it is so many times larger.
+_TABLE_TO_BATCH_RATIO = 4
+_TABLE_TO_BROADCAST_RATIO = 100
 
 
 @dataclass(frozen=True)
@@ -51,17 +52,25 @@ def distinct_months(rows: DataFrame, month: Column) -> list[int | None]:
 
 
 def rows_with_keys_like(table: StoredTable, batch: DataFrame) -> DataFrame:
-    """Narrow a table to rows that could share a trip key with a batch, so that a load does not shuffle history.
+    """The rows of a table that a search for the batch's trip keys has to look at.
+
+    Narrowing takes two more passes over the batch, so it waits until the table is by far the larger.
+    """
+    rows, limit = table.read(), broadcast_limit(batch.sparkSession)
+    stored = stored_bytes(rows)
+    if stored <= max(limit, stored_bytes(batch) * _TABLE_TO_BATCH_RATIO):
+        return rows
+    return narrow_to_keys(table, batch, min(limit, stored // _TABLE_TO_BROADCAST_RATIO) // _BYTES_PER_BROADCAST_HASH)
+
+
+def narrow_to_keys(table: StoredTable, batch: DataFrame, max_hashes: int) -> DataFrame:
+    """Leave out stored rows that cannot share a trip key with the batch, so that a load does not shuffle history.
 
     Key months that the batch lacks are not opened. Most others it touches with only a few late trips: there
-    the hashes of its keys are broadcast, as many as the limit allows, and sift the stored rows in the scan.
+    the hashes of its keys, at most ``max_hashes`` in all, are broadcast and sift the stored rows in the scan.
     """
-    stored, limit = stored_bytes(table.read()), broadcast_limit(batch.sparkSession)
-    if stored <= limit:
-        return table.read()
     sizes = sorted(batch.groupBy(key_month()).count().collect(), key=lambda row: row["count"])
-    room = min(limit, stored * _WORTHWHILE_SIFT_SHARE) / _BYTES_PER_BROADCAST_HASH
-    fitting = sum(keys <= room for keys in accumulate(row["count"] for row in sizes))
+    fitting = sum(keys <= max_hashes for keys in accumulate(row["count"] for row in sizes))
     months = [month for month, _ in sizes]
     sifted, whole = months[:fitting], months[fitting:]
 

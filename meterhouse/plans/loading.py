@@ -29,7 +29,7 @@ from meterhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-BATCHES_PREPARED_AT_ONCE = 2
+BATCHES_PREPARED_AT_ONCE = 3
 
 
 @dataclass(frozen=True)
@@ -85,11 +85,17 @@ def prepare_clean(warehouse: Warehouse, clean: DataFrame) -> Batch:
     return Batch(clean, candidate_facts(clean, Star(warehouse)))
 
 
+def prepare_staged(warehouse: Warehouse, staged: DataFrame, year: int) -> Batch:
+    """Prepare staged rows, with a draft of silver, so that publishing them need not parse any text."""
+    silver = warehouse.table(SILVER).draft(clean_trips(staged, year))
+    return replace(prepare_clean(warehouse, silver.rows), drafts={SILVER: silver})
+
+
 def prepare_file(warehouse: Warehouse, path: str, name: str, year: int) -> Batch:
     """Prepare a trip file, with drafts of stage and silver. Raises if it is absent or too damaged."""
     stage = warehouse.table(STAGE).draft(read_trips_csv(warehouse.spark, path, name))
-    silver = warehouse.table(SILVER).draft(clean_trips(stage.rows, year))
-    return replace(prepare_clean(warehouse, silver.rows), drafts={STAGE: stage, SILVER: silver})
+    batch = prepare_staged(warehouse, stage.rows, year)
+    return replace(batch, drafts={STAGE: stage, **batch.drafts})
 
 
 def publish_batch(warehouse: Warehouse, batch: Batch) -> Additions:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import pickup_month
-from meterhouse.functions.measures import TOTAL, row_sum, rows_of, share, total
+from meterhouse.functions.measures import TOTAL, first_that_applies, row_sum, rows_of, share, sum_of_charges, total
 from meterhouse.operators.dedup import HASHED_KEY, dedup_trips
 from meterhouse.operators.facts import differs_from_stored, project_facts, stored_versions, with_values_in_key
 from meterhouse.operators.star import ROUTE, Star
@@ -16,7 +16,7 @@ _COMPARED = ("passenger_count", "payment_type_id", "rate_code_id", "trip_distanc
 
 def unbalanced_bills(facts: DataFrame) -> DataFrame:
     """The facts whose total differs from the sum of their nine charges, a null charge counting as 0."""
-    component_sum = row_sum(F.coalesce(charge, F.lit(0)) for charge in CHARGES).cast(TOTAL)
+    component_sum = sum_of_charges().cast(TOTAL)
     return facts.select(
         "trip_id",
         "vendor_id",
@@ -43,10 +43,10 @@ def key_disagreements(facts: DataFrame) -> DataFrame:
 
 def summary_coverage(star: Star) -> DataFrame:
     """Per pickup month, the facts that the summary counts, and those it leaves out by their first unknown id."""
-    unknown = [F.when(~role.found, f"unknown {role.column}") for role in SUMMARY_ROLES]
+    outcome = first_that_applies({f"unknown {role.column}": ~role.found for role in SUMMARY_ROLES}, "counted")
     return (
         star.probe(star.facts, *SUMMARY_ROLES)
-        .groupBy(pickup_month().alias("pickup_month"), F.coalesce(*unknown, F.lit("counted")).alias("outcome"))
+        .groupBy(pickup_month().alias("pickup_month"), outcome.alias("outcome"))
         .agg(F.count("*").alias("trips"), total("total_amount").alias("revenue"))
         .withColumn("trip_share", share("trips", "pickup_month"))
     )
@@ -63,7 +63,7 @@ def feed_against_facts(clean: DataFrame, facts: DataFrame) -> DataFrame:
     return (
         project_facts(dedup_trips(clean))
         .join(stored_versions(facts), HASHED_KEY, "full")
-        .withColumn("outcome", F.coalesce(*[F.when(test, name) for name, test in outcomes.items()]))
+        .withColumn("outcome", first_that_applies(outcomes))
         .groupBy(F.coalesce(pickup_month(), "stored.pickup_month").alias("pickup_month"))
         .agg(*[F.count_if(F.col("outcome") == name).alias(name) for name in outcomes])
     )

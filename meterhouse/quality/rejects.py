@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.functions.measures import rows_of, total
+from meterhouse.functions.measures import first_that_applies, rows_of, total
 from meterhouse.functions.parsing import without_suffix
 from meterhouse.operators.cleaning import REJECT_REASONS, reject_reason, rejected_trips, type_trips, typed
 from meterhouse.operators.dedup import HASHED_KEY, dedup_trips, with_key_hash
@@ -16,8 +16,6 @@ from meterhouse.sources.warehouse import Warehouse
 
 QUARANTINE = TableSpec("stage", "quarantine", {**STAGE.bookkeeping, **STAGE.columns, "reject_reason": TEXT})
 
-_SURVIVOR_FATES = ("unknown_zone", "unknown_payment", "unknown_rate", "already_stored", "new_facts")
-
 
 def trip_file_report(lines: DataFrame, max_errors: int = MAX_MALFORMED_LINES) -> DataFrame:
     """Per captured file: its data lines, its malformed lines by kind, and whether a load would accept it."""
@@ -58,19 +56,24 @@ def load_funnel(staged: DataFrame, star: Star, year: int) -> DataFrame:
     survivors = dedup_trips(rows.drop(*CHARGES), within=["source_file", "reject_reason"])
     stored = with_key_hash(star.facts).groupBy(*HASHED_KEY).agg(F.lit(True).alias("is_stored"))
 
-    tests = (~(PICKUP_ZONE.found & DROPOFF_ZONE.found), ~PAYMENT.found, ~RATE.found, F.col("is_stored"), F.lit(True))
-    fate = F.coalesce(reason, *[F.when(test, name) for name, test in zip(_SURVIVOR_FATES, tests)])
+    fates = {
+        "unknown_zone": ~(PICKUP_ZONE.found & DROPOFF_ZONE.found),
+        "unknown_payment": ~PAYMENT.found,
+        "unknown_rate": ~RATE.found,
+        "already_stored": F.col("is_stored"),
+        "new_facts": F.lit(True),
+    }
     copies = F.col("copies")
     return (
         star.probe(survivors.withColumnRenamed("payment_type", PAYMENT.column), *CODE_ROLES)
         .join(stored, HASHED_KEY, "left")
-        .withColumn("fate", fate)
+        .withColumn("fate", F.coalesce(reason, first_that_applies(fates)))
         .groupBy("source_file")
         .agg(
             F.sum(copies).alias("staged"),
             *[F.sum(F.when(reason == name, copies).otherwise(0)).alias(name) for name in REJECT_REASONS],
             F.sum(F.when(reason.isNull(), copies - 1).otherwise(0)).alias("duplicate"),
-            *[F.count_if(F.col("fate") == name).alias(name) for name in _SURVIVOR_FATES],
+            *[F.count_if(F.col("fate") == name).alias(name) for name in fates],
         )
     )
 

@@ -5,7 +5,16 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterhouse.functions.measures import TOTAL, in_previous_month, ratio, rows_of, share, total, total_or_zero
+from meterhouse.functions.measures import (
+    TOTAL,
+    first_that_applies,
+    in_previous_month,
+    ratio,
+    rows_of,
+    share,
+    total,
+    total_or_zero,
+)
 from meterhouse.operators.summary import summary_totals
 
 _TIME_LEVELS = ["year", "quarter", "month"]
@@ -57,9 +66,8 @@ def drilldown_totals(summary: DataFrame) -> DataFrame:
         for depth, borough, payment in product(range(4), ([], ["pickup_borough"]), ([], ["payment_type"]))
     ]
     columns = [*_TIME_LEVELS, "pickup_borough", "payment_type"]
-    finest_level = [F.when(F.grouping(level) == 0, level) for level in reversed(_TIME_LEVELS)]
     flags = {
-        "time_level": F.coalesce(*finest_level, F.lit("all")),
+        "time_level": first_that_applies({level: F.grouping(level) == 0 for level in reversed(_TIME_LEVELS)}, "all"),
         "by_borough": F.grouping("pickup_borough") == 0,
         "by_payment": F.grouping("payment_type") == 0,
     }

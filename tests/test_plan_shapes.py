@@ -82,7 +82,10 @@ def test_a_load_looks_only_at_stored_keys_that_could_match(spark, warehouse, set
     table = warehouse.table(FACTS)
     misfiled = [fact(month * 10 + vendor, trip_key=key(month, vendor)) for month in (2, 3, 4) for vendor in (1, 2)]
     table.append(frame(spark, FACTS, misfiled))
-    batch = clean_trips(staged(spark, in_month(3, 1), *[in_month(4, vendor) for vendor in (1, 7, 8, 9)]), 2025)
+    history = [fact(number, trip_key=key(1, number)) for number in range(100, 5000)]
+    table.append(frame(spark, FACTS, history))
+    delivery = staged(spark, in_month(3, 1), *[in_month(4, vendor) for vendor in (1, 7, 8, 9)])
+    batch = loading.write_silver(warehouse, delivery.coalesce(1), 2025)
     settings(BROADCAST_LIMIT_SETTING, "40")
 
     looked_at = gold.rows_with_keys_like(table, batch)
