@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import row_sum, rows_of, sum_of_charges
-from meterhouse.operators.joins import measured_side
+from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.operators.ordered import exact_percentiles
 from meterhouse.operators.star import (
     DROPOFF_MINUTE,
@@ -18,6 +18,7 @@ from meterhouse.operators.star import (
     Star,
     duration_minutes,
 )
+from meterhouse.session import materialize
 
 MIN_PEERS = 10
 REVIEW_SCORE = 6.0
@@ -81,7 +82,7 @@ def score_trips(star: Star) -> DataFrame:
         .withColumn("distance_band", band)
         .withColumns({signal.name: signal.value for signal in signals})
     )
-    norms = measured_side(_learn_norms(trips, signals))
+    norms = materialize(_learn_norms(trips, signals))
     for signal in signals:
         trips = _with_deviation(trips, signal, norms)
 
@@ -101,10 +102,15 @@ def score_trips(star: Star) -> DataFrame:
 
 
 def _with_deviation(trips: DataFrame, signal: _Signal, norms: DataFrame) -> DataFrame:
-    found = [f"{signal.name}_norm_{level}" for level in range(len(signal.peers))]
-    for level, name in enumerate(found):
-        side = norms.toDF(f"{name}_group", name)
-        trips = trips.join(side, signal.peer_group(level) == F.col(f"{name}_group"), "left")
+    found = []
+    for level, peers in enumerate(signal.peers):
+        name, group = f"{signal.name}_norm_{level}", signal.peer_group(level)
+        if peers:
+            side = broadcast_if_small(norms.toDF(f"{name}_group", name))
+            trips = trips.join(side, group == F.col(f"{name}_group"), "left")
+        else:
+            trips = trips.withColumn(name, norms.where(group == F.col("peer_group")).select("norm").scalar())
+        found.append(name)
     norm = F.coalesce(*found)
     spread = F.greatest(norm["spread"], F.lit(signal.least_spread))
     return trips.withColumn(f"{signal.name}_deviation", (F.col(signal.name) - norm["median"]) / spread)

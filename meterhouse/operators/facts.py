@@ -119,9 +119,9 @@ def key_repairs(facts: DataFrame) -> DataFrame:
     )
 
 
-def with_values_in_key(facts: DataFrame) -> DataFrame:
-    """Add ``in_key``: the seven fact columns that a trip key was made from, read back from the key itself."""
-    typed = {TRIP_FIELDS[field][0]: parse_field(field, field_of_key(F.col("in_key"), field)) for field in KEY_FIELDS}
+def with_values_in_key(facts: DataFrame, fields: Sequence[str] = KEY_FIELDS) -> DataFrame:
+    """Add ``in_key``: the fact columns that stem from some key fields, read back from the trip key itself."""
+    typed = {TRIP_FIELDS[field][0]: parse_field(field, field_of_key(F.col("in_key"), field)) for field in fields}
     as_in_fact = [
         minute_key(F.col(f"in_key.{name}")).alias(f"{name}_id") if name.endswith("datetime") else f"in_key.{name}"
         for name in typed
@@ -138,7 +138,8 @@ def minute_id_repairs(facts: DataFrame) -> DataFrame:
     broken = {name: minute_from_key(F.col(name)).isNull() for name in MINUTE_IDS}
     restored = [F.coalesce(F.when(broken[name], F.col(f"in_key.{name}")), name).alias(name) for name in MINUTE_IDS]
     old_ids = [f"old_{name}" for name in MINUTE_IDS]
-    attempts = with_values_in_key(facts.where(reduce(or_, broken.values()))).select(
+    damaged = facts.where(reduce(or_, broken.values()))
+    attempts = with_values_in_key(damaged, ["tpep_pickup_datetime", "tpep_dropoff_datetime"]).select(
         "trip_id", *[F.col(name).alias(old) for name, old in zip(MINUTE_IDS, old_ids)], *restored
     )
     # Stored first, or Spark would push the last test down and parse the key anew for each of its terms.

@@ -34,14 +34,13 @@ def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     is handed on to the next.
     """
     row = F.struct(*order, *[name for name in rows.columns if name not in order])
-    # The range boundaries come from a sample, so both uses below must see one and the same cut.
+    # The range boundaries come from a sample, so all uses below must see one and the same cut.
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    # This window has no partition, but it sees just one row per range.
-    handed_on = (
-        ranged.groupBy("range")
-        .agg(F.max(row).alias("last_row"))
-        .select("range", F.lag("last_row").over(Window.orderBy("range")).alias("handed_on"))
-    )
+    ends = ranged.groupBy("range").agg(F.max(row).alias("handed_on"))
+    ranges = ends.agg(F.sort_array(F.collect_list("range"))).scalar()
+    next_range = F.get(ranges, F.array_position(ranges, F.col("range")).cast("int"))
+    handed_on = ends.withColumn("range", next_range)
+
     within_range = F.lag(row).over(Window.partitionBy("range").orderBy(*order))
     previous = F.coalesce(within_range, "handed_on")
-    return ranged.join(handed_on, "range").select(*rows.columns, previous.alias("previous"))
+    return ranged.join(handed_on, "range", "left").select(*rows.columns, previous.alias("previous"))

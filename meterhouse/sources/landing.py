@@ -4,16 +4,19 @@ A file becomes a folder of parts that each start with the file's header, the lin
 is how Spark itself writes CSV, and it lets many tasks share the writing of one huge file.
 """
 
-from urllib.parse import unquote
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import measured_side
+from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.session import materialize
 from meterhouse.sources.filesystem import FileSystem
 
 LINES_PER_PART = 1_000_000
 
+_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,199}")
+
 
 def land_file(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> str:
     """Write one file's ``line_id`` and ``line_text`` rows to a new path, and return it. No lines, no file."""
@@ -24,17 +27,20 @@ def land_file(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART)
 
 
 def land_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> dict[str, str]:
-    """Write the lines of every ``source_file`` into a new folder, in one job; return each file's path."""
-    layouts = lines.groupBy(F.col("source_file").alias("file")).agg(*_layout(lines_per_part))
-    _write_parts(lines.join(measured_side(layouts), F.col("source_file") == F.col("file")), folder, "file")
-
-    files = FileSystem(lines.sparkSession, folder)
-    paths = {}
-    for entry in files.names(folder):
-        if entry.startswith("file="):
-            name = entry.removeprefix("file=")
-            files.move(f"{folder}/{entry}", f"{folder}/{name}")
-            paths[unquote(name)] = f"{folder}/{name}"
+    """Write the lines of every ``source_file`` into a new folder, in one job; return each file's path.
+
+    A file lies under its own name, unless that name is not safe to use in a path.
+    """
+    per_file = lines.groupBy("source_file").agg(*_layout(lines_per_part))
+    layouts = materialize(per_file.withColumn("file", F.md5("source_file")))
+    _write_parts(lines.join(broadcast_if_small(layouts), "source_file"), folder, "file")
+
+    files, paths = FileSystem(lines.sparkSession, folder), {}
+    for name, digest in layouts.select("source_file", "file").collect():
+        paths[name] = f"{folder}/file={digest}"
+        if _PLAIN_NAME.fullmatch(name):
+            files.move(paths[name], f"{folder}/{name}")
+            paths[name] = f"{folder}/{name}"
     return paths
 
 
@@ -48,7 +54,7 @@ def _write_parts(lines: DataFrame, path: str, *folders: str) -> None:
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     own_part = F.array(F.pmod(F.xxhash64("line_id"), "parts"))
     # CSV readers pass over a blank header and would take the first trip for it.
-    blank_header = is_header & F.col("line_text").rlike(r"^[\x00-\x20]*\z")
+    blank_header = is_header & F.col("line_text").rlike(r"^[\x00-\x20﻿]*\z")
     (
         lines.select(
             *folders,

@@ -1,28 +1,22 @@
 """Feeding stored rows to a stream as if they were arriving, to backfill its tables or to try it out."""
 
 from collections.abc import Callable
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.session import scratch_folder
-from meterhouse.sources.filesystem import FileSystem
 
 
 def replay(rows: DataFrame, delivery: Column, start: Callable[[str], StreamingQuery], runs: int = 2) -> None:
-    """Deliver all rows, grouped and ordered by ``delivery``, to the stream that ``start`` opens on an inbox.
+    """Deliver all rows to the stream that ``start`` opens on an inbox folder.
 
-    The deliveries are spread over ``runs``. The stream stops after each, and resumes from its checkpoint.
+    ``delivery`` says which rows arrive together, and in what order, such as a file name or a month; it must
+    not be null. The deliveries are spread over ``runs``. The stream stops after each, and then resumes.
     """
-    folder = scratch_folder(rows.sparkSession, "replay")
-    outbox, inbox = f"{folder}/outbox", f"{folder}/inbox"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(outbox)
-
-    files = FileSystem(rows.sparkSession, folder)
-    files.make_folder(inbox)
-    deliveries = sorted((name for name in files.names(outbox) if name.startswith("delivery=")), key=unquote)
+    inbox = scratch_folder(rows.sparkSession, "inbox")
+    deliveries = sorted(name for (name,) in rows.select(delivery).distinct().collect())
     for run in range(runs):
-        for number in range(len(deliveries) * run // runs, len(deliveries) * (run + 1) // runs):
-            files.move(f"{outbox}/{deliveries[number]}", f"{inbox}/{number}")
+        arriving = deliveries[len(deliveries) * run // runs : len(deliveries) * (run + 1) // runs]
+        rows.where(delivery.isin(arriving)).write.parquet(f"{inbox}/{run}")
         start(inbox).awaitTermination()

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from meterhouse import Snapshot, Star
+from meterhouse.models import queries as models
 from meterhouse.operators.cleaning import clean_trips
 from meterhouse.operators.facts import candidate_facts, new_trips
 from meterhouse.operators.joins import BROADCAST_LIMIT_SETTING
@@ -60,6 +61,15 @@ def test_a_batch_is_shuffled_once_for_deduplication_and_the_search_for_its_keys(
     assert re.search(r"fact_trip.*ReadSchema: struct<(.*)>", plan)[1] == "trip_key:string"
 
 
+@pytest.mark.parametrize(
+    "query",
+    [models.suspicious_trip_scores, quality.rows_added_per_load, reports.zone_rolling_revenue, reports.payment_mix],
+)
+def test_table_wide_figures_need_no_cross_join_and_no_single_window(spark, folder, plan_of, query):
+    plan = plan_of(query(spark, folder))
+    assert not re.search(r"NestedLoop|Cartesian|Sort \[.*\n.*Exchange SinglePartition", plan)
+
+
 def test_a_hot_attempt_is_reduced_before_the_shuffle(spark, folder, plan_of):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(quality.load_history(spark, folder)))
 
