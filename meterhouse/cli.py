@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from posixpath import basename
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.errors import WarehouseError
@@ -40,7 +41,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     try:
         args.run(args)
-    except WarehouseError as error:
+    except (WarehouseError, AnalysisException) as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
     return 0
@@ -48,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _setup(args: argparse.Namespace) -> None:
     """Create a warehouse and seed its code dimensions from two CSV files of id and name."""
-    warehouse = _warehouse(args)
+    warehouse = Warehouse(build_session(), args.warehouse)
     payment_types, rate_codes = (
         warehouse.spark.read.csv(path, schema=spec.schema, header=True, escape='"', mode="FAILFAST")
         for path, spec in ((args.payment_types, PAYMENT_TYPES), (args.rate_codes, RATE_CODES))
@@ -58,7 +59,10 @@ def _setup(args: argparse.Namespace) -> None:
 
 def _adopt(args: argparse.Namespace) -> None:
     """Start a new warehouse from the star schema in a snapshot folder, without copying its files."""
-    Warehouse.copy_of(Snapshot(build_session(), args.snapshot), STAR_TABLES, args.warehouse).create_tables()
+    snapshot = Snapshot(build_session(), args.snapshot)
+    for spec in STAR_TABLES:
+        print(f"{spec.name}: {snapshot.read(spec).count()} rows")
+    Warehouse.copy_of(snapshot, STAR_TABLES, args.warehouse).create_tables()
 
 
 def _load_zones(args: argparse.Namespace) -> None:
@@ -142,7 +146,10 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
-    return Warehouse(build_session(), args.warehouse)
+    warehouse = Warehouse(build_session(), args.warehouse)
+    if not warehouse.exists():
+        raise WarehouseError(f"there is no warehouse at {warehouse.root}; create one with setup or adopt")
+    return warehouse
 
 
 def _by_name(paths: Sequence[str]) -> dict[str, str]:

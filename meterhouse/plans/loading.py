@@ -157,7 +157,7 @@ def load_year(warehouse: Warehouse, folder: str, year: int, months: Iterable[int
 def load_files(warehouse: Warehouse, trip_files: Mapping[str, str], zone_file: str, year: int) -> DataFrame:
     """Load zones and trip files as one unaudited batch, then rebuild the summary and return it.
 
-    A refused trip file is skipped. A refused zone file raises before any table is changed.
+    A trip file with too many malformed lines is skipped. An absent one raises, as does a refused zone file.
     """
     load_zones(warehouse, zone_file)
     staged = stage_files(warehouse, trip_files)

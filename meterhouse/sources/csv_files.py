@@ -19,17 +19,14 @@ MAX_MALFORMED_LINES = 10
 _MAX_FIELDS = 1_000_000
 
 
-def require_file(spark: SparkSession, path: str) -> None:
-    if not FileSystem(spark, path).exists(path):
-        raise RefusedFileError(f"{path} does not exist")
-
-
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a delivered file that are not empty, headers included.
+    """The lines of a delivered file that are not empty, headers included. An absent file is refused.
 
     ``part`` is the physical file. ``position`` rises through the first block of each part, where its
     header is, and is null in later blocks.
     """
+    if not FileSystem(spark, path).exists(path):
+        raise RefusedFileError(f"{path} does not exist")
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     return lines.select(
         F.col("_metadata.file_path").alias("part"),

@@ -32,6 +32,9 @@ class Warehouse:
             warehouse.table(spec).borrow(snapshot.path(spec))
         return warehouse
 
+    def exists(self) -> bool:
+        return self._files.exists(f"{self.root}/{FACTS.layer}")
+
     def table(self, spec: TableSpec) -> StoredTable:
         if spec not in self._tables:
             self._tables[spec] = StoredTable(self.spark, self._files, f"{self.root}/{spec.layer}/{spec.name}", spec)
@@ -59,5 +62,5 @@ class Warehouse:
 
 def open_tables(spark: SparkSession, folder: str) -> Warehouse | Snapshot:
     """The tables in a folder, which may be the root of a warehouse or a snapshot."""
-    is_warehouse = FileSystem(spark, folder).exists(f"{folder}/{FACTS.layer}")
-    return Warehouse(spark, folder) if is_warehouse else Snapshot(spark, folder)
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.exists() else Snapshot(spark, folder)

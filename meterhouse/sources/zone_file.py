@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from meterhouse.errors import RefusedFileError
 from meterhouse.schemas import ZONES
-from meterhouse.sources.csv_files import MAX_MALFORMED_LINES, read_fields, read_lines, require_file
+from meterhouse.sources.csv_files import MAX_MALFORMED_LINES, read_fields, read_lines
 
 LABEL_WIDTH = 100
 
 
 def read_zones_csv(spark: SparkSession, path: str, max_errors: int = MAX_MALFORMED_LINES) -> DataFrame:
     """The zones of a file. It is refused if an id comes twice or over ``max_errors`` lines are malformed."""
-    require_file(spark, path)
     key, *labels = ZONES.columns
     zones = (
         read_fields(spark, path, list(ZONES.columns), quoted=True)

@@ -46,3 +46,9 @@ def test_every_query_is_listed_with_one_line_about_it(run, capsys):
     lines = capsys.readouterr().out.splitlines()
     assert [text.split()[0] for text in lines] == list(named_queries())
     assert all(text.endswith(".") for text in lines)
+
+
+def test_mistyped_paths_are_errors_and_create_nothing(run, tmp_path, capsys):
+    assert run("summarize", tmp_path / "typo") == run("query", "payment_mix", tmp_path / "typo") == 1
+    assert capsys.readouterr().err.count("typo") == 2
+    assert not (tmp_path / "typo").exists()
