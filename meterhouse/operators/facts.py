@@ -12,7 +12,7 @@ from meterhouse.functions.parsing import without_suffix
 from meterhouse.functions.wallclock import minute_from_key, minute_key
 from meterhouse.operators.cleaning import parse_field
 from meterhouse.operators.dedup import HASHED_KEY, dedup_trips, first_per_key, with_key_hash
-from meterhouse.operators.joins import measured_side
+from meterhouse.operators.joins import join_own_groups
 from meterhouse.operators.star import CODE_ROLES, Star
 from meterhouse.schemas import FACTS, TRIP_FIELDS
 from meterhouse.session import materialize
@@ -101,12 +101,16 @@ def key_repairs(facts: DataFrame) -> DataFrame:
     rekeyed = F.col("old_key") != F.col("trip_key")
     touched = (
         keys.groupBy(*HASHED_KEY)
-        .agg(F.min("trip_id").alias("kept_trip_id"), ((F.count("*") > 1) | F.bool_or(rekeyed)).alias("touched"))
-        .where("touched")
+        .agg(
+            F.min("trip_id").alias("kept_trip_id"),
+            F.count("*").alias("holders"),
+            F.bool_or(rekeyed).alias("any_rekeyed"),
+        )
+        .where("holders > 1 OR any_rekeyed")
     )
     deleted = F.col("trip_id") != F.col("kept_trip_id")
     return (
-        keys.join(measured_side(touched), HASHED_KEY)
+        join_own_groups(keys, touched, HASHED_KEY, size="holders")
         .where(deleted | rekeyed)
         .select(
             "trip_id",

@@ -1,5 +1,7 @@
 """Join strategy. Every broadcast in the library is checked against the one limit in this module."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from meterhouse.session import materialize
 
 BROADCAST_LIMIT_SETTING = "spark.meterhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+ROWS_PER_SALT = 500_000
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -29,7 +32,7 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     A larger side, or one of unknown size, is left to a shuffle join, whose hot keys adaptive execution
     splits over several tasks.
     """
-    return F.broadcast(side) if stored_bytes(side) <= broadcast_limit(side.sparkSession) else side
+    return F.broadcast(side) if _is_small(side) else side
 
 
 def measured_side(side: DataFrame) -> DataFrame:
@@ -38,3 +41,28 @@ def measured_side(side: DataFrame) -> DataFrame:
     Otherwise Spark would shuffle the large side of the join before it learns that the other one is small.
     """
     return broadcast_if_small(materialize(side))
+
+
+def join_own_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
+    """Inner-join scanned rows to an aggregate of themselves, in which ``size`` counts each group's rows.
+
+    If the groups are too many to broadcast, the hot ones are salted: their rows go to as many tasks as their
+    size calls for. Adaptive execution would miss a flood of equal rows, which compresses to very few bytes.
+    """
+    groups = materialize(groups)
+    if _is_small(groups):
+        return rows.join(F.broadcast(groups), list(keys))
+    salts = F.ceil(F.col(size) / ROWS_PER_SALT)
+    hot = measured_side(groups.where(salts > 1).select(*keys, salts.alias("salts")))
+    # Equal rows differ only in their position, which a retried scan reproduces.
+    salt = F.pmod(F.monotonically_increasing_id(), F.coalesce("salts", F.lit(1)))
+    return (
+        rows.join(hot, list(keys), "left")
+        .withColumn("salt", salt)
+        .join(groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))), [*keys, "salt"])
+        .drop("salt", "salts")
+    )
+
+
+def _is_small(side: DataFrame) -> bool:
+    return stored_bytes(side) <= broadcast_limit(side.sparkSession)

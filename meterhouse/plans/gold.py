@@ -14,7 +14,7 @@ from meterhouse.operators.minutes import new_minutes, observed_minutes
 from meterhouse.operators.star import Star
 from meterhouse.schemas import FACTS, MINUTES
 from meterhouse.session import side_by_side
-from meterhouse.sources.table import StoredTable
+from meterhouse.sources.table import Draft, StoredTable
 from meterhouse.sources.warehouse import Warehouse
 
 _BYTES_PER_BROADCAST_HASH = 16
@@ -103,7 +103,7 @@ def extend_star(warehouse: Warehouse, clean: DataFrame, candidates: DataFrame) -
     """
     table, before = warehouse.table(FACTS), fact_totals(warehouse)
 
-    def draft_unseen_facts():
+    def draft_unseen_facts() -> Draft:
         unseen = new_trips(candidates, rows_with_keys_like(table, clean))
         return table.draft(assign_trip_ids(unseen, before.last_trip_id))
 

@@ -183,8 +183,10 @@ def recover_zone_trips(warehouse: Warehouse, edition: DataFrame, clean: DataFram
 
 
 def _one_task_per_file(facts: DataFrame, month_sizes: dict[int | None, int], facts_per_file: int) -> DataFrame:
+    """Give each month a run of tasks, one per file, and deal its facts out among them by the hash of their id."""
     files = [ceil(size / facts_per_file) for size in month_sizes.values()]
     first_files = [0, *accumulate(files)][:-1]
+    # Months are looked up as text, because a map can have no null key.
     labels = F.lit([str(month) for month in month_sizes])
     label = F.coalesce(pickup_month().cast("string"), F.lit(str(None)))
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import in_previous_month, ratio, total
-from meterhouse.operators.joins import measured_side
+from meterhouse.operators.joins import join_own_groups
 from meterhouse.operators.ordered import exact_percentiles
 from meterhouse.operators.star import (
     DROPOFF_MINUTE,
@@ -75,7 +75,7 @@ def route_fare_outliers(facts: DataFrame) -> DataFrame:
     reach = (q3 - q1) * FENCE_IN_QUARTILE_RANGES
     side = F.when(fare > q3 + reach, "high").when(fare < q1 - reach, "low")
     return (
-        fares.join(measured_side(quartiles), group)
+        join_own_groups(fares, quartiles, group, size="group_trips")
         .select(*fares.columns, "group_trips", q1, q3, side.alias("side"))
         .where(F.col("side").isNotNull())
     )

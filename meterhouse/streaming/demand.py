@@ -6,7 +6,7 @@ good, and a streaming ``dropDuplicates`` would send all copies from a stuck mete
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,16 +28,11 @@ SPELL_GAP_MINUTES = 30
 # What the demand figures need to know of a trip. Its key fixes all three.
 _PICKUP = {"pickup_location_id": INT, "pickup_datetime": WALLCLOCK, "total_amount": MONEY}
 
-
-def _month_of_window() -> Column:
-    return month_key(F.col("window_start"))
-
-
 HOURLY_DEMAND = TableSpec(
     "gold",
     "hourly_zone_demand",
     {"pickup_location_id": INT, "window_start": WALLCLOCK, "window_end": WALLCLOCK, "trips": BIGINT, "revenue": TOTAL},
-    partitions={"pickup_month": _month_of_window},
+    partitions={"pickup_month": lambda: month_key(F.col("window_start"))},
 )
 
 BUSY_SPELLS = TableSpec(

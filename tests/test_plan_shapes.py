@@ -1,11 +1,13 @@
 """Properties of the physical plans that decide whether the jobs hold up on large, skewed tables."""
 
 import re
+from collections import Counter
 
 import pytest
 
 from meterhouse import Snapshot, Star
 from meterhouse.models import queries as models
+from meterhouse.operators import joins
 from meterhouse.operators.cleaning import clean_trips
 from meterhouse.operators.facts import candidate_facts, new_trips
 from meterhouse.operators.joins import BROADCAST_LIMIT_SETTING
@@ -74,7 +76,10 @@ def test_a_hot_attempt_is_reduced_before_the_shuffle(spark, folder, plan_of):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", plan_of(quality.load_history(spark, folder)))
 
 
-@pytest.mark.parametrize("query", [reports.route_fare_outliers, reports.zone_net_flow, quality.check_foreign_keys])
+@pytest.mark.parametrize(
+    "query",
+    [reports.route_fare_outliers, reports.zone_net_flow, quality.check_foreign_keys, quality.duplicate_key_conflicts],
+)
 def test_tables_over_the_limit_are_joined_without_a_broadcast(spark, folder, star, settings, plan_of, query):
     settings(BROADCAST_LIMIT_SETTING, "0")
     result = query(spark, folder)
@@ -82,6 +87,18 @@ def test_tables_over_the_limit_are_joined_without_a_broadcast(spark, folder, sta
     assert_matches_sql(query.__name__, result, folder)
 
 
+def test_a_hot_group_is_spread_over_tasks_when_groups_are_too_many_to_broadcast(spark, star, settings, monkeypatch):
+    settings(BROADCAST_LIMIT_SETTING, "10000")
+    settings("spark.sql.adaptive.enabled", "false")
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 100)
+    rows = spark.range(30_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) AS key")
+
+    joined = joins.join_own_groups(rows, rows.groupBy("key").count(), ["key"], size="count")
+    placed = joined.selectExpr("key", "count", "spark_partition_id() AS task").collect()
+    assert Counter(row["count"] for row in placed) == {10_000: 10_000, 1: 20_000}
+    assert max(Counter(row.task for row in placed if row.key == 0).values()) < 4_000
+
+
 def test_a_load_looks_only_at_stored_keys_that_could_match(spark, warehouse, settings, plan_of):
     def in_month(month, vendor):
         return trip(f"2025-0{month}-03 12:00:00", f"2025-0{month}-03 12:20:00", vendorid=str(vendor))
