@@ -5,9 +5,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.functions.measures import rows_of
 from meterhouse.functions.wallclock import seconds_between, wallclock_literal
 from meterhouse.operators.dedup import first_per_key
-from meterhouse.operators.ordered import with_previous
+from meterhouse.operators.ordered import with_previous, with_running_total
 from meterhouse.schemas import FAILED, LOAD_STATUSES, RUNNING, SUCCESS
 
 _TIE_BREAK = ("load_status", "load_year", "load_month", "rows_loaded", "source_file_name", "error_message")
@@ -94,6 +95,23 @@ def rows_added_per_load(events: DataFrame) -> DataFrame:
     )
 
 
+def overlapping_loads(events: DataFrame) -> DataFrame:
+    """The attempts that started while others were running, with how many. Only those that ended later count.
+
+    Starts and ends are added up in time order, so attempts are never paired. At one instant, ends come first,
+    and then starts in the order of their ids.
+    """
+    attempts = load_durations(events).where(F.col("started_at") < F.col("ended_at"))
+    changes = rows_of(
+        {"moment": F.col("started_at"), "change": F.lit(1)}, {"moment": F.col("ended_at"), "change": F.lit(-1)}
+    )
+    return (
+        with_running_total(attempts.select("*", changes), ["moment", "change", "load_id"], "change")
+        .where("change = 1 AND running_total > 1")
+        .selectExpr("load_id", "started_at", "ended_at", "outcome", "running_total - 1 AS already_running")
+    )
+
+
 def failure_causes(events: DataFrame) -> DataFrame:
     """The failed attempts grouped by their message, less its quoted text, file names, numbers and repeated lines.
 

@@ -1,8 +1,8 @@
 """Order statistics that never sort a whole group, let alone a whole table, in one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.session import checkpoint
@@ -28,19 +28,35 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, percents
 
 
 def with_previous(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add ``previous``, a struct of the row before in a total order over the table; null for the first row.
+    """Add ``previous``, a struct of the row before in a total order over the table; null for the first row."""
+    row = F.struct(*order, *[name for name in rows.columns if name not in order])
+    within_range = F.lag(row).over(Window.partitionBy("range").orderBy(*order))
+    ranged = _in_ranges(rows, order, F.max(row), F.array_max)
+    return ranged.select(*rows.columns, F.coalesce(within_range, "handed_on").alias("previous"))
+
+
+def with_running_total(rows: DataFrame, order: Sequence[str], value: str) -> DataFrame:
+    """Add ``running_total``, the sum of an integer column over this row and all before it in a total order."""
+    within_range = F.sum(value).over(Window.partitionBy("range").orderBy(*order))
+    ranged = _in_ranges(rows, order, F.sum(value), _array_sum)
+    return ranged.select(*rows.columns, (within_range + F.col("handed_on")).alias("running_total"))
+
+
+def _array_sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0).cast("bigint"), lambda so_far, value: so_far + value)
 
-    The table is cut into ranges of even size. Each range finds its own neighbours, and only its last row
-    is handed on to the next.
+
+def _in_ranges(
+    rows: DataFrame, order: Sequence[str], summary: Column, combine: Callable[[Column], Column]
+) -> DataFrame:
+    """Cut a table into even ranges of an order, so that a window per ``range`` can stand in for one over all.
+
+    Each range is reduced to one ``summary``. Its rows get, as ``handed_on``, those of all earlier ranges combined.
     """
-    row = F.struct(*order, *[name for name in rows.columns if name not in order])
-    # The range boundaries come from a sample, so all uses below must see one and the same cut.
+    # The boundaries come from a sample, so all uses below must see one and the same cut.
     ranged = checkpoint(rows.repartitionByRange(*order).withColumn("range", F.spark_partition_id()))
-    ends = ranged.groupBy("range").agg(F.max(row).alias("handed_on"))
-    ranges = ends.agg(F.sort_array(F.collect_list("range"))).scalar()
-    next_range = F.get(ranges, F.array_position(ranges, F.col("range")).cast("int"))
-    handed_on = ends.withColumn("range", next_range)
-
-    within_range = F.lag(row).over(Window.partitionBy("range").orderBy(*order))
-    previous = F.coalesce(within_range, "handed_on")
-    return ranged.join(handed_on, "range", "left").select(*rows.columns, previous.alias("previous"))
+    ranges = ranged.groupBy("range").agg(summary.alias("summary"))
+    all_ranges = ranges.agg(F.collect_list(F.struct("range", "summary"))).scalar()
+    earlier = F.filter("all_ranges", lambda other: other["range"] < F.col("range"))
+    handed_on = combine(earlier["summary"]).alias("handed_on")
+    return ranged.join(ranges.withColumn("all_ranges", all_ranges).select("range", handed_on), "range")

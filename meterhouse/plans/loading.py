@@ -21,7 +21,7 @@ from meterhouse.plans.gold import Additions, extend_star, fact_totals
 from meterhouse.plans.setup import load_zones, require_lookups
 from meterhouse.plans.summary import refresh_summary
 from meterhouse.schemas import FAILED, LOAD_LOG, SILVER, STAGE, SUCCESS, TableSpec
-from meterhouse.session import in_background
+from meterhouse.session import in_background, side_by_side
 from meterhouse.sources.csv_files import MAX_MALFORMED_LINES
 from meterhouse.sources.table import Draft
 from meterhouse.sources.trip_files import count_malformed_lines, read_sound_lines, read_trips_csv, trip_file_name
@@ -159,9 +159,12 @@ def load_files(warehouse: Warehouse, trip_files: Mapping[str, str], zone_file: s
 
     A trip file with too many malformed lines is skipped. An absent one raises, as does a refused zone file.
     """
-    load_zones(warehouse, zone_file)
-    staged = stage_files(warehouse, trip_files)
-    load_clean(warehouse, write_silver(warehouse, staged, year))
+    _, clean = side_by_side(
+        warehouse.spark,
+        lambda: load_zones(warehouse, zone_file),
+        lambda: write_silver(warehouse, stage_files(warehouse, trip_files), year),
+    )
+    load_clean(warehouse, clean)
     return refresh_summary(warehouse)
 
 

@@ -24,7 +24,7 @@ from meterhouse.schemas import (
     ZONE_FILE_LINES,
     ZONES,
 )
-from meterhouse.session import scratch_folder
+from meterhouse.session import scratch_folder, side_by_side
 from meterhouse.sources.landing import land_file, land_files
 from meterhouse.sources.snapshot import Snapshot
 from meterhouse.sources.trip_files import trip_file_name
@@ -100,10 +100,14 @@ def export_trip_star_view(spark: SparkSession, folder: str) -> DataFrame:
 def load_files_to_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
     """Take the delivered trip and zone files through every layer of an empty warehouse, to the summary."""
     snapshot = Snapshot(spark, folder)
-    warehouse = _new_warehouse(snapshot)
-    trip_files = land_files(snapshot.read(TRIP_FILE_LINES), scratch_folder(spark, "delivery"))
+    warehouse, trip_files, zone_file = side_by_side(
+        spark,
+        lambda: _new_warehouse(snapshot),
+        lambda: land_files(snapshot.read(TRIP_FILE_LINES), scratch_folder(spark, "delivery")),
+        lambda: _land_zone_file(snapshot),
+    )
     try:
-        return loading.load_files(warehouse, trip_files, _land_zone_file(snapshot), year)
+        return loading.load_files(warehouse, trip_files, zone_file, year)
     except RefusedFileError as refusal:
         logger.warning("nothing was loaded: %s", refusal)
         return warehouse.read(SUMMARY)

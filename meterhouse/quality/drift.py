@@ -1,9 +1,13 @@
-"""Noticing when a file's trips stop looking like those of the file before, as after a change of units or codes."""
+"""Noticing when trips stop looking as they used to, as after a change of units or a delivery cut short."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import ratio, rows_of
+from meterhouse.operators.star import PICKUP_MINUTE, Star
+from meterhouse.session import checkpoint
+
+WEEKS_TO_COMPARE = 4
 
 
 def _size_band(name: str) -> Column:
@@ -43,3 +47,21 @@ def file_drift(clean: DataFrame) -> DataFrame:
         .where(F.col("previous_file").isNotNull())
         .select("source_file", "previous_file", "feature", "clean_rows", "drift")
     )
+
+
+def low_volume_days(star: Star, threshold: float = 0.5) -> DataFrame:
+    """The days, even those without any trip, that stay below a share of their ``usual_trips``.
+
+    Usual is the median of that weekday from four weeks before to four weeks after, within the stored period.
+    """
+    counted = checkpoint(star.trips(PICKUP_MINUTE).groupBy(F.unix_date("cal_date").alias("day")).count())
+    calendar = counted.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+    weekday = Window.partitionBy(F.dayofweek("cal_date")).orderBy("cal_date")
+    usual = F.percentile("trips", 0.5).over(weekday.rowsBetween(-WEEKS_TO_COMPARE, WEEKS_TO_COMPARE))
+    return (
+        calendar.join(counted, "day", "left")
+        .select(F.date_from_unix_date("day").alias("cal_date"), F.coalesce("count", F.lit(0)).alias("trips"))
+        .withColumn("usual_trips", usual)
+        .withColumn("share_of_usual", ratio("trips", "usual_trips"))
+        .where(F.col("share_of_usual") < threshold)
+    )

@@ -63,6 +63,11 @@ def rows_added_per_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_log.rows_added_per_load(open_tables(spark, folder).read(LOAD_LOG))
 
 
+def overlapping_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """List the loads that started while another was running, although a warehouse allows only one writer."""
+    return load_log.overlapping_loads(open_tables(spark, folder).read(LOAD_LOG))
+
+
 def load_failure_causes(spark: SparkSession, folder: str) -> DataFrame:
     """Group the failed loads by cause, and count those whose month has not been loaded since."""
     return load_log.failure_causes(open_tables(spark, folder).read(LOAD_LOG))
@@ -126,6 +131,11 @@ def feed_drift_by_file(spark: SparkSession, folder: str, year: int = DEFAULT_YEA
     return drift.file_drift(clean_trips(open_tables(spark, folder).read(STAGE), year))
 
 
+def low_volume_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the days with under half of their weekday's usual trips, where a delivery may be incomplete."""
+    return drift.low_volume_days(Star(open_tables(spark, folder)))
+
+
 def reconcile_amount_components(spark: SparkSession, folder: str) -> DataFrame:
     """List the facts whose billed total differs from the sum of their charges."""
     return reconcile.unbalanced_bills(open_tables(spark, folder).read(FACTS))

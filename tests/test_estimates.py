@@ -2,6 +2,7 @@
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import accumulate
 from math import ceil, sqrt
 from statistics import mean
 
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterhouse.expected_sql import expected_sql
-from meterhouse.operators.ordered import with_previous
+from meterhouse.operators.ordered import with_previous, with_running_total
 from meterhouse.operators.sampling import stratified_sample
 from meterhouse.reports import estimates, queries
 from tests.builders import frame, staged, trip
@@ -89,3 +90,10 @@ def test_the_previous_row_is_found_across_ranges(spark, settings):
     assert sorted((row.time, row.id, row.previous) for row in linked.collect()) == [
         (*row, previous) for row, previous in zip(rows, [None, *rows])
     ]
+
+
+def test_a_running_total_is_carried_across_ranges(spark, settings):
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    changes = [number % 5 - 1 for number in range(200)]
+    totals = with_running_total(frame(spark, "id int, change int", enumerate(changes)), ["id"], "change")
+    assert [row.running_total for row in totals.orderBy("id").collect()] == list(accumulate(changes))
