@@ -8,7 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.llm.bpe import encode_and_decode
+from meterhouse.llm.embeddings import link_near_duplicates
 from meterhouse.llm.fragments import tokenizer_file
+from meterhouse.llm.jaccard import Similarity, jaccard_join
+from meterhouse.llm.language import identify_languages, train_identifier
+from meterhouse.llm.substrings import remove_repeated_passages
 from meterhouse.llm.tables import spread
 from meterhouse.llm.tasks import sliced_udf
 from meterhouse.llm.token_files import read_token_files, write_token_files
@@ -33,6 +37,33 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the embeddings with a cosine of at least 0.95, and keep one of each class."""
+    linked = link_near_duplicates(read_table(spark, folder, "embeddings"), threshold=0.95)
+    return linked.select("vec_id", "n_links", "component_id", "kept")
+
+
+def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the documents that share at least 90 percent of their three-word shingles, and name their classes."""
+    joined = jaccard_join(read_table(spark, folder, "documents"), Similarity(width=3, percent=90))
+    return joined.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Learn the languages from three quarters of the documents, and predict them for all."""
+    documents = read_table(spark, folder, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    identified = identify_languages(documents, train_identifier(documents.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every repeated stretch of 35 words, and report a digest of the words that each document keeps."""
+    kept_words = F.trim(F.regexp_replace(F.ifnull("kept_text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
+    cut = remove_repeated_passages(read_table(spark, folder, "documents"), window=35)
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
 def packed_token_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as bit-packed ids, and report each one's place and checksum as read from the files."""
     stream = scratch_folder(spark, "tokens")

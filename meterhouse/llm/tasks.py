@@ -55,14 +55,14 @@ def sliced_udf(
     """An Arrow UDF whose function sees slices sized by its first argument, however large Spark's batches are."""
     ship_library(spark)
 
-    def over_slices(batches):
+    def over_slices(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch if isinstance(batch, tuple) else (batch,)
             for rows in slices(columns[0], limit):
                 yield function(*[column[rows] for column in columns])
 
     over_slices.__name__ = function.__name__
-    return F.arrow_udf(over_slices, result_type, F.ArrowUDFType.SCALAR_ITER)
+    return F.arrow_udf(over_slices, result_type)
 
 
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
