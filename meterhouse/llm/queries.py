@@ -4,18 +4,21 @@ import zlib
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.llm.bpe import encode_and_decode
+from meterhouse.llm.decontamination import find_contamination
 from meterhouse.llm.embeddings import link_near_duplicates
 from meterhouse.llm.fragments import tokenizer_file
+from meterhouse.llm.html_text import extract_text
 from meterhouse.llm.jaccard import Similarity, jaccard_join
 from meterhouse.llm.language import identify_languages, train_identifier
 from meterhouse.llm.substrings import remove_repeated_passages
 from meterhouse.llm.tables import spread
 from meterhouse.llm.tasks import sliced_udf
 from meterhouse.llm.token_files import read_token_files, write_token_files
+from meterhouse.llm.warc import PAGE_ID_FIELD, assemble_captures, read_records, resolve_revisits, write_archives
 from meterhouse.session import scratch_folder
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -37,12 +40,23 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Say for every document whether it holds a benchmark item, as written or with other numbers, names or units."""
+    found = find_contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "contaminated", "n_windows", "item_ids", "reparameterised")
+
+
 def embedding_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Link the embeddings with a cosine of at least 0.95, and keep one of each class."""
     linked = link_near_duplicates(read_table(spark, folder, "embeddings"), threshold=0.95)
     return linked.select("vec_id", "n_links", "component_id", "kept")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Render the visible text of every page."""
+    return extract_text(read_table(spark, folder, "pages")).select("page_id", "url", "text")
+
+
 def shingle_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Link the documents that share at least 90 percent of their three-word shingles, and name their classes."""
     joined = jaccard_join(read_table(spark, folder, "documents"), Similarity(width=3, percent=90))
@@ -57,6 +71,20 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def archived_captures(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, and describe each capture as it is assembled from the archives."""
+    archives = write_archives(read_table(spark, folder, "pages"), scratch_folder(spark, "archives"))
+    captures = resolve_revisits(assemble_captures(read_records(archives, keep_payloads=False)))
+    holder = F.ifnull("original.response", "response")
+    return captures.select(
+        _page_id("metadata").alias("page_id"),
+        holder["payload_bytes"].alias("payload_bytes"),
+        holder["payload_digest"].alias("payload_digest"),
+        "response.record_type",
+        _page_id("original.metadata").alias("refers_to"),
+    )
+
+
 def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every repeated stretch of 35 words, and report a digest of the words that each document keeps."""
     kept_words = F.trim(F.regexp_replace(F.ifnull("kept_text", F.lit("")), r"[ \t-\r]{2,}|[\t-\r]", " "))
@@ -76,6 +104,10 @@ def packed_token_stream(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _page_id(metadata: str) -> Column:
+    return F.get(metadata, 0)["fields"][PAGE_ID_FIELD].cast("bigint")
+
+
 def _ids_crc32(sequences: pa.ListArray) -> pa.Array:
     ends = np.cumsum(sequences.value_lengths().to_numpy())
     return pa.array([zlib.crc32(ids) for ids in np.split(sequences.flatten().to_numpy().astype("<u4"), ends[:-1])])
