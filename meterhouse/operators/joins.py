@@ -1,9 +1,11 @@
 """Join strategy. Every broadcast in the library is checked against the one limit in this module."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from meterhouse.session import materialize
 
@@ -11,9 +13,26 @@ BROADCAST_LIMIT_SETTING = "spark.meterhouse.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 ROWS_PER_SALT = 500_000
 
+# What a value, and an entry of a hash table, take in a broadcast besides their content of varying length.
+_BYTES_PER_VALUE = 8
+_BYTES_PER_ENTRY = 32
+
+
+@dataclass(frozen=True)
+class Measured:
+    """Stored ``rows`` and whether they would fit the broadcast limit in memory."""
+
+    rows: DataFrame
+    is_small: bool
+
+    def side(self, *expressions: str) -> DataFrame:
+        """Some columns, by default all, as a side of a join."""
+        chosen = self.rows.selectExpr(*expressions) if expressions else self.rows
+        return F.broadcast(chosen) if self.is_small else chosen
+
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """How many bytes, as stored in files, may be sent to every executor."""
+    """How many bytes may be sent to every executor: of files for a table, of memory for computed rows."""
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
@@ -32,7 +51,15 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     A larger side, or one of unknown size, is left to a shuffle join, whose hot keys adaptive execution
     splits over several tasks.
     """
-    return F.broadcast(side) if _is_small(side) else side
+    return F.broadcast(side) if stored_bytes(side) <= broadcast_limit(side.sparkSession) else side
+
+
+def measure(rows: DataFrame) -> Measured:
+    """Store computed rows, and add up their size in memory on the way. Their files may be many times smaller."""
+    size = Observation()
+    total = F.sum(_BYTES_PER_ENTRY + _bytes_in_memory(F.struct("*"), rows.schema))
+    stored = materialize(rows.observe(size, total.alias("bytes")))
+    return Measured(stored, (size.get["bytes"] or 0) < broadcast_limit(rows.sparkSession))
 
 
 def measured_side(side: DataFrame) -> DataFrame:
@@ -40,7 +67,7 @@ def measured_side(side: DataFrame) -> DataFrame:
 
     Otherwise Spark would shuffle the large side of the join before it learns that the other one is small.
     """
-    return broadcast_if_small(materialize(side))
+    return measure(side).side()
 
 
 def join_own_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
@@ -49,10 +76,10 @@ def join_own_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], siz
     If the groups are too many to broadcast, the hot ones are salted: their rows go to as many tasks as their
     size calls for. Adaptive execution would miss a flood of equal rows, which compresses to very few bytes.
     """
-    groups = materialize(groups)
-    if _is_small(groups):
-        return rows.join(F.broadcast(groups), list(keys))
-    salts = F.ceil(F.col(size) / ROWS_PER_SALT)
+    measured = measure(groups)
+    if measured.is_small:
+        return rows.join(measured.side(), list(keys))
+    groups, salts = measured.rows, F.ceil(F.col(size) / ROWS_PER_SALT)
     hot = measured_side(groups.where(salts > 1).select(*keys, salts.alias("salts")))
     # Equal rows differ only in their position, which a retried scan reproduces.
     salt = F.pmod(F.monotonically_increasing_id(), F.coalesce("salts", F.lit(1)))
@@ -64,5 +91,17 @@ def join_own_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], siz
     )
 
 
-def _is_small(side: DataFrame) -> bool:
-    return stored_bytes(side) <= broadcast_limit(side.sparkSession)
+def _bytes_in_memory(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        content = sum((_bytes_in_memory(value[field.name], field.dataType) for field in kind), F.lit(0))
+    elif isinstance(kind, MapType):
+        keys = _bytes_in_memory(F.map_keys(value), ArrayType(kind.keyType))
+        content = keys + _bytes_in_memory(F.map_values(value), ArrayType(kind.valueType))
+    elif isinstance(kind, ArrayType):
+        header = F.lit(2 * _BYTES_PER_VALUE).cast("bigint")
+        content = F.aggregate(value, header, lambda size, element: size + _bytes_in_memory(element, kind.elementType))
+    elif isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    else:
+        return F.lit(_BYTES_PER_VALUE)
+    return F.ifnull(content, F.lit(0)) + _BYTES_PER_VALUE
