@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.tables import Keyed
-from meterhouse.operators.joins import broadcast_if_small, measured_side
-from meterhouse.session import materialize
+from meterhouse.operators.joins import measure, measured_side
 
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 # Windows are found by this many first tokens. A shorter question is no evidence of a leak.
@@ -101,8 +100,8 @@ def canonicalise(texts: DataFrame) -> DataFrame:
 def _leaks(texts: DataFrame, benchmark: DataFrame, window: int, min_consistency: float) -> DataFrame:
     if window < HEAD_TOKENS:
         raise ValueError(f"a window needs at least {HEAD_TOKENS} tokens")
-    questions = materialize(_question_windows(benchmark, window))
-    matches = _windows_with_known_heads(texts, questions).join(broadcast_if_small(questions), "template")
+    questions = measure(_question_windows(benchmark, window))
+    matches = _windows_with_known_heads(texts, questions.rows).join(questions.side(), "template")
 
     pairings = F.arrays_zip("template", "item_words", "words")
     slots = F.filter(pairings, lambda token: token["template"].isin(NUMBER, NAME, UNIT))

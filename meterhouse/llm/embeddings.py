@@ -17,7 +17,6 @@ from meterhouse.llm.links import distinct_values, link_classes, search_tiles
 from meterhouse.llm.multi_index import MultiIndex, unit_rows
 from meterhouse.llm.tables import Keyed
 from meterhouse.llm.tasks import lists_of, sliced_udf
-from meterhouse.operators.joins import broadcast_if_small
 from meterhouse.session import materialize
 
 _SAMPLES_PER_CODEWORD = 16
@@ -52,8 +51,8 @@ def link_near_duplicates(
     vectors = keyed.select(vector=vector_column)
     fingerprints = materialize(vectors.select("key", _fingerprint(F.col("vector")).alias("fingerprint")))
     distinct = distinct_values(fingerprints)
-    count, dimension = distinct.agg(F.count("*"), F.coalesce(F.max("fingerprint.length"), F.lit(1))).first()
-    vectors = vectors.join(broadcast_if_small(distinct.select("key", "copies")), "key")
+    count, dimension = distinct.rows.agg(F.count("*"), F.coalesce(F.max("fingerprint.length"), F.lit(1))).first()
+    vectors = vectors.join(distinct.side("key", "copies"), "key")
 
     sample = _sample(vectors, count, dimension, sample_size, seed)
     codewords = max(min(ceil(sqrt(count / cell_size)), len(sample) // _SAMPLES_PER_CODEWORD), 1)
@@ -69,7 +68,7 @@ def link_near_duplicates(
     routed = materialize(vectors.withColumn("cells", visit("vector")))
     members = routed.select("key", "copies", "vector", F.posexplode("cells").alias("rank", "group"))
     tiles = search_tiles(members, members.withColumn("load", F.lit(1)), block_size, partial(_verify, threshold))
-    classes = keyed.attach(link_classes(keyed, fingerprints, distinct, tiles))
+    classes = keyed.attach(link_classes(keyed, fingerprints, distinct.rows, tiles))
     return keyed.unpack(classes, {name: F.col(name) for name in ("n_links", "component_id", "kept")})
 
 

@@ -29,7 +29,7 @@ from meterhouse.llm.links import distinct_values, link_classes, search_tiles
 from meterhouse.llm.tables import Keyed
 from meterhouse.llm.tasks import lists_of, sliced_udf, struct_of
 from meterhouse.llm.words import over_windows, word_hashes
-from meterhouse.operators.joins import broadcast_if_small, join_own_groups, measured_side
+from meterhouse.operators.joins import join_own_groups, measure, measured_side
 from meterhouse.session import materialize
 
 BLOCK_SHINGLES = 750_000
@@ -131,20 +131,20 @@ def _classes(keyed: Keyed, text_column: str, similarity: Similarity, block_shing
     profile = sliced_udf(texts.sparkSession, similarity.profile, fields)
     profiles = materialize(texts.select("key", profile("text").alias("profile")).select("key", "profile.*"))
     distinct = distinct_values(profiles)
-    sets = profiles.join(broadcast_if_small(distinct.select("key", "copies")), "key")
+    sets = profiles.join(distinct.side("key", "copies"), "key")
 
-    homed = materialize(_homes(sets.join(measured_side(_loners(sets)), "key", "left_anti"), similarity.percent))
+    homed = measure(_homes(sets.join(measured_side(_loners(sets)), "key", "left_anti"), similarity.percent))
     shingle_sets = sliced_udf(texts.sparkSession, similarity.shingle_sets, "array<bigint>")
     members = (
-        texts.join(broadcast_if_small(homed), "key")
+        texts.join(homed.side(), "key")
         .select("key", "copies", "homes", shingle_sets("text").alias("shingles"))
         .withColumn("group", F.explode("homes"))
     )
     # A document that fills a block alone must not call for many more, which would all be empty.
     load = F.least(F.col("n_shingles") + _LOAD_PER_MEMBER, F.lit(block_shingles))
-    loads = homed.select(F.explode("homes").alias("group"), load.alias("load"))
+    loads = homed.rows.select(F.explode("homes").alias("group"), load.alias("load"))
     tiles = search_tiles(members, loads, block_shingles, similarity.search)
-    return link_classes(keyed, profiles.select("key", "n_shingles", "fingerprint"), distinct, tiles)
+    return link_classes(keyed, profiles.select("key", "n_shingles", "fingerprint"), distinct.rows, tiles)
 
 
 def _loners(sets: DataFrame) -> DataFrame:

@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from meterhouse.llm.tables import Keyed
 from meterhouse.llm.tasks import ship_library
-from meterhouse.operators.joins import broadcast_if_small, join_own_groups, measured_side
+from meterhouse.operators.joins import Measured, join_own_groups, measure, measured_side
 from meterhouse.session import materialize
 
 
-def distinct_values(fingerprints: DataFrame) -> DataFrame:
+def distinct_values(fingerprints: DataFrame) -> Measured:
     """For each ``fingerprint`` the lowest ``key`` that has it, which stands for all its ``copies``."""
     present = fingerprints.where(F.col("fingerprint").isNotNull())
-    return materialize(present.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("copies")))
+    return measure(present.groupBy("fingerprint").agg(F.min("key").alias("key"), F.count("*").alias("copies")))
 
 
 def search_tiles(
@@ -76,9 +76,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     other edges move to the parents of their ends. Paths shrink by a constant factor until only stars are left.
     """
     while True:
-        parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        of_low = parents.selectExpr("high AS low", "parent AS parent_of_low")
-        joined = edges.join(broadcast_if_small(parents), "high").join(broadcast_if_small(of_low), "low", "left")
+        parents = measure(edges.groupBy("high").agg(F.min("low").alias("parent")))
+        of_low = parents.side("high AS low", "parent AS parent_of_low")
+        joined = edges.join(parents.side(), "high").join(of_low, "low", "left")
         to_parent = F.col("low") == F.col("parent")
         ends = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("parent_of_low", "low")
         moved = joined.select(
