@@ -12,18 +12,17 @@
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.llm.count_min import VALUES_PER_BLOCK, CountMinSketch
 from meterhouse.llm.tables import Keyed
 from meterhouse.llm.tasks import sliced_udf, slices, spanned, struct_of
 from meterhouse.llm.words import over_windows, word_hashes
-from meterhouse.operators.joins import broadcast_if_small
+from meterhouse.operators.joins import measure
 from meterhouse.session import materialize
 
 _WORD_AND_BLANKS = re.compile(rb"\S+\s*")
@@ -63,14 +62,13 @@ def strip_repeated_passages(
 def _cut_documents(keyed: Keyed, text_column: str, windows: "_Windows", sketch_load: int) -> DataFrame:
     texts = keyed.select(text=text_column)
     cut = sliced_udf(texts.sparkSession, windows.cut, "kept_text string, n_words bigint, n_removed bigint")
-    runs = materialize(texts.mapInArrow(windows.runs, "key bigint, start int, size int, anchor bigint, twin boolean"))
+    runs = materialize(texts.mapInArrow(windows.runs, "key bigint, start int, stop int, anchor bigint, twin boolean"))
     # An anchor that its own slice holds twice needs no lookup, which keeps hot anchors out of the join.
     estimated = CountMinSketch(runs, "anchor", sketch_load).estimated_repeated(runs.where(~F.col("twin")))
-    suspects = materialize(
-        estimated.union(runs.where("twin")).groupBy("key").agg(F.collect_list(F.struct("start", "size")).alias("runs"))
-    )
+    by_document = estimated.union(runs.where("twin")).groupBy("key")
+    suspects = measure(by_document.agg(*_spans(F.collect_list("start"), F.collect_list("stop"))))
     unique = (
-        texts.join(broadcast_if_small(suspects), "key")
+        texts.join(suspects.side(), "key")
         .mapInArrow(windows.suspected, "high bigint, low bigint, key bigint, start int")
         .groupBy("high", "low")
         .agg(F.count("*").alias("count"), F.min("key").alias("key"), F.min("start").alias("start"))
@@ -78,9 +76,19 @@ def _cut_documents(keyed: Keyed, text_column: str, windows: "_Windows", sketch_l
         .groupBy("key")
         .agg(F.collect_list("start").alias("unique"))
     )
-    judged = keyed.attach(suspects.join(unique, "key", "left"))
+    holes = F.ifnull("unique", F.array())
+    repeated = _spans(F.concat("starts", F.transform(holes, lambda hole: hole + 1)), F.concat("stops", holes))
+    judged = keyed.attach(suspects.rows.join(unique, "key", "left").select("key", *repeated))
     # Without this mark, a filter on the result would make Spark call the function a second time.
-    return judged.withColumn("cut", cut.asNondeterministic()(F.col("row")[text_column], "runs", "unique"))
+    return judged.withColumn("cut", cut.asNondeterministic()(F.col("row")[text_column], "starts", "stops"))
+
+
+def _spans(starts: Column, stops: Column) -> list[Column]:
+    """The sorted bounds of disjoint ranges of windows. Where one stops and another starts, the two become one."""
+    return [
+        F.sort_array(F.array_except(starts, stops)).alias("starts"),
+        F.sort_array(F.array_except(stops, starts)).alias("stops"),
+    ]
 
 
 @dataclass(frozen=True)
@@ -105,45 +113,41 @@ class _Windows:
             places = (over_windows(placed, self.width - phrase + 1, np.minimum)[starts] & _LOW_HALF).astype(np.int64)
             firsts = np.flatnonzero(np.diff(places, prepend=-1))
             document = np.searchsorted(offsets, starts[firsts], "right") - 1
+            own_starts = starts[firsts] - offsets[document]
             anchors = phrases[places[firsts]].view(np.int64)
             _, which, counts = np.unique(anchors, return_inverse=True, return_counts=True)
             yield pa.record_batch(
                 {
                     "key": part["key"].take(document),
-                    "start": (starts[firsts] - offsets[document]).astype(np.int32),
-                    "size": np.diff(firsts, append=len(starts)).astype(np.int32),
+                    "start": own_starts.astype(np.int32),
+                    "stop": (own_starts + np.diff(firsts, append=len(starts))).astype(np.int32),
                     "anchor": anchors,
                     "twin": counts[which] > 1,
                 }
             )
 
     def suspected(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every window of the suspected runs, with both halves of its hash."""
+        """Every window of the suspected spans, with both halves of its hash."""
         for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
             words, offsets = word_hashes(part["text"])
-            firsts, sizes = (field.to_numpy() for field in part["runs"].flatten().flatten())
-            document = np.repeat(np.repeat(np.arange(len(part)), part["runs"].value_lengths()), sizes)
-            starts = spanned(firsts, sizes)
+            firsts, stops = (part[name].flatten().to_numpy() for name in ("starts", "stops"))
+            document = np.repeat(np.repeat(np.arange(len(part)), part["starts"].value_lengths()), stops - firsts)
+            starts = spanned(firsts, stops - firsts)
             high, low = over_windows(words, self.width).take(offsets[document] + starts, axis=1).view(np.int64)
             keys = part["key"].take(document)
             yield pa.record_batch({"high": high, "low": low, "key": keys, "start": starts.astype(np.int32)})
 
-    def cut(self, texts: pa.Array, runs: pa.ListArray, unique: pa.ListArray) -> pa.StructArray:
+    def cut(self, texts: pa.Array, starts: pa.ListArray, stops: pa.ListArray) -> pa.StructArray:
+        """Remove the words under the spans of repeated windows."""
         kept, n_words, n_removed = texts.cast(pa.binary()).to_pylist(), [], np.zeros(len(texts), np.int64)
-        for row, (text, suspected) in enumerate(zip(kept, runs)):
-            if not suspected.is_valid:
+        for row, (text, own_starts, own_stops) in enumerate(zip(kept, starts.to_pylist(), stops.to_pylist())):
+            if not own_starts:
                 n_words.append(len(text.split()) if text else 0)
                 continue
             words = _WORD_AND_BLANKS.findall(text)
-            repeated = np.zeros(self.width + len(words), bool)
-            repeated[self.width + spanned(*(field.to_numpy() for field in suspected.values.flatten()))] = True
-            if unique[row].is_valid:
-                repeated[self.width + unique[row].values.to_numpy()] = False
-            so_far = np.cumsum(repeated)
-            stays = so_far[self.width :] == so_far[: -self.width]
+            gaps = zip([0, *[stop + self.width - 1 for stop in own_stops]], [*own_starts, len(words)])
+            left = [word for start, stop in gaps for word in words[start:stop]]
             n_words.append(len(words))
-            n_removed[row] = len(words) - stays.sum()
-            if n_removed[row]:
-                kept[row] = b"".join(compress(words, stays.tolist())).rstrip()
+            kept[row], n_removed[row] = b"".join(left).rstrip(), len(words) - len(left)
         kept_text = pa.array(kept, pa.binary()).view(pa.string())
         return struct_of(kept_text=kept_text, n_words=np.array(n_words, np.int64), n_removed=n_removed)
