@@ -116,7 +116,7 @@ def _record_id(crawl: UUID, name: object) -> str:
 def list_archives(spark: SparkSession, location: str) -> DataFrame:
     """The ``path`` of each archive in a folder or pattern that has no manifest, such as another crawler's."""
     files = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.{warc,warc.gz}")
-    return files.load(location).select(F.url_decode(F.replace("path", F.lit("+"), F.lit("%2B"))).alias("path"))
+    return files.load(location).select("path")
 
 
 def read_records(archives: DataFrame, keep_payloads: bool = True) -> DataFrame:

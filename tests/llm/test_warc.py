@@ -67,7 +67,7 @@ def test_small_payloads_can_be_stored_every_time(spark, tmp_path):
 
 
 def test_records_find_their_capture_in_either_direction_and_across_archives(spark, tmp_path):
-    folder = tmp_path / "a+b crawl"
+    folder = tmp_path / "a+b %41 crawl"
     folder.mkdir()
     responses = [record("response", "r1", block="one"), record("resource", "r2", "q2"), record("response", "bare")]
     companions = [record("metadata", "m1", "q1", "r1"), record("request", "q1", "r1"), record("request", "q2")]
