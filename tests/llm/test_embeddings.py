@@ -52,7 +52,8 @@ def test_a_third_of_all_rows_in_one_heap_is_searched_in_tiles(spark, no_broadcas
     vectors = random.permutation(np.vstack([others, heap, heap[:5].repeat(10, axis=0)]))
     rows, expected = linked(spark, vectors, block_size=40), true_links(vectors)
     assert [row.n_links for row in rows] == expected.sum(axis=1).tolist()
-    assert {row.vec_id: row.component_id for row in rows} == lowest_reachable(range(600), np.argwhere(expected).tolist())
+    components = lowest_reachable(range(len(vectors)), np.argwhere(expected).tolist())
+    assert {row.vec_id: row.component_id for row in rows} == components
     assert all(row.kept == (row.vec_id == row.component_id) for row in rows)
 
 

@@ -21,7 +21,7 @@ THREADS = {
         "> Who has the keys?\nI do.",
         "> Ann wrote:\n> > Shall we meet at the mill? Bring the maps.\n>\n> Yes, at noon.\nToo early.",
     ],
-    "longest quote wins": ["A rather long opening line.", "Short.", "> A rather long opening line.\nOne\n> Short.\nTwo"],
+    "longest quote wins": ["A long opening line.", "Short.", "> A long opening line.\nOne\n> Short.\nTwo"],
     "no original": ["> Said only later.\nFirst.", "Said only later.", "> Who has the keys?\nWrong thread."],
     "no quotes": [CODE, "  1 > 0, as Ann wrote:\nplain ", None, ""],
     "only a quote": [LONG, "> Line 19999 of a long log."],
@@ -75,7 +75,8 @@ def test_nulls_ties_and_repeated_rows(thread):
 
 def test_conversations_are_rendered_in_bounded_parts(messages):
     parts = format_conversations(messages, 2).where("conv_id IS NULL").orderBy("part").collect()
-    assert [(row.turns, row.chat) for row in parts] == [([4, 4], "<|a|>\ntie\n<|b|>\ntie"), ([None], "<|unknown|>\nlast")]
+    expected = [([4, 4], "<|a|>\ntie\n<|b|>\ntie"), ([None], "<|unknown|>\nlast")]
+    assert [(row.turns, row.chat) for row in parts] == expected
 
 
 def test_random_reply_trees_come_out_depth_first(spark, no_broadcasts):

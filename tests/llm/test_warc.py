@@ -78,7 +78,7 @@ def test_records_find_their_capture_in_either_direction_and_across_archives(spar
 
     rows = assemble_captures(read_records(list_archives(spark, str(folder))), records_per_row=10).collect()
     assert {
-        row.capture_id: (row.response and row.response.payload, [each.record_id for each in row.requests + row.metadata])
+        row.capture_id: (row.response and row.response.payload, [one.record_id for one in row.requests + row.metadata])
         for row in rows
         if row.capture_id != "<hot>"
     } == {
