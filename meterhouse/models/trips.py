@@ -36,9 +36,6 @@ PRIOR_TRIPS = 0.5
 # Trips whose numbers, all on a log scale, lie within one step of this size are pooled for fitting.
 NUMBER_GRAIN = 0.25
 
-# Vendor and rate codes are small numbers. Others count as unknown, which bounds the number of features.
-MAX_CODE = 99
-
 _ZONES = (PICKUP_ZONE, DROPOFF_ZONE)
 
 
@@ -48,10 +45,10 @@ def estimate_fares(star: Star, cutoff: date) -> DataFrame:
     scored = _fit_and_score(
         trips,
         cutoff,
-        LinearRegression(solver="normal"),
+        LinearRegression(),
         actual=F.col("fare_amount"),
         label=F.log("fare_amount"),
-        categories={"rate": _code("rate_code_id"), **_place_and_time()},
+        categories={"rate": F.col("rate_code_id"), **_place_and_time()},
         numbers=_distance_curve(),
         own_slopes="rate",
     )
@@ -64,7 +61,7 @@ def estimate_durations(star: Star, cutoff: date) -> DataFrame:
     scored = _fit_and_score(
         trips.where(plausible_duration() & plausible_distance()),
         cutoff,
-        LinearRegression(solver="normal"),
+        LinearRegression(),
         actual=duration_minutes(),
         label=F.log(duration_minutes()),
         categories=_place_and_time(),
@@ -86,8 +83,8 @@ def estimate_tipping(star: Star, cutoff: date) -> DataFrame:
         actual=tipped,
         label=tipped.cast("double"),
         categories={
-            "vendor": _code("vendor_id"),
-            "rate": _code("rate_code_id"),
+            "vendor": F.col("vendor_id"),
+            "rate": F.col("rate_code_id"),
             "origin": F.col("pickup_borough"),
             "service": F.col("pickup_service"),
             "time_of_day": F.floor(F.col("cal_hour") / 3),
@@ -98,10 +95,6 @@ def estimate_tipping(star: Star, cutoff: date) -> DataFrame:
     return scored.select("trip_id", F.col("actual").alias("tipped"), probability.alias("tip_probability"))
 
 
-def _code(name: str) -> Column:
-    return F.when(F.col(name).between(0, MAX_CODE), F.col(name))
-
-
 def _log_size(name: str) -> Column:
     return F.log1p(F.greatest(name, F.lit(0)))
 

@@ -70,6 +70,17 @@ def test_fares_of_later_trips_do_not_leak_into_their_quotes(spark, folder):
     assert changed == pytest.approx(plain)
 
 
+@pytest.mark.parametrize("model", [trips.estimate_fares, trips.estimate_tipping])
+@pytest.mark.parametrize("shift", [100, 2**33])
+def test_the_size_of_vendor_and_rate_codes_does_not_matter(spark, folder, model, shift):
+    shifted = star_with(spark, folder, vendor_id=f"vendor_id + {shift}", rate_code_id=f"rate_code_id + {shift}")
+    plain, changed = (
+        {row.trip_id: row[-1] for row in model(star, DEFAULT_CUTOFF).collect()}
+        for star in (star_with(spark, folder), shifted)
+    )
+    assert changed == pytest.approx(plain, rel=1e-3)
+
+
 def test_without_history_a_tip_is_a_toss_up(spark, folder):
     scored = trips.estimate_tipping(star_with(spark, folder), date(2000, 1, 1))
     assert [tuple(row) for row in scored.select("tip_probability").distinct().collect()] == [(0.5,)]
