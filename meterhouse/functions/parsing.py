@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 _FULL_TIMESTAMP_LENGTH = len("yyyy-MM-dd HH:mm:ss")
+_DIGITS_OF_A_DOUBLE = 15
 
 
 def safe_int(text: Column) -> Column:
@@ -16,7 +17,10 @@ def safe_truncated_int(text: Column) -> Column:
     """Any number cut toward zero, for counts and codes that exporters print as ``1.0``."""
     # The cast to double alone would also take Java literals such as ``1f``.
     is_number = safe_decimal(text, precision=18).isNotNull()
-    return F.when(is_number, text.try_cast("double").try_cast("int"))
+    # A double would round a long run of nines up to the next whole number.
+    first_decimal_only = F.regexp_replace(text, r"(\.\d)\d+\s*$", "$1")
+    exact = F.when(F.octet_length(text) > _DIGITS_OF_A_DOUBLE, first_decimal_only).otherwise(text)
+    return F.when(is_number, exact.try_cast("double").try_cast("int"))
 
 
 def safe_decimal(text: Column, precision: int = 10) -> Column:

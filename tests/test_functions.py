@@ -22,6 +22,10 @@ def evaluate(spark, function, kind, cases: dict) -> dict:
             parsing.safe_truncated_int,
             {"1.9": 1, " -1.9 ": -1, ".5": 0, "2": 2, "nan": None, "1f": None, "99999999999.0": None, " ": None},
         ),
+        (
+            parsing.safe_truncated_int,
+            {"2.9999999999999999": 2, " -0.99999999999999999999 ": 0, "2147483647.9999999999": 2147483647},
+        ),
         (
             parsing.safe_decimal,
             {
