@@ -5,7 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from functools import reduce
+from datetime import date
 from posixpath import basename
 
 from pyspark.errors import AnalysisException
@@ -13,17 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterhouse.errors import WarehouseError
 from meterhouse.models import queries as model_queries
-from meterhouse.plans import audit, gold, loading, maintenance, setup, summary
+from meterhouse.plans import audit, gold, loading, maintenance, setup, summary, undo, zone_history
 from meterhouse.plans import queries as plan_queries
 from meterhouse.quality import queries as quality_queries
 from meterhouse.reports import queries as report_queries
-from meterhouse.schemas import FACTS, LOAD_LOG, MINUTES, PAYMENT_TYPES, RATE_CODES, STAR_TABLES, WAREHOUSE_TABLES
+from meterhouse.schemas import (
+    FACTS,
+    LOAD_LOG,
+    MINUTES,
+    PAYMENT_TYPES,
+    RATE_CODES,
+    STAR_TABLES,
+    SUMMARY,
+    WAREHOUSE_TABLES,
+)
 from meterhouse.session import build_session
 from meterhouse.sources.snapshot import Snapshot
-from meterhouse.sources.trip_files import read_trips_csv
+from meterhouse.sources.trip_files import read_trip_files
 from meterhouse.sources.warehouse import Warehouse
+from meterhouse.streaming import demand, monitoring
 from meterhouse.streaming import queries as stream_queries
-from meterhouse.streaming.facts import start_fact_load
+from meterhouse.streaming.facts import start_fact_load, start_file_load
+
+# The tables to which every load or stream batch adds a few files.
+_GROWING_TABLES = (
+    MINUTES,
+    LOAD_LOG,
+    *demand.COUNTED_TRIPS.values(),
+    monitoring.ACCEPTED_ARRIVALS,
+    monitoring.REJECTED_ARRIVALS,
+)
+_REWRITTEN_TABLES = (
+    summary.STAR_VIEW,
+    zone_history.ZONE_EDITIONS,
+    zone_history.ZONE_HISTORY,
+    *demand.COUNTED_TRIPS,
+    monitoring.REJECT_RATES,
+    monitoring.LOAD_DURATIONS,
+)
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -87,14 +114,34 @@ def _load_year(args: argparse.Namespace) -> None:
 
 
 def _stream(args: argparse.Namespace) -> None:
-    """Load staged Parquet files as they arrive in a folder, and keep the summary current."""
-    start_fact_load(_warehouse(args), args.inbox, args.year, keep_summary=True, every=args.every).awaitTermination()
+    """Load staged Parquet files or raw CSV files as they arrive in a folder, and keep the summary current."""
+    start = start_file_load if args.csv else start_fact_load
+    start(_warehouse(args), args.inbox, args.year, keep_summary=True, every=args.every).awaitTermination()
 
 
 def _summarize(args: argparse.Namespace) -> None:
     """Merge the facts loaded since the last run into the summary, or rebuild it."""
     bring_up_to_date = summary.refresh_summary if args.rebuild else summary.update_summary
-    print(f"{bring_up_to_date(_warehouse(args)).count()} summary rows")
+    warehouse = _warehouse(args)
+    print(f"{bring_up_to_date(warehouse).count()} summary rows in {warehouse.table(SUMMARY).current_path()}")
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Rebuild the dashboard tables, name them in a catalog database and print their folders."""
+    for name, path in summary.publish_dashboard(_warehouse(args), args.database).items():
+        print(f"{args.database}.{name} {path}")
+
+
+def _undo(args: argparse.Namespace) -> None:
+    """Take back one audited load, keeping the trips that the files loaded after it also delivered."""
+    warehouse = _warehouse(args)
+    delivered = read_trip_files(warehouse.spark, _by_name(args.files), skip_refused=True)
+    undo.undo_load(warehouse, args.load_id, delivered, args.year).groupBy("undo_action").count().show()
+
+
+def _zone_edition(args: argparse.Namespace) -> None:
+    """Add a dated zone file to the history of the zone labels."""
+    print(f"{zone_history.apply_zone_editions(_warehouse(args), {args.date: args.file}).count()} zone versions")
 
 
 def _correct(args: argparse.Namespace) -> None:
@@ -121,11 +168,11 @@ def _tidy(args: argparse.Namespace) -> None:
     """Close abandoned loads, compact small files, and print the folders that are no longer in use."""
     warehouse = _warehouse(args)
     audit.close_abandoned_loads(warehouse)
-    for spec in (MINUTES, LOAD_LOG):
+    for spec in _GROWING_TABLES:
         maintenance.gather_small_files(warehouse.table(spec))
     if args.facts:
         maintenance.compact_facts(warehouse)
-    for spec in WAREHOUSE_TABLES:
+    for spec in dict.fromkeys((*WAREHOUSE_TABLES, *_GROWING_TABLES, *_REWRITTEN_TABLES)):
         for folder in warehouse.table(spec).unused_folders():
             print(folder)
 
@@ -160,8 +207,7 @@ def _by_name(paths: Sequence[str]) -> dict[str, str]:
 
 
 def _clean_files(warehouse: Warehouse, args: argparse.Namespace) -> DataFrame:
-    files = [read_trips_csv(warehouse.spark, path, name) for name, path in _by_name(args.files).items()]
-    return loading.write_silver(warehouse, reduce(DataFrame.union, files), args.year)
+    return loading.write_silver(warehouse, read_trip_files(warehouse.spark, _by_name(args.files)), args.year)
 
 
 def _report(results: Sequence[loading.LoadResult]) -> None:
@@ -206,15 +252,25 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("stream", _stream, year=True)
     sub.add_argument("inbox")
+    sub.add_argument("--csv", action="store_true", help="the inbox receives raw CSV files")
     sub.add_argument("--every", help="keep running and look for files this often, such as '5 minutes'")
 
     command("summarize", _summarize).add_argument("--rebuild", action="store_true")
+    command("publish", _publish).add_argument("--database", required=True)
     command("correct", _correct, year=True).add_argument("files", nargs="+")
 
     sub = command("restate", _restate, year=True)
     sub.add_argument("files", nargs="+")
     sub.add_argument("--months", type=int, nargs="+", required=True, help="the months that the files hold in full")
 
+    sub = command("undo", _undo, year=True)
+    sub.add_argument("--load-id", type=int, required=True)
+    sub.add_argument("--files", nargs="*", required=True, help="the trip files that were loaded after it, if any")
+
+    sub = command("zone-edition", _zone_edition)
+    sub.add_argument("file")
+    sub.add_argument("--date", type=date.fromisoformat, required=True, help="the day on which it takes effect")
+
     command("check", _check)
     command("tidy", _tidy).add_argument("--facts", action="store_true", help="also rewrite the whole fact table")
     command("list", _list, warehouse=False)

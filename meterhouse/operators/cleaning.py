@@ -1,6 +1,8 @@
 """From staged text to typed, keyed and valid trips."""
 
-from functools import cache
+from collections.abc import Callable
+from functools import cache, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +16,7 @@ REJECT_REASONS = ("bad_time", "bad_distance", "bad_total", "bad_order", "wrong_y
 
 # Whole numbers that arrive printed as floats.
 _PRINTED_AS_FLOAT = ("passenger_count", "ratecodeid")
+_JUDGED = ("tpep_pickup_datetime", "tpep_dropoff_datetime", "trip_distance", "total_amount")
 
 
 def parse_field(field: str, text: Column) -> Column:
@@ -41,14 +44,7 @@ def reject_reason(year: int) -> Column:
     Values are rounded before they are tested, so a distance of -0.004 passes. Other negative amounts and
     unknown codes are no reason.
     """
-    pickup, dropoff = typed("tpep_pickup_datetime"), typed("tpep_dropoff_datetime")
-    must_hold = {
-        "bad_time": pickup.isNotNull() & dropoff.isNotNull(),
-        "bad_distance": typed("trip_distance") >= 0,
-        "bad_total": typed("total_amount") >= 0,
-        "bad_order": pickup < dropoff,
-        "wrong_year": F.year(pickup) == year,
-    }
+    must_hold = _rules(typed, year)
     return first_that_applies({reason: ~must_hold[reason].eqNullSafe(True) for reason in REJECT_REASONS})
 
 
@@ -57,16 +53,47 @@ def type_trips(stage: DataFrame) -> DataFrame:
 
     The fields of the trip key are needed; any of the others may be left out.
     """
-    passed_on = [name for name in stage.columns if name not in TRIP_FIELDS]
-    fields = [typed(field).alias(name) for field, (name, _) in TRIP_FIELDS.items() if field in stage.columns]
-    return stage.select(*passed_on, *fields, trip_key().alias("trip_key"))
+    return stage.select(*_typed_columns(tuple(stage.columns), typed))
 
 
 def clean_trips(stage: DataFrame, year: int) -> DataFrame:
     """The valid trips of ``year``, typed and keyed. Repeats are kept, and nothing is shuffled."""
-    return type_trips(stage.where(reject_reason(year).isNull()))
+    valid = stage.select("*", _judged_fields()).where(_is_valid(year))
+    return valid.select(*_typed_columns(tuple(stage.columns), _typed_once))
 
 
 def rejected_trips(stage: DataFrame, year: int) -> DataFrame:
     """The staged rows that :func:`clean_trips` drops, unchanged, each with its ``reject_reason``."""
     return stage.withColumn("reject_reason", reject_reason(year)).where(F.col("reject_reason").isNotNull())
+
+
+def _rules(value_of: Callable[[str], Column], year: int) -> dict[str, Column]:
+    pickup, dropoff = value_of("tpep_pickup_datetime"), value_of("tpep_dropoff_datetime")
+    return {
+        "bad_time": pickup.isNotNull() & dropoff.isNotNull(),
+        "bad_distance": value_of("trip_distance") >= 0,
+        "bad_total": value_of("total_amount") >= 0,
+        "bad_order": pickup < dropoff,
+        "wrong_year": F.year(pickup) == year,
+    }
+
+
+@cache
+def _judged_fields() -> Column:
+    """The typed fields that the rules test. Spark cannot inline a generator, so each is parsed only once."""
+    return F.explode(F.array(F.struct(*[typed(field).alias(field) for field in _JUDGED]))).alias("judged")
+
+
+def _typed_once(field: str) -> Column:
+    return F.col(f"judged.{field}") if field in _JUDGED else typed(field)
+
+
+@cache
+def _is_valid(year: int) -> Column:
+    return reduce(and_, _rules(_typed_once, year).values())
+
+
+@cache
+def _typed_columns(staged: tuple[str, ...], value_of: Callable[[str], Column]) -> list[Column | str]:
+    fields = [value_of(field).alias(name) for field, (name, _) in TRIP_FIELDS.items() if field in staged]
+    return [*[name for name in staged if name not in TRIP_FIELDS], *fields, trip_key().alias("trip_key")]

@@ -3,7 +3,7 @@
 from collections.abc import Collection, Mapping
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from meterhouse.errors import ConstraintError
@@ -64,17 +64,31 @@ def key_violations(rows: DataFrame, key: str) -> DataFrame:
     return faulty.selectExpr(f"'null or repeated {key}' AS rule", f"string({key}) AS value")
 
 
-def reference_violations(facts: DataFrame, star: Star) -> DataFrame:
-    """The ids in the facts that their dimensions lack, as ``rule`` and ``value``."""
-    dangling = check_foreign_keys(facts, star)
-    return dangling.selectExpr("'unknown ' || column_name AS rule", "string(missing_id) AS value")
+def fact_violations(facts: DataFrame, star: Star) -> DataFrame:
+    """The null or repeated keys and the unknown ids of some facts, as ``rule`` and ``value``. Takes one pass."""
+    claims = star.probe(facts, *ALL_ROLES).select(_claims()).where("weight > 0")
+    weighed = claims.groupBy("rule", "number", "text").agg(F.sum("weight").alias("weight"))
+    return weighed.where("weight > 1").selectExpr("rule", "coalesce(text, string(number)) AS value")
 
 
 def require_none(violations: DataFrame, subject: str) -> None:
     """Raise if there are violations, with their number and an example."""
-    count, example = violations.selectExpr("count(*)", "min(struct(rule, value))").first()
-    if count:
-        raise ConstraintError(f"{subject} break their constraints {count} times; {example.rule}: {example.value}")
+    found, first = Observation(), F.expr("min(rule || ': ' || ifnull(value, 'null')) AS example")
+    violations.observe(found, F.count("*").alias("count"), first).write.format("noop").mode("append").save()
+    if count := found.get["count"]:
+        raise ConstraintError(f"{subject} break their constraints {count} times; {found.get['example']}")
+
+
+@cache
+def _claims() -> Column:
+    """What a fact adds to each rule's weight for a value. A key may weigh 1 in all, so a sure breach weighs 2."""
+    claims = [
+        ("'null or repeated trip_id'", "trip_id", "NULL", "if(trip_id IS NULL, 2, 1)"),
+        ("'null or repeated trip_key'", "NULL", "trip_key", "if(trip_key IS NULL, 2, 1)"),
+    ]
+    for name in (role.column for role in ALL_ROLES):
+        claims.append((f"'unknown {name}'", name, "NULL", f"if({name} IS NOT NULL AND found_{name} IS NULL, 2, 0)"))
+    return F.expr(f"stack({len(claims)}, {', '.join(map(', '.join, claims))}) AS (rule, number, text, weight)")
 
 
 @cache

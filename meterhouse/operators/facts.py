@@ -35,14 +35,15 @@ def candidate_facts(clean: DataFrame, star: Star) -> DataFrame:
     return star.known(project_facts(dedup_trips(clean)), *CODE_ROLES)
 
 
-def candidate_facts_by_file(clean: DataFrame, star: Star, latest_wins: bool = False) -> DataFrame:
+def candidate_facts_by_file(
+    clean: DataFrame, star: Star, latest_wins: bool = False, file: str = "source_file"
+) -> DataFrame:
     """Judge each file alone, then take each trip from the first (or last) file that yields a fact for it.
 
-    This gives in one pass what loading the files one after another, in name order, would give.
+    This gives in one pass what loading the files one after another, in the order of the ``file`` column, would give.
     """
-    survivors = project_facts(dedup_trips(clean, within=["source_file"]), keep=["source_file"])
-    order = F.desc("source_file") if latest_wins else F.asc("source_file")
-    return first_per_key(star.known(survivors, *CODE_ROLES), HASHED_KEY, [order]).drop("source_file")
+    survivors = project_facts(dedup_trips(clean, within=[file]), keep=[file])
+    return first_per_key(star.known(survivors, *CODE_ROLES), HASHED_KEY, [F.desc(file) if latest_wins else F.asc(file)])
 
 
 def new_trips(candidates: DataFrame, stored: DataFrame) -> DataFrame:
@@ -50,18 +51,16 @@ def new_trips(candidates: DataFrame, stored: DataFrame) -> DataFrame:
     return with_key_hash(candidates).join(with_key_hash(stored.select("trip_key")), HASHED_KEY, "left_anti")
 
 
-def fresh_trip_id(after: int) -> Column:
-    """A unique id above ``after``, drawn without any coordination between tasks, so with gaps.
+def assign_trip_ids(facts: DataFrame, after: int, tasks: int) -> DataFrame:
+    """Deal facts out to writing tasks by ranges of their pickup time, and give each a ``trip_id`` above ``after``.
 
-    A retried task may number its rows differently. Use this in the last step before a write, and take the
-    ids from the rows as read back.
+    A month then spans neighbouring tasks, so a write makes at most tasks + months files. Row r of task t gets the
+    id r * tasks + t past ``after``, which needs no coordination and leaves few gaps. A retried task may order its
+    rows differently: write the result as it is, and take the ids from the rows as read back.
     """
-    return F.monotonically_increasing_id() + F.lit(after + 1)
-
-
-def assign_trip_ids(facts: DataFrame, after: int) -> DataFrame:
-    """Complete facts with a :func:`fresh_trip_id`."""
-    return facts.withColumn("trip_id", fresh_trip_id(after)).select(*FACTS.columns)
+    ranged = with_key_hash(facts).repartitionByRange(tasks, "pickup_datetime_id", "key_hash")
+    row_in_task = f"monotonically_increasing_id() % {2**33}"
+    return ranged.withColumn("trip_id", F.expr(f"{row_in_task} * {tasks} + spark_partition_id() + {after + 1}"))
 
 
 def stored_versions(stored: DataFrame) -> DataFrame:

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from meterhouse.functions.measures import rows_of
 from meterhouse.functions.wallclock import seconds_between, wallclock_literal
 from meterhouse.operators.dedup import first_per_key
+from meterhouse.operators.joins import measured_side
 from meterhouse.operators.ordered import with_previous, with_running_total
 from meterhouse.schemas import FAILED, LOAD_STATUSES, RUNNING, SUCCESS
 
+ABANDONED_AFTER = timedelta(hours=24)
+
 _TIE_BREAK = ("load_status", "load_year", "load_month", "rows_loaded", "source_file_name", "error_message")
 
 # What varies between messages with the same cause, and what stands in for it.
@@ -95,20 +98,25 @@ def rows_added_per_load(events: DataFrame) -> DataFrame:
     )
 
 
-def overlapping_loads(events: DataFrame) -> DataFrame:
-    """The attempts that started while others were running, with how many. Only those that ended later count.
+def overlapping_loads(events: DataFrame, patience: timedelta = ABANDONED_AFTER) -> DataFrame:
+    """The attempts that started while others were running, with how many.
 
-    Starts and ends are added up in time order, so attempts are never paired. At one instant, ends come first,
-    and then starts in the order of their ids.
+    An attempt without an end runs until it counts as abandoned, ``patience`` after it was last heard of. Starts and
+    ends are added up in time order, so attempts are never paired. At one instant, ends come first, and then starts
+    in the order of their ids.
     """
-    attempts = load_durations(events).where(F.col("started_at") < F.col("ended_at"))
+    last_heard = events.groupBy("load_id").agg(F.max("load_date").alias("last_heard"))
+    attempts = load_durations(events).where(F.col("started_at").isNotNull()).join(last_heard, "load_id")
+    until = F.coalesce("ended_at", F.col("last_heard") + F.lit(patience))
+    ran = (F.col("started_at") < until).cast("int")
     changes = rows_of(
-        {"moment": F.col("started_at"), "change": F.lit(1)}, {"moment": F.col("ended_at"), "change": F.lit(-1)}
+        {"moment": F.col("started_at"), "is_start": F.lit(True), "change": ran},
+        {"moment": until, "is_start": F.lit(False), "change": -ran},
     )
     return (
-        with_running_total(attempts.select("*", changes), ["moment", "change", "load_id"], "change")
-        .where("change = 1 AND running_total > 1")
-        .selectExpr("load_id", "started_at", "ended_at", "outcome", "running_total - 1 AS already_running")
+        with_running_total(attempts.select("*", changes), ["moment", "is_start", "load_id"], "change")
+        .where("is_start AND running_total > change")
+        .selectExpr("load_id", "started_at", "ended_at", "outcome", "running_total - change AS already_running")
     )
 
 
@@ -125,7 +133,7 @@ def failure_causes(events: DataFrame) -> DataFrame:
     distinct_lines = F.array_distinct(F.regexp_extract_all(cause, F.lit(r"\S[^\r\n]*"), 0))
     return (
         attempts.where(has_status(FAILED))
-        .join(recoveries, "month", "left")
+        .join(measured_side(recoveries), "month", "left")
         .groupBy(F.array_join(distinct_lines, " ").alias("cause"))
         .agg(
             F.count("*").alias("failures"),

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterhouse.functions.measures import total
-from meterhouse.functions.wallclock import epoch_minute
+from meterhouse.functions.wallclock import epoch_minute, month_key
 
 _ZONE = "pickup_location_id"
 
@@ -18,12 +18,13 @@ def _combined() -> list[Column]:
     ]
 
 
-def extend_spells(spells: DataFrame, pickups: DataFrame, gap_minutes: int) -> DataFrame:
-    """Add pickups, however late, to known spells; a pickup that closes a gap joins the spells around it.
+def extend_monthly_spells(spells: DataFrame, pickups: DataFrame, gap_minutes: int) -> DataFrame:
+    """Add pickups, however late, to spells that are cut at the ends of months, so that months change independently.
 
     Pickups within one slot of ``gap_minutes`` always share a spell, so they are combined first. The window
     over a zone then sees a row per slot of the calendar, however many trips the zone has.
     """
+    month = month_key(F.col("first_pickup")).alias("month")
     slot = F.floor(epoch_minute(F.col("first_pickup")) / gap_minutes)
     slots = (
         pickups.selectExpr(
@@ -33,18 +34,22 @@ def extend_spells(spells: DataFrame, pickups: DataFrame, gap_minutes: int) -> Da
             "1 AS trips",
             "total_amount AS revenue",
         )
-        .groupBy(_ZONE, slot.alias("slot"))
+        .groupBy(_ZONE, month, slot.alias("slot"))
         .agg(*_combined())
         .drop("slot")
     )
-    in_time = Window.partitionBy(_ZONE).orderBy("first_pickup")
+    return join_spells(spells.select("*", month).unionByName(slots), gap_minutes, "month")
+
+
+def join_spells(spells: DataFrame, gap_minutes: int, *within: str) -> DataFrame:
+    """Join the spells of a zone that overlap or lie at most ``gap_minutes`` apart, within further groups if given."""
+    in_time = Window.partitionBy(_ZONE, *within).orderBy("first_pickup")
     busy_until = F.max("last_pickup").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     after_gap = F.col("first_pickup") > busy_until + F.make_dt_interval(mins=F.lit(gap_minutes))
     return (
-        spells.unionByName(slots)
-        .withColumn("after_gap", after_gap)
+        spells.withColumn("after_gap", after_gap)
         .withColumn("spell", F.count_if("after_gap").over(in_time))
-        .groupBy(_ZONE, "spell")
+        .groupBy(_ZONE, *within, "spell")
         .agg(*_combined())
-        .drop("spell")
+        .drop("spell", *within)
     )

@@ -100,10 +100,12 @@ class Star:
     """Joins facts to the dimensions of a source. Each table is read once, when it is first needed.
 
     Dimensions within the broadcast limit are joined where the facts lie, so the facts are not shuffled.
+    Ids are tested without any join for the dimensions whose ids are all given in ``id_lists``.
     """
 
-    def __init__(self, source: TableSource):
+    def __init__(self, source: TableSource, id_lists: Mapping[TableSpec, Sequence[int]] | None = None):
         self.read = cache(source.read)
+        self._id_lists = {spec: ", ".join(f"{n}L" for n in ids) for spec, ids in (id_lists or {}).items()}
 
     @property
     def facts(self) -> DataFrame:
@@ -123,14 +125,20 @@ class Star:
     def known(self, facts: DataFrame, *roles: Role) -> DataFrame:
         """The facts whose ids in all these roles are in their dimensions."""
         for role in roles:
-            facts = facts.join(self._side(role), role.column, "left_semi")
+            if ids := self._id_lists.get(role.dimension):
+                facts = facts.where(f"{role.column} IN ({ids})")
+            else:
+                facts = facts.join(self._side(role), role.column, "left_semi")
         return facts
 
     def probe(self, facts: DataFrame, *roles: Role) -> DataFrame:
         """All facts, prepared so that :attr:`Role.found` tells for each role whether the id is known."""
         for role in roles:
-            side = self._side(role).withColumnRenamed(role.column, f"found_{role.column}")
-            facts = facts.join(side, F.expr(f"{role.column} = found_{role.column}"), "left")
+            if ids := self._id_lists.get(role.dimension):
+                facts = facts.selectExpr("*", f"if({role.column} IN ({ids}), {role.column}, NULL) found_{role.column}")
+            else:
+                side = self._side(role).withColumnRenamed(role.column, f"found_{role.column}")
+                facts = facts.join(side, F.expr(f"{role.column} = found_{role.column}"), "left")
         return facts
 
     def _side(self, role: Role, *labels: str) -> DataFrame:

@@ -2,16 +2,17 @@
 
 from dataclasses import asdict, dataclass
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.functions.keys import key_month
-from meterhouse.operators.constraints import key_violations, reference_violations, require_none
+from meterhouse.operators.constraints import fact_violations, require_none
 from meterhouse.operators.facts import assign_trip_ids, new_trips
 from meterhouse.operators.joins import broadcast_limit, stored_bytes
 from meterhouse.operators.minutes import new_minutes, observed_minutes
-from meterhouse.operators.star import Star
+from meterhouse.plans.setup import star_for_loading
 from meterhouse.schemas import FACTS, MINUTES
 from meterhouse.session import side_by_side
 from meterhouse.sources.table import Draft, StoredTable
@@ -19,6 +20,10 @@ from meterhouse.sources.warehouse import Warehouse
 
 _BYTES_PER_BROADCAST_HASH = 16
 
+# How much of a batch one task writes as facts: the larger amount, unless that would leave cores idle.
+_LEAST_BYTES_PER_TASK = 2**20
+_BYTES_PER_TASK = 2**27
+
 # Passes over a batch, and a broadcast, only beat shuffling a table's keys if it is so many times larger.
 _TABLE_TO_BATCH_RATIO = 4
 _TABLE_TO_BROADCAST_RATIO = 100
@@ -43,7 +48,7 @@ def fact_totals(warehouse: Warehouse) -> FactTotals:
     """The fact table's size and highest id. Each append notes them, so loads rarely scan the table for them."""
     table = warehouse.table(FACTS)
     notes = table.notes
-    return FactTotals(**notes) if notes else _totals_of(table.read())
+    return FactTotals(**(notes or table.read().agg(*_totals()).first().asDict()))
 
 
 def distinct_months(rows: DataFrame, month: Column) -> list[int | None]:
@@ -81,21 +86,22 @@ def narrow_to_keys(table: StoredTable, batch: DataFrame, max_hashes: int) -> Dat
 
 def append_minutes(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Add the pickup and dropoff minutes that the dimension lacks, and return them."""
-    table = warehouse.table(MINUTES)
-    return table.append(table.draft(new_minutes(observed_minutes(clean), table.read()), order=[MINUTES.key]))
+    return _append_minutes(warehouse, clean).rows
+
+
+def writing_tasks(batch: DataFrame) -> int:
+    """How many tasks should write the facts of a batch, by the size of its files and at most one per shuffle task."""
+    spark, size = batch.sparkSession, stored_bytes(batch)
+    busy_cores = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_TASK)
+    return min(max(ceil(size / _BYTES_PER_TASK), busy_cores, 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def require_valid_facts(warehouse: Warehouse, facts: DataFrame) -> None:
     """Raise if the facts break a key or a foreign key."""
-    side_by_side(
-        warehouse.spark,
-        lambda: require_none(reference_violations(facts, Star(warehouse)), "the facts"),
-        lambda: require_none(key_violations(facts, "trip_key"), "the facts"),
-        lambda: require_none(key_violations(facts, "trip_id"), "the facts"),
-    )
+    require_none(fact_violations(facts, star_for_loading(warehouse)), "the facts")
 
 
-def extend_star(warehouse: Warehouse, clean: DataFrame, candidates: DataFrame) -> Additions:
+def extend_star(warehouse: Warehouse, clean: DataFrame, candidates: DataFrame, load_id: int | None = None) -> Additions:
     """Add a clean batch's new minutes, and then those of its candidate facts whose key is not stored yet.
 
     The facts are drafted while the minutes are written, but checked and published only afterwards. A crash
@@ -105,18 +111,26 @@ def extend_star(warehouse: Warehouse, clean: DataFrame, candidates: DataFrame) -
 
     def draft_unseen_facts() -> Draft:
         unseen = new_trips(candidates, rows_with_keys_like(table, clean))
-        return table.draft(assign_trip_ids(unseen, before.last_trip_id))
+        numbered = assign_trip_ids(unseen, before.last_trip_id, writing_tasks(clean))
+        return table.draft(numbered.withColumn("load_id", F.lit(load_id)), totals=_totals())
 
-    minutes_added, draft = side_by_side(
-        warehouse.spark, lambda: append_minutes(warehouse, clean).count(), draft_unseen_facts
-    )
-    added, _ = side_by_side(
-        warehouse.spark, lambda: _totals_of(draft.rows), lambda: require_valid_facts(warehouse, draft.rows)
-    )
-    after = FactTotals(before.rows + added.rows, max(before.last_trip_id, added.last_trip_id))
-    return Additions(table.append(draft, notes=asdict(after)), added.rows, minutes_added)
+    minutes, draft = side_by_side(warehouse.spark, lambda: _append_minutes(warehouse, clean), draft_unseen_facts)
+    added = FactTotals(**draft.totals)
+    if added.rows:
+        require_valid_facts(warehouse, draft.rows)
+        after = FactTotals(before.rows + added.rows, max(before.last_trip_id, added.last_trip_id))
+        table.append(draft, notes=asdict(after))
+    return Additions(draft.rows.drop(*FACTS.bookkeeping), added.rows, minutes.totals["rows"])
+
+
+def _append_minutes(warehouse: Warehouse, clean: DataFrame) -> Draft:
+    table = warehouse.table(MINUTES)
+    unseen = new_minutes(observed_minutes(clean), table.read())
+    draft = table.draft(unseen, order=[MINUTES.key], totals=[F.expr("count(*) AS rows")])
+    if draft.totals["rows"]:
+        table.append(draft)
+    return draft
 
 
-def _totals_of(facts: DataFrame) -> FactTotals:
-    rows, last_trip_id = facts.agg(F.count("*"), F.max("trip_id")).first()
-    return FactTotals(rows, last_trip_id or 0)
+def _totals() -> list[Column]:
+    return [F.expr("count(*) AS rows"), F.expr("coalesce(max(trip_id), 0) AS last_trip_id")]

@@ -7,24 +7,24 @@ files can be prepared while an earlier one is still being published. Publishing
 import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterhouse.errors import RefusedFileError
 from meterhouse.operators.cleaning import clean_trips
 from meterhouse.operators.facts import candidate_facts
 from meterhouse.operators.load_log import load_history
-from meterhouse.operators.star import Star
 from meterhouse.plans.audit import begin_load, complete_load, fail_load
 from meterhouse.plans.gold import Additions, extend_star, fact_totals
-from meterhouse.plans.setup import load_zones, require_lookups
+from meterhouse.plans.setup import load_zones, require_lookups, star_for_loading
 from meterhouse.plans.summary import refresh_summary
 from meterhouse.schemas import FAILED, LOAD_LOG, SILVER, STAGE, SUCCESS, TableSpec
 from meterhouse.session import in_background, side_by_side
 from meterhouse.sources.csv_files import MAX_MALFORMED_LINES
 from meterhouse.sources.table import Draft
-from meterhouse.sources.trip_files import count_malformed_lines, read_sound_lines, read_trips_csv, trip_file_name
+from meterhouse.sources.trip_files import period_of_file, read_trip_files, read_trips_csv, trip_file_name
 from meterhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -45,33 +45,32 @@ class Batch:
 class Delivery:
     """Something to load as one audited attempt: its labels in the log, and how to prepare it."""
 
-    year: int
+    year: int | None
     month: int | None
     file_name: str
     prepare: Callable[[], Batch]
 
+    @classmethod
+    def named(cls, file_name: str, prepare: Callable[[], Batch]) -> "Delivery":
+        """A delivery that is logged under the year and month in its name."""
+        return cls(*period_of_file(file_name), file_name, prepare)
+
 
 @dataclass(frozen=True)
 class LoadResult:
-    """How an audited load ended."""
+    """How an audited load ended. ``refused`` marks a failure that lies in the file, so that a retry is no use."""
 
     load_id: int
     status: str
     facts_added: int = 0
     minutes_added: int = 0
     error: str | None = None
+    refused: bool = False
 
 
 def stage_files(warehouse: Warehouse, files: Mapping[str, str], max_errors: int = MAX_MALFORMED_LINES) -> DataFrame:
     """Replace the stage table with trip files, given as name and path, leaving out those that are refused."""
-    stage = warehouse.table(STAGE)
-    accepted = []
-    for name, malformed in count_malformed_lines(warehouse.spark, files).items():
-        if malformed > max_errors:
-            logger.warning("refused %s: it has %d malformed lines", name, malformed)
-        else:
-            accepted.append(read_sound_lines(warehouse.spark, files[name], name))
-    return stage.replace(reduce(DataFrame.union, accepted) if accepted else stage.read().limit(0))
+    return warehouse.table(STAGE).replace(read_trip_files(warehouse.spark, files, max_errors, skip_refused=True))
 
 
 def write_silver(warehouse: Warehouse, staged: DataFrame, year: int) -> DataFrame:
@@ -82,7 +81,7 @@ def write_silver(warehouse: Warehouse, staged: DataFrame, year: int) -> DataFram
 def prepare_clean(warehouse: Warehouse, clean: DataFrame) -> Batch:
     """Prepare clean trips as one batch, in which copies from all its files compete."""
     require_lookups(warehouse)
-    return Batch(clean, candidate_facts(clean, Star(warehouse)))
+    return Batch(clean, candidate_facts(clean, star_for_loading(warehouse)))
 
 
 def prepare_staged(warehouse: Warehouse, staged: DataFrame, year: int) -> Batch:
@@ -98,11 +97,11 @@ def prepare_file(warehouse: Warehouse, path: str, name: str, year: int) -> Batch
     return replace(batch, drafts={STAGE: stage, **batch.drafts})
 
 
-def publish_batch(warehouse: Warehouse, batch: Batch) -> Additions:
+def publish_batch(warehouse: Warehouse, batch: Batch, load_id: int | None = None) -> Additions:
     """Publish a batch's drafts, then add its new minutes and facts to the star schema."""
     for spec, draft in batch.drafts.items():
         warehouse.table(spec).replace(draft)
-    return extend_star(warehouse, batch.clean, batch.candidates)
+    return extend_star(warehouse, batch.clean, batch.candidates, load_id)
 
 
 def load_clean(warehouse: Warehouse, clean: DataFrame) -> Additions:
@@ -114,12 +113,12 @@ def load_audited(warehouse: Warehouse, delivery: Delivery) -> LoadResult:
     """Load a delivery as one logged attempt. A failure is logged and reported, not raised."""
     attempt = begin_load(warehouse, delivery.year, delivery.month, delivery.file_name)
     try:
-        added = publish_batch(warehouse, delivery.prepare())
+        added = publish_batch(warehouse, delivery.prepare(), attempt.load_id)
     except Exception as error:
         message = f"{type(error).__name__}: {error}"
         logger.warning("load %d of %s failed: %s", attempt.load_id, delivery.file_name, message)
         fail_load(warehouse, attempt, message)
-        return LoadResult(attempt.load_id, FAILED, error=message)
+        return LoadResult(attempt.load_id, FAILED, error=message, refused=isinstance(error, RefusedFileError))
     complete_load(warehouse, attempt, fact_totals(warehouse).rows)
     return LoadResult(attempt.load_id, SUCCESS, added.facts_added, added.minutes_added)
 
@@ -127,14 +126,14 @@ def load_audited(warehouse: Warehouse, delivery: Delivery) -> LoadResult:
 def load_in_order(warehouse: Warehouse, deliveries: Sequence[Delivery], carry_on: bool = True) -> list[LoadResult]:
     """Load deliveries one after another, so the earliest wins a shared trip, while preparing the next ones.
 
-    Without ``carry_on``, the first failure ends the run.
+    Without ``carry_on``, the first failure that is no refusal ends the run.
     """
     results = []
     preparations = [delivery.prepare for delivery in deliveries]
     with in_background(warehouse.spark, preparations, BATCHES_PREPARED_AT_ONCE) as batches:
         for delivery, batch in zip(deliveries, batches):
             results.append(load_audited(warehouse, replace(delivery, prepare=batch.result)))
-            if results[-1].error and not carry_on:
+            if results[-1].error and not (carry_on or results[-1].refused):
                 break
     return results
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.errors import ConstraintError
-from meterhouse.functions.keys import pickup_month
+from meterhouse.functions.keys import key_month, pickup_month
 from meterhouse.functions.measures import total
 from meterhouse.operators.constraints import key_violations, require_none
 from meterhouse.operators.facts import (
@@ -17,17 +17,22 @@ from meterhouse.operators.facts import (
     candidate_facts,
     candidate_facts_by_file,
     fact_changes,
-    fresh_trip_id,
     key_repairs,
     minute_id_repairs,
 )
-from meterhouse.operators.joins import broadcast_if_small, measured_side
+from meterhouse.operators.joins import broadcast_if_small, measure, measured_side
 from meterhouse.operators.minutes import missing_minutes
-from meterhouse.operators.star import Star
-from meterhouse.plans.gold import append_minutes, distinct_months, fact_totals, require_valid_facts, rows_with_keys_like
+from meterhouse.plans.gold import (
+    append_minutes,
+    distinct_months,
+    fact_totals,
+    require_valid_facts,
+    rows_with_keys_like,
+    writing_tasks,
+)
 from meterhouse.plans.loading import load_clean
-from meterhouse.plans.setup import require_lookups
-from meterhouse.schemas import FACTS, MINUTES, ZONES
+from meterhouse.plans.setup import require_lookups, star_for_loading
+from meterhouse.schemas import BIGINT, FACTS, MINUTES, ZONES, TableSpec
 from meterhouse.session import checkpoint, materialize
 from meterhouse.sources.table import StoredTable, in_months
 from meterhouse.sources.warehouse import Warehouse
@@ -35,6 +40,8 @@ from meterhouse.sources.warehouse import Warehouse
 # At some 50 bytes a fact, this makes files of about 200 MB.
 FACTS_PER_FILE = 4_000_000
 
+ZONES_AWAITING_TRIPS = TableSpec("control", "zones_awaiting_trips", {ZONES.key: BIGINT})
+
 
 def apply_corrections(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Upsert redelivered trips, the last file's version winning, and return those that changed the table.
@@ -46,16 +53,16 @@ def apply_corrections(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     append_minutes(warehouse, clean)
 
     stored = rows_with_keys_like(table, clean)
-    latest = candidate_facts_by_file(clean, Star(warehouse), latest_wins=True)
-    trip_id = F.coalesce("stored_trip_id", fresh_trip_id(last_id))
-    changes = table.draft(fact_changes(latest, stored).withColumn("trip_id", trip_id))
+    latest = candidate_facts_by_file(clean, star_for_loading(warehouse), latest_wins=True)
+    numbered = assign_trip_ids(fact_changes(latest, stored), last_id, writing_tasks(clean))
+    changes = table.draft(numbered.withColumn("trip_id", F.coalesce("stored_trip_id", "trip_id")))
     require_valid_facts(warehouse, changes.rows)
 
     was_stored = F.col("trip_id") <= last_id
     updated = measured_side(changes.rows.where(was_stored).select("trip_id"))
     months = distinct_months(stored.join(updated, "trip_id", "left_semi"), pickup_month())
-    unchanged = table.read(in_months(months)).join(updated, "trip_id", "left_anti")
-    table.replace_months(months, unchanged, changes)
+    unchanged = table.read_partitions(months).join(updated, "trip_id", "left_anti")
+    table.replace_partitions(months, unchanged, changes)
     return changes.rows.select(
         F.when(was_stored, "updated").otherwise("inserted").alias("merge_action"),
         F.when(was_stored, F.col("trip_id")).alias("stored_trip_id"),
@@ -71,14 +78,14 @@ def repair_keys(warehouse: Warehouse) -> DataFrame:
     months = distinct_months(repairs, F.col("pickup_month"))
     actions = broadcast_if_small(repairs.select("trip_id", "repaired_key", "repair_action"))
     draft = table.draft(
-        table.read(in_months(months))
+        table.read_partitions(months)
         .join(actions, "trip_id", "left")
         .where(~F.col("repair_action").eqNullSafe("deleted"))
         .withColumn("trip_key", F.coalesce("repaired_key", "trip_key"))
     )
     afterwards = table.read(~in_months(months)).unionByName(draft.rows)
     require_none(key_violations(afterwards, "trip_key"), "the repaired facts")
-    table.replace_months(months, draft)
+    table.replace_partitions(months, draft)
     return repairs.drop("pickup_month")
 
 
@@ -92,25 +99,31 @@ def repair_minute_ids(warehouse: Warehouse) -> DataFrame:
     minutes.append(missing_minutes(repairs, minutes.read()))
     months = distinct_months(repairs.selectExpr("old_pickup_datetime_id AS pickup_datetime_id"), pickup_month())
     new_ids = broadcast_if_small(repairs.select("trip_id", F.struct(*MINUTE_IDS).alias("new")))
-    facts = table.read(in_months(months)).join(new_ids, "trip_id", "left")
-    table.replace_months(months, facts.withColumns({name: F.coalesce(f"new.{name}", name) for name in MINUTE_IDS}))
+    facts = table.read_partitions(months).join(new_ids, "trip_id", "left")
+    table.replace_partitions(months, facts.withColumns({name: F.coalesce(f"new.{name}", name) for name in MINUTE_IDS}))
     return repairs
 
 
 def restate_months(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     """Replace each pickup month for which a reissued delivery yields a fact; report all months before and after.
 
-    A stored fact belongs to the month of its pickup minute id, so one with a wrong id is not replaced.
+    A stored fact belongs to the month of its pickup minute id. If that id is wrong and its trip is rebuilt, it is
+    removed from that other month, so that no rebuilt key is stored twice.
     """
     require_lookups(warehouse)
     table = warehouse.table(FACTS)
     before = table.read()
     append_minutes(warehouse, clean)
-    rebuilt = candidate_facts(clean, Star(warehouse))
-    draft = table.draft(assign_trip_ids(rebuilt, fact_totals(warehouse).last_trip_id))
+    rebuilt = candidate_facts(clean, star_for_loading(warehouse))
+    draft = table.draft(assign_trip_ids(rebuilt, fact_totals(warehouse).last_trip_id, writing_tasks(clean)))
     require_valid_facts(warehouse, draft.rows)
     months = distinct_months(draft.rows, pickup_month())
-    table.replace_months(months, draft)
+
+    elsewhere = table.read(~in_months(months) & F.col("key_month").isin(distinct_months(draft.rows, key_month())))
+    misfiled = measure(elsewhere.join(draft.rows, "trip_key", "left_semi").select("trip_id", "pickup_datetime_id"))
+    others = distinct_months(misfiled.rows, pickup_month())
+    remaining = table.read_partitions(others).join(misfiled.side("trip_id"), "trip_id", "left_anti")
+    table.replace_partitions([*months, *others], draft, remaining)
 
     after, amount = F.col("after"), F.col("total_amount")
     return (
@@ -148,9 +161,8 @@ def compact_facts(warehouse: Warehouse, facts_per_file: int = FACTS_PER_FILE) ->
 
 def gather_small_files(table: StoredTable) -> None:
     """Rewrite a table to which every load or stream batch adds a little, such as the minutes or the audit log."""
-    partitions = {name: derive() for name, derive in table.spec.partitions.items()}
-    gathered = table.read().withColumns(partitions).hint("rebalance", *partitions)
-    table.replace(table.draft(gathered, order=[table.spec.key]), table.notes)
+    if table.was_written:
+        table.replace(table.draft(table.gathered(table.read()), order=[table.spec.key]), table.notes)
 
 
 def backfill_minutes(warehouse: Warehouse) -> DataFrame:
@@ -164,21 +176,25 @@ def backfill_minutes(warehouse: Warehouse) -> DataFrame:
 def recover_zone_trips(warehouse: Warehouse, edition: DataFrame, clean: DataFrame) -> DataFrame:
     """Upsert a new edition of the zones, then add and return the trips that only its new zones make loadable.
 
-    The edition's labels win, and stored zones that it lacks stay. The new ids are noted with the dimension
-    until their trips are in, so a rerun after a crash still knows which zones were new.
+    The edition's labels win, and stored zones that it lacks stay. The new ids are kept in a table until their
+    trips are in, so a rerun after a crash still knows which zones were new.
     """
-    zones = warehouse.table(ZONES)
+    zones, awaiting = warehouse.table(ZONES), warehouse.table(ZONES_AWAITING_TRIPS)
     stored = zones.read()
-    added = edition.join(stored, ZONES.key, "left_anti").select(ZONES.key).collect()
-    new_ids = sorted({*zones.notes.get("awaiting_trips", ()), *(zone_id for (zone_id,) in added)})
     merged = stored.join(edition, ZONES.key, "left_anti").unionByName(edition)
     require_none(key_violations(merged, ZONES.key), "the merged zones")
-    zones.replace(merged, notes={"awaiting_trips": new_ids})
+    added = edition.join(stored, ZONES.key, "left_anti").select(ZONES.key)
+    new_ids = awaiting.replace(awaiting.read().union(added).distinct())
+    zones.replace(merged)
 
     # Both zones are part of the trip key, so leaving out the other rows first changes no survivor.
-    left_out = clean.where(F.col("pickup_location_id").isin(new_ids) | F.col("dropoff_location_id").isin(new_ids))
+    marked = clean
+    for end in ("pickup", "dropoff"):
+        side = broadcast_if_small(new_ids.toDF(f"new_{end}"))
+        marked = marked.join(side, F.expr(f"{end}_location_id = new_{end}"), "left")
+    left_out = marked.where("coalesce(new_pickup, new_dropoff) IS NOT NULL").select(clean.columns)
     recovered = load_clean(warehouse, materialize(left_out)).facts
-    zones.clear_notes()
+    awaiting.create(reset=True)
     return recovered
 
 

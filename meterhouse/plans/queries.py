@@ -1,13 +1,18 @@
 """Each warehouse job, run on a copy of a snapshot folder. The snapshot itself is never changed."""
 
 import logging
+from datetime import date
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import RefusedFileError
+from meterhouse.functions.measures import total
 from meterhouse.operators import cleaning, dedup
-from meterhouse.plans import audit, backfill, gold, loading, maintenance, setup, summary
+from meterhouse.operators.star import Star
+from meterhouse.plans import audit, backfill, gold, loading, maintenance, setup, summary, undo, zone_history
 from meterhouse.schemas import (
     DEFAULT_YEAR,
     FACTS,
@@ -21,11 +26,12 @@ from meterhouse.schemas import (
     STAR_TABLES,
     SUMMARY,
     TRIP_FILE_LINES,
+    ZONE_EDITION_LINES,
     ZONE_FILE_LINES,
     ZONES,
 )
-from meterhouse.session import scratch_folder, side_by_side
-from meterhouse.sources.landing import land_file, land_files
+from meterhouse.session import materialize, scratch_folder, side_by_side
+from meterhouse.sources.landing import hand_over, land_file, land_files
 from meterhouse.sources.snapshot import Snapshot
 from meterhouse.sources.trip_files import trip_file_name
 from meterhouse.sources.warehouse import Warehouse
@@ -130,7 +136,7 @@ def load_year_audited(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.copy_of(snapshot, LOOKUP_TABLES)
     delivery = scratch_folder(spark, "delivery")
-    land_files(snapshot.read(TRIP_FILE_LINES), delivery)
+    hand_over(spark, land_files(snapshot.read(TRIP_FILE_LINES), delivery), delivery)
     results = loading.load_year(warehouse, delivery, year, JANUARY_TO_NOVEMBER)
     return loading.report_loads(warehouse, results).drop("minutes_added")
 
@@ -144,7 +150,7 @@ def resume_interrupted_load(spark: SparkSession, folder: str, year: int = DEFAUL
         backfill.rehearse_crash(crashed, backlog, year, names[len(names) // 2])
     restarted = Warehouse(spark, crashed.root)
     backfill.resume_backfill(restarted, backlog, year)
-    return restarted.read(FACTS)
+    return restarted.read(FACTS).drop(*FACTS.bookkeeping)
 
 
 def catch_up_unloaded_months(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -206,6 +212,49 @@ def recover_unknown_zone_trips(spark: SparkSession, folder: str, year: int = DEF
     return maintenance.recover_zone_trips(warehouse, load_zone_file(spark, folder), clean)
 
 
+def undo_load(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR, month: int = MARCH) -> DataFrame:
+    """Load the staged files one by one, take one month's load back, and report what became of each of its facts."""
+    snapshot = Snapshot(spark, folder)
+    warehouse, backlog = Warehouse.copy_of(snapshot, STAR_TABLES), snapshot.read(STAGE)
+    names = sorted({*backfill.file_names(backlog), trip_file_name(year, month)})
+    results = backfill.load_without_gaps(warehouse, backfill.split_backlog(warehouse, backlog, year, names))
+    return undo.undo_load(warehouse, results[names.index(trip_file_name(year, month))].load_id, backlog, year)
+
+
+def publish_dashboard_tables(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Publish the dashboard tables before and after a load, and total them as read from outside, by name and path."""
+    warehouse, clean = _star_and_clean_trips(spark, folder, year)
+    database = f"cab_dashboard_{uuid4().hex}"
+
+    def publish_and_read(publication: int) -> DataFrame:
+        paths = summary.publish_dashboard(warehouse, database)
+        readings = [_monthly_totals(spark.table(f"{database}.{name}"), name, "name") for name in paths]
+        readings += [_monthly_totals(spark.read.parquet(path), name, "path") for name, path in paths.items()]
+        return materialize(reduce(DataFrame.union, readings).select(F.lit(publication).alias("publication"), "*"))
+
+    before = publish_and_read(1)
+    loading.load_clean(warehouse, clean)
+    return before.union(publish_and_read(2))
+
+
+def zone_label_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep each version of the zone labels with its validity period, and count the trips that fell into it."""
+    snapshot = Snapshot(spark, folder)
+    lines = snapshot.read(ZONE_EDITION_LINES).withColumn("source_file", F.col("edition_date").cast("string"))
+    files = land_files(lines, scratch_folder(spark, "delivery"))
+    editions = {date.fromisoformat(day): path for day, path in files.items()}
+    history = zone_history.apply_zone_editions(Warehouse.copy_of(snapshot), editions)
+    return zone_history.trips_per_version(Star(snapshot), history)
+
+
+def _monthly_totals(rows: DataFrame, table_name: str, read_by: str) -> DataFrame:
+    if table_name != SUMMARY.name:
+        month = ["year(pickup_datetime) AS year", "month(pickup_datetime) AS month"]
+        rows = rows.selectExpr(*month, "1 AS total_trips", "total_amount AS total_revenue")
+    months = rows.groupBy(F.lit(table_name).alias("table_name"), F.lit(read_by).alias("read_by"), "year", "month")
+    return months.agg(F.sum("total_trips").alias("trips"), total("total_revenue").alias("revenue"))
+
+
 def _new_warehouse(snapshot: Snapshot) -> Warehouse:
     warehouse = Warehouse.copy_of(snapshot)
     setup.set_up(warehouse, snapshot.read(PAYMENT_TYPES), snapshot.read(RATE_CODES))
@@ -214,7 +263,8 @@ def _new_warehouse(snapshot: Snapshot) -> Warehouse:
 
 def _star_and_clean_trips(spark: SparkSession, folder: str, year: int) -> tuple[Warehouse, DataFrame]:
     snapshot = Snapshot(spark, folder)
-    return Warehouse.copy_of(snapshot, STAR_TABLES), cleaning.clean_trips(snapshot.read(STAGE), year)
+    warehouse = Warehouse.copy_of(snapshot, STAR_TABLES)
+    return warehouse, loading.write_silver(warehouse, snapshot.read(STAGE), year)
 
 
 def _land_zone_file(snapshot: Snapshot) -> str:

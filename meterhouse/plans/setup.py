@@ -1,16 +1,21 @@
 """Create a warehouse and fill the dimensions that are supplied from outside."""
 
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterhouse.errors import WarehouseError
 from meterhouse.operators.constraints import key_violations, require_none
+from meterhouse.operators.star import Star
 from meterhouse.schemas import LOOKUP_TABLES, PAYMENT_TYPES, RATE_CODES, WAREHOUSE_TABLES, ZONES, TableSpec
+from meterhouse.sources.table import StoredTable
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.sources.zone_file import read_zones_csv
 
+# The ids of a dimension up to this size become part of a load's plans. Larger dimensions are joined.
+LISTED_IDS = 2_000
+
 
 def set_up(warehouse: Warehouse, payment_types: DataFrame, rate_codes: DataFrame, reset: bool = False) -> None:
     """Create whatever is absent and seed both code dimensions. Only ``reset`` drops stored trips."""
@@ -38,6 +43,19 @@ def require_lookups(warehouse: Warehouse) -> None:
         raise WarehouseError(f"fill {', '.join(missing)} before loading trips")
 
 
+def star_for_loading(warehouse: Warehouse) -> Star:
+    """The warehouse's star, with the ids of its small dimensions fetched once for all loads instead of in each join."""
+    tables = map(warehouse.table, LOOKUP_TABLES)
+    return Star(warehouse, {table.spec: _listed_ids(table, tuple(table.bookmark())) for table in tables})
+
+
+@lru_cache(maxsize=4 * len(LOOKUP_TABLES))
+def _listed_ids(table: StoredTable, version: tuple) -> list[int]:
+    """All ids of one version of a dimension, or none if they are too many."""
+    ids = table.read().select(table.spec.key).dropna().take(LISTED_IDS + 1)
+    return [value for (value,) in ids] if len(ids) <= LISTED_IDS else []
+
+
 def describe_tables(warehouse: Warehouse) -> DataFrame:
     """Each of the nine tables with its numbers of business columns and of rows."""
     descriptions = []

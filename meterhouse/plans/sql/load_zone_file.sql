@@ -1,20 +1,2 @@
-WITH lines AS (
-    SELECT regexp_replace(line_text, '\r$', '') AS line
-    FROM zone_file_lines
-    WHERE line_id > (SELECT min(line_id) FROM zone_file_lines)
-), split AS (
-    SELECT [
-        nullif(CASE WHEN field LIKE '"%"' THEN replace(field[2:-2], '""', '"') ELSE field END, '')
-        FOR field IN regexp_extract_all(',' || line, ',("(?:[^"]|"")*"|[^,]*)', 1)
-    ] AS f
-    FROM lines
-    WHERE line <> ''
-), zones AS (
-    SELECT TRY_CAST(f[1] AS BIGINT) AS location_id, f[2] AS borough, f[3] AS zone_name, f[4] AS service_zone
-    FROM split
-    WHERE len(f) = 4 AND regexp_full_match(f[1], ' *[+-]?\d+ *') AND location_id IS NOT NULL
-        AND greatest(0, length(f[2]), length(f[3]), length(f[4])) <= 100
-)
-SELECT * FROM zones
-WHERE (SELECT count(*) = count(DISTINCT location_id) FROM zones)
-    AND (SELECT count(*) FROM split) - (SELECT count(*) FROM zones) <= 10
+WITH zone_edition_lines AS (SELECT *, NULL AS edition_date FROM zone_file_lines)
+SELECT * EXCLUDE (edition_date) FROM ${accepted_zone_editions}

@@ -7,7 +7,8 @@ from meterhouse.functions.measures import ratio, rows_of
 from meterhouse.operators.star import PICKUP_MINUTE, Star
 from meterhouse.session import checkpoint
 
-WEEKS_TO_COMPARE = 4
+# Half a year, so that a lost month or two, with only their stray late trips, cannot set the usual level.
+DAYS_TO_COMPARE = 26
 
 
 def _size_band(name: str) -> Column:
@@ -52,16 +53,27 @@ def file_drift(clean: DataFrame) -> DataFrame:
 def low_volume_days(star: Star, threshold: float = 0.5) -> DataFrame:
     """The days, even those without any trip, that stay below a share of their ``usual_trips``.
 
-    Usual is the median of that weekday from four weeks before to four weeks after, within the stored period.
+    Usual is the median of the nearest other days of that weekday that have trips, the earlier winning a tie. So an
+    outage of any length is measured against the days around it. The windows see one row per day of the calendar.
     """
     counted = checkpoint(star.trips(PICKUP_MINUTE).groupBy(F.unix_date("cal_date").alias("day")).count())
     calendar = counted.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
-    weekday = Window.partitionBy(F.dayofweek("cal_date")).orderBy("cal_date")
-    usual = F.percentile("trips", 0.5).over(weekday.rowsBetween(-WEEKS_TO_COMPARE, WEEKS_TO_COMPARE))
+    day, if_served = F.col("day"), F.when(F.col("count") > 0, F.struct("day", "count"))
+    others = F.transform(
+        F.filter("served_days", lambda other: other["day"] != day),
+        lambda other: F.struct(F.abs(other["day"] - day), other["day"], other["count"].alias("trips")),
+    )
+    nearest = F.sort_array(F.slice(F.sort_array(others), 1, DAYS_TO_COMPARE)["trips"])
+    median = F.expr("(get(nearest, (size(nearest) - 1) >> 1) + get(nearest, size(nearest) >> 1)) / 2")
     return (
         calendar.join(counted, "day", "left")
-        .select(F.date_from_unix_date("day").alias("cal_date"), F.coalesce("count", F.lit(0)).alias("trips"))
-        .withColumn("usual_trips", usual)
+        .withColumn("served_days", F.collect_list(if_served).over(Window.partitionBy(F.pmod(day, F.lit(7)))))
+        .withColumn("nearest", nearest)
+        .select(
+            F.date_from_unix_date(day).alias("cal_date"),
+            F.coalesce("count", F.lit(0)).alias("trips"),
+            median.alias("usual_trips"),
+        )
         .withColumn("share_of_usual", ratio("trips", "usual_trips"))
         .where(F.col("share_of_usual") < threshold)
     )

@@ -19,7 +19,8 @@ def check_unique_keys(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR
 
 def check_required_values(spark: SparkSession, folder: str) -> DataFrame:
     """Count the nulls in every fact column, and verify that the required columns have none."""
-    return constraints.check_not_null(open_tables(spark, folder).read(FACTS), constraints.FACT_KEYS)
+    facts = open_tables(spark, folder).read(FACTS).drop(*FACTS.bookkeeping)
+    return constraints.check_not_null(facts, constraints.FACT_KEYS)
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:

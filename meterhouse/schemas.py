@@ -164,6 +164,8 @@ FACTS = TableSpec(
         **dict.fromkeys(CHARGES, MONEY),
         "total_amount": MONEY,
     },
+    # The audited load that wrote a fact; null for all others.
+    bookkeeping={"load_id": BIGINT},
     partitions={"pickup_month": pickup_month, "key_month": key_month},
 )
 
@@ -211,3 +213,6 @@ TRIP_FILE_LINES = TableSpec(
     "stage", "trip_file_lines", {"line_id": BIGINT, "source_file": TEXT, "line_text": TEXT}
 )
 ZONE_FILE_LINES = TableSpec("stage", "zone_file_lines", {"line_id": BIGINT, "line_text": TEXT})
+ZONE_EDITION_LINES = TableSpec(
+    "stage", "zone_edition_lines", {"line_id": BIGINT, "edition_date": DateType(), "line_text": TEXT}
+)

@@ -4,55 +4,91 @@ A delivered file is either one CSV file or a folder of CSV parts that each have
 line feed, with or without a carriage return before it, and empty lines are ignored.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import RefusedFileError
 from meterhouse.functions.parsing import without_suffix
+from meterhouse.operators.joins import measured_side
+from meterhouse.session import materialize
 from meterhouse.sources.filesystem import FileSystem
 
 MAX_MALFORMED_LINES = 10
 
-# Spark fails the whole read, instead of dropping the line, when a line has more fields than this.
-_MAX_FIELDS = 1_000_000
+_SCHEME = r"^[A-Za-z0-9]+:/*"
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a delivered file that are not empty, headers included. An absent file is refused.
+class DeliveredFiles:
+    """Any number of files, given as name and path, read in two scans: one to judge them and one for their lines.
 
-    ``part`` is the physical file. ``position`` rises through the first block of each part, where its
-    header is, and is null in later blocks.
+    ``is_sound`` tests the text of a line. Only lines that pass are ever split, so no line can fail a read.
+    An absent file is refused at once.
     """
-    if not FileSystem(spark, path).exists(path):
-        raise RefusedFileError(f"{path} does not exist")
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(
-        F.col("_metadata.file_path").alias("part"),
-        F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("position"),
-        without_suffix(F.col("value"), "\r").alias("line"),
-    ).where(F.col("line") != "")
 
+    def __init__(self, spark: SparkSession, files: Mapping[str, str], is_sound: Callable[[Column], Column]):
+        self._spark, self._is_sound, self._paths = spark, is_sound, {}
+        for name, path in files.items():
+            store = FileSystem(spark, path)
+            if not store.exists(path):
+                raise RefusedFileError(f"{path} does not exist")
+            self._paths[name] = store.absolute(path)
 
-def read_fields(spark: SparkSession, path: str, names: Sequence[str], quoted: bool) -> DataFrame:
-    """The lines that have exactly one field for each name, as text columns; an empty field is null.
+    def malformed_lines(self) -> dict[str, int]:
+        """The number of malformed lines in each file."""
+        counts = dict.fromkeys(self._paths, 0)
+        if counts:
+            for part in self._named_parts.where("malformed > 0").collect():
+                counts[part.source_file] += part.malformed
+        return counts
 
-    Spark only counts the fields of a line when it has to read all of them, so callers must use every
-    column. Both callers do, in testing the widths.
-    """
-    # No line can contain a line feed, so making it the quote character turns quoting off completely.
-    quote = '"' if quoted else "\n"
-    rows = spark.read.csv(
-        path,
-        schema=", ".join(f"{name} string" for name in names),
-        header=True,
-        mode="DROPMALFORMED",
-        lineSep="\n",
-        quote=quote,
-        escape='"',
-        maxColumns=_MAX_FIELDS,
-        recursiveFileLookup=True,
-    )
-    last = without_suffix(F.col(names[-1]), "\r")
-    return rows.withColumn(names[-1], F.nullif(last, F.lit("")))
+    def sound_lines(self, refused: Collection[str] = ()) -> DataFrame:
+        """Each well-formed ``line`` after the headers with its ``source_file``, except those of the refused files."""
+        if all(name in refused for name in self._paths):
+            return self._spark.sql("SELECT '' AS source_file, '' AS line LIMIT 0")
+        # No line can contain a line feed. So the CSV reader, which skips the headers, neither splits nor unquotes.
+        lines = self._spark.read.csv(
+            list(self._paths.values()),
+            schema="value string",
+            header=True,
+            lineSep="\n",
+            sep="\r\n\r",
+            quote="\n",
+            escape="\n",
+            recursiveFileLookup=True,
+        )
+        lines = lines.select(F.col("_metadata.file_path").alias("part"), _line()).where(self._is_sound(F.col("line")))
+        if len(self._paths) == 1:
+            return lines.select(F.lit(*self._paths).alias("source_file"), "line")
+        accepted = self._named_parts.where(~F.col("source_file").isin(list(refused)))
+        return lines.join(measured_side(accepted), "part").select("source_file", "line")
+
+    def _parts(self) -> DataFrame:
+        """Each physical ``part`` with its number of ``malformed`` lines, among which its header does not count."""
+        lines = self._spark.read.text(list(self._paths.values()), lineSep="\n", recursiveFileLookup=True).select(
+            F.col("_metadata.file_path").alias("part"),
+            F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("position"),
+            _line(),
+        )
+        judged = lines.where(F.col("line") != "").withColumn("bad", (~self._is_sound(F.col("line"))).cast("int"))
+        return judged.groupBy("part").agg(F.expr("sum(bad) - coalesce(min_by(bad, position), 0) AS malformed"))
+
+    @cached_property
+    def _named_parts(self) -> DataFrame:
+        """The parts with the ``source_file`` whose path is theirs or that of a folder above them."""
+        if len(self._paths) == 1:
+            return self._parts().withColumn("source_file", F.lit(*self._paths))
+        names = self._spark.createDataFrame(pa.table({"source_file": [*self._paths], "path": [*self._paths.values()]}))
+        decoded = F.url_decode(F.replace("part", F.lit("+"), F.lit("%2B")))
+        steps = F.split(F.regexp_replace(decoded, _SCHEME, ""), "/")
+        enclosing = F.transform(steps, lambda _, depth: F.array_join(F.slice(steps, 1, depth + 1), "/"))
+        located = self._parts().withColumn("path", F.explode(enclosing))
+        named = located.join(names.withColumn("path", F.regexp_replace("path", _SCHEME, "")), "path")
+        return materialize(named.drop("path"))
+
+
+def _line() -> Column:
+    return without_suffix(F.col("value"), "\r").alias("line")

@@ -4,19 +4,17 @@ A file becomes a folder of parts that each start with the file's header, the lin
 is how Spark itself writes CSV, and it lets many tasks share the writing of one huge file.
 """
 
-import re
+from collections.abc import Mapping
+from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterhouse.operators.joins import broadcast_if_small
-from meterhouse.session import materialize
+from meterhouse.operators.joins import measure
 from meterhouse.sources.filesystem import FileSystem
 
 LINES_PER_PART = 1_000_000
 
-_PLAIN_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]{0,199}")
-
 
 def land_file(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART) -> str:
     """Write one file's ``line_id`` and ``line_text`` rows to a new path, and return it. No lines, no file."""
@@ -27,21 +25,23 @@ def land_file(lines: DataFrame, path: str, lines_per_part: int = LINES_PER_PART)
 
 
 def land_files(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> dict[str, str]:
-    """Write the lines of every ``source_file`` into a new folder, in one job; return each file's path.
+    """Write the lines of every ``source_file`` into a new folder, in one job; return each file's path."""
+    per_file = lines.groupBy("source_file").agg(*_layout(lines_per_part))
+    layouts = measure(per_file.withColumn("file", F.md5("source_file")))
+    _write_parts(lines.join(layouts.side(), "source_file"), folder, "file")
+    return {name: f"{folder}/file={digest}" for name, digest in layouts.rows.select("source_file", "file").collect()}
+
 
-    A file lies under its own name, unless that name is not safe to use in a path.
+def hand_over(spark: SparkSession, landed: Mapping[str, str], inbox: str) -> None:
+    """Move files that :func:`land_files` wrote into a folder, for a job that finds files by their names.
+
+    What a path cannot hold, or would be hidden by, is percent-encoded.
     """
-    per_file = lines.groupBy("source_file").agg(*_layout(lines_per_part))
-    layouts = materialize(per_file.withColumn("file", F.md5("source_file")))
-    _write_parts(lines.join(broadcast_if_small(layouts), "source_file"), folder, "file")
-
-    files, paths = FileSystem(lines.sparkSession, folder), {}
-    for name, digest in layouts.select("source_file", "file").collect():
-        paths[name] = f"{folder}/file={digest}"
-        if _PLAIN_NAME.fullmatch(name):
-            files.move(paths[name], f"{folder}/{name}")
-            paths[name] = f"{folder}/{name}"
-    return paths
+    files = FileSystem(spark, inbox)
+    files.make_folder(inbox)
+    for name, path in landed.items():
+        entry = quote(name, safe="")
+        files.move(path, f"{inbox}/%{ord(entry[0]):X}{entry[1:]}" if entry[0] in "._" else f"{inbox}/{entry}")
 
 
 def _layout(lines_per_part: int) -> list[Column]:

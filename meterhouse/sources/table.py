@@ -13,24 +13,30 @@ from functools import lru_cache, reduce
 from itertools import groupby
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import WarehouseError
 from meterhouse.schemas import BIGINT, TableSpec
 from meterhouse.sources.filesystem import FileSystem
 
-Months = Collection[int | None]
+Partitions = Collection[int | None]
 
+# Parquet readers pass over this name, so one that is pointed at a table's folder sees no drafts or replaced rows.
+_DATA = "_data"
 # Write folders are named like partitions, so that Spark reads many of them in one scan.
 _WRITE = "write"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def in_months(months: Months) -> Column:
+def in_months(months: Partitions) -> Column:
     """Whether ``pickup_month`` is one of the given months, of which null may be one."""
-    month = F.col("pickup_month")
-    return F.when(month.isNull(), None in months).otherwise(month.isin([m for m in months if m is not None]))
+    return _is_among("pickup_month", months)
+
+
+def _is_among(column: str, values: Partitions) -> Column:
+    listed = ", ".join(str(value) for value in values if value is not None)
+    return F.expr(f"if({column} IS NULL, {None in values}, {f'{column} IN ({listed})' if listed else False})")
 
 
 @dataclass(frozen=True)
@@ -39,15 +45,23 @@ class Draft:
 
     folder: str
     rows: DataFrame
+    totals: dict
 
 
 @dataclass(frozen=True)
 class _Part:
-    """One folder of a table, less the pickup months that later writes replaced."""
+    """One folder of a table. Of its top-level partitions it still ``holds`` some; others were ``replaced`` since.
+
+    What a borrowed folder holds is not known.
+    """
 
     folder: str
     borrowed: bool = False
-    replaced_months: Sequence[int | None] = ()
+    holds: Sequence[int | None] = ()
+    replaced: Sequence[int | None] = ()
+
+    def among(self, partitions: Partitions) -> set[int | None]:
+        return set(partitions) if self.borrowed else set(partitions) & set(self.holds)
 
 
 @dataclass(frozen=True)
@@ -74,6 +88,8 @@ class StoredTable:
         self._spark = spark
         self._files = files
         self._listings = f"{folder}/_listings"
+        self._data = f"{folder}/{_DATA}"
+        self._top_partition = next(iter(spec.partitions), None)
         # Written folders never change, so Spark need not list their files again for every read.
         self._scan = lru_cache(maxsize=8)(self._scan_folders)
 
@@ -108,6 +124,18 @@ class StoredTable:
         """
         return self._read(self._listing().parts, partitions)
 
+    def read_partitions(self, partitions: Partitions) -> DataFrame:
+        """The rows of some top-level partitions. Folders that hold none of them are not even listed."""
+        parts = [part for part in self._listing().parts if part.among(partitions)]
+        return self._read(parts, _is_among(self._top_partition, partitions))
+
+    def current_path(self) -> str:
+        """The plain Parquet folder with exactly the current rows of a table that was last written whole."""
+        parts = self._listing().parts
+        if len(parts) != 1 or parts[0].replaced:
+            raise WarehouseError(f"{self.spec.name} does not lie in one folder")
+        return parts[0].folder if parts[0].borrowed else f"{self._data}/{parts[0].folder}"
+
     def bookmark(self) -> list[int]:
         """The table's present position, for :meth:`appended_since`."""
         listing = self._listing()
@@ -119,26 +147,38 @@ class StoredTable:
         listing = self._listing()
         return self._read(listing.parts[seen:]) if listing.generation == generation else None
 
-    def draft(self, rows: DataFrame, order: Sequence[str] = ()) -> Draft:
-        """Write rows without publishing them, so that they can be checked first. ``order`` sorts each file."""
-        folder = f"{_WRITE}=w{uuid4().hex}"
-        casts = [f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in self.spec.schema]
-        filed = self._with_partitions(rows.selectExpr(*casts))
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt out by partition, a large one over many tasks, so that no task writes a scrap of each."""
+        return self._with_partitions(rows).hint("rebalance", *self.spec.partitions)
+
+    def draft(self, rows: DataFrame, order: Sequence[str] = (), totals: Sequence[Column] = ()) -> Draft:
+        """Write rows without publishing them, so that they can be checked first.
+
+        ``order`` sorts each file, and the ``totals`` are aggregated on the way. Absent bookkeeping is null.
+        """
+        folder, absent = f"{_WRITE}=w{uuid4().hex}", self.spec.bookkeeping.keys() - rows.columns
+        casts = [
+            f"CAST({'NULL' if c.name in absent else c.name} AS {c.dataType.simpleString()}) AS {c.name}"
+            for c in self.spec.schema
+        ]
+        filed, observed = self._with_partitions(rows.selectExpr(*casts)), Observation()
+        if totals:
+            filed = filed.observe(observed, *totals)
         if order:
             filed = filed.sortWithinPartitions(*self.spec.partitions, *order)
-        filed.write.partitionBy(*self.spec.partitions).parquet(f"{self.folder}/{folder}")
-        return Draft(folder, self._read([_Part(folder)]))
+        filed.write.partitionBy(*self.spec.partitions).parquet(f"{self._data}/{folder}")
+        return Draft(folder, self._read([_Part(folder)]), observed.get if totals else {})
 
     def append(self, rows: DataFrame | Draft, notes: dict | None = None) -> DataFrame:
         """Add rows, and return them as read back."""
         draft, listing = self._drafted(rows), self._listing()
-        self._publish(listing, [*listing.parts, _Part(draft.folder)], notes, appending=True)
+        self._publish(listing, [*listing.parts, self._part(draft)], notes, appending=True)
         return draft.rows
 
     def replace(self, rows: DataFrame | Draft, notes: dict | None = None) -> DataFrame:
         """Swap the whole table for the rows, and return them as read back."""
         draft = self._drafted(rows)
-        self._publish(self._listing(), [_Part(draft.folder)], notes)
+        self._publish(self._listing(), [self._part(draft)], notes)
         return draft.rows
 
     def upsert(self, rows: DataFrame, key: str, notes: dict | None = None) -> DataFrame:
@@ -148,29 +188,32 @@ class StoredTable:
             return self.replace(draft, notes)
         return self.replace(self.read().join(draft.rows, key, "left_anti").unionByName(draft.rows), notes)
 
-    def replace_months(self, months: Months, *rows: DataFrame | Draft, notes: dict | None = None) -> None:
-        """Take out the given pickup months and add the rows, in one step. No other month is rewritten."""
-        added, listing = [_Part(self._drafted(some).folder) for some in rows], self._listing()
-        kept = [
-            replace(part, replaced_months=sorted({*part.replaced_months, *months}, key=str))
-            for part in listing.parts
-        ]
-        self._publish(listing, [*kept, *added], notes, appending=not months)
+    def replace_partitions(self, partitions: Partitions, *rows: DataFrame | Draft, notes: dict | None = None) -> None:
+        """Take out some top-level partitions, such as pickup months, and add the rows, in one step.
 
-    def clear_notes(self) -> None:
-        """Drop the notes and keep the rows."""
-        listing = self._listing()
-        self._publish(listing, list(listing.parts), appending=True)
+        No other partition is rewritten, and a folder that is left without rows drops out of the table.
+        """
+        added, listing, kept = [self._part(self._drafted(some)) for some in rows], self._listing(), []
+        for part in listing.parts:
+            holds = [value for value in part.holds if value not in partitions]
+            if holds or part.borrowed or not partitions:
+                replaced = sorted({*part.replaced, *part.among(partitions)}, key=str)
+                kept.append(replace(part, holds=holds, replaced=replaced))
+        self._publish(listing, [*kept, *added], notes, appending=not partitions)
 
     def unused_folders(self) -> list[str]:
         """Replaced rows and abandoned drafts, for a retention job to remove while no load is running."""
         parts = [part for part in self._listing().parts if not part.borrowed]
-        written = {name for name in self._files.names(self.folder) if name.startswith(f"{_WRITE}=")}
-        names = sorted(written - {part.folder for part in parts})
+        names = sorted(set(self._files.names(self._data)) - {part.folder for part in parts})
         for part in parts:
-            labels = [_NULL_PARTITION if month is None else month for month in part.replaced_months]
-            names += [f"{part.folder}/pickup_month={label}" for label in labels]
-        return [path for name in names if self._files.exists(path := f"{self.folder}/{name}")]
+            labels = [_NULL_PARTITION if value is None else value for value in part.replaced]
+            names += [f"{part.folder}/{self._top_partition}={label}" for label in labels]
+        return [path for name in names if self._files.exists(path := f"{self._data}/{name}")]
+
+    def _part(self, draft: Draft) -> _Part:
+        entries = self._files.names(f"{self._data}/{draft.folder}") if self._top_partition else []
+        labels = [entry.partition("=")[2] for entry in entries if "=" in entry]
+        return _Part(draft.folder, holds=[None if label == _NULL_PARTITION else int(label) for label in labels])
 
     def _drafted(self, rows: DataFrame | Draft) -> Draft:
         return rows if isinstance(rows, Draft) else self.draft(rows)
@@ -183,9 +226,9 @@ class StoredTable:
             nulls = [f"CAST(NULL AS {c.dataType.simpleString()}) AS {c.name}" for c in self.spec.schema]
             return self._spark.range(0).selectExpr(*nulls).limit(0)
         scans = []
-        for (borrowed, replaced), alike in groupby(parts, lambda part: (part.borrowed, part.replaced_months)):
+        for (borrowed, replaced), alike in groupby(parts, lambda part: (part.borrowed, part.replaced)):
             scan = self._scan(tuple(part.folder for part in alike), borrowed)
-            scans.append(scan.where(~in_months(replaced)) if replaced else scan)
+            scans.append(scan.where(~_is_among(self._top_partition, replaced)) if replaced else scan)
         rows = reduce(DataFrame.unionByName, scans)
         return (rows if partitions is None else rows.where(partitions)).drop(*self.spec.partitions)
 
@@ -195,8 +238,8 @@ class StoredTable:
             return self._with_partitions(self._spark.read.schema(schema).parquet(*folders))
         for name in self.spec.partitions:
             schema.add(name, BIGINT)
-        reader = self._spark.read.schema(schema).option("basePath", self.folder)
-        return reader.parquet(*[f"{self.folder}/{name}" for name in folders]).drop(_WRITE)
+        reader = self._spark.read.schema(schema).option("basePath", self._data)
+        return reader.parquet(*[f"{self._data}/{name}" for name in folders]).drop(_WRITE)
 
     def _listing(self) -> _Listing:
         name = self._files.last_name(self._listings)

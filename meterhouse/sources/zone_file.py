@@ -1,29 +1,55 @@
-"""The zone file: an id and three labels per line, which may be double-quoted."""
+"""Zone files: an id and three labels per line, which may be double-quoted."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.errors import RefusedFileError
 from meterhouse.schemas import ZONES
-from meterhouse.sources.csv_files import MAX_MALFORMED_LINES, read_fields, read_lines
+from meterhouse.sources.csv_files import MAX_MALFORMED_LINES, DeliveredFiles
 
 LABEL_WIDTH = 100
 
+_LABEL = rf'("(?:[^"]|""){{0,{LABEL_WIDTH}}}+"|(?!")[^,]{{0,{LABEL_WIDTH}}}+)'
+_ZONE_LINE = rf'^("[^"]*+"|[^",]*+),{_LABEL},{_LABEL},{_LABEL}\z'
 
-def read_zones_csv(spark: SparkSession, path: str, max_errors: int = MAX_MALFORMED_LINES) -> DataFrame:
-    """The zones of a file. It is refused if an id comes twice or over ``max_errors`` lines are malformed."""
+
+def read_zone_files(
+    spark: SparkSession, files: Mapping[str, str], max_errors: int = MAX_MALFORMED_LINES
+) -> tuple[DataFrame, dict[str, str]]:
+    """The zones of the accepted files with their ``source_file``, and for each refused file the reason.
+
+    A file is refused if over ``max_errors`` lines are malformed or an id comes twice among the others.
+    """
+    delivered = DeliveredFiles(spark, files, lambda line: _zone_id(line).isNotNull())
     key, *labels = ZONES.columns
-    zones = (
-        read_fields(spark, path, list(ZONES.columns), quoted=True)
-        .withColumn(key, F.col(key).try_cast("bigint"))
-        .where(F.col(key).isNotNull() & (F.greatest(F.lit(0), *map(F.length, labels)) <= LABEL_WIDTH))
-    )
-
-    sound, ids = zones.agg(F.count("*"), F.count_distinct(key)).first()
-    lines, headers = read_lines(spark, path).agg(F.count("*"), F.count_distinct("part")).first()
-    malformed = lines - headers - sound
-    if malformed > max_errors:
-        raise RefusedFileError(f"{path} has {malformed} malformed lines; at most {max_errors} are allowed")
-    if ids < sound:
-        raise RefusedFileError(f"{path} repeats a zone id in {sound - ids} lines")
-    return zones
+    line = F.col("line")
+    fields = [_field(line, place).alias(label) for place, label in enumerate(labels, start=2)]
+    zones = delivered.sound_lines().select("source_file", _zone_id(line).alias(key), *fields)
+
+    repeats = zones.groupBy("source_file").agg((F.count("*") - F.count_distinct(key)).alias("repeats"))
+    refusals = {name: f"repeats a zone id in {lines} lines" for name, lines in repeats.where("repeats > 0").collect()}
+    for name, lines in delivered.malformed_lines().items():
+        if lines > max_errors:
+            refusals[name] = f"has {lines} malformed lines; at most {max_errors} are allowed"
+    return zones.where(~F.col("source_file").isin(list(refusals))), refusals
+
+
+def read_zones_csv(spark: SparkSession, path: str, max_errors: int = MAX_MALFORMED_LINES) -> DataFrame:
+    """The zones of one file. Raises if it is refused."""
+    zones, refusals = read_zone_files(spark, {path: path}, max_errors)
+    if refusals:
+        raise RefusedFileError(f"{path} {refusals[path]}")
+    return zones.drop("source_file")
+
+
+def _zone_id(line: Column) -> Column:
+    return _field(line, 1).try_cast("bigint")
+
+
+def _field(line: Column, place: int) -> Column:
+    """One field without its quotes; null if it is empty or the line is malformed."""
+    text = F.regexp_extract(line, _ZONE_LINE, place)
+    unquoted = F.replace(F.substring(text, 2, F.length(text) - 2), F.lit('""'), F.lit('"'))
+    return F.nullif(F.when(text.startswith('"'), unquoted).otherwise(text), F.lit(""))

@@ -16,10 +16,10 @@ from meterhouse.functions.wallclock import floor_hour, month_key
 from meterhouse.operators.cleaning import clean_trips
 from meterhouse.operators.dedup import HASHED_KEY, with_key_hash
 from meterhouse.operators.facts import new_trips
-from meterhouse.operators.spells import extend_spells
+from meterhouse.operators.spells import extend_monthly_spells, join_spells
 from meterhouse.plans.gold import distinct_months, rows_with_keys_like
 from meterhouse.schemas import BIGINT, INT, MONEY, STAGE, TEXT, WALLCLOCK, TableSpec
-from meterhouse.sources.table import StoredTable, in_months
+from meterhouse.sources.table import StoredTable
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.runner import batch_note, has_batch, read_arrivals, start_stream
 
@@ -35,12 +35,20 @@ HOURLY_DEMAND = TableSpec(
     partitions={"pickup_month": lambda: month_key(F.col("window_start"))},
 )
 
+# A spell that runs over the end of a month is stored in pieces; ``read_busy_spells`` joins them.
 BUSY_SPELLS = TableSpec(
     "gold",
     "zone_busy_spells",
     {"pickup_location_id": INT, "first_pickup": WALLCLOCK, "last_pickup": WALLCLOCK, "trips": BIGINT, "revenue": TOTAL},
+    partitions={"pickup_month": lambda: month_key(F.col("first_pickup"))},
 )
 
+# For each of the two, the trips that it has counted.
+COUNTED_TRIPS = {
+    spec: TableSpec("silver", f"{spec.name}_trips", {"trip_key": TEXT, **_PICKUP}, partitions={"key_month": key_month})
+    for spec in (HOURLY_DEMAND, BUSY_SPELLS)
+}
+
 
 def start_hourly_demand(warehouse: Warehouse, inbox: str, year: int, every: str | None = None) -> StreamingQuery:
     """Keep pickups and revenue per zone and hour. A batch rewrites only the months it has new trips for."""
@@ -48,10 +56,15 @@ def start_hourly_demand(warehouse: Warehouse, inbox: str, year: int, every: str
 
 
 def start_busy_spells(warehouse: Warehouse, inbox: str, year: int, every: str | None = None) -> StreamingQuery:
-    """Keep each zone's spells of pickups that are at most half an hour apart."""
+    """Keep each zone's spells of pickups that are at most half an hour apart, month by month as above."""
     return _start_on_new_pickups(warehouse, inbox, year, every, BUSY_SPELLS, _add_to_spells)
 
 
+def read_busy_spells(warehouse: Warehouse) -> DataFrame:
+    """Every zone's whole spells, however many months they last."""
+    return join_spells(warehouse.read(BUSY_SPELLS), SPELL_GAP_MINUTES)
+
+
 def _add_to_hours(table: StoredTable, pickups: DataFrame, notes: dict) -> None:
     hour = floor_hour(F.col("pickup_datetime"))
     added = pickups.select(
@@ -62,16 +75,18 @@ def _add_to_hours(table: StoredTable, pickups: DataFrame, notes: dict) -> None:
     )
     months = distinct_months(pickups, month_key(F.col("pickup_datetime")))
     hours = (
-        added.unionByName(table.read(in_months(months)).drop("window_end"))
+        added.unionByName(table.read_partitions(months).drop("window_end"))
         .groupBy("pickup_location_id", "window_start")
         .agg(F.sum("trips").alias("trips"), total("revenue").alias("revenue"))
         .withColumn("window_end", F.expr("window_start + INTERVAL 1 HOUR"))
     )
-    table.replace_months(months, hours, notes=notes)
+    table.replace_partitions(months, table.gathered(hours), notes=notes)
 
 
 def _add_to_spells(table: StoredTable, pickups: DataFrame, notes: dict) -> None:
-    table.replace(extend_spells(table.read(), pickups, SPELL_GAP_MINUTES), notes)
+    months = distinct_months(pickups, month_key(F.col("pickup_datetime")))
+    spells = extend_monthly_spells(table.read_partitions(months), pickups, SPELL_GAP_MINUTES)
+    table.replace_partitions(months, table.gathered(spells), notes=notes)
 
 
 def _start_on_new_pickups(
@@ -82,10 +97,7 @@ def _start_on_new_pickups(
     spec: TableSpec,
     add: Callable[[StoredTable, DataFrame, dict], None],
 ) -> StreamingQuery:
-    figures = warehouse.table(spec)
-    seen = warehouse.table(
-        TableSpec("silver", f"{spec.name}_trips", {"trip_key": TEXT, **_PICKUP}, partitions={"key_month": key_month})
-    )
+    figures, seen = warehouse.table(spec), warehouse.table(COUNTED_TRIPS[spec])
 
     def apply_batch(staged: DataFrame, batch_id: int) -> None:
         if has_batch(seen, batch_id):
@@ -96,7 +108,8 @@ def _start_on_new_pickups(
             .groupBy(*HASHED_KEY)
             .agg(*[F.min(name).alias(name) for name in _PICKUP])
         )
-        unseen = seen.draft(new_trips(pickups, rows_with_keys_like(seen, staged.select(trip_key().alias("trip_key")))))
+        counted = rows_with_keys_like(seen, staged.select(trip_key().alias("trip_key")))
+        unseen = seen.draft(seen.gathered(new_trips(pickups, counted)))
         # The keys are published last, so a replay finds the same trips unseen and completes what is missing.
         if not has_batch(figures, batch_id):
             add(figures, unseen.rows, batch_note(batch_id))

@@ -1,41 +1,82 @@
-"""Loading the star schema, and keeping the summary current, as staged trip files arrive."""
+"""Loading the star schema, and keeping the summary current, as trip files arrive.
 
+Each file is an audited load of its own, in name order within a batch, under the year and month in its name.
+A failure stops the stream before Spark commits the batch, so the next start goes on with its unfinished files.
+"""
+
+from collections.abc import Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.errors import WarehouseError
-from meterhouse.operators.facts import candidate_facts_by_file
-from meterhouse.operators.star import Star
-from meterhouse.plans.loading import Batch, Delivery, load_audited, write_silver
-from meterhouse.plans.setup import require_lookups
+from meterhouse.errors import RefusedFileError
+from meterhouse.operators.load_log import has_status
+from meterhouse.plans.audit import last_load_id
+from meterhouse.plans.backfill import file_names, load_without_gaps, split_backlog
+from meterhouse.plans.loading import Delivery, prepare_file
 from meterhouse.plans.summary import update_summary
-from meterhouse.schemas import STAGE
+from meterhouse.schemas import LOAD_LOG, STAGE, SUCCESS
+from meterhouse.sources.filesystem import FileSystem
 from meterhouse.sources.warehouse import Warehouse
-from meterhouse.streaming.runner import read_arrivals, start_stream
+from meterhouse.streaming.runner import read_arrivals, start_stream, stream_folder
 
 
 def start_fact_load(
     warehouse: Warehouse, inbox: str, year: int, keep_summary: bool = False, every: str | None = None
 ) -> StreamingQuery:
-    """Load each batch of arriving files as one audited attempt, and merge it into the summary if asked to.
+    """Load staged Parquet rows as they arrive, and merge them into the summary if asked to.
 
-    The fact table is the stream's memory. A replayed batch, like a file delivered twice, finds its keys
-    stored and adds nothing. Within a batch the first file to bring a trip wins, as it would across batches.
+    The fact table is the stream's memory: a file that is delivered twice finds its keys stored and adds nothing.
     """
 
-    def prepare(staged: DataFrame) -> Batch:
-        require_lookups(warehouse)
-        clean = write_silver(warehouse, staged, year)
-        return Batch(clean, candidate_facts_by_file(clean, Star(warehouse)))
-
     def apply_batch(staged: DataFrame, batch_id: int) -> None:
-        result = load_audited(warehouse, Delivery(year, None, f"stream batch {batch_id}", partial(prepare, staged)))
-        if result.error:
-            # Stopping keeps the batch out of the checkpoint, so the next start tries it again.
-            raise WarehouseError(f"batch {batch_id} failed: {result.error}")
+        names = _unfinished(warehouse, "fact_load", batch_id, file_names(staged))
+        load_without_gaps(warehouse, split_backlog(warehouse, staged, year, names))
         if keep_summary:
             update_summary(warehouse)
 
     return start_stream(warehouse, "fact_load", read_arrivals(warehouse.spark, inbox, STAGE), apply_batch, every)
+
+
+def start_file_load(
+    warehouse: Warehouse, inbox: str, year: int, keep_summary: bool = False, every: str | None = None
+) -> StreamingQuery:
+    """Load raw CSV files, or folders of CSV parts, as they are moved into the inbox. A refused one stops nothing.
+
+    Percent-escapes in a file's name are decoded for the log.
+    """
+    inbox = FileSystem(warehouse.spark, inbox).absolute(inbox)
+
+    def apply_batch(parts: DataFrame, batch_id: int) -> None:
+        below_inbox = F.split("path", "/+")[len([step for step in inbox.split("/") if step])]
+        paths = {unquote(entry): f"{inbox}/{entry}" for (entry,) in parts.select(below_inbox).distinct().collect()}
+        deliveries = [
+            Delivery.named(name, partial(prepare_file, warehouse, paths[name], name, year))
+            for name in _unfinished(warehouse, "file_load", batch_id, sorted(paths))
+        ]
+        load_without_gaps(warehouse, deliveries)
+        if keep_summary:
+            update_summary(warehouse)
+
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    arrivals = warehouse.spark.readStream.load(inbox, "binaryFile", schema, recursiveFileLookup=True)
+    return start_stream(warehouse, "file_load", arrivals.select("path"), apply_batch, every)
+
+
+def _unfinished(warehouse: Warehouse, stream: str, batch_id: int, names: Sequence[str]) -> list[str]:
+    """The files of a batch that no earlier try at it has loaded or refused.
+
+    The first try notes how far the audit log had come, so a replay can tell its own attempts from older ones.
+    """
+    files, folder = FileSystem(warehouse.spark, warehouse.root), f"{stream_folder(warehouse, stream)}/loads/{batch_id}"
+    logged_before = files.last_name(folder)
+    if logged_before is None:
+        files.make_folder(f"{folder}/{last_load_id(warehouse)}")
+        return list(names)
+    is_final = has_status(SUCCESS) | F.col("error_message").startswith(RefusedFileError.__name__)
+    ends = warehouse.read(LOAD_LOG).where((F.col("load_id") > int(logged_before)) & is_final)
+    finished = {name for (name,) in ends.select("source_file_name").distinct().collect()}
+    return [name for name in names if name not in finished]

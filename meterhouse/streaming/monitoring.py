@@ -1,6 +1,6 @@
 """Watching the feed and the loads while they run."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DoubleType
@@ -9,7 +9,7 @@ from meterhouse.functions.measures import ratio
 from meterhouse.operators.cleaning import clean_trips, rejected_trips, typed
 from meterhouse.operators.load_log import load_durations
 from meterhouse.quality.rejects import QUARANTINE
-from meterhouse.schemas import BIGINT, INT, LOAD_LOG, SILVER, STAGE, TEXT, WALLCLOCK, TableSpec
+from meterhouse.schemas import BIGINT, INT, LOAD_LOG, RUNNING, SILVER, STAGE, TEXT, WALLCLOCK, TableSpec
 from meterhouse.sources.warehouse import Warehouse
 from meterhouse.streaming.runner import batch_note, has_batch, read_arrivals, start_stream
 
@@ -28,10 +28,12 @@ REJECT_RATES = TableSpec(
     },
 )
 
+ATTEMPTS_PER_RANGE = 2**16
 LOAD_DURATIONS = TableSpec(
     "control",
     "load_durations",
     {"load_id": BIGINT, "started_at": WALLCLOCK, "ended_at": WALLCLOCK, "outcome": TEXT, "duration_seconds": BIGINT},
+    partitions={"id_range": lambda: _id_range()},
 )
 
 
@@ -51,14 +53,25 @@ def start_reject_monitor(warehouse: Warehouse, inbox: str, year: int, every: str
 
 
 def start_load_durations(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Pair arriving audit events in Spark's state store, and upsert one row per load attempt."""
+    """Upsert one row per load attempt from arriving audit events. A batch rewrites only the id ranges it touches.
+
+    The table is the stream's only state. A stored row stands for a start and an end event, and repeated events change
+    nothing, so a replayed batch is harmless and an event may come any time later.
+    """
     table = warehouse.table(LOAD_DURATIONS)
 
-    def upsert(attempts: DataFrame, batch_id: int) -> None:
-        table.upsert(attempts, "load_id", batch_note(batch_id))
+    def upsert(events: DataFrame, batch_id: int) -> None:
+        ranges = [value for (value,) in events.select(_id_range()).distinct().collect()]
+        as_events = f"stack(2, '{RUNNING}', started_at, outcome, ended_at)"
+        stored = table.read_partitions(ranges).selectExpr("load_id", as_events)
+        table.replace_partitions(ranges, table.gathered(load_durations(events.union(stored))))
+
+    arrivals = read_arrivals(warehouse.spark, inbox, LOAD_LOG).select("load_id", "load_status", "load_date")
+    return start_stream(warehouse, "load_durations", arrivals, upsert, every)
+
 
-    durations = load_durations(read_arrivals(warehouse.spark, inbox, LOAD_LOG))
-    return start_stream(warehouse, "load_durations", durations, upsert, every, output_mode="update")
+def _id_range() -> Column:
+    return F.expr(f"load_id div {ATTEMPTS_PER_RANGE}")
 
 
 def _add_to_rates(rates: DataFrame, clean: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -4,13 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterhouse.functions.wallclock import month_key
-from meterhouse.schemas import DEFAULT_YEAR, FACTS, LOAD_LOG, LOOKUP_TABLES, STAGE, STAR_TABLES, SUMMARY
+from meterhouse.operators.dedup import first_per_key
+from meterhouse.operators.load_log import load_history
+from meterhouse.plans.audit import last_load_id
+from meterhouse.schemas import (
+    DEFAULT_YEAR,
+    FACTS,
+    LOAD_LOG,
+    LOOKUP_TABLES,
+    STAGE,
+    STAR_TABLES,
+    SUMMARY,
+    TRIP_FILE_LINES,
+)
 from meterhouse.sources.snapshot import Snapshot
 from meterhouse.sources.warehouse import Warehouse
-from meterhouse.streaming.demand import BUSY_SPELLS, HOURLY_DEMAND, start_busy_spells, start_hourly_demand
-from meterhouse.streaming.facts import start_fact_load
+from meterhouse.streaming.demand import HOURLY_DEMAND, read_busy_spells, start_busy_spells, start_hourly_demand
+from meterhouse.streaming.facts import start_fact_load, start_file_load
 from meterhouse.streaming.monitoring import LOAD_DURATIONS, REJECT_RATES, start_load_durations, start_reject_monitor
-from meterhouse.streaming.replay import replay
+from meterhouse.streaming.replay import replay, replay_files
 
 
 def stream_fact_load(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -20,7 +32,19 @@ def stream_fact_load(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR)
     facts = warehouse.table(FACTS)
     stored = facts.bookmark()
     replay(snapshot.read(STAGE), F.col("source_file"), lambda inbox: start_fact_load(warehouse, inbox, year))
-    return facts.appended_since(stored)
+    return facts.appended_since(stored).drop(*FACTS.bookkeeping)
+
+
+def stream_file_audit(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Stream the raw CSV files into a copy of the stored warehouse, and report each file's last audited attempt."""
+    snapshot = Snapshot(spark, folder)
+    warehouse = Warehouse.copy_of(snapshot, [*STAR_TABLES, LOAD_LOG])
+    is_streamed = F.col("load_id") > last_load_id(warehouse)
+    replay_files(snapshot.read(TRIP_FILE_LINES), lambda inbox: start_file_load(warehouse, inbox, year))
+    attempts = load_history(warehouse.read(LOAD_LOG).where(is_streamed))
+    added = warehouse.read(FACTS).where(is_streamed).groupBy("load_id").agg(F.count("*").alias("facts_added"))
+    last_attempts = first_per_key(attempts, ["source_file_name"], [F.desc("load_id")])
+    return last_attempts.join(added, "load_id", "left").fillna(0, ["facts_added"])
 
 
 def stream_trip_summary(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:
@@ -48,7 +72,7 @@ def stream_zone_busy_spells(spark: SparkSession, folder: str, year: int = DEFAUL
     snapshot = Snapshot(spark, folder)
     warehouse = Warehouse.copy_of(snapshot)
     replay(snapshot.read(STAGE), F.col("source_file"), lambda inbox: start_busy_spells(warehouse, inbox, year))
-    return warehouse.read(BUSY_SPELLS)
+    return read_busy_spells(warehouse)
 
 
 def stream_reject_monitor(spark: SparkSession, folder: str, year: int = DEFAULT_YEAR) -> DataFrame:

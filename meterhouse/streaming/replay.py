@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from meterhouse.session import scratch_folder
+from meterhouse.sources.landing import hand_over, land_files
 
 
 def replay(rows: DataFrame, delivery: Column, start: Callable[[str], StreamingQuery], runs: int = 2) -> None:
@@ -16,7 +17,19 @@ def replay(rows: DataFrame, delivery: Column, start: Callable[[str], StreamingQu
     """
     inbox = scratch_folder(rows.sparkSession, "inbox")
     deliveries = sorted(name for (name,) in rows.select(delivery).distinct().collect())
-    for run in range(runs):
-        arriving = deliveries[len(deliveries) * run // runs : len(deliveries) * (run + 1) // runs]
+    for run, arriving in enumerate(_in_runs(deliveries, runs)):
         rows.where(delivery.isin(arriving)).write.parquet(f"{inbox}/{run}")
         start(inbox).awaitTermination()
+
+
+def replay_files(lines: DataFrame, start: Callable[[str], StreamingQuery], runs: int = 2) -> None:
+    """Like :func:`replay`, for captured lines that arrive as whole CSV files in name order."""
+    spark = lines.sparkSession
+    inbox, landed = scratch_folder(spark, "inbox"), land_files(lines, scratch_folder(spark, "delivery"))
+    for arriving in _in_runs(sorted(landed), runs):
+        hand_over(spark, {name: landed[name] for name in arriving}, inbox)
+        start(inbox).awaitTermination()
+
+
+def _in_runs(deliveries: list, runs: int) -> list[list]:
+    return [deliveries[len(deliveries) * run // runs : len(deliveries) * (run + 1) // runs] for run in range(runs)]

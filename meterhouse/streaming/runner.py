@@ -24,7 +24,6 @@ def start_stream(
     rows: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
     every: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint in the warehouse.
 
@@ -33,13 +32,16 @@ def start_stream(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         rows.writeStream.foreachBatch(apply_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.root}/control/streams/{name}")
+        .option("checkpointLocation", stream_folder(warehouse, name))
         .trigger(**trigger)
         .start()
     )
 
 
+def stream_folder(warehouse: Warehouse, name: str) -> str:
+    return f"{warehouse.root}/control/streams/{name}"
+
+
 def batch_note(batch_id: int) -> dict:
     """The note to publish with a batch's rows, by which :func:`has_batch` recognises a replay."""
     return {"batch_id": batch_id}

@@ -15,6 +15,7 @@ from meterhouse.schemas import (
     STAGE,
     TRIP_FIELDS,
     TRIP_FILE_LINES,
+    ZONE_EDITION_LINES,
     ZONE_FILE_LINES,
     ZONES,
     TableSpec,
@@ -71,6 +72,7 @@ def awkward_tables(seed: int = 0) -> dict[TableSpec, list]:
             (12, '7,"too","few"'),
             (13, "   "),
         ],
+        ZONE_EDITION_LINES: _edition_lines(random),
     }
 
 
@@ -155,3 +157,14 @@ def _trip_lines(random: Random) -> list[tuple]:
     numbered = [(number * 1000 - 7, name, text) for number, (name, text) in enumerate(texts)]
     random.shuffle(numbered)
     return numbered
+
+
+def _edition_lines(random: Random) -> list[tuple]:
+    def zones() -> list[str]:
+        boroughs = ["North", '"North"', '"North"', "north", '""', ""]
+        return [f"{zone},{random.choice(boroughs)},Mill Lane,Outer" for zone in random.sample(range(1, 7), 5)]
+
+    days = sorted({start.date() + timedelta(days=later) for start in _STARTS for later in (0, 1)})
+    odd = {2: [], 4: [*zones(), "1,a,b,c", "1,d,e,f"], 6: [*zones(), *["cut"] * 11], 8: [*zones(), *["cut"] * 10]}
+    texts = [(day, text) for number, day in enumerate(days) for text in ["header", *odd.get(number, zones())]]
+    return [(line_id, day, text) for line_id, (day, text) in enumerate(texts)]

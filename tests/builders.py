@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from meterhouse import Snapshot
 from meterhouse.schemas import (
     CHARGES,
+    FACTS,
     PAYMENT_TYPES,
     RATE_CODES,
     STAGE,
@@ -54,6 +55,7 @@ def line(row: dict) -> str:
 def fact(trip_id: int, **changes) -> dict:
     """A stored fact, with some columns changed."""
     row = {
+        "load_id": None,
         "trip_id": trip_id,
         "trip_key": f"key {trip_id}",
         "pickup_datetime_id": 202501060800,
@@ -95,7 +97,9 @@ def staged(spark: SparkSession, *rows: dict) -> DataFrame:
 
 def write_table(path: Path, spec: TableSpec, rows: Iterable) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(_arrow_table(spec.schema, rows), path)
+    table = _arrow_table(spec.schema, rows)
+    # Facts that come from elsewhere do not say which load wrote them.
+    pq.write_table(table.select(list(FACTS.columns)) if spec is FACTS else table, path)
 
 
 def write_snapshot(spark: SparkSession, folder: Path, tables: Mapping[TableSpec, Iterable]) -> Snapshot:

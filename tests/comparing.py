@@ -17,6 +17,7 @@ UNFIXED_COLUMNS = {
     "recover_unknown_zone_trips": ["trip_id"],
     "resume_interrupted_load": ["trip_id"],
     "stream_fact_load": ["trip_id"],
+    "stream_file_audit": ["load_id", "load_date", "error_message"],
 }
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
@@ -30,13 +31,16 @@ def connect(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(name: str, result: DataFrame, folder: str) -> None:
+def assert_matches_sql(name: str, result: DataFrame, folder: str, may_be_empty: bool = False) -> None:
+    """Two empty results prove nothing, so they fail unless that is expected."""
     result = result.drop(*UNFIXED_COLUMNS.get(name, []))
     with connect(folder) as connection:
         expected = connection.sql(expected_sql(name))
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
         assert result.dtypes == list(zip(expected.columns, types))
-        assert_same_rows(result.collect(), expected.fetchall())
+        wanted = expected.fetchall()
+        assert wanted or may_be_empty, f"the tables give {name} no rows"
+        assert_same_rows(result.collect(), wanted)
 
 
 def assert_same_rows(actual, expected) -> None:

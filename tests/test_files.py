@@ -10,7 +10,7 @@ from meterhouse.errors import RefusedFileError
 from meterhouse.plans.setup import load_zones
 from meterhouse.schemas import ZONE_FILE_LINES, ZONES
 from meterhouse.sources.landing import land_file, land_files
-from meterhouse.sources.trip_files import count_malformed_lines, read_trips_csv
+from meterhouse.sources.trip_files import count_malformed_lines, read_trip_files, read_trips_csv
 from meterhouse.sources.zone_file import read_zones_csv
 from tests.builders import BASE_LINE, HEADER, column, frame, line, trip, write_lines
 
@@ -38,8 +38,25 @@ def test_eleven_malformed_lines_refuse_the_file(spark, tmp_path):
 
 
 def test_a_line_of_endless_commas_is_just_malformed(spark, tmp_path):
-    path = write_lines(tmp_path / "trips.csv", [HEADER, "," * 30_000, BASE_LINE])
-    assert read_trips_csv(spark, path, "trips.csv").count() == 1
+    path = write_lines(tmp_path / "trips.csv", [HEADER, BASE_LINE, "," * 2_000_000, BASE_LINE])
+    assert count_malformed_lines(spark, {"trips.csv": path}) == {"trips.csv": 1}
+    assert read_trips_csv(spark, path, "trips.csv").count() == 2
+    zones = write_lines(tmp_path / "zones.csv", ["header", "1,a,b,c", "," * 2_000_000, '2,"' + "x" * 2_000_000])
+    assert read_zones_csv(spark, zones, max_errors=2).count() == 1
+    with pytest.raises(RefusedFileError, match="2 malformed"):
+        read_zones_csv(spark, zones, max_errors=1)
+
+
+@pytest.mark.parametrize("number", [10, 150])
+def test_any_number_of_files_is_read_by_one_scan(spark, tmp_path, capsys, number):
+    files = {
+        str(n): write_lines(tmp_path / f"é {n}+%41" / "trips.csv", [HEADER, line(trip(vendorid=str(n))), *["x"] * n])
+        for n in range(number)
+    }
+    rows = read_trip_files(spark, files, max_errors=7, skip_refused=True)
+    rows.explain()
+    assert capsys.readouterr().out.count("FileScan csv") == 1
+    assert sorted(rows.select("source_file", "vendorid").collect()) == [(str(n), str(n)) for n in range(8)]
 
 
 def test_a_file_read_in_many_splits_has_one_header(spark, tmp_path, settings):

@@ -135,3 +135,11 @@ def test_the_quarantine_holds_each_files_latest_rejects(spark, warehouse):
         assert column(warehouse.read(QUARANTINE), "reject_reason") == ["bad_time", "bad_time", "bad_total"]
     quarantine_rejects(warehouse, staged(spark, trip()), 2025)
     assert column(warehouse.read(QUARANTINE), "reject_reason") == ["bad_total"]
+
+
+def test_restating_removes_a_rebuilt_key_from_the_month_it_was_misfiled_in(warehouse, clean, store):
+    misfiled = fact(1, trip_key=BASE_KEY, pickup_datetime_id=None)
+    store(misfiled, fact(2, trip_key=f"{BASE_KEY}|", pickup_datetime_id=None))
+    report = maintenance.restate_months(warehouse, clean(trip()))
+    assert_same_rows(report.collect(), [(None, False, 2, 1, 20, 10), (202501, True, 0, 1, None, Decimal("17.25"))])
+    assert column(warehouse.read(FACTS), "trip_id") == [2, 3]

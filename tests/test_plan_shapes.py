@@ -12,7 +12,7 @@ from meterhouse.operators.cleaning import clean_trips
 from meterhouse.operators.facts import candidate_facts, new_trips
 from meterhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from meterhouse.operators.summary import summarize_trips
-from meterhouse.plans import gold, loading
+from meterhouse.plans import backfill, gold, loading, setup
 from meterhouse.quality import queries as quality
 from meterhouse.reports import queries as reports
 from meterhouse.schemas import FACTS, STAGE
@@ -119,3 +119,40 @@ def test_a_load_looks_only_at_stored_keys_that_could_match(spark, warehouse, set
     assert column(looked_at, "trip_id") == [31, 41, 42]
     assert re.search(r"PartitionFilters: \[[^]]*key_month", plan_of(looked_at))
     assert column(loading.load_clean(warehouse, batch).facts, "vendor_id") == [7, 8, 9]
+
+
+def test_cleaning_parses_each_field_once(star, plan_of):
+    assert plan_of(clean_trips(star.read(STAGE), 2025)).count("try_cast(tpep_pickup_datetime") == 1
+
+
+def test_many_tasks_write_few_files_and_use_few_ids(spark, warehouse, settings, monkeypatch):
+    settings("spark.sql.shuffle.partitions", "64")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    monkeypatch.setattr(gold, "_BYTES_PER_TASK", 1)
+    months = [11] * 5_000 + [*range(1, 11)] * 30
+    rows = [trip(f"2025-{m:02}-03 12:00:00", "2025-12-01 00:00:00", vendorid=str(n)) for n, m in enumerate(months)]
+    facts = loading.load_clean(warehouse, loading.write_silver(warehouse, staged(spark, *rows), 2025)).facts
+    ids = column(facts, "trip_id")
+    assert 64 <= len(facts.inputFiles()) <= 64 + 11
+    assert len(set(ids)) == len(rows) and max(ids) < 2 * len(rows)
+
+
+def test_each_load_of_a_shuffled_backlog_reads_only_its_own_typed_rows(spark, warehouse, plan_of):
+    backlog = staged(spark, *[trip(month=n % 3 + 1, vendorid=str(n)) for n in range(30)]).repartition(4)
+    for delivery in backfill.split_backlog(warehouse, backlog, 2025, backfill.file_names(backlog)):
+        clean = delivery.prepare().clean
+        assert "cast" not in plan_of(clean)
+        assert column(spark.read.parquet(*clean.inputFiles()), "source_file") == [delivery.file_name] * 10
+
+
+def test_dimensions_too_large_to_list_are_joined_instead(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(setup, "LISTED_IDS", 3)
+    delivery = staged(spark, trip(), trip(vendorid="2", ratecodeid="6"), trip(vendorid="3", payment_type="9"))
+    assert column(loading.load_clean(warehouse, clean_trips(delivery, 2025)).facts, "vendor_id") == [1, 2]
+
+
+def test_rows_that_are_small_only_on_disk_are_not_broadcast(spark, settings):
+    settings(BROADCAST_LIMIT_SETTING, "100000")
+    wide = joins.measure(spark.range(100, numPartitions=1).selectExpr("id", "array_repeat(struct(0), 500) AS zeros"))
+    assert joins.stored_bytes(wide.rows) < 10_000 and not wide.is_small
+    assert joins.measure(wide.rows.select("id")).is_small

@@ -6,12 +6,15 @@ from itertools import count
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from meterhouse.operators.load_log import load_history
+from meterhouse.plans.backfill import due_months
 from meterhouse.plans.maintenance import gather_small_files
 from meterhouse.schemas import FACTS, LOAD_LOG, MINUTES, STAGE, SUMMARY
 from meterhouse.sources.table import StoredTable
+from meterhouse.sources.trip_files import trip_file_name
 from meterhouse.streaming import demand, monitoring
-from meterhouse.streaming.facts import start_fact_load
-from tests.builders import column, trip, write_table
+from meterhouse.streaming.facts import start_fact_load, start_file_load
+from tests.builders import HEADER, column, line, trip, write_lines, write_table, write_trip_file
 
 
 @pytest.fixture
@@ -43,6 +46,15 @@ def crash_and_resume(monkeypatch):
     return run
 
 
+def attempts(warehouse) -> list[tuple]:
+    history = load_history(warehouse.read(LOAD_LOG)).orderBy("load_id")
+    return [(row.load_month, row.load_status) for row in history.collect()]
+
+
+def event(load_id: int, status: str, hour: int) -> tuple:
+    return (load_id, 2025, 1, status, 0, datetime(2025, 3, 9, hour), "a.csv", None)
+
+
 def pickup_at(time: str, **changes) -> dict:
     return trip(f"2025-03-09 {time}", "2025-03-09 09:00:00", **changes)
 
@@ -54,7 +66,23 @@ def test_facts_and_summary_take_each_trip_from_its_first_file(warehouse, inbox,
     crash_and_resume(lambda: start_fact_load(warehouse, inbox, 2025, keep_summary=True), crash_point)
     assert column(warehouse.read(FACTS), "tip_amount") == column(warehouse.read(SUMMARY), "total_tip") == [2, 5]
     assert warehouse.read(MINUTES).count() == 4
-    assert column(warehouse.read(LOAD_LOG), "load_id") == [1, 1, 2, 2]
+    crashed = {MINUTES.name: [(1, "FAILED")], FACTS.name: [(2, "FAILED")], SUMMARY.name: []}[crash_point]
+    assert attempts(warehouse) == sorted([*crashed, (1, "SUCCESS"), (2, "SUCCESS"), (3, "SUCCESS")])
+    assert due_months(warehouse, 2025, [1, 2, 3, 4]) == [4]
+
+
+def test_raw_files_are_audited_once_each_and_a_refused_one_stops_nothing(warehouse, tmp_path, crash_and_resume):
+    inbox = tmp_path / "raw 100% files"
+    write_trip_file(inbox, 1, [])
+    write_lines(inbox / trip_file_name(2025, 2), [HEADER, *["made-up damage"] * 11])
+    write_trip_file(inbox, 3, [trip()])
+    write_lines(inbox / "z extra+.csv", [HEADER, line(trip()), line(trip(vendorid="2"))])
+    crash_and_resume(lambda: start_file_load(warehouse, str(inbox), 2025), FACTS.name)
+
+    assert attempts(warehouse) == [(1, "SUCCESS"), (2, "FAILED"), (3, "FAILED"), (3, "SUCCESS"), (None, "SUCCESS")]
+    assert column(warehouse.read(LOAD_LOG), "source_file_name")[-1] == "z extra+.csv"
+    assert column(warehouse.read(FACTS), "vendor_id") == [1, 2]
+    assert due_months(warehouse, 2025, [1, 2, 3]) == [2]
 
 
 @pytest.mark.parametrize("crash_point", ["hourly_zone_demand", "hourly_zone_demand_trips"])
@@ -75,11 +103,11 @@ def test_hourly_demand_counts_late_trips_once(warehouse, inbox, deliver, crash_a
 def test_a_late_trip_joins_two_spells(warehouse, inbox, deliver, crash_and_resume):
     deliver(pickup_at("01:45:00"), pickup_at("02:45:00"), pickup_at("03:15:00.001"))
     demand.start_busy_spells(warehouse, inbox, 2025).awaitTermination()
-    assert column(warehouse.read(demand.BUSY_SPELLS), "trips") == [1, 1, 1]
+    assert column(demand.read_busy_spells(warehouse), "trips") == [1, 1, 1]
 
     deliver(pickup_at("02:15:00"), pickup_at("01:45:00"))
     crash_and_resume(lambda: demand.start_busy_spells(warehouse, inbox, 2025), demand.BUSY_SPELLS.name)
-    assert column(warehouse.read(demand.BUSY_SPELLS), "trips") == [1, 3]
+    assert column(demand.read_busy_spells(warehouse), "trips") == [1, 3]
 
 
 @pytest.mark.parametrize("crash_point", [monitoring.ACCEPTED_ARRIVALS.name, monitoring.REJECT_RATES.name])
@@ -95,13 +123,35 @@ def test_the_reject_monitor_routes_every_row_once(warehouse, inbox, deliver, cra
 
 
 def test_an_end_may_arrive_before_its_start(warehouse, inbox, deliver, crash_and_resume):
-    def event(load_id, status, hour):
-        return (load_id, 2025, 1, status, 0, datetime(2025, 3, 9, hour), "a.csv", None)
-
     deliver(event(1, "SUCCESS", 4), event(2, "RUNNING", 1), event(3, "success", 1), spec=LOAD_LOG)
     monitoring.start_load_durations(warehouse, inbox).awaitTermination()
     deliver(event(1, "RUNNING", 1), event(1, "FAILED", 4), spec=LOAD_LOG)
     crash_and_resume(lambda: monitoring.start_load_durations(warehouse, inbox), monitoring.LOAD_DURATIONS.name)
 
-    attempts = warehouse.read(monitoring.LOAD_DURATIONS).orderBy("load_id").collect()
-    assert [(row.outcome, row.duration_seconds) for row in attempts] == [("FAILED", 3 * 3600), ("RUNNING", None)]
+    rows = warehouse.read(monitoring.LOAD_DURATIONS).orderBy("load_id").collect()
+    assert [(row.outcome, row.duration_seconds) for row in rows] == [("FAILED", 3 * 3600), ("RUNNING", None)]
+
+
+def test_a_spell_runs_over_the_end_of_a_month(warehouse, inbox, deliver):
+    for pickup in ("2025-02-01 00:10:00", "2025-01-31 23:40:00"):
+        deliver(trip(pickup, "2025-02-01 01:00:00"))
+        demand.start_busy_spells(warehouse, inbox, 2025).awaitTermination()
+    spells = demand.read_busy_spells(warehouse).select("first_pickup", "last_pickup", "trips")
+    assert spells.collect() == [(datetime(2025, 1, 31, 23, 40), datetime(2025, 2, 1, 0, 10), 2)]
+
+
+@pytest.mark.parametrize("spec", [demand.HOURLY_DEMAND, demand.BUSY_SPELLS, monitoring.LOAD_DURATIONS])
+def test_later_batches_list_and_rewrite_no_more_than_the_second(warehouse, inbox, deliver, spec):
+    def run_batch(number: int) -> set[str]:
+        if spec is monitoring.LOAD_DURATIONS:
+            deliver(event(number and monitoring.ATTEMPTS_PER_RANGE + number, "RUNNING", 1), spec=LOAD_LOG)
+            monitoring.start_load_durations(warehouse, inbox).awaitTermination()
+        else:
+            deliver(pickup_at(f"0{number}:00:00") if number else trip())
+            start = demand.start_hourly_demand if spec is demand.HOURLY_DEMAND else demand.start_busy_spells
+            start(warehouse, inbox, 2025).awaitTermination()
+        return set(warehouse.read(spec).inputFiles())
+
+    untouched, *later = map(run_batch, range(4))
+    assert all(untouched < files and len(files) == 2 for files in later)
+    assert warehouse.read(spec).count() == 4

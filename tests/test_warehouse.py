@@ -68,9 +68,9 @@ def test_a_copy_changes_months_without_touching_its_snapshot(spark, tmp_path, fa
     table.append(facts({4: JANUARY, 5: FEBRUARY, 6: None}))
     before = table.read()
 
-    table.replace_months([202501], facts({7: JANUARY}))
+    table.replace_partitions([202501], facts({7: JANUARY}))
     assert column(table.read(), "trip_id") == [2, 3, 5, 6, 7]
-    table.replace_months([None, 202501], facts({8: None}))
+    table.replace_partitions([None, 202501], facts({8: None}))
     assert column(table.read(), "trip_id") == [2, 5, 8]
     assert column(before, "trip_id") == [1, 2, 3, 4, 5, 6]
     assert column(snapshot.read(FACTS), "trip_id") == [1, 2, 3]
@@ -83,7 +83,7 @@ def test_a_bookmark_holds_until_rows_are_replaced(warehouse, facts):
     assert table.appended_since(bookmark).isEmpty()
     table.append(facts({2: JANUARY}))
     assert column(table.appended_since(bookmark), "trip_id") == [2]
-    table.replace_months([202501], facts({3: JANUARY}))
+    table.replace_partitions([202501], facts({3: JANUARY}))
     assert table.appended_since(bookmark) is None
 
 
@@ -91,7 +91,7 @@ def test_unused_folders_are_exactly_those_without_current_rows(spark, warehouse,
     table = warehouse.table(FACTS)
     table.append(facts({1: JANUARY}))
     table.replace(facts({2: JANUARY, 3: FEBRUARY, 4: None}))
-    table.replace_months([202501, None], facts({5: JANUARY}))
+    table.replace_partitions([202501, None], facts({5: JANUARY}))
     table.draft(facts({6: JANUARY}))
 
     unused = tuple(f"{folder.removeprefix('file:')}/" for folder in table.unused_folders())
