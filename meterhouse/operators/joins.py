@@ -25,9 +25,12 @@ class Measured:
     rows: DataFrame
     is_small: bool
 
+    def select(self, *expressions: str) -> "Measured":
+        return Measured(self.rows.selectExpr(*expressions), self.is_small)
+
     def side(self, *expressions: str) -> DataFrame:
         """Some columns, by default all, as a side of a join."""
-        chosen = self.rows.selectExpr(*expressions) if expressions else self.rows
+        chosen = self.select(*expressions).rows if expressions else self.rows
         return F.broadcast(chosen) if self.is_small else chosen
 
 
@@ -70,19 +73,22 @@ def measured_side(side: DataFrame) -> DataFrame:
     return measure(side).side()
 
 
-def join_own_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str) -> DataFrame:
-    """Inner-join scanned rows to an aggregate of themselves, in which ``size`` counts each group's rows.
+def join_own_groups(
+    rows: DataFrame, groups: DataFrame | Measured, keys: Sequence[str], size: str, salt_by: str | None = None
+) -> DataFrame:
+    """Inner-join rows to an aggregate of themselves, in which ``size`` counts each group's rows.
 
     If the groups are too many to broadcast, the hot ones are salted: their rows go to as many tasks as their
     size calls for. Adaptive execution would miss a flood of equal rows, which compresses to very few bytes.
+    ``salt_by`` is a column in which a group's rows differ. Without one, the rows must come straight from a scan.
     """
-    measured = measure(groups)
+    measured = groups if isinstance(groups, Measured) else measure(groups)
     if measured.is_small:
         return rows.join(measured.side(), list(keys))
     groups, salts = measured.rows, F.ceil(F.col(size) / ROWS_PER_SALT)
     hot = measured_side(groups.where(salts > 1).select(*keys, salts.alias("salts")))
     # Equal rows differ only in their position, which a retried scan reproduces.
-    salt = F.pmod(F.monotonically_increasing_id(), F.coalesce("salts", F.lit(1)))
+    salt = F.pmod(F.xxhash64(salt_by) if salt_by else F.monotonically_increasing_id(), F.coalesce("salts", F.lit(1)))
     return (
         rows.join(hot, list(keys), "left")
         .withColumn("salt", salt)
