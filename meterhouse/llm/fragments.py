@@ -17,8 +17,8 @@ from meterhouse.sources.filesystem import FileSystem
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Larger slices than usual, as each one is looked up in the whole cache.
-TOKENIZER_SLICE_BYTES = 6 * 2**20
-CACHED_FRAGMENTS = 1_200_000
+TOKENIZER_SLICE_BYTES = 3 * 2**20
+CACHED_FRAGMENTS = 800_000
 CACHED_BYTES = 2**24
 
 _BYTE = np.arange(256)
@@ -56,6 +56,8 @@ class FragmentCache:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
+        # Arrow would otherwise hold on to what earlier slices freed, which outweighs the cache itself.
+        pa.default_memory_pool().release_unused()
         fragments, first_fragments = _cut(texts)
         coded = fragments.dictionary_encode()
         ids = self._look_up(coded.dictionary).take(coded.indices)

@@ -9,8 +9,8 @@ from math import inf
 
 import numpy as np
 
-CACHED_STATES = 120_000
-_CACHED_FACTS = 2**17
+CACHED_STATES = 80_000
+_CACHED_ANSWERS = 2**15
 
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 _CONTINUATION = range(0x80, 0xC0)
@@ -45,8 +45,8 @@ class BpeTransducer:
         self._ranks = ranks
         self._sorted_tokens = sorted(ranks)
         self._merges = lru_cache(None)(self._compile_merges)
-        self._tokens = lru_cache(_CACHED_FACTS)(self._tokenise)
-        self._can_grow = lru_cache(_CACHED_FACTS)(self._has_continuation)
+        self._tokens = lru_cache(_CACHED_ANSWERS)(self._tokenise)
+        self._can_grow = lru_cache(_CACHED_ANSWERS)(self._has_continuation)
         self._states: dict[bytes, _State] = {}
         self._start = self._state(b"")
 
@@ -136,7 +136,7 @@ class BpeTransducer:
         return [*merges, (inf, token, token)]
 
 
-@lru_cache(_CACHED_FACTS)
+@lru_cache(_CACHED_ANSWERS)
 def utf8_step(begun: bytes, chunk: bytes) -> tuple[str, bytes]:
     """Advance the UTF-8 machine, whose state is the begun character, and give the text that the chunk completes.
 
