@@ -76,9 +76,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     other edges move to the parents of their ends. Paths shrink by a constant factor until only stars are left.
     """
     while True:
-        parents = measure(edges.groupBy("high").agg(F.min("low").alias("parent")))
-        of_low = parents.side("high AS low", "parent AS parent_of_low")
-        joined = edges.join(parents.side(), "high").join(of_low, "low", "left")
+        neighbours = edges.selectExpr("stack(2, high, low, low, NULL) AS (node, lower)").groupBy("node")
+        nodes = measure(neighbours.agg(F.min("lower").alias("parent"), F.count("*").alias("degree")))
+        of_high = nodes.select("node AS high", "parent", "degree AS high_degree")
+        of_low = nodes.select("node AS low", "parent AS parent_of_low", "degree AS low_degree")
+        joined = join_own_groups(edges, of_high, ["high"], "high_degree", salt_by="low")
+        joined = join_own_groups(joined, of_low, ["low"], "low_degree", salt_by="high")
         to_parent = F.col("low") == F.col("parent")
         ends = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("parent_of_low", "low")
         moved = joined.select(
@@ -109,7 +112,7 @@ def link_classes(keyed: Keyed, fingerprints: DataFrame, distinct: DataFrame, til
             F.coalesce("component", "key").alias("component_id"),
         )
     )
-    linked = join_own_groups(fingerprints.select("key", "fingerprint"), classes, ["fingerprint"], "copies")
+    linked = join_own_groups(fingerprints.select("key", "fingerprint"), classes, ["fingerprint"], "copies", "key")
     labelled = (
         fingerprints.join(linked.select("key", "n_links", "component_id"), "key", "left")
         .withColumns({"n_links": F.coalesce("n_links", F.lit(0)), "component_id": F.coalesce("component_id", "key")})

@@ -47,7 +47,7 @@ def link_quotes(turns: DataFrame) -> DataFrame:
         F.count("*").alias("size"),
         (F.count_if(F.col("original") != F.col("number") - 1) > 0).alias("branches"),
     )
-    threaded = materialize(join_own_groups(placed, threads, ["thread"], "size"))
+    threaded = materialize(join_own_groups(placed, threads, ["thread"], "size", salt_by="number"))
     parent = F.when(F.col("number") > F.col("first"), F.coalesce("original", F.col("number") - 1))
     reordered = _depth_first(threaded.where("branches").select("number", "size", parent.alias("parent")))
     return messages.join(threaded.join(reordered, "number", "left"), "number").select(
@@ -135,7 +135,7 @@ def _originals(messages: DataFrame) -> DataFrame:
     )
     quoted = first_said.where((F.col("quotes") > 0) & F.col("original").isNotNull())
     return (
-        join_own_groups(passages.where(is_quote), quoted, ["thread", "hash"], "quotes")
+        join_own_groups(passages.where(is_quote), quoted, ["thread", "hash"], "quotes", salt_by="number")
         .where(F.col("original") < F.col("number"))
         .groupBy("number", "original", "quoted_turn")
         .agg((-F.min("depth")).alias("shallowness"), F.sum("chars").alias("chars"))

@@ -79,8 +79,9 @@ def write_archives(
     large = keyed.rows.where(F.length(payload) >= min_revisit_bytes)
     digests = materialize(large.select("key", F.unhex(F.sha2(payload, 256)).alias("sha256")))
     repeated = digests.groupBy("sha256").agg(F.min("key").alias("original"), F.count("*").alias("n")).where("n > 1")
-    revisits = join_own_groups(digests, repeated, ["sha256"], "n").where("key != original").select("key", "original")
-    rows = keyed.attach(revisits).select("key", "original", "row.page_id", "row.url", payload.alias("payload"))
+    revisits = join_own_groups(digests, repeated, ["sha256"], "n", salt_by="key").where("key != original")
+    rows = keyed.attach(revisits.select("key", "original"))
+    rows = rows.select("key", "original", "row.page_id", "row.url", payload.alias("payload"))
     return write_files(rows, folder, write, _MANIFEST_ENTRY)
 
 
@@ -213,5 +214,5 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     stored = captures.where(F.col("response.record_type") != "revisit")
     stored = stored.select(F.col("capture_id").alias("wanted"), F.struct("response", "metadata").alias("original"))
     originals = revisits.groupBy("wanted").count().join(stored, "wanted", "left").dropDuplicates(["wanted"])
-    resolved = join_own_groups(revisits, originals, ["wanted"], "count").select("row.*", "original")
+    resolved = join_own_groups(revisits, originals, ["wanted"], "count", "row.capture_id").select("row.*", "original")
     return resolved.unionByName(rows.where(F.col("wanted").isNull()).select("row.*"), allowMissingColumns=True)
