@@ -1,9 +1,5 @@
 """The operators applied to the tables of a folder. Each query takes a session and that folder."""
 
-import zlib
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +12,6 @@ from meterhouse.llm.jaccard import Similarity, jaccard_join
 from meterhouse.llm.language import identify_languages, train_identifier
 from meterhouse.llm.substrings import remove_repeated_passages
 from meterhouse.llm.tables import spread
-from meterhouse.llm.tasks import sliced_udf
 from meterhouse.llm.token_files import read_token_files, write_token_files
 from meterhouse.llm.warc import PAGE_ID_FIELD, assemble_captures, read_records, resolve_revisits, write_archives
 from meterhouse.session import scratch_folder
@@ -96,18 +91,10 @@ def packed_token_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as bit-packed ids, and report each one's place and checksum as read from the files."""
     stream = scratch_folder(spark, "tokens")
     write_token_files(read_table(spark, folder, "documents"), stream, tokenizer_file(TOKENIZER_FILE), end_id=0)
-    return read_token_files(spark, stream).select(
-        "doc_id",
-        "start",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        sliced_udf(spark, _ids_crc32, "bigint")("token_ids").alias("ids_crc32"),
+    return read_token_files(spark, stream, as_bytes=True).selectExpr(
+        "doc_id", "start", "length(token_ids) div 4 AS n_tokens", "crc32(token_ids) AS ids_crc32"
     )
 
 
 def _page_id(metadata: str) -> Column:
     return F.get(metadata, 0)["fields"][PAGE_ID_FIELD].cast("bigint")
-
-
-def _ids_crc32(sequences: pa.ListArray) -> pa.Array:
-    ends = np.cumsum(sequences.value_lengths().to_numpy())
-    return pa.array([zlib.crc32(ids) for ids in np.split(sequences.flatten().to_numpy().astype("<u4"), ends[:-1])])

@@ -69,8 +69,11 @@ def write_token_files(
     return write_files(texts.repartitionByRange(*order).sortWithinPartitions(*order), folder, write, _MANIFEST_ENTRY)
 
 
-def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored document: its ``doc_id``, its ``start`` in the whole stream and its ``token_ids``."""
+def read_token_files(spark: SparkSession, folder: str, as_bytes: bool = False) -> DataFrame:
+    """Every stored document: its ``doc_id``, its ``start`` in the whole stream and its ``token_ids``.
+
+    With ``as_bytes`` the ids are one binary value of little-endian 32-bit numbers, as a training loader maps them.
+    """
 
     def read(batches):
         for entry in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -79,11 +82,12 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                 sizes = np.diff(packed.starts)
                 for rows in runs_of(sizes, _IDS_PER_BATCH):
                     ids = packed.ids(packed.starts[rows.start], packed.starts[rows.stop])
-                    columns = [packed.doc_ids[rows], entry["start"] + packed.starts[rows], lists_of(ids, sizes[rows])]
-                    yield pa.record_batch(columns, ["doc_id", "start", "token_ids"])
+                    token_ids = (_as_bytes if as_bytes else lists_of)(ids, sizes[rows])
+                    starts = entry["start"] + packed.starts[rows]
+                    yield pa.record_batch({"doc_id": packed.doc_ids[rows], "start": starts, "token_ids": token_ids})
 
     files = file_per_task(_placed_files(spark, folder))
-    return files.mapInArrow(read, "doc_id bigint, start bigint, token_ids array<int>")
+    return files.mapInArrow(read, f"doc_id bigint, start bigint, token_ids {'binary' if as_bytes else 'array<int>'}")
 
 
 def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
@@ -104,6 +108,10 @@ def read_token_range(spark: SparkSession, folder: str, start: int, stop: int) ->
     return file_per_task(files).mapInArrow(read, "start bigint, token_ids array<int>")
 
 
+def _as_bytes(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return pa.array([some.tobytes() for some in np.split(ids.astype("<u4"), np.cumsum(sizes)[:-1])], pa.binary())
+
+
 def _placed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The files with their ``start`` in the stream. Their names sort in stream order."""
     ship_library(spark)
