@@ -6,6 +6,7 @@ codes act as factors, and blunts the pull of inflated fares and forgotten meters
 
 from collections.abc import Mapping
 from datetime import date
+from urllib.parse import unquote
 
 from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
@@ -28,7 +29,7 @@ from meterhouse.operators.star import (
     plausible_distance,
     plausible_duration,
 )
-from meterhouse.session import checkpoint
+from meterhouse.session import materialize
 
 # Each coefficient is drawn toward 0 as strongly as this many trips would, so rare categories cannot run wild.
 PRIOR_TRIPS = 0.5
@@ -136,7 +137,7 @@ def _fit_and_score(
     )
     is_classifier = isinstance(model, LogisticRegression)
     later = examples.where("NOT is_earlier")
-    cells = checkpoint(_training_cells(examples.where("is_earlier"), list(categories), list(numbers), is_classifier))
+    cells = materialize(_training_cells(examples.where("is_earlier"), list(categories), list(numbers), is_classifier))
     size = cells.agg(F.sum("weight")).first()[0]
     if not size:
         return later.withColumn("margin", F.lit(0.0))
@@ -155,7 +156,9 @@ def _fit_and_score(
         VectorAssembler(inputCols=features, outputCol="features"),
         model.setWeightCol("weight").setRegParam(PRIOR_TRIPS / size).setStandardization(False),
     ]
-    scored = Pipeline(stages=stages).fit(cells).transform(later)
+    # A fitted model takes its session along to the executors, and one that has observed metrics cannot be sent.
+    detached = cells.sparkSession.newSession().read.schema(cells.schema).parquet(*map(unquote, cells.inputFiles()))
+    scored = Pipeline(stages=stages).fit(detached).transform(later)
     return scored.withColumn("margin", vector_to_array("rawPrediction")[1] if is_classifier else F.col("prediction"))
 
 

@@ -9,10 +9,14 @@ WITH lines AS (
     ] AS f, count(*) OVER (PARTITION BY edition_date) AS data_lines
     FROM lines
     WHERE line <> ''
+), zones AS (
+    SELECT
+        edition_date, TRY_CAST(f[1] AS BIGINT) AS location_id, f[2] AS borough, f[3] AS zone_name,
+        f[4] AS service_zone, data_lines
+    FROM split
+    WHERE len(f) = 4 AND regexp_full_match(f[1], ' *[+-]?\d+ *') AND TRY_CAST(f[1] AS BIGINT) IS NOT NULL
+        AND greatest(0, length(f[2]), length(f[3]), length(f[4])) <= 100
 )
-SELECT edition_date, TRY_CAST(f[1] AS BIGINT) AS location_id, f[2] AS borough, f[3] AS zone_name, f[4] AS service_zone
-FROM split
-WHERE len(f) = 4 AND regexp_full_match(f[1], ' *[+-]?\d+ *') AND location_id IS NOT NULL
-    AND greatest(0, length(f[2]), length(f[3]), length(f[4])) <= 100
+SELECT * EXCLUDE (data_lines) FROM zones
 WINDOW edition AS (PARTITION BY edition_date)
 QUALIFY count(*) OVER edition = count(DISTINCT location_id) OVER edition AND data_lines - count(*) OVER edition <= 10
