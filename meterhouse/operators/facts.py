@@ -58,7 +58,8 @@ def assign_trip_ids(facts: DataFrame, after: int, tasks: int) -> DataFrame:
     id r * tasks + t past ``after``, which needs no coordination and leaves few gaps. A retried task may order its
     rows differently: write the result as it is, and take the ids from the rows as read back.
     """
-    ranged = with_key_hash(facts).repartitionByRange(tasks, "pickup_datetime_id", "key_hash")
+    order = ["pickup_datetime_id", "key_hash"]
+    ranged = with_key_hash(facts).repartitionByRange(tasks, *order) if tasks > 1 else facts.coalesce(1)
     row_in_task = f"monotonically_increasing_id() % {2**33}"
     return ranged.withColumn("trip_id", F.expr(f"{row_in_task} * {tasks} + spark_partition_id() + {after + 1}"))
 

@@ -20,7 +20,7 @@ from meterhouse.plans.audit import begin_load, complete_load, fail_load
 from meterhouse.plans.gold import Additions, extend_star, fact_totals
 from meterhouse.plans.setup import load_zones, require_lookups, star_for_loading
 from meterhouse.plans.summary import refresh_summary
-from meterhouse.schemas import FAILED, LOAD_LOG, SILVER, STAGE, SUCCESS, TableSpec
+from meterhouse.schemas import FACTS, FAILED, LOAD_LOG, SILVER, STAGE, SUCCESS, TableSpec
 from meterhouse.session import in_background, side_by_side
 from meterhouse.sources.csv_files import MAX_MALFORMED_LINES
 from meterhouse.sources.table import Draft
@@ -39,6 +39,7 @@ class Batch:
     clean: DataFrame
     candidates: DataFrame
     drafts: Mapping[TableSpec, Draft] = field(default_factory=dict)
+    known_empty: bool = False
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,9 @@ def prepare_clean(warehouse: Warehouse, clean: DataFrame) -> Batch:
 
 def prepare_staged(warehouse: Warehouse, staged: DataFrame, year: int) -> Batch:
     """Prepare staged rows, with a draft of silver, so that publishing them need not parse any text."""
-    silver = warehouse.table(SILVER).draft(clean_trips(staged, year))
-    return replace(prepare_clean(warehouse, silver.rows), drafts={SILVER: silver})
+    silver = warehouse.table(SILVER).draft(clean_trips(staged, year), totals=[F.expr("count(*) AS rows")])
+    batch = prepare_clean(warehouse, silver.rows)
+    return replace(batch, drafts={SILVER: silver}, known_empty=not silver.totals["rows"])
 
 
 def prepare_file(warehouse: Warehouse, path: str, name: str, year: int) -> Batch:
@@ -101,6 +103,8 @@ def publish_batch(warehouse: Warehouse, batch: Batch, load_id: int | None = None
     """Publish a batch's drafts, then add its new minutes and facts to the star schema."""
     for spec, draft in batch.drafts.items():
         warehouse.table(spec).replace(draft)
+    if batch.known_empty:
+        return Additions(warehouse.read(FACTS).select(*FACTS.columns).limit(0), facts_added=0, minutes_added=0)
     return extend_star(warehouse, batch.clean, batch.candidates, load_id)
 
 

@@ -166,7 +166,8 @@ class StoredTable:
             filed = filed.observe(observed, *totals)
         if order:
             filed = filed.sortWithinPartitions(*self.spec.partitions, *order)
-        filed.write.partitionBy(*self.spec.partitions).parquet(f"{self._data}/{folder}")
+        writer = filed.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*self.spec.partitions).parquet(f"{self._data}/{folder}")
         return Draft(folder, self._read([_Part(folder)]), observed.get if totals else {})
 
     def append(self, rows: DataFrame | Draft, notes: dict | None = None) -> DataFrame:
