@@ -10,6 +10,7 @@ from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ def link_near_duplicates(
     vectors = keyed.select(vector=vector_column)
     fingerprints = materialize(vectors.select("key", _fingerprint(F.col("vector")).alias("fingerprint")))
     distinct = distinct_values(fingerprints)
-    count, dimension = distinct.rows.agg(F.count("*"), F.coalesce(F.max("fingerprint.length"), F.lit(1))).first()
+    count, dimension = distinct.rows.agg(F.count("*"), F.expr("ifnull(mode(fingerprint.length, true), 1)")).first()
     vectors = vectors.join(distinct.side("key", "copies"), "key")
 
     sample = _sample(vectors, count, dimension, sample_size, seed)
@@ -59,7 +60,7 @@ def link_near_duplicates(
     index = MultiIndex.fit(sample, codewords, threshold, target_recall, seed)
 
     def cells_to_visit(some: pa.ListArray) -> pa.ListArray:
-        rows, cells = index.traverse(unit_rows(_as_matrix(some, dimension)))
+        rows, cells = index.traverse(_directions(some, dimension))
         upward = np.flatnonzero(cells >= cells[rows])
         return lists_of(cells[upward[np.argsort(rows[upward], kind="stable")]], np.bincount(rows[upward]))
 
@@ -84,7 +85,12 @@ def _sample(vectors: DataFrame, count: int, dimension: int, size: int, seed: int
     """The unit vectors whose keys hash lowest. An empty table gives one arbitrary direction."""
     place = F.xxhash64(F.lit(seed), "key") / 2.0**64 + 0.5
     drawn = vectors.where(place * count <= 2 * size).orderBy(place).limit(size).select("vector").toArrow()
-    return unit_rows(_as_matrix(drawn["vector"].combine_chunks(), dimension) if len(drawn) else np.ones((1, dimension)))
+    return _directions(drawn["vector"].combine_chunks(), dimension) if len(drawn) else np.eye(1, dimension)
+
+
+def _directions(vectors: pa.ListArray, dimension: int) -> np.ndarray:
+    """What the index sees of vectors: as many components as most of them have, so that a freak cannot inflate it."""
+    return unit_rows(_as_matrix(pc.list_slice(vectors, 0, dimension), dimension))
 
 
 def _as_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
@@ -97,12 +103,14 @@ def _as_matrix(vectors: pa.ListArray, dimension: int) -> np.ndarray:
 def _verify(threshold: float, members: pa.Table, limits: np.ndarray) -> np.ndarray:
     """The links of a tile's residents, whose cell has rank 0 for them, with all its members."""
     vectors = members["vector"].combine_chunks()
-    lengths, everyone = vectors.value_lengths().to_numpy(), np.arange(len(members))
-    matrix, residents = _as_matrix(vectors, lengths.max()), np.flatnonzero(members["rank"].to_numpy() == 0)
-    squares = (matrix**2).sum(axis=1)
+    lengths, is_resident = vectors.value_lengths().to_numpy(), members["rank"].to_numpy() == 0
     linked = np.zeros((len(members), len(members)), bool)
-    for some in np.array_split(residents, len(residents) * len(members) // _DISTANCES_PER_SLICE + 1):
-        cosines = matrix[some] @ matrix.T / np.sqrt(squares[some, None] * squares)
-        in_tile = (everyone < limits[some, None]) | (some[:, None] < limits)
-        linked[some] = in_tile & (cosines >= threshold) & (lengths[some, None] == lengths)
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        matrix, residents = _as_matrix(vectors.take(rows), length), np.flatnonzero(is_resident[rows])
+        squares = (matrix**2).sum(axis=1)
+        for some in np.array_split(residents, len(residents) * len(rows) // _DISTANCES_PER_SLICE + 1):
+            cosines = matrix[some] @ matrix.T / np.sqrt(squares[some, None] * squares)
+            in_tile = (rows < limits[rows[some], None]) | (rows[some, None] < limits[rows])
+            linked[np.ix_(rows[some], rows)] = in_tile & (cosines >= threshold)
     return linked

@@ -60,7 +60,7 @@ def test_a_third_of_all_rows_in_one_heap_is_searched_in_tiles(spark, no_broadcas
 def test_odd_vectors_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [INFINITY, 0.0], [1.0, -INFINITY]] * 2
     alike = [(30, [1.0, 0.0]), (30, [1.0, 0.0]), (None, [1e-300, 0.0]), (31, [1e300, 1.0])]
-    rows = [*enumerate(unusable), (20, [1.0, 0.0, 0.0]), (21, [-1.0, 0.0]), (22, [1.0]), *alike]
+    rows = [*enumerate(unusable), (20, [1.0, 0.0, 0.0]), (21, [-1.0, 0.0]), (22, [1.0] * 10**6), *alike]
     found = link_near_duplicates(with_clashing_columns(frame(spark, EMBEDDINGS, rows), "kept")).collect()
     expected = Counter([*[(vec_id, 0, True) for vec_id, _ in rows[:-4]], (30, 3, True), *[(30, 3, False)] * 3])
     assert Counter((row.component_id, row.n_links, row.kept) for row in found) == expected
