@@ -38,7 +38,8 @@ def extract_text(pages: DataFrame, html_column: str = "html") -> DataFrame:
 
 
 def render(html: str) -> str:
-    page = Page(html.removeprefix("﻿").replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
+    html = html.removeprefix("\N{BYTE ORDER MARK}")
+    page = Page(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", ""))
     return "\n".join(_Box(page).lines_of(page.root)).replace("\xa0", " ")
 
 

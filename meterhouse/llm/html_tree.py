@@ -18,6 +18,7 @@ BLOCKS = PARAGRAPHS | set(
     main nav section summary""".split()
 )
 TABLE_PARTS = CELLS | ROW_GROUPS | {"caption", "tr"}
+_FORMATTING = frozenset("a b big code em font i nobr s small strike strong tt u".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _NEVER_SHOWN = frozenset(
     "audio canvas datalist desc iframe noembed noframes noscript rp script style template title video".split()
@@ -121,7 +122,8 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> Element:
         for closed, scope in _IMPLIED_ENDS.get(tag, ()):
-            self._close(closed, scope)
+            if depth := self._depth_of(closed, scope):
+                del self._open[depth:]
         if tag in CELLS and self._depth_of({"tr"}, _TABLE_SCOPE) is None:
             self._start("tr", "")
         found = reversed(_ATTRIBUTE.findall(attributes))
@@ -138,16 +140,16 @@ class Page:
         return attributes.endswith("/") and (tag in foreign or self._depth_of(foreign, BLOCKS) is not None)
 
     def _end(self, tag: str) -> None:
-        if tag in TABLE_PARTS or tag == "table":
-            self._close({tag}, _TABLE_SCOPE)
-        elif not self._close({tag}, _SCOPE) and tag in ("br", "p"):
-            self._open[-1].children.append(Element(tag, {}))
-
-    def _close(self, tags, scope) -> bool:
-        depth = self._depth_of(tags, scope)
-        if depth is not None:
+        scope = _TABLE_SCOPE if tag in TABLE_PARTS or tag == "table" else _SCOPE
+        depth = self._depth_of(HEADINGS if tag in HEADINGS else {tag}, () if tag == "template" else scope)
+        if depth is None:
+            if tag in ("br", "p"):
+                self._open[-1].children.append(Element(tag, {}))
+        elif tag in _FORMATTING:
+            # Misnested formatting, as in <b><p>one</b> line</p>, leaves what is open within it open.
+            del self._open[depth]
+        else:
             del self._open[depth:]
-        return depth is not None
 
     def _depth_of(self, tags, scope) -> int | None:
         for depth in range(len(self._open) - 1, 0, -1):

@@ -18,7 +18,7 @@ from tests.builders import frame
 from tests.llm.corpus import assert_passed_through, documents, prose, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
-AWKWARD = [*"abe's\n\n   \t\r.,-=01é漢😀\xa0 \x1c\x85", "'ll", " the", "<|endoftext|>"]
+AWKWARD = [*"abe's\n\n   \t\r.,-=01é漢😀\xa0\N{EM SPACE}\x1c\x85", "'ll", " the", "<|endoftext|>"]
 
 
 def merged_by_rank(piece: bytes, ranks: dict) -> list[int]:

@@ -14,6 +14,7 @@ LAYOUTS = {
     "block spacing": ("<h1>T</h1>a<div>b</div><div><div>c</div></div><p>d</p><p></p>e", "T\n\na\nb\nc\n\nd\n\ne"),
     "line breaks": ("<br>a<br>b<br><br>c</br>d<br><p>e<br><br>", "a\nb\n\nc\nd\n\ne"),
     "implied paragraph ends": ("<p hidden>a<p><b>b<div>c</div>d</p>e", "b\n\nc\nd\n\ne"),
+    "misnested ends": ("<b><p>a</b>b</p><h1>c</h2>d<template><td>x</template>e", "ab\n\nc\n\nde"),
     "preformatted": ("a<pre>\n  x <b>y</b>\n\n\tz\n</pre>b", "a\n\n  x y\n\n\tz\n\nb"),
     "nested lists": ("<ul><li>a<ol start=9><li>b<br>c<li>d</ol><li>e</ul>", "- a\n  9. b\n     c\n  10. d\n- e"),
     "list numbers": ("<ol><li>a<li hidden>x<li>b<li value=7>c<li>d</ol>", "1. a\n2. b\n7. c\n8. d"),
