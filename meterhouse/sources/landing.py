@@ -54,7 +54,7 @@ def _write_parts(lines: DataFrame, path: str, *folders: str) -> None:
     every_part = F.sequence(F.lit(0), F.col("parts") - 1)
     own_part = F.array(F.pmod(F.xxhash64("line_id"), "parts"))
     # CSV readers pass over a blank header and would take the first trip for it.
-    blank_header = is_header & F.col("line_text").rlike(r"^[\x00-\x20﻿]*\z")
+    blank_header = is_header & F.col("line_text").rlike(r"^[\x00-\x20\x{FEFF}]*\z")
     (
         lines.select(
             *folders,

@@ -29,11 +29,17 @@ REJECT_RATES = TableSpec(
 )
 
 ATTEMPTS_PER_RANGE = 2**16
+
+
+def _id_range() -> Column:
+    return F.expr(f"load_id div {ATTEMPTS_PER_RANGE}")
+
+
 LOAD_DURATIONS = TableSpec(
     "control",
     "load_durations",
     {"load_id": BIGINT, "started_at": WALLCLOCK, "ended_at": WALLCLOCK, "outcome": TEXT, "duration_seconds": BIGINT},
-    partitions={"id_range": lambda: _id_range()},
+    partitions={"id_range": _id_range},
 )
 
 
@@ -70,10 +76,6 @@ def start_load_durations(warehouse: Warehouse, inbox: str, every: str | None = N
     return start_stream(warehouse, "load_durations", arrivals, upsert, every)
 
 
-def _id_range() -> Column:
-    return F.expr(f"load_id div {ATTEMPTS_PER_RANGE}")
-
-
 def _add_to_rates(rates: DataFrame, clean: DataFrame, rejected: DataFrame) -> DataFrame:
     return (
         rates.drop("reject_share")
