@@ -7,11 +7,14 @@ lists. Spark brings together the documents for which that is possible, and Divid
 2. Each is indexed under a *prefix*: its first n - T + k shingles in hash order. Two linked documents share at
    least k prefix shingles, where k is that of the one whose prefix ends first. Most documents have too many
    prefix shingles to themselves for that, and are done with after one count.
-3. Each remaining document sets its k - 1 longest prefix lists aside. If its prefix ends first, a partner must be
-   on one of the others. So frequent phrases bring no documents together unless a text consists of them.
-4. Documents of a fitting size on such a short list go to that list's *home*, its lowest document. Near copies
-   share hundreds of lists but hardly more than one home, so their sets travel about once.
-5. Each home indexes the whole sets of its members and runs the T-occurrence search, a large one in tiles.
+3. Each remaining document merges the members of its short prefix lists. A partner must be on so many of them that
+   its long lists could make up k. The document and such partners go to a *home*, the lowest among them.
+4. With k or more long lists, as in a large group of near copies, it sets the k - 1 longest aside instead. A partner
+   is on one of the other lists, and each sends its members of a fitting size to its lowest one as their home. Near
+   copies share hundreds of lists but few homes, and frequent phrases matter only to texts that consist of them.
+5. At a low threshold, where k is under half of a prefix, a passage of modest length would suffice for that. The few
+   documents with a home then take steps 3 and 4 again, with their whole sets as prefixes and k = T.
+6. Each home indexes the whole sets of its members and runs the T-occurrence search, a large one in tiles.
    A link counts only in the lowest home that both its ends have.
 """
 
@@ -20,7 +23,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -38,6 +41,8 @@ BLOCK_SHINGLES = 750_000
 _LOAD_PER_MEMBER = 2_500
 # k, the shingles that linked prefixes must share, in percent of n.
 _SHARED_PERCENT = 10
+# A list up to this length is short: each of its members is told all the others.
+_SHORT_LIST = 16
 
 
 @dataclass(frozen=True)
@@ -51,16 +56,11 @@ class Similarity:
         if self.width < 1 or not 0 < self.percent <= 100:
             raise ValueError("a shingle needs at least one word, and the similarity a percentage from 1 to 100")
 
-    def shingle_sets(self, texts: pa.Array) -> pa.ListArray:
-        """Each text's distinct shingles, as ascending 64-bit hashes."""
-        sets = self._sets(texts)
-        return lists_of(np.concatenate(sets), [len(shingles) for shingles in sets])
-
-    def profile(self, texts: pa.Array) -> pa.StructArray:
+    def profile(self, texts: pa.Array, shared_percent: int) -> pa.StructArray:
         """Each set's size, fingerprint and prefix, its k, and the most prefix shingles it may have to itself."""
         sets = self._sets(texts)
         sizes = np.array([len(shingles) for shingles in sets], np.int64)
-        overlap, shared_percent = _share(sizes, self.percent), min(_SHARED_PERCENT, self.percent)
+        overlap, shared_percent = _share(sizes, self.percent), min(shared_percent, self.percent)
         lengths = sizes - overlap + _share(sizes, shared_percent)
         return struct_of(
             n_shingles=sizes,
@@ -85,6 +85,7 @@ class Similarity:
         return linked
 
     def _sets(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's distinct shingles, as ascending 64-bit hashes."""
         (words, _), offsets = word_hashes(pc.ascii_lower(texts))
         shingles, sets = over_windows(words, self.width).view(np.int64), []
         for start, stop in zip(offsets.tolist(), offsets[1:].tolist()):
@@ -127,19 +128,16 @@ def drop_near_duplicates(
 
 def _classes(keyed: Keyed, text_column: str, similarity: Similarity, block_shingles: int) -> DataFrame:
     texts = keyed.select(text=text_column)
-    fields = "n_shingles bigint, fingerprint binary, prefix array<bigint>, must_share bigint, most_private bigint"
-    profile = sliced_udf(texts.sparkSession, similarity.profile, fields)
-    profiles = materialize(texts.select("key", profile("text").alias("profile")).select("key", "profile.*"))
+    profiles = _profiles(texts, similarity, _SHARED_PERCENT)
     distinct = distinct_values(profiles)
     sets = profiles.join(distinct.side("key", "copies"), "key")
-
     homed = measure(_homes(sets.join(measured_side(_loners(sets)), "key", "left_anti"), similarity.percent))
-    shingle_sets = sliced_udf(texts.sparkSession, similarity.shingle_sets, "array<bigint>")
-    members = (
-        texts.join(homed.side(), "key")
-        .select("key", "copies", "homes", shingle_sets("text").alias("shingles"))
-        .withColumn("group", F.explode("homes"))
-    )
+
+    whole_sets = _profiles(texts.join(homed.side("key", "copies"), "key"), similarity, 100)
+    if _SHARED_PERCENT < 100 - similarity.percent:
+        homed = measure(_homes(whole_sets, similarity.percent))
+    members = whole_sets.selectExpr("key", "prefix AS shingles").join(homed.side("key", "copies", "homes"), "key")
+    members = members.withColumn("group", F.explode("homes"))
     # A document that fills a block alone must not call for many more, which would all be empty.
     load = F.least(F.col("n_shingles") + _LOAD_PER_MEMBER, F.lit(block_shingles))
     loads = homed.rows.select(F.explode("homes").alias("group"), load.alias("load"))
@@ -147,6 +145,17 @@ def _classes(keyed: Keyed, text_column: str, similarity: Similarity, block_shing
     return link_classes(keyed, profiles.select("key", "n_shingles", "fingerprint"), distinct.rows, tiles)
 
 
+def _profiles(texts: DataFrame, similarity: Similarity, shared_percent: int) -> DataFrame:
+    """Store the rows with a profile in place of their ``text``."""
+
+    def profile(some: pa.Array) -> pa.StructArray:
+        return similarity.profile(some, shared_percent)
+
+    fields = "n_shingles bigint, fingerprint binary, prefix array<bigint>, must_share bigint, most_private bigint"
+    profiled = texts.withColumn("text", sliced_udf(texts.sparkSession, profile, fields)("text"))
+    return materialize(profiled.select("*", "text.*").drop("text"))
+
+
 def _loners(sets: DataFrame) -> DataFrame:
     """The keys of the sets with too many prefix shingles that no other prefix has."""
     postings = sets.select("key", F.explode("prefix").alias("shingle"))
@@ -156,28 +165,53 @@ def _loners(sets: DataFrame) -> DataFrame:
 
 
 def _homes(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that are on a list which is short for some set of a fitting size, with the ``homes`` of those lists."""
-    postings = sets.select("key", "copies", "n_shingles", "must_share", F.explode("prefix").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("key").alias("home"))
-    entries = join_own_groups(postings, lists.where(F.col("length") > 1), ["shingle"], "length")
-    listed = materialize(
-        entries.groupBy("key", "copies", "n_shingles", "must_share").agg(
-            F.sort_array(F.collect_list(F.struct("length", "shingle", "home")), asc=False).alias("lists")
-        )
-    )
-    short = F.slice(F.col("lists.shingle"), F.col("must_share").cast("int"), F.size("lists"))
+    """The sets that may link with another, and the ``homes`` at which they meet all such."""
+    listed, size = materialize(_with_lists(sets)), F.col("n_shingles")
+    parties = listed.where("short_hits > 0 AND size(party) > 1")
+    invited = parties.select(F.explode("party").alias("key"), F.array_min("party").alias("home"))
+
+    not_aside = F.slice(F.col("lists.shingle"), F.col("must_share").cast("int"), F.size("lists"))
     wanted = (
-        listed.select("n_shingles", F.explode(short).alias("shingle"))
+        listed.where("short_hits <= 0")
+        .select(size, F.explode(not_aside).alias("shingle"))
         .groupBy("shingle")
-        .agg(F.min("n_shingles").alias("smallest"), F.max("n_shingles").alias("largest"))
+        .agg(F.min(size).alias("smallest"), F.max(size).alias("largest"))
     )
-    size = F.col("n_shingles")
-    return (
-        listed.select("key", "copies", "n_shingles", F.inline("lists"))
+    summoned = (
+        listed.select("key", size, F.inline("lists"))
         .join(measured_side(wanted), "shingle")
         .where((size * 100 >= F.col("smallest") * percent) & (size * percent <= F.col("largest") * 100))
-        .groupBy("key", "copies", "n_shingles")
-        .agg(F.collect_set("home").alias("homes"))
+    )
+    homes = invited.union(summoned.select("key", "home")).groupBy("key").agg(F.collect_set("home").alias("homes"))
+    return listed.select("key", "copies", size).join(homes, "key")
+
+
+def _with_lists(sets: DataFrame) -> DataFrame:
+    """Each set's shared prefix ``lists``, longest first, and its ``party``: who is on ``short_hits`` short ones."""
+    postings = sets.select("key", F.explode("prefix").alias("shingle"))
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("key").alias("home"))
+    entries = join_own_groups(postings, lists.where(F.col("length") > 1), ["shingle"], "length", salt_by="key")
+    is_short = F.col("length") <= _SHORT_LIST
+    # Each entry of a long list is a window of its own, so a frequent shingle is never gathered in one task.
+    members = F.collect_list(F.when(is_short, F.col("key"))).over(
+        Window.partitionBy("shingle", F.when(~is_short, F.col("key")))
+    )
+
+    def is_frequent(key: Column, index: Column) -> Column:
+        return key == F.get("merged", (index + F.col("short_hits") - 1).cast("int"))
+
+    return (
+        entries.withColumn("members", members)
+        .groupBy("key")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("length", "shingle", "home")), asc=False).alias("lists"),
+            F.sort_array(F.flatten(F.collect_list("members"))).alias("merged"),
+            F.count_if(~is_short).alias("n_long"),
+        )
+        .join(sets.select("key", "copies", "n_shingles", "must_share"), "key")
+        .withColumn("short_hits", F.col("must_share") - F.col("n_long"))
+        .withColumn("party", F.array_distinct(F.filter("merged", is_frequent)))
+        .drop("merged", "n_long")
     )
 
 
