@@ -16,6 +16,19 @@ from meterhouse.llm.fragments import SPLIT_PATTERN, TOKENIZER_SLICE_BYTES, Fragm
 from meterhouse.llm.tasks import sliced_udf, struct_of
 from meterhouse.llm.transducers import BpeTransducer, StreamDecoder, parse_ranks
 
+# The letters and digits that Unicode gained after version 16.0. The tokenizer libraries take them for punctuation.
+_RECENT_CODE_POINTS = """558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686
+16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2
+1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5
+1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F""".split()
+_RECENT_AS_PUNCTUATION = {
+    code_point: "#"
+    for first, _, last in (span.partition("-") for span in _RECENT_CODE_POINTS)
+    for code_point in range(int(first, 16), int(last or first, 16) + 1)
+}
+_PIECE = regex.compile(SPLIT_PATTERN)
+
 
 def encode_texts(documents: DataFrame, ranks_path: str, text_column: str = "text") -> DataFrame:
     """Add ``token_ids``."""
@@ -58,7 +71,6 @@ class Codec:
     def __init__(self, rank_file: bytes):
         self._ranks = parse_ranks(rank_file)
         self._transducer = BpeTransducer(self._ranks)
-        self._split = regex.compile(SPLIT_PATTERN).findall
         self._cache = FragmentCache(self._encode_fragments)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
@@ -80,11 +92,19 @@ class Codec:
 
     def _encode_fragment(self, fragment: str) -> list[int]:
         ids = []
-        for piece in self._split(fragment):
+        for piece in _split(fragment):
             ids += self._transducer.encode(piece.encode())
         return ids
 
 
+def _split(text: str) -> list[str]:
+    """The matches of the split pattern, by the Unicode tables of the tokenizer libraries."""
+    masked = text if text.isascii() else text.translate(_RECENT_AS_PUNCTUATION)
+    if masked == text:
+        return _PIECE.findall(text)
+    return [text[piece.start() : piece.end()] for piece in _PIECE.finditer(masked)]
+
+
 @lru_cache(maxsize=1)
 def _codec(rank_file: bytes) -> Codec:
     """A worker keeps the states that it has built from one task to the next."""

@@ -5,6 +5,7 @@ from random import Random
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -53,6 +54,15 @@ def test_ids_equal_the_librarys_while_the_caches_overflow(name, monkeypatch):
         assert codec.decode(ids).to_pylist() == texts
 
 
+def test_letters_and_digits_of_recent_unicode_versions_split_as_in_the_library(library_ids):
+    known = regex.findall(r"[\p{L}\p{N}]", "".join(map(chr, range(0x40000))))
+    recent = [character for character in known if not character.isprintable()]
+    texts = [f"{character}'s" for character in recent] + ["a\u088f's 1\U00011de0'll é\U000323b0\U000323b1!'d"]
+    codec = Codec(Path(tokenizer_file(RANKS_FILE)).read_bytes())
+    encoded = codec.encode(pa.array(texts)).to_pylist()
+    assert sum(ids != library_ids(text) for text, ids in zip(texts, encoded)) == 0
+
+
 def test_the_lookahead_does_not_grow_with_the_input(ranks):
     transducer, lookaheads = BpeTransducer(ranks), []
     for repeats in (400, 20_000):
