@@ -4,6 +4,8 @@ import re
 from dataclasses import dataclass, field
 from html import unescape
 
+from meterhouse.llm.html_style import SCREEN_MEDIA, StyleSheets
+
 # Deeper elements become siblings, as in browsers. No text is lost, and rendering can recurse.
 MAX_DEPTH = 120
 
@@ -55,8 +57,6 @@ _MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_DECLARATION = re.compile(r"(?<![\w-])([\w-]++)\s*+:\s*+([\w-]++)")
-_CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 
 
 @dataclass(slots=True)
@@ -67,11 +67,11 @@ class Element:
 
 
 class Page:
-    """A parsed page: its ``root``, and the rules of its style sheets whose selector is one tag, class or id."""
+    """A parsed page: its ``root`` and its style sheets."""
 
     def __init__(self, html: str):
         self.root = Element("body", {})
-        self._rules: dict[str, dict[str, str]] = {}
+        self._sheets = StyleSheets()
         self._open = [self.root]
         at = 0
         while markup := _MARKUP.search(html, at):
@@ -95,13 +95,7 @@ class Page:
         if tag in _NEVER_SHOWN:
             return {"display": "none"}
         style = {"display": "none"} if "hidden" in attributes or tag == "dialog" and "open" not in attributes else {}
-        style |= self._rules.get(tag, {})
-        if attributes:
-            for name in attributes.get("class", "").split():
-                style |= self._rules.get(f".{name}", {})
-            style |= self._rules.get(f"#{attributes.get('id', '')}", {})
-            style |= _declarations(attributes.get("style", ""))
-        return style
+        return style | self._sheets.style(tag, attributes)
 
     def _add_text(self, text: str) -> None:
         if text:
@@ -109,16 +103,8 @@ class Page:
 
     def _add_raw_text(self, element: Element, text: str) -> None:
         element.children.append(_unescape(text) if element.tag == "textarea" else text)
-        if element.tag != "style" or element.attributes.get("media", "all") not in ("all", "screen"):
-            return
-        depth = 0
-        for rule in _CSS_COMMENT.sub("", text).split("}"):
-            *selectors, body = rule.split("{")
-            # A rule inside another, such as one for print, need not apply.
-            if depth == 0 and len(selectors) == 1:
-                for selector in selectors[0].split(","):
-                    self._rules.setdefault(selector.strip(), {}).update(_declarations(body))
-            depth = max(depth + len(selectors) - 1, 0)
+        if element.tag == "style" and element.attributes.get("media", "all") in SCREEN_MEDIA:
+            self._sheets.add(text)
 
     def _start(self, tag: str, attributes: str) -> Element:
         for closed, scope in _IMPLIED_ENDS.get(tag, ()):
@@ -160,10 +146,6 @@ class Page:
         return None
 
 
-def _declarations(css: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(css.lower())) if css else {}
-
-
 def _unescape(text: str) -> str:
     try:
         return unescape(text)

@@ -42,6 +42,26 @@ LAYOUTS = {
         "<i class='k x'>x</i><i id=y>y</i><span class=b>b</span><i class=c>c</i>",
         "b\nc",
     ),
+    "the later rule wins, whatever the order of the classes": (
+        "<style>.button{display:inline} .off{display:none}</style>a<i class='off button'>x</i><i class='button off'>y",
+        "a",
+    ),
+    "the more specific rule wins": (
+        "<style>.tab.open{display:block} #b{display:block} .tab, DIV[data-ad]{display:none}</style>"
+        "<i class='tab open'>a</i><i class=tab>x</i><i class=tab id=b>b</i><div data-ad>y</div><i data-ad>c</i>",
+        "a\nb\nc",
+    ),
+    "an important rule beats the element's own style": (
+        "<style>.x{display:none !important} .x{display:block} #a{display:none}</style><i class=x style=display:block>x"
+        "</i><i id=a style=display:inline>a</i><i class=x style='display:inline!important;display:none'>b</i>",
+        "ab",
+    ),
+    "rules after a statement and for the screen": (
+        "<style>@charset 'utf-8'; .x{display:none} @media screen{.y{display:none}} i:hover, b i{display:none}</style>"
+        "<i class=x>x</i><i class=y>y</i><i>a</i>",
+        "a",
+    ),
+    "broken and endless style sheets": ("<style>}}" + "{" * 50_000 + "i" * 200_000 + "</style><i>a</i>", "a"),
     "closed details": ("<details><summary>a</summary>x</details><details open>b</details><dialog>y</dialog>", "a\nb"),
     "hidden rows": ("<table><tr hidden><td>xxxx<tr><td>a<td hidden>y<td>b</table>", "a  b"),
     "odd tags": ('<a title="1 > 0" href=x/>a</a><svg><desc/><text>b</text></svg></nothing>c<b class="', "abc"),
