@@ -13,7 +13,10 @@ from meterhouse.operators.joins import join_own_groups
 from meterhouse.session import materialize
 
 _QUOTE_MARKS = r"^(?:[ \t]{0,3}>)*+"
-_CODE_FENCE = r"^ {0,3}(?:```|~~~)"
+# As in Markdown, code ends at a bare fence of the same kind that is at least as long, or else with the text.
+_OPENING_FENCE = r" {0,3}+((?=(.))(?:`{3,}+(?![^`\n]*+`)|~{3,}+))"
+_CLOSING_FENCE = r"\n {0,3}+\1\2*+[ \t]*+(?![^\n])"
+_CODE_OR_LINE = rf"(?s)(?<![^\n])(?:{_OPENING_FENCE}.*?(?:{_CLOSING_FENCE}|\z)|[^\n]*+)"
 # How mail programs end the line that introduces a quote, in English, German, French and Spanish.
 _ATTRIBUTION = r"(?:\bwrote|\bwrites|\bschrieb[^:]{0,80}|a écrit|escribió) ?:\s*$"
 _SENTENCE_END = r"[.!?]\s|\n[ \t]*\n"
@@ -89,17 +92,21 @@ def format_conversations(messages: DataFrame, messages_per_part: int = 64) -> Da
 
 def parse_quotes(messages: DataFrame) -> DataFrame:
     """Strip the quotes from ``text``, and add ``quote_depth`` and the hashed ``passages`` of every level."""
-    fences = F.array_compact(F.transform("lines", lambda line, index: F.when(line.rlike(_CODE_FENCE), index)))
+    blocks = F.regexp_extract_all(F.replace("text", F.lit("\r\n"), F.lit("\n")), F.lit(_CODE_OR_LINE), 0)
 
-    def with_depth(line: Column, index: Column) -> Column:
-        in_code = F.size(F.filter("fences", lambda fence: fence < index)) % 2 == 1
-        marks = F.when((F.size("fences") > 0) & in_code, "").otherwise(F.regexp_extract(line, _QUOTE_MARKS, 0))
-        depth, body = F.regexp_count(marks, F.lit(">")), F.substr(line, F.length(marks) + 1)
+    def with_depth(block: Column) -> Column:
+        marks = F.regexp_extract(block, _QUOTE_MARKS, 0)
+        depth, body = F.regexp_count(marks, F.lit(">")), F.substr(block, F.length(marks) + 1)
         return F.struct(depth.alias("depth"), body.alias("body"))
 
+    def lines_of(block: Column) -> Column:
+        return F.transform(F.split(block["body"], "\n"), lambda body: block.withField("body", body))
+
     def is_content(line: Column, index: Column) -> Column:
-        following = F.coalesce(F.get("lines", index + 1)["depth"], F.lit(0))
-        return ~((following > line["depth"]) & line["body"].rlike(_ATTRIBUTION))
+        following, after_next = F.get("lines", index + 1), F.get("lines", index + 2)
+        is_gap = (following["depth"] == line["depth"]) & (F.trim(following["body"]) == "")
+        introduced = F.coalesce(F.when(is_gap, after_next["depth"]), following["depth"], F.lit(0))
+        return ~((introduced > line["depth"]) & line["body"].rlike(_ATTRIBUTION))
 
     def passages_at(depth: Column) -> Column:
         # Sentences survive new line breaks in a quote, and lines a lack of full stops.
@@ -113,14 +120,12 @@ def parse_quotes(messages: DataFrame) -> DataFrame:
 
     own_text = F.btrim(F.array_join(F.filter("lines", lambda line: line["depth"] == 0)["body"], "\n"), F.lit(" \t\n"))
     return (
-        messages.withColumn("lines", F.split("text", r"\r?\n"))
-        .withColumn("fences", fences)
-        .withColumn("lines", F.transform("lines", with_depth))
+        messages.withColumn("lines", F.flatten(F.transform(F.transform(blocks, with_depth), lines_of)))
         .withColumn("lines", F.filter("lines", is_content))
         .withColumn("quote_depth", F.array_max("lines.depth"))
         .withColumn("passages", F.flatten(F.transform(F.array_distinct("lines.depth"), passages_at)))
         .withColumn("text", F.when(F.col("quote_depth") > 0, own_text).otherwise(F.col("text")))
-        .drop("lines", "fences")
+        .drop("lines")
     )
 
 

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from meterhouse.llm.quotations import format_conversations, link_quotes
+from meterhouse.llm.quotations import format_conversations, link_quotes, parse_quotes
 from meterhouse.session import materialize
 from tests.builders import frame
 from tests.llm.corpus import prose, with_clashing_columns
@@ -96,3 +96,32 @@ def test_random_reply_trees_come_out_depth_first(spark, no_broadcasts):
 
 def test_an_empty_table_stays_empty(spark):
     assert format_conversations(link_quotes(frame(spark, TURNS, []))).collect() == []
+
+
+def stripped(spark, texts) -> list[str]:
+    messages = parse_quotes(frame(spark, "number int, text string", list(enumerate(texts))))
+    return [text for _, text in sorted(messages.select("number", "text").collect())]
+
+
+def test_code_ends_only_at_a_matching_fence(spark):
+    own_texts = {
+        "```\n~~~\n> prompt\n```\n> quote\nreply": "```\n~~~\n> prompt\n```\nreply",
+        "````md\n```\n> prompt\n```\n````` \n> quote": "````md\n```\n> prompt\n```\n`````",
+        "```inline``` code\n> quote\nreply": "```inline``` code\nreply",
+        "```\r\n```\r\n> quote\r\n\r\nreply 😀\r\n": "```\n```\n\nreply 😀",
+        "> quote\n~~~\n> never closed\n": "~~~\n> never closed",
+    }
+    assert stripped(spark, own_texts) == list(own_texts.values())
+
+
+def test_an_attribution_goes_with_its_quote_across_an_empty_line(spark):
+    own_texts = {
+        "Yes.\n\nOn Monday, Odo wrote:\n\n> Ready?": "Yes.",
+        "> Who?\nOdo wrote:\n\nA poem": "Odo wrote:\n\nA poem",
+    }
+    assert stripped(spark, own_texts) == list(own_texts.values())
+
+
+def test_a_long_text_with_very_many_code_blocks_is_parsed_whole(spark):
+    code = "```\n> prompt\n```\n" * 30_000 + "~~~\n" + "> prompt\n" * 30_000 + "~~~"
+    assert stripped(spark, [f"{code}\n> quote"]) == [code]
