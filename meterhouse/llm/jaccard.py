@@ -43,6 +43,8 @@ _LOAD_PER_MEMBER = 2_500
 _SHARED_PERCENT = 10
 # A list up to this length is short: each of its members is told all the others.
 _SHORT_LIST = 16
+# A longer list than this is never gathered in one task, even if the long ones are too many to broadcast.
+_GATHERED_LIST = 10_000
 
 
 @dataclass(frozen=True)
@@ -189,30 +191,50 @@ def _homes(sets: DataFrame, percent: int) -> DataFrame:
 def _with_lists(sets: DataFrame) -> DataFrame:
     """Each set's shared prefix ``lists``, longest first, and its ``party``: who is on ``short_hits`` short ones."""
     postings = sets.select("key", F.explode("prefix").alias("shingle"))
-    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("key").alias("home"))
-    entries = join_own_groups(postings, lists.where(F.col("length") > 1), ["shingle"], "length", salt_by="key")
-    is_short = F.col("length") <= _SHORT_LIST
-    # Each entry of a long list is a window of its own, so a frequent shingle is never gathered in one task.
-    members = F.collect_list(F.when(is_short, F.col("key"))).over(
-        Window.partitionBy("shingle", F.when(~is_short, F.col("key")))
-    )
+    merged = F.flatten(F.transform("short", lambda each: F.flatten(F.array_repeat(each["members"], each["times"]))))
 
     def is_frequent(key: Column, index: Column) -> Column:
         return key == F.get("merged", (index + F.col("short_hits") - 1).cast("int"))
 
+    is_short = F.col("length") <= _SHORT_LIST
     return (
-        entries.withColumn("members", members)
+        _list_entries(postings)
         .groupBy("key")
         .agg(
             F.sort_array(F.collect_list(F.struct("length", "shingle", "home")), asc=False).alias("lists"),
-            F.sort_array(F.flatten(F.collect_list("members"))).alias("merged"),
+            F.collect_list(F.when(is_short, F.struct("members", "times"))).alias("short"),
             F.count_if(~is_short).alias("n_long"),
         )
+        .withColumn("merged", F.sort_array(merged))
         .join(sets.select("key", "copies", "n_shingles", "must_share"), "key")
         .withColumn("short_hits", F.col("must_share") - F.col("n_long"))
         .withColumn("party", F.array_distinct(F.filter("merged", is_frequent)))
-        .drop("merged", "n_long")
+        .drop("short", "merged", "n_long")
+    )
+
+
+def _list_entries(postings: DataFrame) -> DataFrame:
+    """A row for each member of each shared list, with the list's ``length`` and its lowest member, the ``home``.
+
+    A short list also names its ``members``. Near copies are together on hundreds of lists, so short ones with
+    the same members travel as one, under their lowest ``shingle``, which counts so many ``times``.
+    """
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("length"), F.min("key").alias("home"))
+    long = measure(lists.where(F.col("length") > _SHORT_LIST))
+    ungathered = long if long.is_small else measure(long.rows.where(F.col("length") > _GATHERED_LIST))
+    short = (
+        postings.join(ungathered.side("shingle"), "shingle", "left_anti")
+        # Bare postings are smaller than the lists of one that tasks would make of them before the shuffle.
+        .repartition("shingle")
+        .groupBy("shingle")
+        .agg(F.sort_array(F.collect_list("key")).alias("members"))
+        .where(F.size("members").between(2, _SHORT_LIST))
+        .groupBy("members")
+        .agg(F.min("shingle").alias("shingle"), F.count("*").cast("int").alias("times"))
+        .selectExpr("*", "size(members) AS length", "members[0] AS home", "explode(members) AS key")
     )
+    on_long = join_own_groups(postings, long, ["shingle"], "length", salt_by="key")
+    return on_long.unionByName(short, allowMissingColumns=True)
 
 
 def _share_a_lower_home(members: pa.Table) -> np.ndarray:

@@ -39,6 +39,8 @@ from meterhouse.sources.warehouse import Warehouse
 
 # At some 50 bytes a fact, this makes files of about 200 MB.
 FACTS_PER_FILE = 4_000_000
+# Where files of that size would leave cores idle, they may be planned as small as this.
+_LEAST_FACTS_PER_FILE = 1_000_000
 
 ZONES_AWAITING_TRIPS = TableSpec("control", "zones_awaiting_trips", {ZONES.key: BIGINT})
 
@@ -143,14 +145,17 @@ def restate_months(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
 def compact_facts(warehouse: Warehouse, facts_per_file: int = FACTS_PER_FILE) -> DataFrame:
     """Rewrite the facts into even files in pickup order, and return each month's control totals.
 
-    A busy month gets many files, each written by a task of its own. The old files stay in use unless the
-    new ones match them in every total, among them a checksum of all values.
+    A busy month gets many files, each sorted and written by a task of its own. A task holds about ``facts_per_file``
+    facts at most, and fewer while there are cores to share them. The old files stay in use unless the new ones
+    match them in every total, among them a checksum of all values.
     """
     table = warehouse.table(FACTS)
     facts = table.read()
     expected = checkpoint(_control_totals(facts).drop("file_count"))
     sizes = dict(expected.select("pickup_month", "trips").collect())
-    draft = table.draft(_one_task_per_file(facts, sizes, facts_per_file), order=["pickup_datetime_id"])
+    per_core = ceil(sum(sizes.values()) / warehouse.spark.sparkContext.defaultParallelism)
+    per_file = min(facts_per_file, max(per_core, _LEAST_FACTS_PER_FILE))
+    draft = table.draft(_one_task_per_file(facts, sizes, per_file), order=["pickup_datetime_id"])
     found = checkpoint(_control_totals(draft.rows))
     one_sided = found.drop("file_count").union(expected).groupBy(*expected.columns).count().where("count = 1")
     if not one_sided.isEmpty():

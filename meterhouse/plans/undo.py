@@ -10,9 +10,10 @@ from meterhouse.operators.facts import VALUE_COLUMNS, assign_trip_ids, candidate
 from meterhouse.operators.joins import measure
 from meterhouse.operators.load_log import load_history
 from meterhouse.plans.audit import UNDONE, Attempt, fail_load, standing_loads
-from meterhouse.plans.gold import distinct_months, fact_totals, require_valid_facts, writing_tasks
+from meterhouse.plans.gold import distinct_months, fact_totals, require_valid_facts, staged_copies, writing_tasks
 from meterhouse.plans.setup import star_for_loading
 from meterhouse.schemas import FACTS, LOAD_LOG
+from meterhouse.session import materialize
 from meterhouse.sources.warehouse import Warehouse
 
 
@@ -31,9 +32,9 @@ def undo_load(warehouse: Warehouse, load_id: int, delivered: DataFrame, year: in
     table, is_undone = warehouse.table(FACTS), F.col("load_id").eqNullSafe(load_id)
     removed = measure(table.read().where(is_undone))
     later = measure(_loads_after(warehouse, attempt))
-    redelivered = clean_trips(delivered, year).join(later.side(), "source_file")
-    successors = candidate_facts_by_file(redelivered, star_for_loading(warehouse), file="load_id")
-    successors = successors.join(removed.side("trip_key"), "trip_key", "left_semi")
+    redelivered = clean_trips(staged_copies(delivered.join(later.side(), "source_file"), removed.rows), year)
+    # Stored first, or choosing the ranges of the writing tasks would compute them a second time.
+    successors = materialize(candidate_facts_by_file(redelivered, star_for_loading(warehouse), file="load_id"))
     draft = table.draft(assign_trip_ids(successors, fact_totals(warehouse).last_trip_id, writing_tasks(removed.rows)))
     require_valid_facts(warehouse, draft.rows)
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from meterhouse.llm.divide_skip import InvertedLists, merge_skip
-from meterhouse.llm.jaccard import Similarity, drop_near_duplicates, jaccard_join
+from meterhouse.llm.jaccard import Similarity, _with_lists, drop_near_duplicates, jaccard_join
 from meterhouse.llm.links import connected_components
 from tests.builders import frame
 from tests.llm.corpus import (
@@ -88,6 +88,14 @@ def test_tiny_tiles_and_shuffled_joins_change_nothing(spark, no_broadcasts):
     assert sorted(map(tuple, found)) == brute_force(dict(enumerate(texts)), Similarity(5, 80))
 
 
+def test_short_lists_with_the_same_members_travel_as_one_and_count_in_full(spark):
+    prefixes = {1: range(200), 2: range(200), 3: range(51, 251)}
+    rows = [(key, list(prefix), 1, 200, 150) for key, prefix in prefixes.items()]
+    sets = frame(spark, "key bigint, prefix array<bigint>, copies bigint, n_shingles bigint, must_share bigint", rows)
+    found = {row.key: ([each.length for each in row.lists], row.party) for row in _with_lists(sets).collect()}
+    assert found == {1: ([3, 2], [1, 2]), 2: ([3, 2], [1, 2]), 3: ([3], [])}
+
+
 def test_odd_texts_and_a_pair_exactly_at_the_threshold(spark):
     long, twelve = prose(Random(1), 200_000), "a b c d e f g h i j k l"
     texts = [None, None, "", " \t\n", "One", "oNE\r\n", "É", "é", "a\xa0b", "a b", twelve, twelve[:-2], twelve[4:]]

@@ -76,6 +76,12 @@ def test_every_key_has_a_key_month(spark):
     assert evaluate(spark, lambda _: keys.key_month(), "string", cases) == cases
 
 
+def test_key_months_end_at_their_bounds(spark):
+    outside = dict.fromkeys(["1900-00", "2199-13", "2199-14", "0000-00", "9999999", "-1", None], 0)
+    cases = {"1900-01": 190001, "2199-12": 219912, **outside}
+    assert evaluate(spark, lambda _: keys.key_month(), "string", cases) == cases
+
+
 @pytest.mark.parametrize("zone", ["UTC", "America/New_York", "Asia/Kathmandu"])
 def test_the_calendar_ignores_the_session_zone(spark, settings, zone):
     settings("spark.sql.session.timeZone", zone)

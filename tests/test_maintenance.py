@@ -83,6 +83,13 @@ def test_compaction_spreads_a_busy_month_over_even_files(warehouse, store):
     assert all(240 <= size <= 360 for size in sizes.values())
 
 
+def test_a_month_is_not_left_to_one_task_while_other_cores_are_idle(spark, warehouse, store, monkeypatch):
+    monkeypatch.setattr(maintenance, "_LEAST_FACTS_PER_FILE", 300)
+    store(*[fact(number) for number in range(1200)])
+    totals = maintenance.compact_facts(warehouse).select("trips", "file_count").collect()
+    assert totals == [(1200, min(4, spark.sparkContext.defaultParallelism))]
+
+
 def test_a_compaction_that_changes_a_value_is_not_published(warehouse, store, monkeypatch):
     store(fact(1), fact(2))
     monkeypatch.setattr(maintenance, "_one_task_per_file", lambda facts, *_: facts.withColumn("vendor_id", F.lit(9)))

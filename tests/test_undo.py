@@ -1,11 +1,12 @@
 import pytest
 
 from meterhouse.errors import WarehouseError
-from meterhouse.plans import backfill, gold
+from meterhouse.operators.cleaning import clean_trips
+from meterhouse.plans import backfill, gold, undo
 from meterhouse.plans.undo import undo_load
 from meterhouse.schemas import FACTS, LOAD_LOG
 from meterhouse.sources.trip_files import trip_file_name
-from tests.builders import staged, trip
+from tests.builders import column, fact, frame, staged, trip
 from tests.comparing import assert_same_rows
 
 # Each vendor has one trip, and each tip is the month of the file that brought that copy.
@@ -34,6 +35,28 @@ def test_an_undo_leaves_what_a_run_without_the_file_would_have(spark, warehouse)
     assert (set(warehouse.read(FACTS).collect()), warehouse.read(LOAD_LOG).count()) == (facts, events)
 
 
+def test_an_undo_cleans_only_later_copies_of_the_removed_trips(spark, warehouse, monkeypatch):
+    def clean_and_note(rows, year):
+        cleaned.extend(column(rows, "vendorid"))
+        return clean_trips(rows, year)
+
+    backlog, cleaned = staged(spark, trip(), *[trip(month=2, vendorid=vendor) for vendor in "1123"]), []
+    backfill.resume_backfill(warehouse, backlog, 2025)
+    monkeypatch.setattr(undo, "clean_trips", clean_and_note)
+    assert column(undo_load(warehouse, 1, backlog, 2025), "undo_action") == ["replaced"]
+    assert cleaned == ["1", "1"]
+
+
+@pytest.mark.parametrize("max_hashes", [0, 1, 3])
+def test_copies_are_found_in_sifted_months_and_in_whole_ones(spark, monkeypatch, max_hashes):
+    monkeypatch.setattr(gold, "_max_hashes", lambda _: max_hashes)
+    times = {month: (f"2025-0{month}-03 12:00:00", f"2025-0{month}-03 12:20:00") for month in "123"}
+    keys = [f"{'|'.join(times[vendor[0]])}|1|2|{vendor}|2.50|17.25" for vendor in ("11", "21", "22")]
+    facts = frame(spark, FACTS, [fact(number, trip_key=key) for number, key in enumerate(keys)])
+    rows = [trip(*times[vendor[0]], vendorid=vendor) for vendor in ("11", "11", "12", "21", "23", "31")]
+    assert column(gold.staged_copies(staged(spark, *rows), facts), "vendorid") == ["11", "11", "21"]
+
+
 def test_an_unknown_load_cannot_be_undone(spark, warehouse):
     with pytest.raises(WarehouseError, match="no load 7"):
         undo_load(warehouse, 7, staged(spark), 2025)
