@@ -20,10 +20,19 @@ def keys(spark, settings, monkeypatch):
 def test_a_larger_table_is_counted_by_more_tasks(keys):
     found = constraints.check_unique(keys, "key").selectExpr("*", "spark_partition_id() AS task").collect()
     pairs = sorted((str(number), 2) for number in range(9000))
-    assert sorted((row.key, row.copies) for row in found) == [*pairs, ("flood", 31_995)]
+    assert Counter((row.key, row.copies) for row in found) == Counter([*pairs, ("flood", 31_995), (None, 5)])
     assert max(Counter(row.task for row in found).values()) < 400
 
 
+def test_many_shuffle_partitions_are_not_merged_into_a_few_large_tasks(spark, keys, settings, monkeypatch):
+    settings("spark.sql.shuffle.partitions", "2000")
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    tasks = 5 * spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(constraints, "_BYTES_PER_COUNTING_TASK", stored_bytes(keys) // tasks)
+    found = constraints.check_unique(keys, "key").selectExpr("spark_partition_id() AS task").collect()
+    assert len(found) == 9002 and max(Counter(found).values()) < 2 * 9000 / tasks
+
+
 def test_the_nulls_of_a_large_table_are_one_violation(keys):
     values = [row.value for row in constraints.key_violations(keys, "key").collect()]
     assert len(values) == 9002 and values.count(None) == 1
