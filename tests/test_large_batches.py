@@ -4,6 +4,7 @@ from collections import Counter
 
 import pytest
 
+from meterhouse.errors import ConstraintError
 from meterhouse.operators.cleaning import clean_trips
 from meterhouse.operators.dedup import dedup_sifted, dedup_trips, with_key_hash
 from meterhouse.operators.facts import assign_trip_ids, pickup_bounds, project_facts
@@ -11,7 +12,7 @@ from meterhouse.operators.joins import BROADCAST_LIMIT_SETTING
 from meterhouse.plans import backfill, gold, loading
 from meterhouse.schemas import FACTS
 from meterhouse.session import materialize
-from tests.builders import staged, trip
+from tests.builders import column, fact, frame, staged, trip
 
 # A stuck meter, copies that disagree, a survivor with an unknown code, and trips that come again a month later.
 ROWS = [
@@ -54,3 +55,46 @@ def test_sampled_bounds_make_even_ranges_also_within_a_crowded_minute(spark):
     minutes, tasks, ids = zip(*sorted(placed))
     assert len(set(ids)) == len(minutes) == 50_000 and min(ids) == 8
     assert list(tasks) == sorted(tasks) and all(7_000 < size < 13_000 for size in Counter(tasks).values())
+
+
+def test_a_new_month_is_loaded_without_shuffling_keys(spark, warehouse, monkeypatch):
+    def shuffle(*_):
+        raise AssertionError("keys were shuffled")
+
+    monkeypatch.setattr(gold, "_LARGE_BATCH_BYTES", 0)
+    monkeypatch.setattr(gold, "measured_side", shuffle)
+    monkeypatch.setattr(gold, "fact_violations", shuffle)
+    february = trip("2025-02-03 12:00:00", "2025-02-03 12:20:00", month=2, vendorid="2")
+    backfill.resume_backfill(warehouse, staged(spark, trip(), trip(month=2), february), 2025)
+    assert column(warehouse.read(FACTS), "vendor_id") == [1, 2]
+
+
+@pytest.mark.parametrize(
+    "changes, message",
+    [
+        ({"trip_id": 1}, "repeated trip_id: 1"),
+        ({"trip_id": None}, "repeated trip_id: null"),
+        ({"trip_key": "key 1"}, "repeated trip_key: key 1"),
+        ({"trip_key": None}, "repeated trip_key: null"),
+        ({"rate_code_id": 9}, "unknown rate_code_id: 9"),
+        ({"dropoff_datetime_id": 5}, "unknown dropoff_datetime_id: 5"),
+    ],
+)
+def test_hashes_let_no_broken_constraint_pass(spark, warehouse, monkeypatch, changes, message):
+    monkeypatch.setattr(gold, "_LARGE_BATCH_BYTES", 0)
+    first, second = (fact(number, pickup_datetime_id=None, dropoff_datetime_id=None) for number in (1, 2))
+    with pytest.raises(ConstraintError, match=f"1 times; .*{message}"):
+        gold.require_valid_facts(warehouse, frame(spark, FACTS, [first, second | changes]))
+
+
+def test_facts_are_written_by_code_short_enough_to_be_compiled(spark, warehouse, monkeypatch):
+    table, limits, settings_before = warehouse.table(FACTS), [], spark.conf.getAll
+    write = table.draft
+
+    def draft(rows, **options):
+        limits.append(int(rows.sparkSession.conf.get("spark.sql.codegen.hugeMethodLimit")))
+        return write(rows, **options)
+
+    monkeypatch.setattr(table, "draft", draft)
+    assert loading.load_clean(warehouse, loading.write_silver(warehouse, staged(spark, trip()), 2025)).facts_added == 1
+    assert limits == [8000] and spark.conf.getAll == settings_before
