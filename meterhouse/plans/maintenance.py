@@ -41,6 +41,10 @@ from meterhouse.sources.warehouse import Warehouse
 FACTS_PER_FILE = 4_000_000
 # Where files of that size would leave cores idle, they may be planned as small as this.
 _LEAST_FACTS_PER_FILE = 1_000_000
+# A task sorts its file in memory, where a fact takes about six times its size on disk.
+SORT_BYTES_PER_TASK = 2**28
+# What a fact takes in a sort besides the text of its key: a word per column, and six for its header and pointers.
+_SORT_BYTES_PER_FACT = 8 * (len(FACTS.schema) + len(FACTS.partitions) + 6)
 
 ZONES_AWAITING_TRIPS = TableSpec("control", "zones_awaiting_trips", {ZONES.key: BIGINT})
 
@@ -142,26 +146,29 @@ def restate_months(warehouse: Warehouse, clean: DataFrame) -> DataFrame:
     )
 
 
-def compact_facts(warehouse: Warehouse, facts_per_file: int = FACTS_PER_FILE) -> DataFrame:
+def compact_facts(
+    warehouse: Warehouse, facts_per_file: int = FACTS_PER_FILE, sort_bytes: int = SORT_BYTES_PER_TASK
+) -> DataFrame:
     """Rewrite the facts into even files in pickup order, and return each month's control totals.
 
     A busy month gets many files, each sorted and written by a task of its own. A task holds about ``facts_per_file``
-    facts at most, and fewer while there are cores to share them. The old files stay in use unless the new ones
-    match them in every total, among them a checksum of all values.
+    facts and ``sort_bytes`` of memory at most, and fewer facts while there are cores to share them. The old files
+    stay in use unless the new ones match them in every total, among them a checksum of all values.
     """
     table = warehouse.table(FACTS)
     facts = table.read()
     expected = checkpoint(_control_totals(facts).drop("file_count"))
-    sizes = dict(expected.select("pickup_month", "trips").collect())
-    per_core = ceil(sum(sizes.values()) / warehouse.spark.sparkContext.defaultParallelism)
+    months = expected.select("pickup_month", "trips", "sort_bytes").collect()
+    per_core = ceil(sum(month.trips for month in months) / warehouse.spark.sparkContext.defaultParallelism)
     per_file = min(facts_per_file, max(per_core, _LEAST_FACTS_PER_FILE))
-    draft = table.draft(_one_task_per_file(facts, sizes, per_file), order=["pickup_datetime_id"])
+    files = {month: ceil(max(trips / per_file, size / sort_bytes)) for month, trips, size in months}
+    draft = table.draft(_one_task_per_file(facts, files), order=["pickup_datetime_id"])
     found = checkpoint(_control_totals(draft.rows))
     one_sided = found.drop("file_count").union(expected).groupBy(*expected.columns).count().where("count = 1")
     if not one_sided.isEmpty():
         raise ConstraintError("the compacted facts do not match their source, which stays in use")
     table.replace(draft)
-    return found.drop("checksum")
+    return found.drop("checksum", "sort_bytes")
 
 
 def gather_small_files(table: StoredTable) -> None:
@@ -203,12 +210,12 @@ def recover_zone_trips(warehouse: Warehouse, edition: DataFrame, clean: DataFram
     return recovered
 
 
-def _one_task_per_file(facts: DataFrame, month_sizes: dict[int | None, int], facts_per_file: int) -> DataFrame:
+def _one_task_per_file(facts: DataFrame, files_per_month: dict[int | None, int]) -> DataFrame:
     """Give each month a run of tasks, one per file, and deal its facts out among them by the hash of their id."""
-    files = [ceil(size / facts_per_file) for size in month_sizes.values()]
+    files = list(files_per_month.values())
     first_files = [0, *accumulate(files)][:-1]
     # Months are looked up as text, because a map can have no null key.
-    labels = F.lit([str(month) for month in month_sizes])
+    labels = F.lit([str(month) for month in files_per_month])
     label = F.coalesce(pickup_month().cast("string"), F.lit(str(None)))
 
     def of_month(numbers: list[int]) -> Column:
@@ -228,6 +235,7 @@ def _control_totals(facts: DataFrame) -> DataFrame:
             total("total_amount").alias("total_revenue"),
             total("trip_distance").alias("total_distance"),
             F.bit_xor(F.xxhash64(*FACTS.columns)).alias("checksum"),
+            F.sum(F.ifnull(F.octet_length("trip_key"), F.lit(0)) + _SORT_BYTES_PER_FACT).alias("sort_bytes"),
         )
     )
     return per_file.groupBy("pickup_month").agg(
@@ -238,4 +246,5 @@ def _control_totals(facts: DataFrame) -> DataFrame:
         total("total_distance").alias("total_distance"),
         F.count("*").alias("file_count"),
         F.bit_xor("checksum").alias("checksum"),
+        F.sum("sort_bytes").alias("sort_bytes"),
     )

@@ -90,6 +90,15 @@ def test_a_month_is_not_left_to_one_task_while_other_cores_are_idle(spark, wareh
     assert totals == [(1200, min(4, spark.sparkContext.defaultParallelism))]
 
 
+def test_a_month_is_shared_by_as_many_tasks_as_its_sort_needs_memory(warehouse, store):
+    long_keys = [fact(-n, trip_key=f"{n:0700}", pickup_datetime_id=202502010000) for n in range(1, 401)]
+    store(*[fact(number) for number in range(400)], *long_keys)
+    before = warehouse.read(FACTS).collect()
+    totals = maintenance.compact_facts(warehouse, sort_bytes=100_000)
+    assert {row.pickup_month: row.file_count for row in totals.collect()} == {202501: 1, 202502: 4}
+    assert_same_rows(warehouse.read(FACTS).collect(), before)
+
+
 def test_a_compaction_that_changes_a_value_is_not_published(warehouse, store, monkeypatch):
     store(fact(1), fact(2))
     monkeypatch.setattr(maintenance, "_one_task_per_file", lambda facts, *_: facts.withColumn("vendor_id", F.lit(9)))
