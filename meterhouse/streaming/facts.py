@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from meterhouse.errors import RefusedFileError
 from meterhouse.operators.load_log import has_status
 from meterhouse.plans.audit import last_load_id
-from meterhouse.plans.backfill import file_names, load_without_gaps, split_backlog
+from meterhouse.plans.backfill import load_without_gaps, split_arrivals
 from meterhouse.plans.loading import Delivery, prepare_file
 from meterhouse.plans.summary import update_summary
 from meterhouse.schemas import LOAD_LOG, STAGE, SUCCESS
@@ -33,8 +33,9 @@ def start_fact_load(
     """
 
     def apply_batch(staged: DataFrame, batch_id: int) -> None:
-        names = _unfinished(warehouse, "fact_load", batch_id, file_names(staged))
-        load_without_gaps(warehouse, split_backlog(warehouse, staged, year, names))
+        deliveries = split_arrivals(warehouse, staged, year)
+        names = _unfinished(warehouse, "fact_load", batch_id, list(deliveries))
+        load_without_gaps(warehouse, [deliveries[name] for name in names])
         if keep_summary:
             update_summary(warehouse)
 

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from meterhouse.session import fine_scans, scratch_folder
+from meterhouse.session import WITHOUT_STATISTICS, fine_scans, scratch_folder
 from meterhouse.sources.landing import hand_over, land_files
 
 
@@ -19,7 +19,7 @@ def replay(rows: DataFrame, delivery: Column, start: Callable[[str], StreamingQu
     deliveries = sorted(name for (name,) in rows.select(delivery).distinct().collect())
     for run, arriving in enumerate(_in_runs(deliveries, runs)):
         with fine_scans(rows.sparkSession):
-            rows.where(delivery.isin(arriving)).write.parquet(f"{inbox}/{run}")
+            rows.where(delivery.isin(arriving)).write.options(**WITHOUT_STATISTICS).parquet(f"{inbox}/{run}")
         start(inbox).awaitTermination()
 
 

@@ -1,9 +1,12 @@
 from zlib import crc32
 
 import pyarrow.parquet as pq
+import pytest
 
 from meterhouse.plans import backfill
+from meterhouse.schemas import FACTS, LOAD_LOG
 from meterhouse.session import fine_scans, materialize
+from meterhouse.streaming.facts import start_fact_load
 from tests.builders import column, staged, trip
 
 
@@ -32,3 +35,15 @@ def test_fine_scans_make_more_tasks_only_within_their_block(spark, settings):
     with fine_scans(spark):
         within = rows.where("id > 0").rdd.getNumPartitions()
     assert within > 2 * rows.where("id > 1").rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("rows, facts", [([trip(), trip(month=2, total_amount="-1")], 1), ([], 0)])
+def test_a_stream_reads_its_batch_once_and_audits_every_file(spark, warehouse, tmp_path, rows, facts):
+    inbox = str(tmp_path / "inbox")
+    staged(spark, *rows).write.parquet(inbox)
+    stream = start_fact_load(warehouse, inbox, 2025)
+    assert stream.awaitTermination(120)
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == len(rows)
+    loaded = warehouse.read(LOAD_LOG).where("load_status = 'SUCCESS'")
+    assert column(loaded, "source_file_name") == [row["source_file"] for row in rows]
+    assert warehouse.read(FACTS).count() == facts
